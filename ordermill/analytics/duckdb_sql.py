@@ -67,6 +67,38 @@ FROM (SELECT ship_mode, region, count(*) FILTER (span >= 0) AS line_count,
       FROM (SELECT *, (ship_date - order_date)::INT AS span FROM raw_orders) GROUP BY ALL)
 """
 
+SHIPPING_BACKLOG = """
+SELECT days.ship_mode, day, count(*) FILTER (order_date = day) AS ordered_lines,
+       count(*) FILTER (ship_date = day) AS shipped_lines,
+       count(*) FILTER (ship_date > day) AS open_lines,
+       coalesce(sum(sales) FILTER (ship_date > day), 0) AS open_sales
+FROM (SELECT DISTINCT ship_mode, unnest([order_date, ship_date]) AS day
+      FROM raw_orders WHERE ship_date >= order_date) days
+JOIN raw_orders ON raw_orders.ship_mode = days.ship_mode AND day BETWEEN order_date AND ship_date
+GROUP BY days.ship_mode, day
+"""
+
+REVENUE_BRIDGE = f"""
+WITH sold AS (
+    SELECT sub_category, product_id, date_trunc('quarter', order_date)::DATE AS quarter,
+           {UNITS} AS units, sum(sales) AS sales
+    FROM raw_orders GROUP BY ALL
+), compared AS (
+    SELECT sub_category, quarter, was.sales AS before, sold.sales AS after,
+           coalesce(after, 0) - coalesce(before, 0) AS change,
+           CASE WHEN was.units > 0 AND sold.units > 0 THEN
+               ({sql.half_even("(sold.units - was.units) * (before::DOUBLE / was.units)", 4)})
+           END::DECIMAL(22, 4) AS volume
+    FROM sold
+    FULL JOIN (SELECT * REPLACE ((quarter + INTERVAL 1 YEAR)::DATE AS quarter) FROM sold) was
+    USING (sub_category, product_id, quarter)
+)
+SELECT sub_category, quarter, sum(before) AS sales_year_before,
+       coalesce(sum(volume), 0) AS volume_effect, coalesce(sum(change - volume), 0) AS price_effect,
+       sum(change) - volume_effect - price_effect AS range_effect, sum(after) AS total_sales
+FROM compared GROUP BY sub_category, quarter HAVING count(before) > 0 AND count(after) > 0
+"""
+
 TOP_PRODUCTS = f"""
 SELECT category, sub_category,
        row_number() OVER (PARTITION BY category, sub_category ORDER BY sum(sales) DESC, product_id)::INT AS place,

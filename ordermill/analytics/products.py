@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import measures as m
 from ordermill.functions.measures import exact_sum
-from ordermill.functions.rounding import ratio
+from ordermill.functions.rounding import EXACT_SUM, ratio, round_half_even
 from ordermill.operators.pairs import frequent_pairs
 from ordermill.sources.scratch import materialize
 
@@ -45,7 +45,8 @@ def best_sellers(orders: DataFrame, count: int = 5) -> DataFrame:
     )
     best_first = Window.partitionBy(*shelf).orderBy(F.desc("total_sales"), "product_id")
     place = F.row_number().over(best_first).alias("place")
-    return products.select(*shelf, place, *products.columns[len(shelf) :]).where(f"place <= {count}")
+    ranked = products.select(*shelf, place, *products.columns[len(shelf) :])
+    return ranked.where(F.col("place") <= count)
 
 
 def loss_makers(orders: DataFrame) -> DataFrame:
@@ -68,7 +69,9 @@ def loss_makers(orders: DataFrame) -> DataFrame:
 def margin_by_discount(orders: DataFrame) -> DataFrame:
     """The profit margin of each sub-category, overall and in one column per discount band."""
     bands = orders.groupBy("category", "sub_category", m.discount_band().alias("band")).agg(
-        m.margin_pct().alias("margin"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
+        m.margin_pct().alias("margin"),
+        F.sum("sales").alias("sales"),
+        F.sum("profit").alias("profit"),
     )
     return bands.groupBy("category", "sub_category").agg(
         m.margin_pct().alias("margin_all"),
@@ -79,6 +82,47 @@ def margin_by_discount(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame) -> DataFrame:
+    """Why each sub-category's quarterly sales differ from those of a year before.
+
+    For products with net units in both quarters, ``volume_effect`` values the change in units at
+    last year's mean price and ``price_effect`` is the rest of their change, discounts included.
+    ``range_effect`` is the change of all other products. The three add up to the whole difference.
+    A sub-category has a row only if it has lines in both quarters.
+    """
+    product = ["sub_category", "product_id"]
+    quarters = orders.groupBy(*product, F.trunc("order_date", "quarter").alias("sold_in")).agg(
+        m.units().alias("units"), F.sum("sales").alias("sales")
+    )
+    beside_last_year = (
+        quarters.withColumn("ago", F.explode(F.lit([0, 12])))
+        .groupBy(*product, F.add_months("sold_in", F.col("ago")).alias("quarter"))
+        .agg(
+            *(
+                F.sum(F.when(F.col("ago") == months, F.col(figure))).alias(f"{figure}_{time}")
+                for time, months in (("now", 0), ("then", 12))
+                for figure in ("units", "sales")
+            )
+        )
+    )
+    continued = F.expr("(units_now > 0 AND units_then > 0) IS TRUE")
+    change = F.zeroifnull("sales_now") - F.zeroifnull("sales_then")
+    volume = F.expr("units_now - units_then") * ratio(F.col("sales_then"), F.col("units_then"))
+    # In whole hundredths of a cent, so that the effects are exact sums like all other amounts.
+    volume = round_half_even(volume, 4).cast(EXACT_SUM)
+    return (
+        beside_last_year.groupBy("sub_category", "quarter")
+        .agg(
+            F.sum("sales_then").cast(EXACT_SUM).alias("sales_year_before"),
+            exact_sum(volume, continued).alias("volume_effect"),
+            exact_sum(change - volume, continued).alias("price_effect"),
+            exact_sum(change, ~continued).alias("range_effect"),
+            F.sum("sales_now").cast(EXACT_SUM).alias("total_sales"),
+        )
+        .dropna()
+    )
+
+
 def bought_together(orders: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with their lift."""
     contents = orders.selectExpr("order_id AS basket", "product_id AS item")
@@ -99,10 +143,8 @@ def frequent_baskets(
 
     A basket has no more items than there are sub-categories, however many lines its order has.
     """
-    baskets = materialize(
-        orders.groupBy("order_id").agg(F.collect_set("sub_category").alias("items")).select("items"),
-        "baskets",
-    )
+    per_order = orders.groupBy("order_id").agg(F.collect_set("sub_category").alias("items"))
+    baskets = materialize(per_order.select("items"), "baskets")
     total = baskets.count()
     needed = max(min_orders, math.ceil(total * min_share))
     # FP-growth turns its support back into a count by rounding up; half a basket less is safe.

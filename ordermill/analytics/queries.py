@@ -39,6 +39,16 @@ def ship_days_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.shipping_times(RAW_ORDERS.read(spark, data_dir))
 
 
+def shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that are ordered but not yet shipped, per ship mode and day."""
+    return trends.shipping_backlog(RAW_ORDERS.read(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly change in quarterly sales per sub-category, split into volume, price and range."""
+    return products.revenue_bridge(RAW_ORDERS.read(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each sub-category."""
     return products.best_sellers(RAW_ORDERS.read(spark, data_dir), count=5)
@@ -95,7 +105,7 @@ def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per day, and estimate the distinct counts of all periods from these alone."""
+    """Store one sketch per day, and estimate every period's distinct counts from these alone."""
     stored = materialize(sketches.daily_sketches(RAW_ORDERS.read(spark, data_dir)), "sketches")
     return sketches.roll_up_sketches(stored)
 

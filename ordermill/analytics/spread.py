@@ -17,9 +17,8 @@ def order_values(orders: DataFrame) -> DataFrame:
     whole_orders = orders.groupBy("segment", "order_id").agg(
         F.count("*").alias("lines"), exact_sum("sales").alias("value")
     )
-    ranks = value_ranks(
-        whole_orders, ["segment"], "value", F.sum("lines").alias("lines"), F.sum("value").alias("sales")
-    )
+    totals = (F.sum("lines").alias("lines"), F.sum("value").alias("sales"))
+    ranks = value_ranks(whole_orders, ["segment"], "value", *totals)
     order_count = F.sum("copies")
     return ranks.groupBy("segment").agg(
         order_count.alias("order_count"),

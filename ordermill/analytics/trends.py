@@ -19,13 +19,13 @@ _CUBE_DIMENSIONS = ["order_year", "region", "category", "segment"]
 def sales_cube(orders: DataFrame) -> DataFrame:
     """Lines, orders, customers, sales and profit for every combination of four filters."""
     lines = orders.withColumn("order_year", F.year("order_date"))
-    sums = (
+    amounts = [F.sum(name).alias(name) for name in ("sales", "profit")]
+    figures = (
         lines.groupBy(*_CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ("sales", "profit")))
+        .agg(F.count("*").alias("lines"), *amounts)
         .cube(*_CUBE_DIMENSIONS)
-        .agg(*(F.sum(name).alias(name) for name in ("lines", "sales", "profit")))
+        .agg(F.sum("lines").alias("lines"), *amounts)
     )
-    figures = sums
     for entity, name in (("order_id", "orders"), ("customer_id", "customers")):
         counts = distinct_cube(lines, _CUBE_DIMENSIONS, entity, name)
         figures = figures.unionByName(counts, allowMissingColumns=True)
@@ -72,7 +72,8 @@ def trailing_window(orders: DataFrame, days: int = 30) -> DataFrame:
     ):
         stretches = stretches.unionByName(more, allowMissingColumns=True)
     return (
-        stretches.selectExpr("*", "explode(sequence(order_date, order_date + length - 1)) AS end_date")
+        stretches.withColumn("last_day", F.expr("order_date + length - 1"))
+        .withColumn("end_date", F.expr("explode(sequence(order_date, last_day))"))
         .where(F.col("end_date") <= daily.agg(F.max("order_date")).scalar())
         .groupBy("end_date")
         .agg(
@@ -104,9 +105,8 @@ def daily_series(orders: DataFrame, by: str) -> DataFrame:
         "days",
     )
     span = daily.agg(F.sequence(F.min("order_date"), F.max("order_date"))).scalar()
-    calendar = (
-        daily.select(by).distinct().select(by, span.alias("days")).selectExpr(by, "explode(days) AS order_date")
-    )
+    groups = daily.select(by).distinct().withColumn("days", span)
+    calendar = groups.select(by, F.explode("days").alias("order_date"))
     return (
         daily.unionByName(calendar, allowMissingColumns=True)
         .groupBy(by, "order_date")
@@ -116,9 +116,8 @@ def daily_series(orders: DataFrame, by: str) -> DataFrame:
 
 def revenue_anomalies(orders: DataFrame) -> DataFrame:
     """Days on which a region sold over twice, or under half, the median of seven like weekdays."""
-    weeks_before = (
-        Window.partitionBy("region", F.weekday("order_date")).orderBy("order_date").rowsBetween(-7, -1)
-    )
+    like_weekdays = Window.partitionBy("region", F.weekday("order_date")).orderBy("order_date")
+    weeks_before = like_weekdays.rowsBetween(-7, -1)
     return (
         daily_series(orders, "region")
         .withColumn("earlier", F.sort_array(F.collect_list("total_sales").over(weeks_before)))
@@ -132,3 +131,34 @@ def revenue_anomalies(orders: DataFrame) -> DataFrame:
         )
         .where("usual_sales > 0 AND direction IS NOT NULL")
     )
+
+
+def shipping_backlog(orders: DataFrame) -> DataFrame:
+    """Per ship mode and day with any movement, the lines that still wait to ship at its end.
+
+    A line is booked in when ordered and out when shipped, so it is not copied to each day between.
+    Lines that ship before they are ordered cannot be placed, and are left out.
+    """
+    spans = (
+        orders.where("ship_date >= order_date")
+        .groupBy("ship_mode", "order_date", "ship_date")
+        .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+    )
+    booked_in = "struct(order_date AS day, lines AS ordered, 0L AS shipped, sales)"
+    booked_out = "struct(ship_date AS day, 0L AS ordered, lines AS shipped, -sales AS sales)"
+    days = (
+        spans.selectExpr("ship_mode", f"inline(array({booked_in}, {booked_out}))")
+        .groupBy("ship_mode", "day")
+        .agg(
+            F.sum("ordered").alias("ordered_lines"),
+            F.sum("shipped").alias("shipped_lines"),
+            F.sum("sales").alias("sales"),
+        )
+    )
+    so_far = Window.partitionBy("ship_mode").orderBy("day")
+    return days.withColumns(
+        {
+            "open_lines": F.expr("sum(ordered_lines - shipped_lines)").over(so_far),
+            "open_sales": F.sum("sales").over(so_far).cast(EXACT_SUM),
+        }
+    ).drop("sales")

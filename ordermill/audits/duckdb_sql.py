@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ordermill.audits.feed import LABEL_FIELDS
 from ordermill.functions import duckdb_sql as sql
 from ordermill.functions.duckdb_sql import ALL_FIELDS, MONTH, ZERO_RECORD
 from ordermill.plans.duckdb_sql import (
@@ -104,6 +105,34 @@ BATCH_CONSTRAINT_AUDIT = "UNION ALL".join(
     for field, rule, breach in _BREACHES
 )
 
+_AMOUNT_BREACHES = [
+    ("sales", "range", "abs(sales) >= 1e8"),
+    ("discount", "range", "abs(discount) >= 100"),
+    ("profit", "range", "abs(profit) >= 1e8"),
+]
+
+TABLE_CONSTRAINT_AUDIT = """
+SELECT 'row_id' AS field, 'unique' AS rule, count(*) AS violations
+FROM (FROM raw_orders QUALIFY row_number() OVER (PARTITION BY row_id) > 1)
+""" + "".join(
+    f"UNION ALL SELECT '{field}', '{rule}', count(*) FROM raw_orders WHERE {breach}\n"
+    for field, rule, breach in _BREACHES + _AMOUNT_BREACHES
+)
+
+LANDING_LABEL_DRIFT = "UNION ALL".join(
+    f"""
+    SELECT drop_date, '{field}' AS field, count(*) FILTER (known = 0) AS new_labels,
+           coalesce(sum(copies) FILTER (known = 0), 0)::BIGINT AS records_with_new_labels,
+           1 - sum(least(share, known / (SELECT greatest(count(*), 1) FROM raw_orders))) AS drift
+    FROM (SELECT *, copies / sum(copies) OVER (PARTITION BY drop_date) AS share,
+                 (SELECT count(*) FROM raw_orders WHERE {field} = label) AS known
+          FROM (SELECT drop_date, {field} AS label, count(*) AS copies
+                FROM landing_rows GROUP BY ALL))
+    GROUP BY drop_date
+    """
+    for field in LABEL_FIELDS
+)
+
 _LINE_VERSIONS = f"""
     SELECT *, '-infinity'::TIMESTAMP AS turn FROM raw_orders
     UNION ALL SELECT *, loaded_at FROM ({FITTING_BATCHES})"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import measures as m
-from ordermill.functions.parsing import date_form, parse_date, parse_number
+from ordermill.functions.parsing import MONTH_FIRST_FORMS, date_form, parse_date, parse_number
 from ordermill.functions.text import is_missing, is_padded, null_if_missing
 from ordermill.operators.keyed import keep_last_with_copies
 from ordermill.plans.load import to_warehouse
@@ -14,6 +14,9 @@ from ordermill.plans.transform import is_zero_record, latest_fitting, unfit_reco
 from ordermill.reports.views import summarize
 from ordermill.schema import DATE_FIELDS, FIELD_NAMES, LANDED_TEXT_FIELDS
 
+# The fields with a small set of values that the views group by.
+LABEL_FIELDS = ["ship_mode", "segment", "state", "region", "category", "sub_category"]
+
 
 def cleaning_stats(records: DataFrame) -> DataFrame:
     """Per drop, how many records each cleaning step changes or removes."""
@@ -50,7 +53,7 @@ def monthly_figures(records: DataFrame) -> DataFrame:
 
 
 def last_records(records: DataFrame) -> DataFrame:
-    """The last record of each key over all drops, as landed, and how many ``copies`` it stands for."""
+    """The last record of each key over all drops, as landed, with its number of ``copies``."""
     usable = records.where(F.isnotnull("row_id") & ~is_zero_record())
     return keep_last_with_copies(usable, ["row_id"], ["drop_date", "record_no"])
 
@@ -119,13 +122,42 @@ def date_forms(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumns({"form": date_form(F.col("text")), "day": parse_date(F.col("text"))})
     )
-    ambiguous = F.expr(
-        "form IN ('month_first', 'short_year', 'with_time') "
-        "AND day(day) <= 12 AND day(day) != month(day)"
-    )
+    swappable = (F.day("day") <= 12) & (F.day("day") != F.month("day"))
+    ambiguous = F.col("form").isin(*MONTH_FIRST_FORMS) & swappable
     return texts.groupBy("field", "form").agg(
         F.sum("copies").alias("value_count"),
         F.sum(F.when(ambiguous, F.col("copies")).otherwise(0)).alias("ambiguous_count"),
         F.min("day").alias("earliest"),
         F.max("day").alias("latest"),
     )
+
+
+def label_drift(records: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per drop and label field, the values new to the warehouse and the change in their mix.
+
+    ``drift`` is the share of the drop's records that would need another label for its mix to be
+    that of the warehouse: 0 for the same mix, 1 for no label in common. A renamed region or two
+    swapped columns pass every constraint, but show here before they split the views' groups.
+    """
+    usual = (
+        orders.unpivot([], LABEL_FIELDS, "field", "label")
+        .groupBy("field", "label")
+        .count()
+        .select("field", "label", (F.col("count") / orders.agg(m.lines()).scalar()).alias("usual"))
+    )
+    landed = (
+        records.unpivot("drop_date", LABEL_FIELDS, "field", "label")
+        .groupBy("drop_date", "field", "label")
+        .agg(F.count("*").alias("copies"))
+    )
+    drops = records.groupBy("drop_date").agg(F.count("*").alias("size"))
+    return (
+        landed.join(drops, "drop_date")
+        .join(usual, ["field", "label"], "left")
+        .groupBy("drop_date", "field")
+        .agg(
+            F.expr("count_if(usual IS NULL) AS new_labels"),
+            F.expr("sum(if(usual IS NULL, copies, 0)) AS records_with_new_labels"),
+            F.expr("sum(greatest(copies / size - coalesce(usual, 0), 0)) AS drift"),
+        )
+    )

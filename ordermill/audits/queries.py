@@ -49,6 +49,11 @@ def date_form_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.date_forms(LANDING_ROWS.read(spark, data_dir))
 
 
+def landing_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each drop's regions, categories and other labels stray from the warehouse's."""
+    return feed.label_drift(LANDING_ROWS.read(spark, data_dir), RAW_ORDERS.read(spark, data_dir))
+
+
 def batch_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each constraint in each staged batch."""
     return loads.constraint_violations(STAGED_ORDERS.read(spark, data_dir))
@@ -78,6 +83,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.late_arrivals(*_table_and_batches(spark, data_dir))
 
 
+def table_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key, not-null, length and range constraints of the table, each with its violations."""
+    return stored.constraint_report(RAW_ORDERS.read(spark, data_dir))
+
+
 def views_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the revenue of each of the eight revenue views adds up to that of the table."""
     return stored.reconcile_views(RAW_ORDERS.read(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Audits of the warehouse table for dirt that no constraint catches."""
+"""Audits of the warehouse table: its constraints, and dirt that no constraint catches."""
 
 from __future__ import annotations
 
@@ -7,15 +7,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.constraints import CONSTRAINTS, broken_rules, fits
 from ordermill.functions.measures import exact_sum
 from ordermill.functions.rounding import EXACT_SUM, rounded
 from ordermill.functions.text import strip
 from ordermill.operators.skew import join_groups
 from ordermill.reports.views import VIEWS
+from ordermill.sources.literals import literal_rows
+
+
+def constraint_report(orders: DataFrame) -> DataFrame:
+    """Every constraint of the table, its key included, with the number of lines that break it."""
+    declared = literal_rows(
+        orders.sparkSession,
+        ({"field": field, "rule": rule, "violations": 0} for field, rule in CONSTRAINTS),
+        "field string, rule string, violations bigint",
+    )
+    broken = orders.where(~fits()).select(F.inline(broken_rules()), F.lit(1))
+    repeated = orders.selectExpr("'row_id'", "'unique'", "count(row_id) - count(DISTINCT row_id)")
+    findings = declared.union(broken).union(repeated)
+    return findings.groupBy("field", "rule").agg(F.sum("violations").alias("violations"))
 
 
 def reconcile_views(orders: DataFrame) -> DataFrame:
-    """Compare each revenue view's total with the table's. Rounding explains half a cent per row."""
+    """Compare each revenue view's total with the table's, allowing half a cent per row."""
     shown = {name: view(orders) for name, view in VIEWS.items()}
     totals = (
         rows.agg(
@@ -36,26 +51,32 @@ def reconcile_views(orders: DataFrame) -> DataFrame:
 
 def inconsistent_orders(orders: DataFrame) -> DataFrame:
     """Orders whose lines disagree on customer, date, ship mode or place, or ship too early."""
-    # Nearly all orders have one variant, which leaves the four distinct counts little to expand.
-    variants = orders.groupBy(
-        "order_id", "customer_id", "order_date", "ship_mode", "country", "state", "city"
-    ).agg(F.count("*").alias("lines"), F.expr("count_if(ship_date < order_date) AS early"))
+    # One distinct count finds the few such orders; only their lines are expanded for all four.
+    place = ["country", "state", "city"]
+    faulty = (
+        orders.groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("customer_id", "order_date", "ship_mode", *place).alias("variants"),
+            F.count_if(F.col("ship_date") < F.col("order_date")).alias("early_lines"),
+        )
+        .where("variants > 1 OR early_lines > 0")
+    )
     return (
-        variants.groupBy("order_id")
+        join_groups(orders, faulty, ["order_id"], size="line_count", spread_by="row_id")
+        .groupBy("order_id", "line_count")
         .agg(
-            F.sum("lines").alias("line_count"),
             F.count_distinct("customer_id").alias("customer_ids"),
             F.count_distinct("order_date").alias("order_dates"),
             F.count_distinct("ship_mode").alias("ship_modes"),
-            F.count_distinct("country", "state", "city").alias("places"),
-            F.sum("early").alias("early_lines"),
+            F.count_distinct(*place).alias("places"),
+            F.max("early_lines").alias("early_lines"),
         )
-        .where("greatest(customer_ids, order_dates, ship_modes, places) > 1 OR early_lines > 0")
     )
 
 
 def double_entries(orders: DataFrame) -> DataFrame:
-    """Lines that repeat the order, product, quantity and sales of a line with a lower ``row_id``."""
+    """Lines that repeat the order, product, quantity and sales of one with a lower ``row_id``."""
     alike = ["order_id", "product_id", "quantity", "sales"]
     twins = (
         orders.groupBy(*alike)

@@ -6,48 +6,49 @@ whether their amounts are still doubles or already decimals.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.schema import AMOUNT_FIELDS, FIELDS
-
+from ordermill.schema import AMOUNT_FIELDS, FIELDS, Field
 
-@dataclass(frozen=True)
-class Rule:
-    """A constraint on one field, with the SQL condition under which a row breaks it."""
 
-    field: str
-    name: str
-    broken_when: str
+def _check(field: Field) -> tuple[str, str]:
+    """A field's rule, and SQL that is true if it is broken and null if a required value is null.
 
+    Spark computes a cleaned column anew for each mention in a filter, hence one check per field.
+    """
+    if field.max_length:
+        rule, broken = "max_length", f"length({field.name}) > {field.max_length}"
+    elif field in AMOUNT_FIELDS:
+        # Spark orders NaN above infinity, so this one comparison refuses both as well.
+        limit = 10 ** (field.dtype.precision - field.dtype.scale)
+        rule, broken = "range", f"abs({field.name}) >= {limit}"
+    else:
+        rule, broken = "not_null", f"{field.name} IS NULL"
+    return rule, f"({broken}) IS TRUE" if field.optional else broken
 
-def _rules() -> Iterator[Rule]:
-    for field in FIELDS:
-        if not field.optional:
-            yield Rule(field.name, "not_null", f"{field.name} IS NULL")
-        if field.max_length:
-            yield Rule(field.name, "max_length", f"length({field.name}) > {field.max_length}")
-        if field in AMOUNT_FIELDS:
-            # Spark orders NaN above infinity, so this one comparison refuses both as well.
-            limit = 10 ** (field.dtype.precision - field.dtype.scale)
-            yield Rule(field.name, "range", f"abs({field.name}) >= {limit}")
 
-
-RULES = tuple(_rules())
+_CHECKS = {field.name: _check(field) for field in FIELDS}
+# Every constraint as ``(field, rule)``.
+CONSTRAINTS = sorted(
+    {(name, rule) for name, (rule, _) in _CHECKS.items()}
+    | {(field.name, "not_null") for field in FIELDS if not field.optional}
+)
 
 
 def fits() -> Column:
     """True if the row breaks no rule; never null."""
-    return F.expr(f"({' OR '.join(rule.broken_when for rule in RULES)}) IS NOT TRUE")
+    return F.expr(" AND ".join(f"({broken}) IS FALSE" for _, broken in _CHECKS.values()))
 
 
 def broken_rules() -> Column:
     """The rules that the row breaks, as an array of ``(field, rule)`` in table order."""
-    candidates = ", ".join(
-        f"if({rule.broken_when}, named_struct('field', '{rule.field}', 'rule', '{rule.name}'), NULL)"
-        for rule in RULES
+    checks = ", ".join(
+        f"struct('{name}' AS field, '{rule}' AS rule, {broken} AS broken)"
+        for name, (rule, broken) in _CHECKS.items()
+    )
+    failed = f"filter(array({checks}), one -> one.broken IS NOT FALSE)"
+    return F.expr(
+        f"transform({failed}, one -> "
+        "struct(one.field AS field, if(one.broken, one.rule, 'not_null') AS rule))"
     )
-    return F.expr(f"array_compact(array({candidates}))")

@@ -12,22 +12,23 @@ from pyspark.sql import types as T
 
 from ordermill.functions.text import is_missing
 
-_INTEGER = r"^ *+[+-]?\d++ *+\z"
-_NUMBER = r"(?i)^ *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?) *+\z"
+_INTEGER = r"^ *[+-]?\d+ *\z"
+_NUMBER = r"(?i)^ *[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|inf(?:inity)?) *\z"
 
-_MONTH = r"(0?[1-9]|1[0-2])"
-_DAY = r"(\d\d?)"
-_YEAR = r"((?!0000)\d{4})"
+_MONTH = r"(?:0?[1-9]|1[0-2])"
+_DAY = r"\d\d?"
+_YEAR = r"(?!0000)\d{4}"
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
 
-# The date spellings in the order in which they are tried: name, pattern, rewrite as year-month-day.
-_DATE_FORMS = (
-    ("month_first", rf"^{_MONTH}/{_DAY}/{_YEAR}\z", "$3-$1-$2"),
-    ("iso", rf"^{_YEAR}-(\d\d)-(\d\d)\z", "$1-$2-$3"),
-    ("day_first", rf"^{_DAY}/{_MONTH}/{_YEAR}\z", "$3-$2-$1"),
-    ("short_year", rf"^{_MONTH}/{_DAY}/(\d\d)\z", "20$3-$1-$2"),
-    ("with_time", rf"^{_MONTH}/{_DAY}/{_YEAR} {_TIME}\z", "$3-$1-$2"),
-)
+# The date spellings of the feed, in the order in which they are tried.
+_DATE_FORMS = {
+    "month_first": rf"{_MONTH}/{_DAY}/{_YEAR}",
+    "iso": rf"{_YEAR}-\d\d-\d\d",
+    "day_first": rf"{_DAY}/{_MONTH}/{_YEAR}",
+    "short_year": rf"{_MONTH}/{_DAY}/\d\d",
+    "with_time": rf"{_MONTH}/{_DAY}/{_YEAR} {_TIME}",
+}
+MONTH_FIRST_FORMS = ("month_first", "short_year", "with_time")
 
 
 def parse_integer(text: Column, dtype: T.DataType) -> Column:
@@ -40,13 +41,22 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(T.DoubleType()))
 
 
+def _has_form(text: Column, *forms: str) -> Column:
+    return text.rlike(rf"^(?:{'|'.join(_DATE_FORMS[form] for form in forms)})\z")
+
+
 def parse_date(text: Column) -> Column:
     """The day that the text names. The month comes first unless the first number exceeds 12."""
-    rewritten = (
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, rewrite))
-        for _, pattern, rewrite in _DATE_FORMS
+    first = F.substring_index(text, "/", 1)
+    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    # Padding to four characters puts a short year in this century, and cuts off a time.
+    year = F.lpad(F.substring_index(text, "/", -1), 4, "20")
+    return (
+        F.when(_has_form(text, *MONTH_FIRST_FORMS), F.concat_ws("-", year, first, second))
+        .when(_has_form(text, "iso"), text)
+        .when(_has_form(text, "day_first"), F.concat_ws("-", year, second, first))
+        .try_cast(T.DateType())
     )
-    return F.coalesce(*rewritten).try_cast(T.DateType())
 
 
 def is_bad_date(text: Column) -> Column:
@@ -56,7 +66,7 @@ def is_bad_date(text: Column) -> Column:
 
 def date_form(text: Column) -> Column:
     """The name of the spelling that reads the text, else ``missing`` or ``bad``."""
-    forms = (F.when(text.rlike(pattern), name) for name, pattern, _ in _DATE_FORMS)
+    forms = (F.when(_has_form(text, form), form) for form in _DATE_FORMS)
     return (
         F.when(is_missing(text), "missing")
         .when(parse_date(text).isNull(), "bad")

@@ -23,7 +23,9 @@ def behaviour_clusters(orders: DataFrame, clusters: int = 5) -> DataFrame:
     moments = customers.agg(
         *(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)
     ).first()
-    varying = [(axis - mean) / spread for axis, (mean, spread, varies) in zip(axes, moments) if varies]
+    varying = [
+        (axis - mean) / spread for axis, (mean, spread, varies) in zip(axes, moments) if varies
+    ]
     if not varying:
         return customers.withColumn("cluster", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*varying)))
@@ -47,7 +49,10 @@ def repeat_probabilities(orders: DataFrame, horizon: int = 90) -> DataFrame:
     )
     per_order = purchases.groupBy("customer_id", "order_id").agg(
         F.max("age").alias("first_age"),
-        *(F.expr(f"min(if(age >= {at}, age, NULL)) AS last_{name}") for name, at in days_before.items()),
+        *(
+            F.expr(f"min(if(age >= {at}, age, NULL)) AS last_{name}")
+            for name, at in days_before.items()
+        ),
         *(
             F.expr(f"bool_or(age < {at} AND age >= {at - horizon}) AS again_{name}")
             for name, at in days_before.items()

@@ -23,9 +23,8 @@ def backtest_forecast(orders: DataFrame, horizon: int = 91) -> DataFrame:
     """
     series = daily_series(orders, "category")
     last_day = F.max("order_date").over(Window.partitionBy("category"))
-    series = materialize(
-        series.withColumn("years", (F.datediff("order_date", last_day) + horizon) / 365.25), "series"
-    )
+    years = (F.datediff("order_date", last_day) + horizon) / 365.25
+    series = materialize(series.withColumn("years", years), "series")
     seen = F.col("years") <= 0
     totals = series.groupBy("order_date", "years").agg(
         F.sum(F.when(seen, F.greatest("total_sales", F.lit(0)))).cast("double").alias("known")

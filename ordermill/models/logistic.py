@@ -22,7 +22,8 @@ def fit_probability(
     are read only once.
     """
     snapped = ((F.rint(value / grid) * grid).alias(name) for name, value in features.items())
-    cells = materialize(training.groupBy(*snapped, label.cast("int").alias("label")).count(), "cells")
+    alike = training.groupBy(*snapped, label.cast("int").alias("label"))
+    cells = materialize(alike.count(), "cells")
     counts = dict(cells.groupBy("label").sum("count").collect())
     if len(counts) < 2:
         return F.lit((counts.get(1, 0) + 1) / (sum(counts.values()) + 2))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.measures import order_month
 from ordermill.functions.rounding import ratio
 from ordermill.models.logistic import fit_probability
 from ordermill.sources.scratch import materialize
@@ -57,8 +58,8 @@ def loss_probabilities(orders: DataFrame, split: dt.date) -> DataFrame:
     product, or for a new product from its sub-category's ratio of cost to list price, and a
     logistic curve turns the predicted margin into a probability.
     """
-    past = orders.where(F.col("order_date") < split)
-    sold = past.where("quantity > 0 AND sales > 0")
+    is_past = F.col("order_date") < split
+    sold = orders.where(is_past).where("quantity > 0 AND sales > 0")
     cost = F.sum("sales") - F.sum("profit")
     paid_share = 1 - _clamp(F.zeroifnull("discount"), -1, 0.99)
     list_value = (F.col("sales") / paid_share).cast("decimal(18,4)")
@@ -66,7 +67,8 @@ def loss_probabilities(orders: DataFrame, split: dt.date) -> DataFrame:
         sold.groupBy("product_id").agg(ratio(cost, F.sum("quantity")).alias("unit_cost")), "costs"
     )
     cost_ratios = materialize(
-        sold.groupBy("sub_category").agg(ratio(cost, F.sum(list_value)).alias("cost_ratio")), "costs"
+        sold.groupBy("sub_category").agg(ratio(cost, F.sum(list_value)).alias("cost_ratio")),
+        "costs",
     )
     lines = orders.join(unit_costs, "product_id", "left").join(cost_ratios, "sub_category", "left")
 
@@ -81,8 +83,8 @@ def loss_probabilities(orders: DataFrame, split: dt.date) -> DataFrame:
         "is_free": (F.col("sales") == 0).cast("double"),
     }
     is_loss = F.col("profit") < 0
-    probability = fit_probability(lines.where(F.col("order_date") < split), is_loss, features, 0.005)
-    return lines.where(F.col("order_date") >= split).select(
+    probability = fit_probability(lines.where(is_past), is_loss, features, grid=0.005)
+    return lines.where(~is_past).select(
         "row_id", is_loss.alias("is_loss"), probability.alias("loss_probability")
     )
 
@@ -105,11 +107,10 @@ def estimate_discounts(orders: DataFrame, split: dt.date) -> DataFrame:
         "prices",
     )
     by_product = yearly.groupBy("product_id")
-    (rise,) = (
-        by_product.agg(F.expr("regr_sxy(log_price, years) xy"), F.expr("regr_sxx(log_price, years) xx"))
-        .agg(F.round(F.zeroifnull(ratio(F.sum("xy"), F.sum("xx"))), 9))
-        .first()
+    moments = by_product.agg(
+        F.regr_sxy("log_price", "years").alias("xy"), F.regr_sxx("log_price", "years").alias("xx")
     )
+    (rise,) = moments.agg(F.round(F.zeroifnull(ratio(F.sum("xy"), F.sum("xx"))), 9)).first()
     at_split = F.sum(F.expr("lines * log_price") - F.expr("lines * years") * rise) / F.sum("lines")
     prices = materialize(by_product.agg(at_split.alias("log_price")), "prices")
 
@@ -118,7 +119,8 @@ def estimate_discounts(orders: DataFrame, split: dt.date) -> DataFrame:
     return (
         orders.where(~is_training)
         .join(prices, "product_id", "left")
-        .select("row_id", "discount", F.round(_clamp(estimate, 0.0, 1.0), 2).alias("estimated_discount"))
+        .withColumn("estimated_discount", F.round(_clamp(estimate, 0.0, 1.0), 2))
+        .select("row_id", "discount", "estimated_discount")
     )
 
 
@@ -145,7 +147,7 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
     """
     cells = materialize(
         orders.where("quantity > 0 AND sales > 0 AND discount >= 0 AND discount < 1")
-        .groupBy("sub_category", "product_id", F.trunc("order_date", "month").alias("month"), "discount")
+        .groupBy("sub_category", "product_id", order_month().alias("month"), "discount")
         .agg(
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),

@@ -50,6 +50,8 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.repeat_probabilities(RAW_ORDERS.read(spark, data_dir), horizon=90)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, split: dt.date = SPLIT) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, split: dt.date = SPLIT
+) -> DataFrame:
     """Five new products for each customer, and whether they went on to buy them."""
     return recommend.backtest_recommendations(RAW_ORDERS.read(spark, data_dir), split, count=5)

@@ -34,9 +34,8 @@ def recommend_products(past: DataFrame, count: int = 5) -> DataFrame:
     rankings = materialize(_rank_products(purchases, products, customers), "rankings")
 
     # Someone who has bought n products finds enough new ones among the first n + count.
-    shortlists = customers.select(
-        "customer_id", "taste", F.explode(F.sequence(F.lit(1), F.col("bought") + count)).alias("rank")
-    )
+    ranks = F.sequence(F.lit(1), F.col("bought") + count)
+    shortlists = customers.select("customer_id", "taste", F.explode(ranks).alias("rank"))
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
     return (
         shortlists.join(rankings, ["taste", "rank"])
@@ -88,7 +87,7 @@ def _assign_tastes(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 def _rank_products(purchases: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """All products in the order of their popularity in each taste cluster."""
-    fans = purchases.join(customers, "customer_id").select("taste", "product_id", F.lit(1).alias("fans"))
+    fans = purchases.join(customers, "customer_id").selectExpr("taste", "product_id", "1 AS fans")
     everyone = products.select(F.explode(F.lit(list(range(_TASTES)))).alias("taste"), "*")
     prior = F.max("buyers") * _PRIOR_CUSTOMERS / max(customers.count(), 1)
     # A window holds the catalogue once, which does not grow with the number of orders.

@@ -31,9 +31,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to the lowest node that it knows."""
-    both_ways = links.selectExpr(
-        "inline(array(struct(node AS centre, root AS other), struct(root AS centre, node AS other)))"
-    )
+    there, back = "struct(node AS centre, root AS other)", "struct(root AS centre, node AS other)"
+    both_ways = links.selectExpr(f"inline(array({there}, {back}))")
     return (
         with_group_minimum(both_ways, ["centre"], "other", "lowest")
         .where("other > centre")

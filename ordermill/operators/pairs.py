@@ -48,7 +48,8 @@ def frequent_pairs(
         .selectExpr("same_block", "explode(some) AS one", "others")
         .selectExpr("same_block", "one", "explode(others) AS other")
         .where("NOT same_block OR one < other")
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("expanded"))
     )
     return (
@@ -77,7 +78,10 @@ def _tiles(contents: DataFrame, sizes: DataFrame, block_items: int) -> DataFrame
     blocks = materialize(blocks, "blocks")
     large = blocks.where("blocks > 1")
     earlier = large.where("block < blocks - 1").selectExpr(
-        "basket", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "items AS some"
+        "basket",
+        "block AS low",
+        "explode(sequence(block + 1, blocks - 1)) AS high",
+        "items AS some",
     )
     later = large.where("block > 0").selectExpr(
         "basket", "explode(sequence(0L, block - 1)) AS low", "block AS high", "items AS others"

@@ -54,7 +54,7 @@ def with_running_totals(
 def _carries(
     sliced: DataFrame, sums: Mapping[str, Column], maxima: Mapping[str, Column]
 ) -> DataFrame:
-    """For each slice of a group that has several, the aggregates of its earlier and of all slices."""
+    """For each slice of a group that has several, the aggregates of its earlier and all slices."""
     across = Window.partitionBy("_group").orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

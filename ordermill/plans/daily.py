@@ -132,7 +132,7 @@ def _check_extract(landed: LandedFiles, runs: Sequence[DropRun]) -> None:
 
 
 def _transform(landed: LandedFiles, runs: Sequence[DropRun], cleaned_dir: str) -> DataFrame:
-    """Write the cleaned data set of each readable drop, and note those with rows that do not fit."""
+    """Write the cleaned data set of each readable drop, and note those with unfit rows."""
     readable = _before_first_fault(runs)
     cleaned = write_cleaned(
         clean_drops(_of_drops(landed.records, readable), ["file_name", "record_pos"]), cleaned_dir

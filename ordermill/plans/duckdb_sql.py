@@ -202,6 +202,14 @@ FROM states GROUP BY batch_at, expected_rows
 
 INCREMENTAL_DAILY_SUMMARY = reports.DAILY_SUMMARY.replace("FROM raw_orders", AFTER_FITTING_BATCHES)
 
+WAREHOUSE_COMPACTION = AFTER_FITTING_BATCHES
+
+EXPORT_ORDERS_CSV = f"""
+SELECT {sql.MONTH} AS month, count(*) AS line_count, {sql.UNITS} AS total_units,
+       sum(sales) AS total_sales, sum(profit) AS total_profit
+FROM raw_orders GROUP BY ALL
+"""
+
 WAREHOUSE_BOOTSTRAP = """
 SELECT 'raw_orders' AS object_name, 'table' AS object_type, 22 AS column_count, count(*) AS row_count
 FROM raw_orders

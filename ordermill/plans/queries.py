@@ -10,6 +10,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.functions import measures as m
 from ordermill.plans.daily import run_daily_load, run_log
 from ordermill.plans.load import OnUnfit, load_batches, rerun_batch, validate_batches
 from ordermill.plans.quarantine import load_with_quarantine
@@ -18,9 +19,10 @@ from ordermill.plans.release import check_release
 from ordermill.plans.reload import reload_table
 from ordermill.plans.summary import StoredDailySummary
 from ordermill.plans.transform import transform_drops
+from ordermill.reports.views import summarize
 from ordermill.sources.csv_files import LandedFiles, read_csv_files
-from ordermill.sources.datasets import LANDING_LINES, LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS
-from ordermill.sources.landing import deliver_files
+from ordermill.sources.datasets import LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS, land_files
+from ordermill.sources.export import export_csv, read_export
 from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import new_scratch_dir
 from ordermill.warehouse import Warehouse, branch_orders_table, orders_table
@@ -32,13 +34,6 @@ _VALIDATION_SCHEMA = """
 """
 
 
-def land_files(spark: SparkSession, data_dir: str) -> str:
-    """Deliver the files of ``landing_lines`` to a new landing folder, and return its path."""
-    landing_dir = new_scratch_dir(spark, "landing")
-    deliver_files(LANDING_LINES.read(spark, data_dir), landing_dir)
-    return landing_dir
-
-
 def _extract(spark: SparkSession, data_dir: str) -> LandedFiles:
     return read_csv_files(spark, [land_files(spark, data_dir)], new_scratch_dir(spark, "extract"))
 
@@ -148,6 +143,28 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
+def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after all batches, rewritten as one segment that is bucketed by key."""
+    table = branch_orders_table(spark, data_dir)
+    load_batches(table, STAGED_ORDERS.read(spark, data_dir), OnUnfit.SKIP)
+    table.compact(buckets=table.suggested_buckets())
+    return table.read()
+
+
+def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the table as CSV, and give the receiver monthly control totals read from the files."""
+    folder = f"{new_scratch_dir(spark, 'export')}/csv"
+    export_csv(RAW_ORDERS.read(spark, data_dir), folder)
+    return summarize(
+        read_export(spark, folder),
+        [m.order_month().alias("month")],
+        line_count=m.lines(),
+        total_units=m.units(),
+        total_sales=m.exact_sum("sales"),
+        total_profit=m.exact_sum("profit"),
+    )
+
+
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a warehouse up, fill it, set it up again, and describe its table and views."""
     table_dir = new_scratch_dir(spark, "warehouse")

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.plans.load import OnUnfit, load_batches, loaded_until, stamp
-from ordermill.sources.table import StoredTable, Version
+from ordermill.sources.table import Segment, StoredTable, Version
 
 _DRILL_MESSAGE = "load stopped by the restart drill"
+_SHARE_WRITTEN = 0.6
 
 
 def roll_back(table: StoredTable, moment: dt.datetime) -> Version:
@@ -27,24 +30,21 @@ def roll_back(table: StoredTable, moment: dt.datetime) -> Version:
 
 
 class _DyingTable(StoredTable):
-    """A table whose writing tasks fail after half of a load has reached its folder."""
+    """A table whose writing tasks fail after part of a load has reached its folder."""
 
-    def _write_labelled(self, rows: DataFrame, folder: str) -> None:
-        first_half = F.xxhash64(*self.key) < 0
-        super()._write_labelled(rows.where(first_half), folder)
-        # One more input partition, whose task raises an error where it should yield a row.
-        fatal = self.spark.range(1, numPartitions=1).select(
-            F.raise_error(_DRILL_MESSAGE).cast("bigint").alias("label")
-        )
-        second_half = rows.where(~first_half).unionByName(fatal, allowMissingColumns=True)
-        super()._write_labelled(second_half, folder)
+    def stage_each(self, rows: DataFrame, label: Column, labels: Sequence[Any]) -> list[Segment]:
+        (fatal_key,) = rows.agg(F.percentile_approx("row_id", _SHARE_WRITTEN)).first()
+        gets_through = F.col("row_id") < fatal_key
+        super().stage_each(rows.where(gets_through), label, labels)
+        failure = F.raise_error(_DRILL_MESSAGE).cast("bigint")
+        return super().stage_each(rows.where(~gets_through), failure, labels)
 
 
 def restart_drill(table: StoredTable, staged: DataFrame) -> DataFrame:
     """Kill the load of the latest batch in mid-write, restart the job, and show what readers saw.
 
     Returns the size and totals of the table in the phases ``stopped`` and ``restarted``. The
-    restarted job is told nothing: it gets all batches again and finds from the table where to go on.
+    restarted job is told nothing: it gets all batches again, and the table shows where to go on.
     """
     location = (table.spark, table.path, table.schema, table.key)
     (latest,) = staged.agg(F.max("batch_at")).first()

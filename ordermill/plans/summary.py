@@ -99,10 +99,9 @@ class StoredDailySummary:
         steps, day_order = len(batches), ["order_date", "order_id"]
         always = 2 ** (steps + 1) - 1
         lines = self.orders.read_states(self.orders.current(), [batch.segment for batch in batches])
+        line_shares = (f"{share} AS {name}" for name, share in _LINE_SHARES.items())
         moving = store(
-            lines.where(f"states != {always}").selectExpr(
-                *day_order, "states", *(f"{share} AS {name}" for name, share in _LINE_SHARES.items())
-            ),
+            lines.where(f"states != {always}").selectExpr(*day_order, "states", *line_shares),
             f"{work_dir}/moving",
         )
         # An order counts on a day while any of its lines is there, also one that no batch touches.

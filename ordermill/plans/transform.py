@@ -89,8 +89,9 @@ def clean_drops(records: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def latest_fitting(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last cleaned record of each ``row_id`` over all drops, among those that fit the table."""
-    fitting = repair(records.where(~is_zero_record())).where(fits())
-    return keep_last(fitting, ["row_id"], ["drop_date", *order])
+    # Ranking unfit records last spares filtering them first, which would repair each record twice.
+    judged = repair(records.where(~is_zero_record())).withColumn("fits", fits())
+    return keep_last(judged, ["row_id"], ["fits", "drop_date", *order]).where("fits").drop("fits")
 
 
 def unfit_records(records: DataFrame) -> DataFrame:
@@ -99,20 +100,18 @@ def unfit_records(records: DataFrame) -> DataFrame:
     Zero records are discarded rather than refused, and so are not among them.
     """
     with_original = records.where(~is_zero_record()).selectExpr("*", "struct(*) AS landed")
-    faults = F.transform(
-        broken_rules(), lambda rule: F.struct(rule.field.alias("field"), _reason(rule).alias("reason"))
-    )
+    faults = F.transform(broken_rules(), _as_fault)
     return repair(with_original).where(~fits()).select("landed.*", faults.alias("faults"))
 
 
-def _reason(broken: Column) -> Column:
+def _as_fault(broken: Column) -> Column:
     reason = F.when(broken.rule == "max_length", "too_long").when(
         broken.rule == "range", "out_of_range"
     )
     for name in DATE_FIELDS:
         was_present = ~is_missing(F.col(f"landed.{name}"))
         reason = reason.when((broken.field == name) & was_present, "bad_date")
-    return reason.otherwise("missing")
+    return F.struct(broken.field.alias("field"), reason.otherwise("missing").alias("reason"))
 
 
 def write_cleaned(cleaned: DataFrame, folder: str) -> DataFrame:

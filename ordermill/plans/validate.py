@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -54,31 +54,34 @@ def measure_loads(
 
 
 def _measure_states(rows: DataFrame, last_state: int) -> DataFrame:
-    """One row per non-empty state. Lines and orders are first counted by the states they are in."""
-    lines = rows.groupBy("states").agg(
-        F.expr("count(*) AS table_rows"),
-        F.expr("count_if(order_date IS NULL) AS null_order_dates"),
-        F.expr("sum(sales) AS total_revenue"),
-        F.expr("min(order_date) AS earliest_order"),
-        F.expr("max(order_date) AS latest_order"),
-    )
-    orders = (
-        rows.groupBy("order_id")
-        .agg(F.expr("bit_or(states) AS states"))
-        .groupBy("states")
-        .agg(F.expr("count(order_id) AS unique_orders"))
+    """One row per non-empty state, from one scan.
+
+    Lines are totalled by the set of states that they are in. An order is in every state that has
+    one of its lines, and orders are counted by these sets too. Only then are the sets expanded.
+    """
+    line_figures = {
+        "table_rows": F.count("*"),
+        "null_order_dates": F.count_if(F.isnull("order_date")),
+        "total_revenue": F.sum("sales"),
+        "earliest_order": F.min("order_date"),
+        "latest_order": F.max("order_date"),
+    }
+    of_lines = F.grouping("order_id") == 1
+    groups = rows.groupingSets([["states"], ["order_id"]], "states", "order_id").agg(
+        F.bit_or("states").alias("present"),
+        *(F.when(of_lines, figure).alias(name) for name, figure in line_figures.items()),
     )
-    return (
-        lines.unionByName(orders, allowMissingColumns=True)
+    groups = groups.withColumn("unique_orders", F.isnotnull("order_id").cast("int"))
+    in_states = (
+        _combine(groups, "present")
         .selectExpr("*", f"explode(sequence(0, {last_state})) AS state")
-        .where("bit_get(states, state) = 1")
-        .groupBy("state")
-        .agg(
-            F.sum("table_rows"),
-            F.sum("null_order_dates"),
-            F.sum("total_revenue"),
-            F.min("earliest_order"),
-            F.max("latest_order"),
-            F.sum("unique_orders"),
-        )
+        .where("bit_get(present, state) = 1")
     )
+    return _combine(in_states, "state")
+
+
+def _combine(figures: DataFrame, key: str) -> DataFrame:
+    extremes = {"earliest_order": F.min, "latest_order": F.max}
+    names = (field.name for field in fields(TableFigures))
+    combined = (extremes.get(name, F.sum)(name).alias(name) for name in names)
+    return figures.groupBy(key).agg(*combined)

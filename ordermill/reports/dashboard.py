@@ -30,6 +30,22 @@ def kpi_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_and_profit(orders: DataFrame) -> DataFrame:
+    """The line chart. Spark prunes the view's distinct counts, and their shuffle with them."""
+    return views.monthly_summary(orders).select("month", "total_revenue", "total_profit")
+
+
+def orders_by_ship_mode(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per ship mode, busiest first."""
+    return views.shipping_analysis(orders).select("ship_mode", "order_count", "total_revenue")
+
+
+def margin_by_sub_category(orders: DataFrame) -> DataFrame:
+    """The profit margin of each sub-category, highest first."""
+    shown = ["category", "sub_category", "profit_margin_pct"]
+    return views.category_performance(orders).select(*shown).orderBy(F.desc("profit_margin_pct"))
+
+
 def _revenue_from_view(orders: DataFrame, by: str, view_detail: Sequence[str]) -> DataFrame:
     """Revenue as a chart adds it up from a view's rounded rows, beside the sum rounded once."""
     view_rows = summarize(orders, [by, *view_detail], shown=m.revenue(), sales=F.sum("sales"))
@@ -52,7 +68,8 @@ def revenue_by_segment(orders: DataFrame) -> DataFrame:
     """Each segment's revenue and share of the whole. The window sees one row per segment."""
     revenue = F.col("total_revenue")
     share = ratio(revenue, F.sum(revenue).over(Window.partitionBy()))
-    return summarize(orders, ["segment"], total_revenue=m.revenue()).withColumn("revenue_share", share)
+    segments = summarize(orders, ["segment"], total_revenue=m.revenue())
+    return segments.withColumn("revenue_share", share)
 
 
 def leading_customers(orders: DataFrame, count: int = 10) -> DataFrame:
@@ -81,17 +98,22 @@ def quarterly_trend(orders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _SumTile:
-    """A tile made of sums alone. Revenue is rounded per ``view_detail`` before it is added up."""
+    """A chart of sums alone. Revenue is rounded per ``view_detail`` before it is added up."""
 
     name: str
-    labels: tuple[str, ...] = ()
+    labels: tuple[str, ...]
     measures: tuple[str, ...] = ("revenue",)
     view_detail: tuple[str, ...] = ()
 
 
+# The tile and measure under which each column of the headline figures is shown.
+_CARDS = {
+    "total_revenue": ("total_revenue", "revenue"),
+    "total_orders": ("total_orders", "orders"),
+    "unique_customers": ("unique_customers", "customers"),
+    "profit_margin_pct": ("profit_margin", "margin"),
+}
 _SUM_TILES = (
-    _SumTile("total_revenue"),
-    _SumTile("profit_margin", measures=("margin",)),
     _SumTile("monthly", ("month",), ("revenue", "profit")),
     _SumTile("category", ("category",), view_detail=("sub_category",)),
     _SumTile("region", ("region",), view_detail=("state", "segment")),
@@ -104,26 +126,20 @@ _SUM_TILES = (
 def dashboard_tiles(orders: DataFrame) -> DataFrame:
     """All eleven tiles as rows of ``tile, label1, label2, label3, measure, value``.
 
-    They come from one DataFrame, and so from one state of the table. All tiles made of sums share
-    a single scan; the counts and the leaderboard each read only their own few columns.
+    They come from one DataFrame, and so from one state of the table. All charts of sums share a
+    single scan; the cards, the order counts and the leaderboard each read their own few columns.
     """
-    by_ship_mode = orders.rollup("ship_mode").agg(
-        F.when(F.grouping("ship_mode") == 1, "total_orders").otherwise("ship_mode").alias("tile"),
-        m.orders().alias("orders"),
-    )
-    leaders = (
-        summarize(orders, _CUSTOMER, tile=F.lit("top_customers"), revenue=m.revenue())
-        .orderBy(F.desc("revenue"), *_CUSTOMER)
-        .limit(10)
-    )
-    customers = summarize(orders, [], tile=F.lit("unique_customers"), customers=m.customers())
+    cards = (_tile_row(tile, [], measure, column) for column, (tile, measure) in _CARDS.items())
     parts = (
-        _sum_tiles(orders),
-        _tile_rows(by_ship_mode.fillna(""), ["ship_mode"], "orders"),
-        _tile_rows(leaders, _CUSTOMER, "revenue"),
-        _tile_rows(customers, [], "customers"),
+        kpi_summary(orders).select(F.explode(F.array(*cards)).alias("row")),
+        orders_by_ship_mode(orders).select(
+            _tile_row("ship_mode", ["ship_mode"], "orders", "order_count")
+        ),
+        leading_customers(orders).select(
+            _tile_row("top_customers", _CUSTOMER, "revenue", "total_revenue")
+        ),
     )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.union, parts).select("row.*").unionByName(_sum_tiles(orders))
 
 
 def _labels(columns: Sequence[str]) -> list[Column]:
@@ -131,12 +147,12 @@ def _labels(columns: Sequence[str]) -> list[Column]:
     return [value.alias(label) for value, label in zip(values, _LABELS)]
 
 
-def _tile_rows(figures: DataFrame, labels: Sequence[str], measure: str) -> DataFrame:
-    return figures.select(
-        "tile",
+def _tile_row(tile: str, labels: Sequence[str], measure: str, value: str) -> Column:
+    return F.struct(
+        F.lit(tile).alias("tile"),
         *_labels(labels),
         F.lit(measure).alias("measure"),
-        rounded(F.col(measure), 2).alias("value"),
+        rounded(F.col(value), 2).alias("value"),
     )
 
 
@@ -156,7 +172,8 @@ def _sum_tiles(orders: DataFrame) -> DataFrame:
         for tile in _SUM_TILES
     )
     group = ["tile", *_LABELS, "measures"]
-    view_rows = summarize(cells.select(F.inline(F.array(*groups)), *sums), [*group, "detail"], **sums)
+    in_tiles = cells.select(F.inline(F.array(*groups)), *sums)
+    view_rows = summarize(in_tiles, [*group, "detail"], **sums)
     figures = summarize(
         view_rows,
         group,

@@ -84,6 +84,14 @@ SELECT {REVENUE} AS total_revenue, {ORDERS} AS total_orders, {CUSTOMERS} AS uniq
 FROM raw_orders
 """
 
+MONTHLY_REVENUE_AND_PROFIT = f"SELECT month, total_revenue, total_profit FROM ({MONTHLY_SUMMARY})"
+
+ORDERS_BY_SHIP_MODE = f"SELECT ship_mode, order_count, total_revenue FROM ({SHIPPING_ANALYSIS})"
+
+MARGIN_BY_SUB_CATEGORY = f"""
+SELECT category, sub_category, profit_margin_pct FROM ({CATEGORY_PERFORMANCE})
+"""
+
 REVENUE_BY_CATEGORY = f"""
 FROM (SELECT category, sum(total_revenue) AS total_revenue FROM ({CATEGORY_PERFORMANCE}) GROUP BY ALL)
 JOIN (SELECT category, {REVENUE} AS exact_revenue FROM raw_orders GROUP BY ALL) USING (category)

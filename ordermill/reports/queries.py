@@ -79,6 +79,21 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpi_summary(RAW_ORDERS.read(spark, data_dir))
 
 
+def monthly_revenue_and_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's line chart: revenue and profit per month."""
+    return dashboard.monthly_revenue_and_profit(RAW_ORDERS.read(spark, data_dir))
+
+
+def orders_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's chart of orders and revenue per ship mode."""
+    return dashboard.orders_by_ship_mode(RAW_ORDERS.read(spark, data_dir))
+
+
+def margin_by_sub_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's chart of profit margin per sub-category."""
+    return dashboard.margin_by_sub_category(RAW_ORDERS.read(spark, data_dir))
+
+
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category as the dashboard adds it up, beside the exact figure."""
     return dashboard.revenue_by_category(RAW_ORDERS.read(spark, data_dir))
@@ -109,7 +124,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_tiles(RAW_ORDERS.read(spark, data_dir))
 
 
-def adhoc_sql_session(spark: SparkSession, data_dir: str, statement: str = MONTH_REVIEW) -> DataFrame:
+def adhoc_sql_session(
+    spark: SparkSession, data_dir: str, statement: str = MONTH_REVIEW
+) -> DataFrame:
     """Run any SQL statement that names ``raw_orders`` or the nine views."""
     return Warehouse(branch_orders_table(spark, data_dir)).sql(statement)
 

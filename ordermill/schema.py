@@ -56,6 +56,7 @@ FIELDS = (
 )
 
 FIELD_NAMES = [field.name for field in FIELDS]
+HEADER_LINE = ",".join(field.header for field in FIELDS)
 DATE_FIELDS = [field.name for field in FIELDS if isinstance(field.dtype, T.DateType)]
 AMOUNT_FIELDS = [field for field in FIELDS if isinstance(field.dtype, T.DecimalType)]
 LANDED_TEXT_FIELDS = [field.name for field in FIELDS if field.landed_type == T.StringType()]

@@ -1,15 +1,7 @@
-"""Read landed CSV files strictly and in parallel, however large one of them is.
+"""Read landed CSV files strictly: fields bound by header name, and broken files set aside whole.
 
-Spark's CSV source does not serve this feed. It binds columns by position, while every file here
-has its own column order. It reads a file with line breaks inside quotes in a single task. And it
-cannot set one broken file aside. So files are scanned as splittable text, in three steps:
-
-1. Each split traces its own lines twice, as if it began outside quotes and as if it began inside.
-2. One summary row per split tells, file by file, which of the two is true, how many records came
-   before, and where the header has each field.
-3. The lines are joined with these rows, put together as records and cut into typed fields.
-
-No step holds more than one split, or one record, in a group.
+Spark's CSV source does not serve this feed. It binds columns by position, while every file here has
+its own column order, and it can drop a bad record or fail the job but not refuse one file.
 """
 
 from __future__ import annotations
@@ -19,34 +11,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.parsing import parse_integer, parse_number
 from ordermill.functions.text import null_if_missing
-from ordermill.schema import FIELD_NAMES, FIELDS
-from ordermill.session import session_settings
+from ordermill.schema import FIELD_NAMES, FIELDS, HEADER_LINE
+from ordermill.sources import csv_records
+from ordermill.sources.csv_records import LINES_PER_BLOCK, unquote, with_fields
 from ordermill.sources.files import literal_path
-from ordermill.sources.landing import identify_file
+from ordermill.sources.landing import FILE, identify_file
+from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import store
 
 logger = logging.getLogger(__name__)
 
-FILE = ["drop_date", "file_name"]
 FILE_REPORT_SCHEMA = """
     drop_date date, file_name string, byte_count bigint, raw_line_count bigint, status string,
     record_count bigint
 """
-_SPLIT = ["uri", "offset"]
-
-# Quantifiers are possessive so that matching needs neither backtracking nor stack on long fields.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
-_ENDS_OPEN = rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z"
-_ENDS_CLOSED = rf"^(?:{_FIELD},)*+{_FIELD}\r?\z"
-_NEXT_FIELD_OR_REST = rf"(?s)({_FIELD}(?=,)|.++),?"
 
 
 @dataclass(frozen=True)
@@ -71,203 +55,47 @@ class LandedFiles:
             logger.warning("Malformed file in drop %s: %s", drop_date, file_name)
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], work_dir: str) -> LandedFiles:
+def read_csv_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    work_dir: str,
+    lines_per_block: int = LINES_PER_BLOCK,
+) -> LandedFiles:
     """Parse the landed files at or below ``paths`` once, keeping the outcome in ``work_dir``.
 
     A file is malformed if its header lacks or repeats one of the 21 names, its quoting is broken,
     a record is not as wide as the header, or a key, quantity or amount is not a number.
     """
-    with session_settings(
-        spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    ):
-        lines = _trace_lines(_scan(spark, paths)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        splits = store(_chain_splits(lines), f"{work_dir}/splits")
-        splits = store(_bind_headers(lines, splits), f"{work_dir}/headers")
-        readable = _number_lines(lines, splits.where("positions IS NOT NULL"))
-        records = _assemble_records(readable.where("record_pos > 0"), carry=["positions", "width"])
-        records = store(_type_fields(records), f"{work_dir}/records")
-    finally:
-        lines.unpersist()
-    files = store(_judge_files(splits, records), f"{work_dir}/files")
+    # The text source drops a leading byte order mark by itself.
+    text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
+    blocks = csv_records.store_blocks(text, f"{work_dir}/blocks", lines_per_block)
+    chain = store(csv_records.chain_blocks(blocks), f"{work_dir}/chain")
+    # Headers are joined to blocks rather than records, where a huge file would be a hot key.
+    headers = _bind_headers(csv_records.cut_headers(blocks, chain))
+    chain = store(chain.join(headers, FILE, "left"), f"{work_dir}/headers")
+
+    readable = chain.where("positions IS NOT NULL")
+    records = csv_records.cut_records(blocks, readable, carry=["positions", "width"])
+    records = store(_type_fields(records.where("record_pos > 0")), f"{work_dir}/records")
+
+    listing = literal_rows(spark, ({"uri": uri} for uri in text.inputFiles()), "uri string")
+    files = store(_judge_files(listing, chain, records), f"{work_dir}/files")
     sound = records.join(files.where("status = 'malformed'"), FILE, "left_anti")
     return LandedFiles(files, sound.select(*FILE, "record_pos", *FIELD_NAMES))
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Physical lines with their split and their order in it. The reader drops a byte order mark."""
-    text = spark.read.text(
-        [literal_path(path) for path in paths], lineSep="\n", recursiveFileLookup=True
-    )
-    return text.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS offset",
-        "_metadata.file_size AS size",
-        "monotonically_increasing_id() AS seq",
-        "value AS line",
-        r"value IN ('', '\r') AS blank",
-    )
-
-
-def _trace_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Find out whether each step, a line or a whole split, begins inside a quoted field.
-
-    A step ends inside quotes if it ``opens`` them after beginning outside, or ``stays`` in them
-    after beginning inside. So it either keeps the state, flips it, or settles it whatever came
-    before. The state is thus the last settled one, flipped as often as it has been since, and that
-    takes two window aggregates rather than a loop. It is given as ``quoted_0`` for a window that
-    begins outside quotes and as ``quoted_1`` for one that begins inside.
-    """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.expr("count_if(opens AND NOT stays)").over(earlier)
-    settled = F.expr("last(if(opens = stays, opens != flipped, NULL), true)").over(earlier)
-    return (
-        steps.withColumn("flipped", flips % 2 == 1)
-        .withColumn("settled", settled)
-        .selectExpr(
-            "* EXCEPT (flipped, settled)",
-            "coalesce(settled, false) != flipped AS quoted_0",
-            "coalesce(settled, true) != flipped AS quoted_1",
-        )
-    )
-
-
-def _trace_lines(lines: DataFrame) -> DataFrame:
-    """Add the quote state of each line, and the records its split has begun, for both cases."""
-    line = F.col("line")
-    has_quote = line.contains('"')
-    steps = lines.withColumns(
-        {
-            "opens": has_quote & line.rlike(_ENDS_OPEN),
-            "stays": ~has_quote | _as_continuation(line).rlike(_ENDS_OPEN),
-        }
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("seq")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _trace_quotes(steps, in_split).withColumns(
-        {
-            f"begun_{case}": F.expr(f"count_if(NOT quoted_{case} AND NOT blank)").over(so_far)
-            for case in (0, 1)
-        }
-    )
-
-
-def _as_continuation(line: Column) -> Column:
-    return F.concat(F.lit('"'), line)
-
-
-def _chain_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it begins inside quotes, and how many records precede it.
-
-    A file whose quotes do not close properly is marked ``broken`` here, before a stray quote could
-    pull the rest of the file into one record.
-    """
-    closes_badly = ~_as_continuation(F.col("line")).rlike(_ENDS_CLOSED)
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("max(if(offset = 0, size, 0)) AS byte_count"),
-        F.expr("max_by(if(quoted_0, stays, opens), seq) AS opens"),
-        F.expr("max_by(if(quoted_1, stays, opens), seq) AS stays"),
-        *(F.expr(f"max(begun_{case}) AS begun_{case}") for case in (0, 1)),
-        *(
-            F.bool_or(
-                F.when(F.expr(f"quoted_{case} AND NOT stays"), closes_badly).otherwise(False)
-            ).alias(f"broken_{case}")
-            for case in (0, 1)
-        ),
-    )
-    in_file = Window.partitionBy(*FILE).orderBy("part", "offset")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    begun = F.expr("if(quoted_0, begun_1, begun_0)")
-    closed_badly = F.expr("bool_or(if(quoted_0, broken_1, broken_0))").over(whole_file)
-    left_open = F.expr("last(if(quoted_0, stays, opens))").over(whole_file)
-    return _trace_quotes(splits.withColumns(identify_file(F.col("uri"))), in_file).select(
-        *_SPLIT,
-        *FILE,
-        "part",
-        "byte_count",
-        "line_count",
-        begun.alias("records_begun"),
-        (F.sum(begun).over(in_file) - begun).alias("records_before"),
-        F.col("quoted_0").alias("begins_quoted"),
-        (closed_badly | left_open).alias("broken"),
-    )
-
-
-def _number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """The lines that belong to a record, with its ``record_pos``; the header's is 0."""
-    return (
-        lines.join(splits, _SPLIT)
-        .selectExpr(
-            "*",
-            "if(begins_quoted, quoted_1, quoted_0) AS quoted",
-            "records_before + if(begins_quoted, begun_1, begun_0) - 1 AS record_pos",
-        )
-        .where("quoted OR NOT blank")
-    )
-
-
-def _glue_lines(lines: DataFrame, record: Sequence[str]) -> DataFrame:
-    pieces = "sort_array(collect_list(struct(part, offset, seq, line))).line"
-    return lines.groupBy(*record).agg(F.expr(rf"array_join({pieces}, '\n') AS text"))
-
-
-def _assemble_records(lines: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """The ``text`` of each record. Only the few that span lines are shuffled for this."""
-    record = [*FILE, "record_pos", *carry]
-    spans_lines = F.expr("quoted OR opens")
-    whole = lines.where(~spans_lines).selectExpr(*record, "line AS text")
-    return whole.unionByName(_glue_lines(lines.where(spans_lines), record))
-
-
-def _split_fields(records: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each record, still quoted, and whether its quoting is ``sound``.
-
-    From a field with text after its closing quote on, the rest of the record is taken as one last
-    field. That one then ends with the comma appended here, which no proper field does.
-    """
-    text = F.col("text")
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD_OR_REST))
-    return (
-        records.withColumn(
-            "text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
-        )
-        .withColumn("fields", F.when(text.contains('"'), quoted).otherwise(F.split(text, ",")))
-        .selectExpr("*", "NOT endswith(element_at(fields, -1), ',') AS sound")
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _bind_headers(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Give each split the ``width`` of its file's header and the ``positions`` of the 21 fields.
-
-    Both are null if the file has no usable header. Attaching them to splits rather than to files
-    keeps a huge file from being a hot key in the join with its lines.
-    """
-    leading = _number_lines(
-        lines.where("begun_0 = 1 OR begun_1 = 0"),
-        splits.where("records_before <= 1 AND NOT broken"),
-    )
+def _bind_headers(headers: DataFrame) -> DataFrame:
+    """The ``width`` of each usable header, and the ``positions`` of the 21 fields in it."""
     names = F.col("names")
-    wanted = F.split(F.lit(",".join(field.header for field in FIELDS)), ",")
+    wanted = F.split(F.lit(HEADER_LINE), ",")
     each_once = F.forall(wanted, lambda one: F.size(F.filter(names, lambda name: name == one)) == 1)
-    headers = (
-        _split_fields(_glue_lines(leading.where("record_pos = 0"), FILE))
-        .withColumn("names", F.transform("fields", _unquote))
-        .where(F.col("sound") & each_once)
-        .select(
-            *FILE,
-            F.size(names).alias("width"),
-            F.transform(wanted, lambda one: F.array_position(names, one).cast("int")).alias(
-                "positions"
-            ),
-        )
+    positions = F.transform(wanted, lambda one: F.array_position(names, one).cast("int"))
+    return (
+        with_fields(headers)
+        .withColumn("names", F.transform("fields", unquote))
+        .where(each_once)
+        .select(*FILE, F.size(names).alias("width"), positions.alias("positions"))
     )
-    return splits.join(headers, FILE, "left")
 
 
 @cache
@@ -288,35 +116,30 @@ def _typed_fields() -> tuple[list[Column], Column]:
 
 def _type_fields(records: DataFrame) -> DataFrame:
     """The 21 typed fields of each record, and whether it is ``faulty`` and spoils its file."""
-    values = F.transform(
-        "positions", lambda at: null_if_missing(_unquote(F.try_element_at("fields", at)))
-    )
+    unquoted = F.transform("positions", lambda at: unquote(F.try_element_at("fields", at)))
     columns, unreadable = _typed_fields()
-    misshapen = F.expr("NOT sound OR size(fields) != width")
     return (
-        _split_fields(records)
-        .withColumn("values", values)
+        with_fields(records)
+        .withColumn("values", F.transform(unquoted, null_if_missing))
         .select("*", *columns)
-        .withColumn("faulty", misshapen | unreadable)
+        .withColumn("faulty", F.expr("size(fields) != width") | unreadable)
         .selectExpr(*FILE, "record_pos", *FIELD_NAMES, "faulty")
     )
 
 
-def _judge_files(splits: DataFrame, records: DataFrame) -> DataFrame:
-    findings = splits.selectExpr(
-        *FILE, "byte_count", "line_count", "records_begun", "positions IS NULL AS faulty"
-    ).unionByName(records.where("faulty").select(*FILE, "faulty"), allowMissingColumns=True)
-    return (
-        findings.groupBy(*FILE)
-        .agg(
-            F.expr("sum(byte_count) AS byte_count"),
-            F.expr("sum(line_count) - 1 AS raw_line_count"),
-            F.expr("if(bool_or(faulty), NULL, sum(records_begun) - 1) AS record_count"),
-        )
-        .selectExpr(
-            "* EXCEPT (record_count)",
-            "CASE WHEN record_count > 0 THEN 'ok' WHEN record_count = 0 THEN 'empty' "
-            "ELSE 'malformed' END AS status",
-            "record_count",
-        )
+def _judge_files(listing: DataFrame, chain: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per listed file. One of no bytes has no block, and so no header either."""
+    findings = listing.withColumns(identify_file(F.col("uri")))
+    for more in (
+        chain.selectExpr("*", "positions IS NULL AS faulty"),
+        records.where("faulty").select(*FILE, "faulty"),
+    ):
+        findings = findings.unionByName(more, allowMissingColumns=True)
+    record_count = F.when(~F.bool_or("faulty"), F.sum("records_begun") - 1)
+    status = F.when(record_count > 0, "ok").when(record_count == 0, "empty").otherwise("malformed")
+    return findings.groupBy(*FILE).agg(
+        F.zeroifnull(F.sum("byte_count")).alias("byte_count"),
+        F.zeroifnull(F.sum("line_count") - 1).alias("raw_line_count"),
+        status.alias("status"),
+        record_count.alias("record_count"),
     )

@@ -26,6 +26,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at the path."""
+    fs, hadoop_path = resolve(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    fs, hadoop_path = resolve(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the entries of a folder that match a wildcard pattern."""
     return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))

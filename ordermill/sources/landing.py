@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ordermill.sources import files
 
+# The columns that name a landed file.
+FILE = ["drop_date", "file_name"]
 LINES_PER_PART = 250_000
 
 _LANDED_PATH = r"^.*/drop_date=([^/]+)/(?:file_name=([^/]+)/part=(-?\d+)/[^/]+|(.+))$"
@@ -51,6 +53,8 @@ def deliver_files(lines: DataFrame, landing_dir: str, lines_per_part: int = LINE
 
 def landed_drops(spark: SparkSession, landing_dir: str) -> dict[dt.date, str]:
     """The folder of every drop, oldest first."""
+    if not files.exists(spark, landing_dir):
+        raise FileNotFoundError(f"There is no landing folder {landing_dir}.")
     return {
         dt.date.fromisoformat(name.removeprefix("drop_date=")): f"{landing_dir}/{name}"
         for name in files.matching_names(spark, landing_dir, "drop_date=*")

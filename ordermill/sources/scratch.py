@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +48,9 @@ def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
         fs.delete(hadoop_path, True)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and read them back."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))
 
 

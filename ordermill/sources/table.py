@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -30,6 +31,7 @@ from ordermill.operators.keyed import keep_last, upsert, upsert_states
 from ordermill.sources import files
 
 MAX_SEGMENTS = 16
+BUCKET_BYTES = 2 * 2**30
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,20 @@ class StoredTable:
         self.key = list(key)
         self.on_publish: Callable[[], None] = lambda: None
         self._versions: dict[int, Version] = {}
-        if not self._version_count():
+        self._latest_seen = files.count_matches(spark, f"{self.path}/versions", "*.json") - 1
+        if self._latest_seen < 0:
             self._write_version(Version(0, 0, (), {}, {}))
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """True if a table has been created in the folder."""
+        return files.exists(spark, f"{path}/versions")
+
     def current(self) -> Version:
         """The latest published version, whoever wrote it."""
-        return self.version(self._version_count() - 1)
+        while files.exists(self.spark, self._version_path(self._latest_seen + 1)):
+            self._latest_seen += 1
+        return self.version(self._latest_seen)
 
     def version(self, number: int) -> Version:
         """The version of the given number; they count up from 0 without gaps."""
@@ -134,14 +144,14 @@ class StoredTable:
         return segment
 
     def stage_each(self, rows: DataFrame, label: Column, labels: Sequence[Any]) -> list[Segment]:
-        """Write one segment for each of ``labels``, the dates or integers in ``label``, in one job."""
+        """In one job, write a segment for each of ``labels``, the dates or numbers in ``label``."""
         folder = self._new_folder()
-        self._write_labelled(rows.select(*self.schema.names, label.alias("label")), folder)
+        labelled = rows.select(*self.schema.names, label.alias("label"))
+        labelled.write.partitionBy("label").parquet(f"{self.path}/{folder}")
         segments = [Segment(f"{folder}/label={value}") for value in labels]
         for segment in segments:
             # A label without rows has no folder yet, and makes an empty segment.
-            fs, hadoop_path = files.resolve(self.spark, self._location(segment))
-            fs.mkdirs(hadoop_path)
+            files.make_folder(self.spark, self._location(segment))
         return segments
 
     def publish(
@@ -152,7 +162,8 @@ class StoredTable:
     ) -> Version:
         """Upsert a staged segment: its rows replace those of equal key, or are added."""
         parent = self.current()
-        return self._advance(parent, (*parent.segments, segment), {**parent.marks, **(marks or {})}, note)
+        all_marks = {**parent.marks, **(marks or {})}
+        return self._advance(parent, (*parent.segments, segment), all_marks, note)
 
     def upsert(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
         """Stage and publish rows with distinct keys."""
@@ -186,14 +197,20 @@ class StoredTable:
         parent = self.current()
         if not self.key or len(parent.segments) <= 3:
             return
-        first, *later = (
-            files.total_bytes(self.spark, self._location(segment)) for segment in parent.segments
-        )
+        first, *later = self._segment_bytes(parent)
         if sum(later) > first:
             self.compact()
         elif len(parent.segments) > MAX_SEGMENTS:
             self._merge_segments(parent, 1, None)
 
+    def suggested_buckets(self) -> int:
+        """Enough buckets for one per core, and for none to be larger than a task handles well."""
+        by_size = math.ceil(sum(self._segment_bytes(self.current())) / BUCKET_BYTES)
+        return max(by_size, self.spark.sparkContext.defaultParallelism)
+
+    def _segment_bytes(self, version: Version) -> list[int]:
+        return [files.total_bytes(self.spark, self._location(one)) for one in version.segments]
+
     def _merge_segments(self, parent: Version, keep: int, buckets: int | None) -> Version:
         merged = self.stage(self.read_segments(parent.segments[keep:]), buckets)
         segments = (*parent.segments[:keep], merged)
@@ -218,9 +235,6 @@ class StoredTable:
         self.on_publish()
         return version
 
-    def _write_labelled(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("append").partitionBy("label").parquet(f"{self.path}/{folder}")
-
     def _stack(self, segments: Sequence[Segment]) -> DataFrame:
         """The rows of several segments, with their position from 1 as ``step``."""
         scans = (
@@ -253,9 +267,6 @@ class StoredTable:
         digest = hashlib.sha256(self._location(segment).encode()).hexdigest()
         return f"ordermill_segment_{digest[:32]}"
 
-    def _version_count(self) -> int:
-        return files.count_matches(self.spark, f"{self.path}/versions", "*.json")
-
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.schema import FILE_RECORDS
-from ordermill.sources.csv_files import FILE, FILE_REPORT_SCHEMA, read_csv_files
+from ordermill.sources.csv_files import FILE_REPORT_SCHEMA, read_csv_files
 from ordermill.sources.files import literal_path
-from ordermill.sources.landing import identify_file, whole_file_path
+from ordermill.sources.landing import FILE, identify_file, whole_file_path
 from ordermill.sources.scratch import temporary_dir
 from ordermill.sources.table import StoredTable
 from ordermill.streaming.runner import MicroBatch, start_stream

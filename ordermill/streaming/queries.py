@@ -1,6 +1,6 @@
 """The streams, fed with the data sets of a data folder until they have caught up.
 
-Each runs in several micro-batches on tables of its own in scratch space, and returns what it stored.
+Each runs several micro-batches on tables of its own in scratch space, and returns what it stored.
 """
 
 from __future__ import annotations
@@ -10,9 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.plans.queries import land_files
 from ordermill.sources import files
-from ordermill.sources.datasets import LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS
+from ordermill.sources.datasets import LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS, land_files
 from ordermill.sources.scratch import new_scratch_dir
 from ordermill.sources.table import StoredTable
 from ordermill.streaming import figures

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.session import session_settings
 from ordermill.sources import files
 from ordermill.sources.datasets import Dataset
-from ordermill.sources.scratch import new_scratch_dir
+from ordermill.sources.scratch import new_scratch_dir, store
 from ordermill.sources.table import StoredTable
 
-_REPLAY_FILE_BYTES = 16 * 2**20
+_REPLAY_FILE_ROWS = 50_000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -106,15 +106,15 @@ def keep_table_current(
 def replay(spark: SparkSession, dataset: Dataset, data_dir: str, batches: int = 3) -> DataFrame:
     """Read a stored data set as a stream of about ``batches`` micro-batches, as for a backfill.
 
-    A micro-batch takes whole files. A data set with too few is first spread over more of them.
+    A micro-batch takes whole files. A data set with too few is first copied to smaller ones.
     """
     path = dataset.path(data_dir)
     stored = dataset.read(spark, data_dir)
-    file_count = len(stored.inputFiles())
-    if file_count < batches:
-        size = files.total_bytes(spark, path)
-        file_count = batches * max(1, math.ceil(size / batches / _REPLAY_FILE_BYTES))
+    if len(stored.inputFiles()) < batches:
         path = f"{new_scratch_dir(spark, 'replay')}/rows"
-        stored.repartition(file_count).write.parquet(path)
-    per_batch = max(1, round(file_count / batches))
-    return spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+        batch_rows = max(1, math.ceil(stored.count() / batches))
+        file_rows = math.ceil(batch_rows / math.ceil(batch_rows / _REPLAY_FILE_ROWS))
+        stored = store(stored, path, {"maxRecordsPerFile": str(file_rows)})
+    files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / batches))
+    reader = spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

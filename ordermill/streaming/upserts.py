@@ -27,7 +27,9 @@ _LINE_SCHEMA = """
     row_id bigint, month date, quantity int, sales decimal(12,4), profit decimal(12,4),
     batch_at timestamp_ntz
 """
-_TOTALS_SCHEMA = "month date, lines bigint, quantity bigint, sales decimal(22,4), profit decimal(22,4)"
+_TOTALS_SCHEMA = """
+    month date, lines bigint, quantity bigint, sales decimal(22,4), profit decimal(22,4)
+"""
 
 
 def start_landing_upsert(
@@ -51,9 +53,10 @@ def start_landing_upsert(
             latest_fitting(arrived, ["record_no"])
             .join(known, "row_id", "left")
             .where(F.isnull("applied") | (sequence > F.col("applied")))
+            .drop("applied")
         )
         with temporary_dir(spark, "upsert") as work_dir:
-            newer = store(to_warehouse(newer.drop("applied"), F.col("drop_date")), f"{work_dir}/rows")
+            newer = store(to_warehouse(newer, F.col("drop_date")), f"{work_dir}/rows")
             batch.upsert(quarantine, quarantine_rows(arrived))
             batch.upsert(table, newer)
             batch.upsert(applied, newer)
@@ -77,7 +80,8 @@ class LiveMonthlyRevenue:
         self.streamed = StoredTable(
             self.spark, f"{path}/lines", T.StructType.fromDDL(_LINE_SCHEMA), ["row_id"]
         )
-        self._initial = self._as_lines(orders.selectExpr("*", "CAST(NULL AS timestamp_ntz) batch_at"))
+        no_batch = F.lit(None).cast("timestamp_ntz")
+        self._initial = self._as_lines(orders.withColumn("batch_at", no_batch))
 
     def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of staged rows; those that do not fit are ignored."""

@@ -23,6 +23,13 @@ def orders_table(spark: SparkSession, table_dir: str) -> StoredTable:
     return StoredTable(spark, table_dir, ORDERS, key=["row_id"])
 
 
+def open_orders_table(spark: SparkSession, table_dir: str) -> StoredTable:
+    """The order table in ``table_dir``, which must exist: a mistyped path is not an empty table."""
+    if not StoredTable.exists(spark, table_dir):
+        raise FileNotFoundError(f"There is no order table in {table_dir}.")
+    return orders_table(spark, table_dir)
+
+
 def branch_orders_table(spark: SparkSession, data_dir: str) -> StoredTable:
     """A new order table in scratch space that starts as the ``raw_orders`` of a data folder.
 
@@ -56,7 +63,8 @@ class Warehouse:
         version = self.table.current()
         if version.number == self._shown:
             return
-        orders = self.table.read(version)
+        # SQL could insert into a bare Parquet scan, behind the table's back, but not into this.
+        orders = self.table.read(version).select(*ORDERS.names)
         named = {TABLE_NAME: orders, **{name: view(orders) for name, view in VIEWS.items()}}
         has_schema = self.table.spark.conf.get("spark.sql.globalTempDatabase") == SCHEMA_NAME
         for name, rows in named.items():

@@ -1,13 +1,18 @@
-"""One Spark session for all tests."""
+"""One Spark session for all tests, and the data folders and tables that they share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ordermill.session import build_session
+from ordermill.sources.table import StoredTable
+from ordermill.warehouse import orders_table
+from tests.awkward import write_awkward_data
+from tests.support import sample_dir, write_data
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
         },
@@ -25,3 +31,37 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_data() -> str:
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return sample_dir("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> StoredTable:
+    """An empty order table."""
+    return orders_table(spark, str(tmp_path / "orders"))
+
+
+@pytest.fixture
+def landing(tmp_path: Path) -> Path:
+    """An empty landing folder."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    return folder

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
@@ -13,14 +16,15 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ordermill.schema import FIELD_NAMES, FIELDS
+from ordermill.schema import FIELD_NAMES, LANDED_RECORDS, ORDERS
 from ordermill.sources.datasets import LANDING_LINES, LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS
+from ordermill.sources.literals import literal_rows
 
 DATASETS = (RAW_ORDERS, LANDING_LINES, LANDING_ROWS, STAGED_ORDERS)
-HEADER = ",".join(field.header for field in FIELDS)
 Record = dict[str, Any]
 
 _TEXTS = {
@@ -57,7 +61,8 @@ def night(day: int) -> dt.datetime:
 def order(row_id: int, **changes: Any) -> Record:
     """A warehouse row; amounts may be given as numbers or text, and dates as ISO text."""
     row = {"row_id": row_id, **_TEXTS, "order_date": "2024-03-01", "ship_date": "2024-03-04"}
-    row |= {"sales": 100, "quantity": 1, "discount": 0, "profit": 10, "loaded_at": night(1), **changes}
+    row |= {"sales": 100, "quantity": 1, "discount": 0, "profit": 10, "loaded_at": night(1)}
+    row |= changes
     for name in ("sales", "discount", "profit"):
         row[name] = None if row[name] is None else Decimal(str(row[name]))
     for name in ("order_date", "ship_date"):
@@ -87,8 +92,20 @@ def landed(record_no: int, day: int, row_id: int | None, **changes: Any) -> Reco
     }
 
 
+def order_rows(spark: SparkSession, *rows: Record) -> DataFrame:
+    return literal_rows(spark, rows, ORDERS)
+
+
+def staged_rows(spark: SparkSession, *rows: Record) -> DataFrame:
+    return literal_rows(spark, rows, STAGED_ORDERS.schema)
+
+
+def landed_rows(spark: SparkSession, *rows: Record) -> DataFrame:
+    return literal_rows(spark, rows, LANDED_RECORDS)
+
+
 def csv_line(row_id: Any, **changes: Any) -> str:
-    """One record in the order of :data:`HEADER`; values are written as given, without quoting."""
+    """One record in the usual column order; values are written as given, without quoting."""
     record = landed(0, 1, row_id, **changes)
     return ",".join(str(record[name]) for name in FIELD_NAMES)
 
@@ -113,8 +130,8 @@ def write_data(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     """Make a data folder; the data sets that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for dataset in DATASETS:
-        rows = pa.Table.from_pylist(list(tables.get(dataset.name, ())), to_arrow_schema(dataset.schema))
-        pq.write_table(rows, dataset.path(str(folder)))
+        rows, schema = list(tables.get(dataset.name, ())), to_arrow_schema(dataset.schema)
+        pq.write_table(pa.Table.from_pylist(rows, schema), dataset.path(str(folder)))
     return str(folder)
 
 
@@ -128,6 +145,29 @@ def expected_rows(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_before(monkeypatch: pytest.MonkeyPatch, owner: Any, name: str, call: int = 1) -> None:
+    """Make the given call of a function raise :class:`Stopped`, and let all others through."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args: Any, **kwargs: Any) -> Any:
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
 def values(rows: DataFrame, *columns: str) -> list[Any]:
     """The sorted values of one column, or tuples of several."""
     found = sorted((tuple(row) for row in rows.select(*columns).collect()), key=_sort_key)
