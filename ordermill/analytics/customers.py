@@ -140,6 +140,7 @@ def identity_groups(orders: DataFrame) -> DataFrame:
     groups = accounts.groupBy("group_id").agg(
         F.count("*").alias("group_size"), exact_sum("sales").alias("group_sales")
     )
-    return join_groups(accounts, groups, ["group_id"], "group_size", "customer_id").select(
-        "customer_id", "group_id", "group_size", "group_sales"
+    members = join_groups(
+        accounts, materialize(groups, "groups"), ["group_id"], "group_size", "customer_id"
     )
+    return members.select("customer_id", "group_id", "group_size", "group_sales")

@@ -14,6 +14,7 @@ from ordermill.functions.text import strip
 from ordermill.operators.skew import join_groups
 from ordermill.reports.views import VIEWS
 from ordermill.sources.literals import literal_rows
+from ordermill.sources.scratch import materialize
 
 
 def constraint_report(orders: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def inconsistent_orders(orders: DataFrame) -> DataFrame:
         .where("variants > 1 OR early_lines > 0")
     )
     return (
-        join_groups(orders, faulty, ["order_id"], size="line_count", spread_by="row_id")
+        join_groups(orders, materialize(faulty, "orders"), ["order_id"], "line_count", "row_id")
         .groupBy("order_id", "line_count")
         .agg(
             F.count_distinct("customer_id").alias("customer_ids"),
@@ -84,7 +85,7 @@ def double_entries(orders: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        join_groups(orders, twins, alike, size="copies", spread_by="row_id")
+        join_groups(orders, materialize(twins, "twins"), alike, size="copies", spread_by="row_id")
         .where("row_id != original_row_id")
         .select("row_id", "original_row_id", "order_id", "product_id", "sales", "copies")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,7 @@ def _roll_back(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the table as one segment, so that readers have nothing to merge."""
+    """Rewrite the table as one bucketed segment, so that readers have nothing to merge."""
     open_orders_table(spark, args.table_dir).compact(args.buckets)
 
 
@@ -125,7 +125,7 @@ def _parser() -> ArgumentParser:
     rollback = add("rollback", _roll_back, "table_dir")
     rollback.add_argument("--to", type=dt.datetime.fromisoformat, required=True)
     compact = add("compact", _compact, "table_dir")
-    compact.add_argument("--buckets", type=int, help="hash the rows into so many files by key")
+    compact.add_argument("--buckets", type=int, help="by default as many as suit its size")
     watch = add("watch", _watch, "landing_dir", "ingest_dir")
     watch.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     release = add("release-check", _check_release, "landing_dir", "table_dir")
@@ -133,8 +133,10 @@ def _parser() -> ArgumentParser:
     add("sql", _sql, "table_dir", "statement", has_result=True)
     add("dashboard", _dashboard, "table_dir", has_result=True)
     add("export", _export, "table_dir", "csv_dir")
-    query = add("query", _query, "data_dir", has_result=True)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    query, queries = add("query", _query, "data_dir", has_result=True), named_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28}{function.__doc__}" for name, function in queries.items())
     return parser
 
 

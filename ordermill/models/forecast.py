@@ -18,8 +18,9 @@ _GROWTH_PRIOR = 2.0
 def backtest_forecast(orders: DataFrame, horizon: int = 91) -> DataFrame:
     """Forecast each category's sales on the last ``horizon`` days from the days before them.
 
-    Growth, month and weekday are learnt from all categories together, which halves their noise;
-    each category has its own level. All fitting works on one row per day.
+    Growth, month and weekday are learnt from the daily number of lines in all categories, which a
+    few large sales cannot sway. Each category's level is a median, so the forecast is that of a
+    typical day, and adding it up leaves out peak days. All fitting works on one row per day.
     """
     series = daily_series(orders, "category")
     last_day = F.max("order_date").over(Window.partitionBy("category"))
@@ -27,14 +28,11 @@ def backtest_forecast(orders: DataFrame, horizon: int = 91) -> DataFrame:
     series = materialize(series.withColumn("years", years), "series")
     seen = F.col("years") <= 0
     totals = series.groupBy("order_date", "years").agg(
-        F.sum(F.when(seen, F.greatest("total_sales", F.lit(0)))).cast("double").alias("known")
+        F.sum(F.when(seen, F.col("lines"))).cast("double").alias("known")
     )
 
     category = Window.partitionBy("category")
-    level = ratio(
-        F.sum(F.when(seen, F.col("total_sales"))).over(category),
-        F.sum(F.when(seen, F.col("shape"))).over(category),
-    )
+    level = F.median(F.when(seen, ratio(F.col("total_sales"), F.col("shape")))).over(category)
     return (
         series.join(_calendar_shape(totals), "order_date")
         .withColumn("forecast_sales", F.round(F.zeroifnull(level * F.col("shape")), 4))
@@ -45,7 +43,7 @@ def backtest_forecast(orders: DataFrame, horizon: int = 91) -> DataFrame:
 
 
 def _calendar_shape(days: DataFrame) -> DataFrame:
-    """The relative revenue of every day, fitted to the days on which it is ``known``."""
+    """The relative activity of every day, fitted to the days on which it is ``known``."""
     # Growth is measured within each month of the year, so that the seasons do not pass for it.
     growth = (
         days.groupBy(F.month("order_date"))

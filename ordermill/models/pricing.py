@@ -1,8 +1,8 @@
 """How discounts bear on margin, losses and demand, and what a missing discount probably was.
 
 These models are tables of per-product statistics. They are stored before being joined to the lines,
-so Spark knows their size: it broadcasts them while they are small, and otherwise shuffles and
-splits the partitions of best-selling products.
+so Spark knows their size and broadcasts them only while they are small. Best-selling products are
+salted for the case that it has to shuffle.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from ordermill.functions.measures import order_month
 from ordermill.functions.rounding import ratio
 from ordermill.models.logistic import fit_probability
+from ordermill.operators.skew import join_groups
 from ordermill.sources.scratch import materialize
 
 # Weight of a sub-category's discount response in that of its products, in units of summed squared
 # discount deviations: about what 200 lines contribute.
 _RESPONSE_PRIOR = 8.0
+_PRODUCT = ["sub_category", "product_id"]
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
@@ -59,18 +61,10 @@ def loss_probabilities(orders: DataFrame, split: dt.date) -> DataFrame:
     logistic curve turns the predicted margin into a probability.
     """
     is_past = F.col("order_date") < split
-    sold = orders.where(is_past).where("quantity > 0 AND sales > 0")
-    cost = F.sum("sales") - F.sum("profit")
     paid_share = 1 - _clamp(F.zeroifnull("discount"), -1, 0.99)
     list_value = (F.col("sales") / paid_share).cast("decimal(18,4)")
-    unit_costs = materialize(
-        sold.groupBy("product_id").agg(ratio(cost, F.sum("quantity")).alias("unit_cost")), "costs"
-    )
-    cost_ratios = materialize(
-        sold.groupBy("sub_category").agg(ratio(cost, F.sum(list_value)).alias("cost_ratio")),
-        "costs",
-    )
-    lines = orders.join(unit_costs, "product_id", "left").join(cost_ratios, "sub_category", "left")
+    costs = _costs(orders, is_past & F.expr("quantity > 0 AND sales > 0"), list_value)
+    lines = join_groups(orders, costs, _PRODUCT, size="lines", spread_by="row_id")
 
     expected_cost = F.coalesce(F.expr("unit_cost * quantity"), F.col("cost_ratio") * list_value)
     headroom = F.zeroifnull(
@@ -89,6 +83,23 @@ def loss_probabilities(orders: DataFrame, split: dt.date) -> DataFrame:
     )
 
 
+def _costs(orders: DataFrame, learn_from: Column, list_value: Column) -> DataFrame:
+    """Every product's number of ``lines``, its ``unit_cost`` and its shelf's ``cost_ratio``."""
+    amounts = {"cost": F.expr("sales - profit"), "units": F.col("quantity"), "list": list_value}
+    products = materialize(
+        orders.groupBy(*_PRODUCT).agg(
+            F.count("*").alias("lines"),
+            *(F.sum(F.when(learn_from, amount)).alias(name) for name, amount in amounts.items()),
+        ),
+        "products",
+    )
+    shelves = products.groupBy("sub_category").agg(
+        ratio(F.sum("cost"), F.sum("list")).alias("cost_ratio")
+    )
+    costs = products.withColumn("unit_cost", ratio(F.col("cost"), F.col("units")))
+    return materialize(costs.join(shelves, "sub_category").drop(*amounts), "costs")
+
+
 def estimate_discounts(orders: DataFrame, split: dt.date) -> DataFrame:
     """Estimate the discount of lines that have none or were ordered from ``split`` on.
 
@@ -97,31 +108,30 @@ def estimate_discounts(orders: DataFrame, split: dt.date) -> DataFrame:
     median discount.
     """
     is_training = F.isnotnull("discount") & (F.col("order_date") < split)
-    training = orders.where(is_training)
     years = (F.year("order_date") - split.year).alias("years")
-    list_price = F.ln(F.try_divide(_unit_price(), 1 - F.col("discount")))
-    yearly = materialize(
-        training.groupBy("product_id", years)
-        .agg(F.avg(list_price).alias("log_price"), F.count(list_price).alias("lines"))
-        .where("lines > 0"),
-        "prices",
-    )
-    by_product = yearly.groupBy("product_id")
+    list_price = F.when(is_training, F.ln(F.try_divide(_unit_price(), 1 - F.col("discount"))))
+    yearly = orders.groupBy("product_id", years).agg(
+        F.avg(list_price).alias("log_price"),
+        F.count(list_price).alias("priced"),
+        F.count("*").alias("lines"),
+    )
+    by_product = materialize(yearly, "prices").groupBy("product_id")
     moments = by_product.agg(
         F.regr_sxy("log_price", "years").alias("xy"), F.regr_sxx("log_price", "years").alias("xx")
     )
     (rise,) = moments.agg(F.round(F.zeroifnull(ratio(F.sum("xy"), F.sum("xx"))), 9)).first()
-    at_split = F.sum(F.expr("lines * log_price") - F.expr("lines * years") * rise) / F.sum("lines")
-    prices = materialize(by_product.agg(at_split.alias("log_price")), "prices")
+    at_split = F.col("log_price") - F.col("years") * rise
+    prices = by_product.agg(
+        ratio(F.sum(at_split * F.col("priced")), F.sum("priced")).alias("log_price"),
+        F.sum("lines").alias("lines"),
+    )
 
     below_list = 1 - _unit_price() * F.exp(-F.col("log_price") - years * rise)
-    estimate = F.coalesce(F.nanvl(below_list, F.lit(None)), F.lit(_median_discount(training)))
-    return (
-        orders.where(~is_training)
-        .join(prices, "product_id", "left")
-        .withColumn("estimated_discount", F.round(_clamp(estimate, 0.0, 1.0), 2))
-        .select("row_id", "discount", "estimated_discount")
-    )
+    median = _median_discount(orders.where(is_training))
+    estimate = _clamp(F.coalesce(F.nanvl(below_list, F.lit(None)), F.lit(median)), 0.0, 1.0)
+    return join_groups(
+        orders.where(~is_training), materialize(prices, "prices"), ["product_id"], "lines", "row_id"
+    ).select("row_id", "discount", F.round(estimate, 2).alias("estimated_discount"))
 
 
 def _median_discount(lines: DataFrame) -> float:
@@ -147,7 +157,7 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
     """
     cells = materialize(
         orders.where("quantity > 0 AND sales > 0 AND discount >= 0 AND discount < 1")
-        .groupBy("sub_category", "product_id", order_month().alias("month"), "discount")
+        .groupBy(*_PRODUCT, order_month().alias("month"), "discount")
         .agg(
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
@@ -157,15 +167,14 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
         .withColumn("level", F.col("discount").cast("double")),
         "cells",
     )
-    product = ["sub_category", "product_id"]
-    months = cells.groupBy(*product, "month").agg(
+    months = cells.groupBy(*_PRODUCT, "month").agg(
         *(F.sum(name).alias(name) for name in ("lines", "units", "cost")),
         F.expr("sum(sales / (1 - level)) AS list_value"),
         F.expr("sum(lines * level) AS levels"),
         F.expr("sum(units * level) - sum(lines * level) * sum(units) / sum(lines) AS covariation"),
         F.expr("sum(lines * level * level) - pow(sum(lines * level), 2) / sum(lines) AS variation"),
     )
-    products = months.groupBy(*product).agg(
+    products = months.groupBy(*_PRODUCT).agg(
         F.expr("sum(units) / sum(lines) AS mean_units"),
         F.expr("sum(levels) / sum(lines) AS mean_level"),
         F.expr("sum(list_value) / sum(units) AS list_price"),
@@ -180,11 +189,11 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
         "response", F.expr(f"(covariation + prior) / (variation + {_RESPONSE_PRIOR})")
     )
 
-    no_discount = cells.select(*product, F.lit(0).cast("decimal(4,2)"), F.lit(0))
+    no_discount = cells.select(*_PRODUCT, F.lit(0).cast("decimal(4,2)"), F.lit(0))
     levels = (
-        cells.select(*product, "discount", "lines")
+        cells.select(*_PRODUCT, "discount", "lines")
         .union(no_discount)
-        .groupBy(*product, "discount")
+        .groupBy(*_PRODUCT, "discount")
         .agg(F.sum("lines").alias("line_count"))
     )
 
@@ -196,9 +205,9 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
         return units_at(level) * (F.col("list_price") * (1 - level) - F.col("unit_cost"))
 
     level, none = F.col("discount").cast("double"), F.lit(0.0)
-    best_first = Window.partitionBy(*product).orderBy(F.desc("extra_profit"), "discount")
+    best_first = Window.partitionBy(*_PRODUCT).orderBy(F.desc("extra_profit"), "discount")
     return (
-        levels.join(responses, product)
+        levels.join(responses, _PRODUCT)
         .select(
             *levels.columns,
             F.round(units_at(level), 6).alias("expected_units"),

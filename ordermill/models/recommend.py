@@ -8,6 +8,7 @@ all products, or the products of a customer with each other: the work is linear
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer
@@ -21,6 +22,7 @@ _TASTE_DIMENSIONS = 16
 _TASTES = 24
 # A cluster's ranking leans on the overall one as if it had this many more average customers.
 _PRIOR_CUSTOMERS = 20
+_PROFILES_PER_TASK = 20_000
 _SEED = 7
 
 
@@ -62,13 +64,14 @@ def _assign_tastes(purchases: DataFrame, products: DataFrame) -> DataFrame:
     vocabulary = [row.product_id for row in best_known.collect()]
     in_profile = F.when(F.col("product_id").isin(vocabulary), F.col("product_id"))
     profiles = materialize(
-        purchases.groupBy("customer_id")
-        .agg(F.count("*").cast("int").alias("bought"), F.collect_list(in_profile).alias("profile"))
-        .sortWithinPartitions("customer_id"),
+        purchases.groupBy("customer_id").agg(
+            F.count("*").cast("int").alias("bought"), F.collect_list(in_profile).alias("profile")
+        ),
         "profiles",
     )
     informative = profiles.where("size(profile) > 2")
-    if len(vocabulary) <= _TASTE_DIMENSIONS or informative.count() < _TASTES:
+    example_count = informative.count()
+    if len(vocabulary) <= _TASTE_DIMENSIONS or example_count < _TASTES:
         return profiles.select("customer_id", "bought", F.lit(0).alias("taste"))
 
     indicators = CountVectorizerModel.from_vocabulary(vocabulary, "profile", "indicators")
@@ -79,9 +82,13 @@ def _assign_tastes(purchases: DataFrame, products: DataFrame) -> DataFrame:
     points = profiles
     for step in (indicators, unit, axes, Normalizer(inputCol="position", outputCol="features")):
         points = step.transform(points)
-    tastes = KMeans(k=_TASTES, seed=_SEED, maxIter=8, predictionCol="taste").fit(
+    # K-means draws its first centres by position, so a seed repeats a run only on a fixed layout.
+    examples = (
         points.where("size(profile) > 2")
+        .repartition(math.ceil(example_count / _PROFILES_PER_TASK), "customer_id")
+        .sortWithinPartitions("customer_id")
     )
+    tastes = KMeans(k=_TASTES, seed=_SEED, maxIter=8, predictionCol="taste").fit(examples)
     return tastes.transform(points).select("customer_id", "bought", "taste")
 
 

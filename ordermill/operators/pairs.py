@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.skew import join_groups
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
 BLOCK_ITEMS = 256
@@ -42,7 +43,7 @@ def frequent_pairs(
         .where(F.col("baskets") >= min_baskets),
         "items",
     )
-    expandable = contents.where("bit = 0").join(items, "item", "left_semi")
+    expandable = join_groups(contents.where("bit = 0"), items, ["item"], "baskets", "basket")
     counts = (
         _tiles(expandable, sizes.where("size > 1"), block_items)
         .selectExpr("same_block", "explode(some) AS one", "others")
@@ -87,7 +88,7 @@ def _tiles(contents: DataFrame, sizes: DataFrame, block_items: int) -> DataFrame
         "basket", "explode(sequence(0L, block - 1)) AS low", "block AS high", "items AS others"
     )
     # A tile is small in bytes but large in work, so the partitions must not be coalesced by size.
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(contents.sparkSession)
     tile = ["basket", "low", "high"]
     mixed = earlier.repartition(tasks, *tile).join(later.hint("shuffle_hash"), tile)
     return blocks.selectExpr("true AS same_block", "items AS some", "items AS others").union(

@@ -4,22 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.sources.scratch import materialize
+from ordermill.session import shuffle_partitions
 
-# A group is hot if it has more than one in this many rows, so fewer than this many groups are.
-HOT_SHARE = 10_000
-MIN_HOT_ROWS = 10_000
-
-
-def _salt_count(rows: DataFrame) -> int:
-    return max(64, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _salt(spread_by: str, salts: int) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+# A hot group is cut into shares so small that a task gets this many, which evens out their hashing.
+_SHARES_PER_TASK = 8
+MIN_SHARE_ROWS = 50_000
 
 
 def join_groups(
@@ -28,29 +20,27 @@ def join_groups(
     key: Sequence[str],
     size: str,
     spread_by: str,
-    min_hot_rows: int = MIN_HOT_ROWS,
+    min_share_rows: int = MIN_SHARE_ROWS,
 ) -> DataFrame:
     """Inner join of rows with one row per group, whose column ``size`` counts the group's rows.
 
-    The rows of a hot group are spread over many tasks by the column ``spread_by``, and only its
-    group row is repeated for each of them. All other groups join as usual.
+    A group larger than one share is spread over as many as it needs by the column ``spread_by``,
+    and only its group row is repeated for each. ``groups`` is read thrice, so it should be stored.
     """
-    key, salts = list(key), _salt_count(rows)
-    groups = materialize(groups, "groups")
+    key = list(key)
     total, largest = groups.agg(F.sum(size), F.max(size)).first()
-    threshold = max(min_hot_rows, (total or 0) // HOT_SHARE)
-    if (largest or 0) <= threshold:
+    all_shares = _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    share_rows = max(min_share_rows, (total or 0) // all_shares)
+    if (largest or 0) <= share_rows:
         return rows.join(groups, key)
 
-    is_hot = F.col(size) > threshold
-    hot = groups.where(is_hot).select(*key, F.lit(True).alias("_hot"))
-    salted_rows = rows.join(F.broadcast(hot), key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), _salt(spread_by, salts)).otherwise(0)
-    )
-    salted_groups = groups.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
-    return salted_rows.join(salted_groups, [*key, "_salt"]).drop("_hot", "_salt")
+    shares = F.ceil(F.col(size) / share_rows)
+    # There cannot be more hot groups than shares, whatever the size of the data.
+    hot = F.broadcast(groups.where(F.col(size) > share_rows).select(*key, shares.alias("_shares")))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(spread_by), "_shares"))
+    salted_rows = rows.join(hot, key, "left").withColumn("_salt", salt)
+    salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted_rows.join(salted_groups, [*key, "_salt"]).drop("_shares", "_salt")
 
 
 def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
@@ -58,7 +48,8 @@ def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: st
 
     Every group is salted by its values. Only one minimum per salt meets in a window.
     """
-    salted = rows.withColumn("_salt", _salt(value, _salt_count(rows)))
+    salts = _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
     minima = (
         salted.groupBy(*key, "_salt")
         .agg(F.min(value).alias(name))

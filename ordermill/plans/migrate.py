@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.audits.stored import constraint_report
 from ordermill.schema import ORDERS
@@ -12,11 +13,14 @@ from ordermill.sources.table import StoredTable, Version
 def import_orders(table: StoredTable, orders: DataFrame, buckets: int | None = None) -> Version:
     """Copy existing order lines into an empty table, unless one of them breaks a constraint.
 
-    The lines are checked as they were written, and before any reader can see them.
+    Two columns may be absent: ``sales`` is then 0 and ``loaded_at`` the present time. The lines are
+    checked as they were written, and before any reader can see them.
     """
     if table.current().segments:
         raise ValueError(f"{table.path} is not empty.")
-    segment = table.stage(orders.select(*ORDERS.names).to(ORDERS), buckets)
+    defaults = {"sales": F.lit(0), "loaded_at": F.localtimestamp()}
+    absent = {name: value for name, value in defaults.items() if name not in orders.columns}
+    segment = table.stage(orders.withColumns(absent).select(*ORDERS.names).to(ORDERS), buckets)
     broken = constraint_report(table.read_segments([segment])).where("violations > 0").collect()
     if broken:
         found = ", ".join(f"{field} {rule} ({count})" for field, rule, count in sorted(broken))

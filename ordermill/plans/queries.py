@@ -6,6 +6,7 @@ Each works on tables and a landing folder of its own in scratch space, and retur
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from ordermill.plans.reload import reload_table
 from ordermill.plans.summary import StoredDailySummary
 from ordermill.plans.transform import transform_drops
 from ordermill.reports.views import summarize
+from ordermill.schema import FIELD_NAMES
 from ordermill.sources.csv_files import LandedFiles, read_csv_files
 from ordermill.sources.datasets import LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS, land_files
 from ordermill.sources.export import export_csv, read_export
@@ -34,18 +36,19 @@ _VALIDATION_SCHEMA = """
 """
 
 
-def _extract(spark: SparkSession, data_dir: str) -> LandedFiles:
-    return read_csv_files(spark, [land_files(spark, data_dir)], new_scratch_dir(spark, "extract"))
+def _extract(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> LandedFiles:
+    work_dir = new_scratch_dir(spark, "extract")
+    return read_csv_files(spark, [land_files(spark, data_dir)], work_dir, fields)
 
 
 def extract_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract task: land every file and report its size, lines, records and readability."""
-    return _extract(spark, data_dir).files
+    return _extract(spark, data_dir, fields=[]).files
 
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all readable landed files; malformed files are logged by name."""
-    landed = _extract(spark, data_dir)
+    landed = _extract(spark, data_dir, FIELD_NAMES)
     landed.log_malformed()
     return landed.records
 
@@ -147,7 +150,7 @@ def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after all batches, rewritten as one segment that is bucketed by key."""
     table = branch_orders_table(spark, data_dir)
     load_batches(table, STAGED_ORDERS.read(spark, data_dir), OnUnfit.SKIP)
-    table.compact(buckets=table.suggested_buckets())
+    table.compact()
     return table.read()
 
 

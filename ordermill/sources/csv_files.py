@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.parsing import parse_integer, parse_number
-from ordermill.functions.text import null_if_missing
+from ordermill.functions.text import is_missing, null_if_missing
 from ordermill.schema import FIELD_NAMES, FIELDS, HEADER_LINE
 from ordermill.sources import csv_records
-from ordermill.sources.csv_records import LINES_PER_BLOCK, unquote, with_fields
+from ordermill.sources.csv_records import LINES_PER_BLOCK, with_fields
 from ordermill.sources.files import literal_path
 from ordermill.sources.landing import FILE, identify_file
 from ordermill.sources.literals import literal_rows
@@ -38,7 +38,7 @@ class LandedFiles:
     """What was found in a set of landed files.
 
     ``files`` has one row per file: its ``byte_count``, ``raw_line_count`` (physical lines less the
-    header's), ``status`` (ok, empty or malformed) and ``record_count``. ``records`` has the 21
+    header's), ``status`` (ok, empty or malformed) and ``record_count``. ``records`` has the typed
     fields of every record in the files that are not malformed, numbered by ``record_pos``.
     """
 
@@ -59,12 +59,14 @@ def read_csv_files(
     spark: SparkSession,
     paths: Sequence[str],
     work_dir: str,
+    fields: Sequence[str] = FIELD_NAMES,
     lines_per_block: int = LINES_PER_BLOCK,
 ) -> LandedFiles:
     """Parse the landed files at or below ``paths`` once, keeping the outcome in ``work_dir``.
 
     A file is malformed if its header lacks or repeats one of the 21 names, its quoting is broken,
-    a record is not as wide as the header, or a key, quantity or amount is not a number.
+    a record is not as wide as the header, or a key, quantity or amount is not a number. That holds
+    whichever ``fields`` are kept in the records.
     """
     # The text source drops a leading byte order mark by itself.
     text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
@@ -76,54 +78,55 @@ def read_csv_files(
 
     readable = chain.where("positions IS NOT NULL")
     records = csv_records.cut_records(blocks, readable, carry=["positions", "width"])
-    records = store(_type_fields(records.where("record_pos > 0")), f"{work_dir}/records")
+    typed = _type_fields(records.where("record_pos > 0"))
+    records = store(typed.select(*FILE, "record_pos", *fields, "faulty"), f"{work_dir}/records")
 
     listing = literal_rows(spark, ({"uri": uri} for uri in text.inputFiles()), "uri string")
     files = store(_judge_files(listing, chain, records), f"{work_dir}/files")
-    sound = records.join(files.where("status = 'malformed'"), FILE, "left_anti")
-    return LandedFiles(files, sound.select(*FILE, "record_pos", *FIELD_NAMES))
+    # No larger than the listing, which Spark has had to hold in one place anyway.
+    malformed = F.broadcast(files.where("status = 'malformed'").select(*FILE))
+    return LandedFiles(files, records.join(malformed, FILE, "left_anti").drop("faulty"))
 
 
 def _bind_headers(headers: DataFrame) -> DataFrame:
     """The ``width`` of each usable header, and the ``positions`` of the 21 fields in it."""
-    names = F.col("names")
+    names = F.col("fields")
     wanted = F.split(F.lit(HEADER_LINE), ",")
     each_once = F.forall(wanted, lambda one: F.size(F.filter(names, lambda name: name == one)) == 1)
-    positions = F.transform(wanted, lambda one: F.array_position(names, one).cast("int"))
+    positions = F.transform(wanted, lambda one: F.array_position(names, one).cast("int") - 1)
     return (
         with_fields(headers)
-        .withColumn("names", F.transform("fields", unquote))
         .where(each_once)
         .select(*FILE, F.size(names).alias("width"), positions.alias("positions"))
     )
 
 
 @cache
-def _typed_fields() -> tuple[list[Column], Column]:
-    """The 21 fields read from the array ``values``, and the condition that one is unreadable."""
-    columns, faults = [], []
-    for index, field in enumerate(FIELDS):
-        value = F.expr(f"values[{index}]")
+def _typed_fields() -> list[Column]:
+    """Each field read from the text column of its name, and whether the record is ``faulty``."""
+    columns, faulty = [], F.col("misshapen")
+    for field in FIELDS:
+        text = F.col(field.name)
         if isinstance(field.landed_type, T.IntegralType):
-            value = parse_integer(value, field.landed_type)
-            faults.append(f"{field.name} IS NULL")
+            value = parse_integer(text, field.landed_type)
+            faulty |= value.isNull()
         elif isinstance(field.landed_type, T.DoubleType):
-            value = parse_number(value)
-            faults.append(f"{field.name} IS NULL AND values[{index}] IS NOT NULL")
+            value = parse_number(text)
+            faulty |= value.isNull() & ~is_missing(text)
+        else:
+            value = null_if_missing(text)
         columns.append(value.alias(field.name))
-    return columns, F.expr(" OR ".join(faults))
+    return [*columns, faulty.alias("faulty")]
 
 
 def _type_fields(records: DataFrame) -> DataFrame:
     """The 21 typed fields of each record, and whether it is ``faulty`` and spoils its file."""
-    unquoted = F.transform("positions", lambda at: unquote(F.try_element_at("fields", at)))
-    columns, unreadable = _typed_fields()
+    texts = (f"get(in_order, {at}) AS {name}" for at, name in enumerate(FIELD_NAMES))
     return (
         with_fields(records)
-        .withColumn("values", F.transform(unquoted, null_if_missing))
-        .select("*", *columns)
-        .withColumn("faulty", F.expr("size(fields) != width") | unreadable)
-        .selectExpr(*FILE, "record_pos", *FIELD_NAMES, "faulty")
+        .withColumn("in_order", F.transform("positions", lambda at: F.get("fields", at)))
+        .selectExpr(*FILE, "record_pos", "size(fields) != width AS misshapen", *texts)
+        .select(*FILE, "record_pos", *_typed_fields())
     )
 
 

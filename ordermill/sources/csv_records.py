@@ -30,7 +30,8 @@ _OPEN_FIELD = r'(?<![^,\n])"(?:[^"]+|"")*+'
 _FIELDS = rf'(?:[^"\n]+|{_OPEN_FIELD}"(?=,|\r?\n)|(?<=[^,\n])")*+'
 _WHOLE_RECORD = rf"^{_FIELDS}\n\z"
 _OPEN_RECORD = rf"^{_FIELDS}{_OPEN_FIELD}\z"
-_NEXT_RECORD_OR_REST = rf"(?s)\G(?:\r?\n)*+({_FIELDS}\n|.+)"
+_NEXT_RECORD_OR_REST = rf"(?s)({_FIELDS}\n|.+)"
+_NEXT_FIELD = r'("(?:[^"]+|"")*+"|[^,]*),'
 
 
 def store_blocks(text: DataFrame, path: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -49,22 +50,28 @@ def store_blocks(text: DataFrame, path: str, lines_per_block: int = LINES_PER_BL
             F.count("*").alias("line_count"),
             F.expr("sort_array(collect_list(struct(line_id, value))).value AS lines"),
         )
-        .withColumn("text", F.concat(F.array_join("lines", "\n"), F.lit("\n")))
+        .withColumn("content", _split(F.concat(F.array_join("lines", "\n"), F.lit("\n"))))
         .withColumns({"outside": _pieces(F.lit(False)), "inside": _pieces(F.lit(True))})
         .select(
-            *("uri", "size", "offset", "block", "line_count", "text"),
+            *("uri", "size", "offset", "block", "line_count", "content"),
             *(_ending(F.col(case)).alias(case) for case in ("outside", "inside")),
         )
     )
     return store(blocks, path, _BLOCK_FILE_OPTIONS)
 
 
-def _pieces(begins_quoted: Column) -> Column:
-    """The records in a block's text. From where no whole record follows, the rest is one piece."""
-    text = F.when(begins_quoted, F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
+def _split(text: Column) -> Column:
+    """Cut text after each record. From where no whole record follows, the rest is one piece."""
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD_OR_REST))
 
 
+def _pieces(begins_quoted: Column) -> Column:
+    """A block's pieces without empty lines. Its ``content`` is already cut for the usual case."""
+    cut_again = _split(F.concat(F.lit('"'), F.array_join("content", "")))
+    pieces = F.when(begins_quoted, cut_again).otherwise(F.col("content"))
+    return F.array_remove(F.array_remove(pieces, "\n"), "\r\n")
+
+
 def _ending(pieces: Column) -> Column:
     last = F.coalesce(F.try_element_at(pieces, F.lit(-1)), F.lit("\n"))
     ends_quoted = last.rlike(_OPEN_RECORD)
@@ -76,7 +83,7 @@ def _ending(pieces: Column) -> Column:
 
 
 def chain_blocks(blocks: DataFrame) -> DataFrame:
-    """Place each block in its file, without reading its text.
+    """Place each block in its file, without reading its content.
 
     ``first_record`` is the position of the record in which the block begins; the header's is 0.
     All blocks of a file whose quotes do not close properly are ``broken``, so that a stray quote
@@ -126,14 +133,15 @@ def cut_records(blocks: DataFrame, chain: DataFrame, carry: Sequence[str] = ())
 
 def cut_headers(blocks: DataFrame, chain: DataFrame) -> DataFrame:
     """The ``text`` of the first record of each file whose quoting is sound."""
-    leading = chain.where("first_record = 0 AND NOT broken")
+    # One block per file, unless a header spans two: as large as the listing that Spark holds.
+    leading = F.broadcast(chain.where("first_record = 0 AND pieces > 0 AND NOT broken"))
     return _glue(_cut(blocks, leading).where("record_pos = 0"), FILE)
 
 
 def _cut(blocks: DataFrame, chain: DataFrame) -> DataFrame:
     continued = F.expr("begins_quoted AND pos = 0")
     return (
-        chain.join(blocks.select("block", "text"), "block")
+        chain.join(blocks.select("block", "content"), "block")
         .select(*chain.columns, F.posexplode(_pieces(F.col("begins_quoted"))).alias("pos", "text"))
         .withColumns(
             {
@@ -151,16 +159,14 @@ def _glue(pieces: DataFrame, record: Sequence[str]) -> DataFrame:
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each record's ``text``, still in their quotes."""
+    """Add the unquoted ``fields`` of each record's ``text``."""
     line = F.col("line")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(r'("(?:[^"]+|"")*+"|[^,]*),'))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    fields = F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
     without_ending = r"left(text, length(text) - if(endswith(text, '\r\n'), 2, 1))"
-    return records.withColumn("line", F.expr(without_ending)).withColumn(
-        "fields", F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-    )
+    return records.withColumn("line", F.expr(without_ending)).withColumn("fields", fields)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

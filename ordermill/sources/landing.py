@@ -31,17 +31,15 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 def deliver_files(lines: DataFrame, landing_dir: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write files that are held as rows of ``drop_date, file_name, line_no, line`` to the folder.
 
-    Drops that are already there stay. File names are escaped, so that no name can leave its folder
-    or pass for one of the hidden files that Spark skips.
+    A drop that has landed already is refused, as its files would get their lines twice.
     """
-    folders = ["drop_date", "file_name", "part"]
+    if earlier := list(landed_drops(lines.sparkSession, landing_dir)):
+        if again := lines.where(F.col("drop_date").isin(earlier)).first():
+            raise FileExistsError(f"The drop of {again.drop_date} is in {landing_dir} already.")
+    folders = [*FILE, "part"]
     (
-        lines.withColumns(
-            {
-                "file_name": F.regexp_replace(F.url_encode("file_name"), "^_|_$", "%5F"),
-                "part": F.expr(f"line_no div {lines_per_part}"),
-            }
-        )
+        lines.withColumn("file_name", _escape_name(F.col("file_name")))
+        .withColumn("part", F.expr(f"line_no div {lines_per_part}"))
         .repartition(*folders)
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line")
@@ -66,8 +64,7 @@ def identify_file(uri: Column) -> dict[str, Column]:
     drop, escaped_name, part, plain_name = (
         F.regexp_extract(uri, _LANDED_PATH, group) for group in (1, 2, 3, 4)
     )
-    # A delivered name was escaped three times: on delivery, as a partition value and as a URI.
-    delivered_name = F.url_decode(_unescape(_unescape(escaped_name)))
+    delivered_name = F.url_decode(F.translate(escaped_name, "~", "%"))
     return {
         "drop_date": drop.cast("date"),
         "file_name": F.when(escaped_name == "", _unescape(plain_name))
@@ -82,5 +79,14 @@ def whole_file_path(uri: Column) -> Column:
     return _unescape(F.regexp_replace(uri, _PART_SUFFIX, "$1"))
 
 
+def _escape_name(name: Column) -> Column:
+    """A name that cannot leave its folder, nor pass for a wildcard or an unfinished copy.
+
+    It is URL-encoded with ``~`` for ``%``, which partition folders and URIs would escape again.
+    """
+    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
+    return F.translate(F.regexp_replace(encoded, "_$", "%5F"), "%", "~")
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -14,9 +14,7 @@ has one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -29,9 +27,11 @@ from pyspark.sql import types as T
 
 from ordermill.operators.keyed import keep_last, upsert, upsert_states
 from ordermill.sources import files
+from ordermill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 
 MAX_SEGMENTS = 16
-BUCKET_BYTES = 2 * 2**30
+# Upserts up to this size are cheap to merge on every read, whatever the table.
+SMALL_UPSERTS_BYTES = 2**28
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ class Segment:
     """A folder of rows with distinct keys, hashed into ``buckets`` files by key if that is set."""
 
     path: str
+    byte_count: int
     buckets: int | None = None
 
 
@@ -61,16 +62,23 @@ class Version:
 class StoredTable:
     """The table in the folder ``path``, which is created empty unless it exists.
 
-    Without a ``key`` nothing overrides anything, and an upsert is an append.
+    Without a ``key`` nothing overrides anything, and an upsert is an append. Compaction orders each
+    file by ``sort_by``, so that filters on these columns skip most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.sort_by = list(sort_by or key)
         self.on_publish: Callable[[], None] = lambda: None
         self._versions: dict[int, Version] = {}
         self._latest_seen = files.count_matches(spark, f"{self.path}/versions", "*.json") - 1
@@ -115,10 +123,13 @@ class StoredTable:
         if len(segments) == 1:
             return self._scan(segments[0])
         if not self.key:
-            return self._stack(segments).drop("step")
+            folders = (files.literal_path(self._location(segment.path)) for segment in segments)
+            return self.spark.read.schema(self.schema).parquet(*folders)
         changes = self._stack(segments[1:])
         latest = changes if len(segments) == 2 else keep_last(changes, self.key, ["step"])
-        return upsert(self._scan(segments[0]), latest.drop("step"), self.key, keys_of=changes)
+        # A bucket's share of the changed keys fits a hash table, which spares sorting the bucket.
+        keys = changes.hint("shuffle_hash") if segments[0].buckets else changes
+        return upsert(self._scan(segments[0]), latest.drop("step"), self.key, keys_of=keys)
 
     def read_states(self, start: Version, upserts: Sequence[Segment]) -> DataFrame:
         """All states that the table takes from ``start`` through some upserts, in one scan.
@@ -132,27 +143,24 @@ class StoredTable:
 
     def stage(self, rows: DataFrame, buckets: int | None = None) -> Segment:
         """Write rows with distinct keys as a segment that no reader sees yet."""
-        segment = Segment(self._new_folder(), buckets)
+        folder = self._new_folder()
         rows = rows.selectExpr(*self.schema.names)
         if buckets:
-            writer = rows.repartition(buckets, *self.key).write.format("parquet")
-            writer.bucketBy(buckets, *self.key).sortBy(*self.key).saveAsTable(
-                self._catalog_name(segment), path=self._location(segment)
-            )
+            write_bucketed(rows, self._location(folder), self.key, buckets, self.sort_by)
         else:
-            rows.write.parquet(self._location(segment))
-        return segment
+            rows.write.parquet(self._location(folder))
+        return self._segment(folder, buckets)
 
     def stage_each(self, rows: DataFrame, label: Column, labels: Sequence[Any]) -> list[Segment]:
         """In one job, write a segment for each of ``labels``, the dates or numbers in ``label``."""
         folder = self._new_folder()
         labelled = rows.select(*self.schema.names, label.alias("label"))
-        labelled.write.partitionBy("label").parquet(f"{self.path}/{folder}")
-        segments = [Segment(f"{folder}/label={value}") for value in labels]
-        for segment in segments:
+        labelled.write.partitionBy("label").parquet(self._location(folder))
+        paths = [f"{folder}/label={value}" for value in labels]
+        for path in paths:
             # A label without rows has no folder yet, and makes an empty segment.
-            files.make_folder(self.spark, self._location(segment))
-        return segments
+            files.make_folder(self.spark, self._location(path))
+        return [self._segment(path) for path in paths]
 
     def publish(
         self,
@@ -176,7 +184,7 @@ class StoredTable:
 
     def adopt(self, parquet_path: str) -> Version:
         """Make existing Parquet data the content of the table, without copying or changing it."""
-        segment = Segment(files.qualified(self.spark, parquet_path))
+        segment = self._segment(files.qualified(self.spark, parquet_path))
         return self._advance(self.current(), (segment,), {})
 
     def restore(self, version: Version) -> Version:
@@ -184,32 +192,28 @@ class StoredTable:
         return self._advance(self.current(), version.segments, version.marks)
 
     def compact(self, buckets: int | None = None) -> Version:
-        """Rewrite the table as one segment, keeping its bucketing unless ``buckets`` is given."""
+        """Rewrite the table as one segment bucketed by key, by default as suits its size."""
         parent = self.current()
-        return self._merge_segments(parent, 0, buckets or _buckets_of(parent))
+        size = sum(segment.byte_count for segment in parent.segments)
+        buckets = buckets or bucket_count(self.spark, size)
+        return self._merge_segments(parent, 0, buckets if self.key else None)
 
     def compact_if_due(self) -> None:
         """Keep reads cheap at a cost in proportion to what was upserted.
 
-        The whole table is rewritten only once the later segments outweigh the first. Until then
-        they are merely merged with each other when there are too many.
+        A keyed table is rewritten in buckets as soon as its upserts are no longer small, and again
+        whenever they reach a quarter of it; in between they are merged with each other. A table
+        without key has nothing to resolve, so only its runs of small segments are merged.
         """
         parent = self.current()
-        if not self.key or len(parent.segments) <= 3:
-            return
-        first, *later = self._segment_bytes(parent)
-        if sum(later) > first:
+        sizes = [segment.byte_count for segment in parent.segments]
+        tolerated = sizes[0] / 4 if _buckets_of(parent) else 0
+        if self.key and sum(sizes[1:]) > max(tolerated, SMALL_UPSERTS_BYTES):
             self.compact()
-        elif len(parent.segments) > MAX_SEGMENTS:
+        elif self.key and len(sizes) > MAX_SEGMENTS:
             self._merge_segments(parent, 1, None)
-
-    def suggested_buckets(self) -> int:
-        """Enough buckets for one per core, and for none to be larger than a task handles well."""
-        by_size = math.ceil(sum(self._segment_bytes(self.current())) / BUCKET_BYTES)
-        return max(by_size, self.spark.sparkContext.defaultParallelism)
-
-    def _segment_bytes(self, version: Version) -> list[int]:
-        return [files.total_bytes(self.spark, self._location(one)) for one in version.segments]
+        elif len(sizes) > MAX_SEGMENTS and max(sizes[-MAX_SEGMENTS:]) <= SMALL_UPSERTS_BYTES:
+            self._merge_segments(parent, len(sizes) - MAX_SEGMENTS, None)
 
     def _merge_segments(self, parent: Version, keep: int, buckets: int | None) -> Version:
         merged = self.stage(self.read_segments(parent.segments[keep:]), buckets)
@@ -244,28 +248,17 @@ class StoredTable:
         return reduce(DataFrame.union, scans)
 
     def _scan(self, segment: Segment) -> DataFrame:
-        location = self._location(segment)
-        if not segment.buckets:
-            return self.spark.read.schema(self.schema).parquet(files.literal_path(location))
-        # Spark learns of bucketing only from its catalog.
-        name, key = self._catalog_name(segment), ", ".join(self.key)
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {segment.buckets} BUCKETS "
-            f"LOCATION '{quoted}'"
-        )
-        return self.spark.table(name)
+        location = self._location(segment.path)
+        if segment.buckets:
+            return read_bucketed(self.spark, location, self.schema, self.key, segment.buckets)
+        return self.spark.read.schema(self.schema).parquet(files.literal_path(location))
 
-    def _location(self, segment: Segment) -> str:
-        if not segment.path.startswith("data/"):
-            return segment.path
-        location = f"{self.path}/{segment.path}"
-        return files.qualified(self.spark, location) if segment.buckets else location
+    def _segment(self, path: str, buckets: int | None = None) -> Segment:
+        return Segment(path, files.total_bytes(self.spark, self._location(path)), buckets)
 
-    def _catalog_name(self, segment: Segment) -> str:
-        digest = hashlib.sha256(self._location(segment).encode()).hexdigest()
-        return f"ordermill_segment_{digest[:32]}"
+    def _location(self, path: str) -> str:
+        """The table's own folders are recorded relative to it, so that it can be moved."""
+        return f"{self.path}/{path}" if path.startswith("data/") else path
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

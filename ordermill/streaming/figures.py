@@ -18,6 +18,10 @@ from ordermill.sources.table import StoredTable
 from ordermill.streaming.runner import start_stream
 
 DAYS_UNTIL_WEEK_CLOSES = 21
+# The columns that two of the aggregations need in their streams.
+_COMMON_INPUT = ("row_id", "order_date", "customer_name", "sales", "quantity")
+CUSTOMER_VALUE_INPUT = (*_COMMON_INPUT, "order_id", "customer_id", "segment", "profit")
+DROP_QUALITY_INPUT = (*_COMMON_INPUT, "drop_date", "ship_date", "postal_code", "discount")
 
 
 def customer_value(lines: DataFrame) -> DataFrame:

@@ -55,8 +55,8 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's lifetime value after the order lines have been streamed in."""
-    running = figures.customer_value(replay(spark, RAW_ORDERS, data_dir))
-    return _caught_up(running, ["customer_id"], large_state=True)
+    lines = replay(spark, RAW_ORDERS, data_dir, figures.CUSTOMER_VALUE_INPUT)
+    return _caught_up(figures.customer_value(lines), ["customer_id"], large_state=True)
 
 
 def stream_weekly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +72,5 @@ def stream_weekly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts and alerts of each drop after its records have been streamed in."""
-    return _caught_up(figures.drop_quality(replay(spark, LANDING_ROWS, data_dir)), ["drop_date"])
+    records = replay(spark, LANDING_ROWS, data_dir, figures.DROP_QUALITY_INPUT)
+    return _caught_up(figures.drop_quality(records), ["drop_date"])

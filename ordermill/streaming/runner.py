@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,14 @@ from ordermill.sources.scratch import new_scratch_dir, store
 from ordermill.sources.table import StoredTable
 
 _REPLAY_FILE_ROWS = 50_000
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -57,64 +64,67 @@ def start_stream(
     handle: Callable[[DataFrame, MicroBatch], None],
     checkpoint_dir: str,
     every: str | None = None,
-    large_state: bool = False,
 ) -> StreamingQuery:
     """Pass the new or updated rows of each micro-batch to ``handle``.
 
     The stream runs ``every`` interval, such as ``"5 minutes"``, or by default until it has caught
-    up. Starting it again with the same ``checkpoint_dir`` resumes it. ``large_state`` keeps state
-    in RocksDB instead of on the heap.
+    up. Starting it again with the same ``checkpoint_dir`` resumes it.
     """
-    spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        stream_id = json.loads(files.read_text(spark, f"{checkpoint_dir}/metadata"))["id"]
-        handle(batch, MicroBatch(stream_id, number))
-
-    # State partitions are never coalesced, so unless told otherwise have one per core.
-    wanted = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if large_state:
-        wanted["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
-        wanted["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        metadata = json.loads(files.read_text(rows.sparkSession, f"{checkpoint_dir}/metadata"))
+        handle(batch, MicroBatch(metadata["id"], number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with session_settings(spark, unset):
-        return (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(on_batch)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def keep_table_current(
     figures: DataFrame, table: StoredTable, every: str | None = None, large_state: bool = False
 ) -> StreamingQuery:
-    """Upsert the groups of a streaming aggregation into a table as they change."""
+    """Upsert the groups of a streaming aggregation into a table as they change.
+
+    ``large_state`` keeps state in RocksDB instead of on the heap. Every micro-batch pays for every
+    state partition, so there is one per core (``spark.default.parallelism``) at the first start.
+    """
 
-    def store(changed: DataFrame, batch: MicroBatch) -> None:
+    def upsert(changed: DataFrame, batch: MicroBatch) -> None:
         if batch.is_in(table):
             # The table has these rows, but Spark's own state only advances if they are computed.
             changed.write.format("noop").mode("append").save()
         else:
             batch.upsert(table, changed)
 
-    return start_stream(figures, store, f"{table.path}/checkpoint", every, large_state)
+    spark = figures.sparkSession
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, settings | (_LARGE_STATE if large_state else {})):
+        return start_stream(figures, upsert, f"{table.path}/checkpoint", every)
 
 
-def replay(spark: SparkSession, dataset: Dataset, data_dir: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession,
+    dataset: Dataset,
+    data_dir: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = 3,
+) -> DataFrame:
     """Read a stored data set as a stream of about ``batches`` micro-batches, as for a backfill.
 
     A micro-batch takes whole files. A data set with too few is first copied to smaller ones.
     """
     path = dataset.path(data_dir)
-    stored = dataset.read(spark, data_dir)
+    stored = dataset.read(spark, data_dir).select(*columns)
     if len(stored.inputFiles()) < batches:
         path = f"{new_scratch_dir(spark, 'replay')}/rows"
         batch_rows = max(1, math.ceil(stored.count() / batches))
         file_rows = math.ceil(batch_rows / math.ceil(batch_rows / _REPLAY_FILE_ROWS))
         stored = store(stored, path, {"maxRecordsPerFile": str(file_rows)})
     files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / batches))
-    reader = spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

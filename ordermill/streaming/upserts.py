@@ -48,10 +48,11 @@ def start_landing_upsert(
     sequence = F.struct("drop_date", "record_no")
 
     def upsert(arrived: DataFrame, batch: MicroBatch) -> None:
-        known = applied.read().select("row_id", sequence.alias("applied"))
+        # Narrowed to the arrived keys first, so that a small micro-batch does not shuffle them all.
+        known = applied.read().join(arrived, "row_id", "left_semi")
         newer = (
             latest_fitting(arrived, ["record_no"])
-            .join(known, "row_id", "left")
+            .join(known.select("row_id", sequence.alias("applied")), "row_id", "left")
             .where(F.isnull("applied") | (sequence > F.col("applied")))
             .drop("applied")
         )

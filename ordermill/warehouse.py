@@ -20,7 +20,7 @@ SCHEMA_NAME = "sales"
 
 def orders_table(spark: SparkSession, table_dir: str) -> StoredTable:
     """The order table in ``table_dir``, keyed by ``row_id``; created empty unless it exists."""
-    return StoredTable(spark, table_dir, ORDERS, key=["row_id"])
+    return StoredTable(spark, table_dir, ORDERS, key=["row_id"], sort_by=["order_date"])
 
 
 def open_orders_table(spark: SparkSession, table_dir: str) -> StoredTable:

@@ -135,7 +135,7 @@ def test_quarantine_keeps_bad_records_as_landed_and_only_once(spark, table, monk
 def test_an_import_is_refused_whole_if_it_breaks_a_constraint(spark, table):
     with pytest.raises(ValueError, match=r"city not_null \(1\), row_id unique \(1\)"):
         import_orders(table, order_rows(spark, order(1), order(1), order(2, city=None)))
-    import_orders(table, order_rows(spark, order(1), order(2)))
-    assert values(table.read(), "row_id") == [1, 2]
+    import_orders(table, order_rows(spark, order(1), order(2)).drop("sales", "loaded_at"))
+    assert values(table.read().dropna(), "row_id", "sales") == [(1, 0), (2, 0)]
     with pytest.raises(ValueError, match="not empty"):
         import_orders(table, order_rows(spark, order(3)))

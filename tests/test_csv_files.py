@@ -84,11 +84,14 @@ def test_records_survive_any_cut_into_splits_and_blocks(
 
 
 def test_delivered_parts_add_up_to_the_file_and_keep_its_name(spark, landing, read):
-    names = ["", "_a", ".b", "../c", "d e+f%20[é]*.csv", "g._COPYING_", "h=1:2"]
+    names = ["", "_a", ".b", "../c", "d e+f%20[é]*.csv", "g._COPYING_", "h=1:2", "~41", "売" * 25]
     lines = [HEADER_LINE, csv_line(1, city='"Oak\n\nton"') + "\r", "", csv_line(2)]
-    rows = [row for name in names for row in file_lines(2, name, *lines)]
+    in_order = [row for name in names for row in file_lines(2, name, *lines)]
+    rows = literal_rows(spark, in_order[::-1], LANDED_LINES)
 
-    deliver_files(literal_rows(spark, rows[::-1], LANDED_LINES), str(landing), lines_per_part=3)
+    deliver_files(rows, str(landing), lines_per_part=3)
+    with pytest.raises(FileExistsError):
+        deliver_files(rows, str(landing))
 
     delivered = [
         b"".join(part.read_bytes() for part in sorted(folder.glob("*/*.txt")))

@@ -63,7 +63,7 @@ def test_upsert_states_equal_upserts_made_one_by_one(spark):
 
 def test_join_groups_spreads_a_hot_group_and_loses_nothing(skewed):
     groups = skewed.groupBy("key").count()
-    joined = join_groups(skewed, groups, ["key"], "count", spread_by="id", min_hot_rows=100)
+    joined = join_groups(skewed, groups, ["key"], "count", spread_by="id", min_share_rows=100)
     assert values(joined, "id", "count") == values(skewed.join(groups, "key"), "id", "count")
     task_sizes = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
     assert max(task_sizes.values()) < ROWS / 3

@@ -42,11 +42,13 @@ def test_upserts_replace_whole_rows_and_delete_nothing(reopen, rows):
     assert content(reopen().read()) == [(0, 1), (1, None), (2, None), (3, None), (4, 2)]
 
 
-def test_a_table_without_key_appends(reopen, rows):
+def test_a_table_without_key_appends_and_merges_its_small_segments(reopen, rows):
     table = reopen(key=())
-    table.upsert(rows(0, 1, 1))
-    table.upsert(rows(0, 1, 1))
-    assert content(table.read()) == [(0, 1), (0, 1)]
+    for _ in range(MAX_SEGMENTS + 1):
+        table.upsert(rows(0, 1, 1))
+        table.compact_if_due()
+    assert content(table.read()) == [(0, 1)] * (MAX_SEGMENTS + 1)
+    assert len(table.current().segments) == 2
 
 
 def test_unfinished_writes_never_show(reopen, rows):
@@ -95,15 +97,18 @@ def test_small_upserts_are_merged_without_rewriting_the_large_segment(reopen, ro
     assert content(table.read().where("id < 3")) == [(0, 0), (1, 1), (2, 2)]
 
 
-def test_upserts_that_outweigh_the_table_get_it_rewritten(reopen, rows):
-    table = reopen()
-    for step in range(4):
-        table.upsert(rows(0, 2, step))
+def test_large_upserts_get_a_table_bucketed_and_then_rewritten_rarely(reopen, rows, monkeypatch):
+    monkeypatch.setattr("ordermill.sources.table.SMALL_UPSERTS_BYTES", 5_000)
+    table, layouts = reopen(), []
+    for step, size in enumerate([50_000, 10, 1_000, 1_000, 30_000]):
+        table.upsert(rows(0, size, f"if(id = 0, {step}, xxhash64(id))"))
         table.compact_if_due()
-    assert (len(table.current().segments), content(table.read())) == (1, [(0, 3), (1, 3)])
+        layouts.append([bool(segment.buckets) for segment in table.current().segments])
+    assert layouts == [[False], [False, False], [True], [True, False], [True]]
+    assert (table.read().count(), content(table.read().where("id = 0"))) == (50_000, [(0, 4)])
 
 
-def test_a_bucketed_table_is_read_without_shuffling_it(spark, tmp_path, rows):
+def test_a_bucketed_table_is_read_without_shuffling_or_sorting_it(spark, tmp_path, rows):
     table = StoredTable(spark, f"{tmp_path}/it's a table", rows(0, 0, 0).schema, ["id"])
     table.upsert(rows(0, 100, 1))
     table.compact(buckets=4)
@@ -111,6 +116,7 @@ def test_a_bucketed_table_is_read_without_shuffling_it(spark, tmp_path, rows):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         merged = table.read()
         assert physical_plan(merged).count(") Exchange") == 1
+        assert ") Sort" not in physical_plan(merged)
         assert content(merged) == [(key, 1 if key < 99 else 2) for key in range(101)]
 
 
