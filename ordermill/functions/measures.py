@@ -57,9 +57,14 @@ def lines() -> Column:
     return F.count("*")
 
 
-def orders() -> Column:
-    """The exact number of distinct orders."""
-    return F.count_distinct("order_id")
+def orders(large_groups: bool = True) -> Column:
+    """The exact number of distinct orders.
+
+    Spark would shuffle partial sums of all other measures with every order. A filter, here one that
+    changes nothing, makes it shuffle the bare ids apart, which pays unless groups have few orders.
+    """
+    apart = " FILTER (WHERE order_id IS NOT NULL)" if large_groups else ""
+    return F.expr(f"count(DISTINCT order_id){apart}")
 
 
 def customers() -> Column:

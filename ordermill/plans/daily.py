@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.functions.constraints import fits
 from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse
-from ordermill.plans.transform import clean_drops, has_bad_date, write_cleaned
+from ordermill.plans.transform import clean_and_judge_drops, write_cleaned
 from ordermill.plans.validate import TableFigures, measure_loads
-from ordermill.sources.csv_files import LandedFiles, read_csv_files
+from ordermill.session import SHORT_METHODS, session_settings
+from ordermill.sources.csv_files import parse_csv_files
 from ordermill.sources.landing import landed_drops
 from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import temporary_dir
@@ -34,6 +34,8 @@ _RUN_LOG_SCHEMA = """
 """
 # The run log's mark for the last version of the order table whose load it has recorded.
 _LOGGED_UNTIL = "logged_until"
+# The faults that show in a drop's records. Of several, the first is given as the reason.
+_RECORD_FAULTS = ("malformed_file", "bad_date", "unfit_row")
 
 
 @dataclass
@@ -86,9 +88,8 @@ def run_daily_load(
     if waiting:
         new_runs = [DropRun(day) for day in waiting]
         with temporary_dir(spark, "extract") as work_dir:
-            landed = read_csv_files(spark, list(waiting.values()), work_dir)
-            _check_extract(landed, new_runs)
-            cleaned = _transform(landed, new_runs, f"{table.path}/cleaned/{uuid.uuid4().hex}")
+            records = _extract(spark, list(waiting.values()), new_runs, work_dir)
+            cleaned = _transform(records, new_runs, f"{table.path}/cleaned/{uuid.uuid4().hex}")
         start = table.current()
         versions = _load(table, cleaned, new_runs)
         _validate(table, start, versions, new_runs)
@@ -112,36 +113,36 @@ def _of_drops(rows: DataFrame, runs: Sequence[DropRun]) -> DataFrame:
     return rows.where(F.col("drop_date").isin([run.drop_date for run in runs]))
 
 
-def _check_extract(landed: LandedFiles, runs: Sequence[DropRun]) -> None:
-    """Count the files and records of each drop, and note the faults that show before cleaning."""
-    bad_dates = landed.records.where(has_bad_date()).selectExpr("drop_date", "true AS bad_date")
-    findings = (
-        landed.files.unionByName(bad_dates, allowMissingColumns=True)
-        .groupBy("drop_date")
-        .agg(
-            F.count("file_name"),
-            F.sum("record_count"),
-            F.when(F.expr("bool_or(status = 'malformed')"), "malformed_file")
-            .when(F.expr("sum(record_count) = 0"), "no_records")
-            .when(F.bool_or("bad_date"), "bad_date"),
-        )
+def _extract(
+    spark: SparkSession, folders: Sequence[str], runs: Sequence[DropRun], work_dir: str
+) -> DataFrame:
+    """Count the files and records of each drop, and note the faults that need no field read."""
+    parsed = parse_csv_files(spark, folders, work_dir)
+    findings = parsed.files.groupBy("drop_date").agg(
+        F.count("*"),
+        F.sum("record_count"),
+        F.when(F.expr("bool_or(record_count IS NULL)"), "malformed_file").when(
+            F.sum("record_count") == 0, "no_records"
+        ),
     )
     found = {day: figures for day, *figures in findings.collect()}
     for run in runs:
         run.file_count, run.raw_rows, run.reason = found.get(run.drop_date, (0, 0, "no_records"))
+    fault = F.when(F.col("faulty"), "malformed_file")
+    return parsed.records.withColumn("fault", fault).drop("faulty")
 
 
-def _transform(landed: LandedFiles, runs: Sequence[DropRun], cleaned_dir: str) -> DataFrame:
-    """Write the cleaned data set of each readable drop, and note those with unfit rows."""
+def _transform(records: DataFrame, runs: Sequence[DropRun], cleaned_dir: str) -> DataFrame:
+    """Write the cleaned data set of each readable drop, and note the faults of its records."""
     readable = _before_first_fault(runs)
-    cleaned = write_cleaned(
-        clean_drops(_of_drops(landed.records, readable), ["file_name", "record_pos"]), cleaned_dir
-    )
-    counts = cleaned.groupBy("drop_date").agg(F.count("*"), F.bool_and(fits()))
-    found = {day: figures for day, *figures in counts.collect()}
+    cleaned = clean_and_judge_drops(_of_drops(records, readable), ["file_name", "record_pos"])
+    with session_settings(records.sparkSession, SHORT_METHODS):
+        cleaned = write_cleaned(cleaned, cleaned_dir)
+    findings = cleaned.groupBy("drop_date").agg(F.count("*"), F.collect_set("fault"))
+    found = {day: figures for day, *figures in findings.collect()}
     for run in readable:
-        run.clean_rows, all_fit = found.get(run.drop_date, (0, True))
-        run.reason = None if all_fit else "unfit_row"
+        run.clean_rows, faults = found.get(run.drop_date, (0, []))
+        run.reason = min(faults, key=_RECORD_FAULTS.index, default=None)
     return cleaned
 
 

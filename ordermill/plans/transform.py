@@ -25,6 +25,7 @@ from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.functions.constraints import broken_rules, fits
 from ordermill.functions.parsing import is_bad_date, parse_date, parse_number
@@ -87,6 +88,25 @@ def clean_drops(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return repair(kept).selectExpr(*CLEANED_RECORDS.names)
 
 
+def clean_and_judge_drops(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like :func:`clean_drops`, but the same pass also finds the faults that fail a drop's load.
+
+    The column ``fault`` of the records is kept where it is set. Otherwise it becomes ``bad_date``,
+    or ``unfit_row`` for a kept record that the table would refuse. Every kind of fault that a drop
+    has shows in at least one of its rows, as a record with a fault never gives way to one without.
+    """
+    marked = records.withColumns(
+        {
+            "fault": F.coalesce("fault", F.when(has_bad_date(), "bad_date")),
+            "counts": ~is_zero_record(),
+        }
+    )
+    kept = keep_last(marked, ["drop_date", "row_id", "fault"], ["counts", *order])
+    fault = F.coalesce("fault", F.when(~fits(), "unfit_row"))
+    cleaned = repair(kept.where("counts OR fault IS NOT NULL"))
+    return cleaned.select(*CLEANED_RECORDS.names, fault.alias("fault"))
+
+
 def latest_fitting(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """The last cleaned record of each ``row_id`` over all drops, among those that fit the table."""
     # Ranking unfit records last spares filtering them first, which would repair each record twice.
@@ -117,13 +137,14 @@ def _as_fault(broken: Column) -> Column:
 def write_cleaned(cleaned: DataFrame, folder: str) -> DataFrame:
     """Store cleaned records in a new folder, one subfolder per drop, and read them back."""
     cleaned.write.partitionBy("drop_date").parquet(folder)
-    return read_cleaned(cleaned.sparkSession, folder)
+    return read_cleaned(cleaned.sparkSession, folder, cleaned.schema)
 
 
-def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+def read_cleaned(
+    spark: SparkSession, folder: str, schema: T.StructType = CLEANED_RECORDS
+) -> DataFrame:
     """The cleaned records in a folder, with the types that they were written with."""
-    stored = spark.read.schema(CLEANED_RECORDS).parquet(literal_path(folder))
-    return stored.selectExpr("drop_date", *FIELD_NAMES)
+    return spark.read.schema(schema).parquet(literal_path(folder)).selectExpr(*schema.names)
 
 
 @dataclass

@@ -111,7 +111,7 @@ def top_customers(orders: DataFrame) -> DataFrame:
     return summarize(
         orders,
         ["customer_id", "customer_name", "segment"],
-        order_count=m.orders(),
+        order_count=m.orders(large_groups=False),
         total_items=m.units(),
         total_revenue=m.revenue(),
         total_profit=m.profit(),

@@ -7,14 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a longer method than this, so Spark had better generate short ones.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _SETTINGS = {
+    **SHORT_METHODS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method than this, so Spark had better generate short ones.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets analysts write sales.monthly_summary as well as monthly_summary.
     "spark.sql.globalTempDatabase": "sales",
     # Recording a Python call site for each column expression slows plan building severalfold.

@@ -34,11 +34,23 @@ FILE_REPORT_SCHEMA = """
 
 
 @dataclass(frozen=True)
-class LandedFiles:
-    """What was found in a set of landed files.
+class ParsedFiles:
+    """Landed files whose headers and quoting have been checked, but not yet their fields.
 
     ``files`` has one row per file: its ``byte_count``, ``raw_line_count`` (physical lines less the
-    header's), ``status`` (ok, empty or malformed) and ``record_count``. ``records`` has the typed
+    header's) and ``record_count``, which is null if it failed these checks. ``records`` parses the
+    other files anew for every use. A record that is ``faulty`` makes its whole file malformed.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+
+@dataclass(frozen=True)
+class LandedFiles:
+    """Landed files that have been checked in full.
+
+    ``files`` also has the ``status`` of each: ok, empty or malformed. ``records`` has the typed
     fields of every record in the files that are not malformed, numbered by ``record_pos``.
     """
 
@@ -55,19 +67,13 @@ class LandedFiles:
             logger.warning("Malformed file in drop %s: %s", drop_date, file_name)
 
 
-def read_csv_files(
+def parse_csv_files(
     spark: SparkSession,
     paths: Sequence[str],
     work_dir: str,
-    fields: Sequence[str] = FIELD_NAMES,
     lines_per_block: int = LINES_PER_BLOCK,
-) -> LandedFiles:
-    """Parse the landed files at or below ``paths`` once, keeping the outcome in ``work_dir``.
-
-    A file is malformed if its header lacks or repeats one of the 21 names, its quoting is broken,
-    a record is not as wide as the header, or a key, quantity or amount is not a number. That holds
-    whichever ``fields`` are kept in the records.
-    """
+) -> ParsedFiles:
+    """Find the headers and records of the landed files at or below ``paths``."""
     # The text source drops a leading byte order mark by itself.
     text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
     blocks = csv_records.store_blocks(text, f"{work_dir}/blocks", lines_per_block)
@@ -78,11 +84,27 @@ def read_csv_files(
 
     readable = chain.where("positions IS NOT NULL")
     records = csv_records.cut_records(blocks, readable, carry=["positions", "width"])
-    typed = _type_fields(records.where("record_pos > 0"))
-    records = store(typed.select(*FILE, "record_pos", *fields, "faulty"), f"{work_dir}/records")
-
     listing = literal_rows(spark, ({"uri": uri} for uri in text.inputFiles()), "uri string")
-    files = store(_judge_files(listing, chain, records), f"{work_dir}/files")
+    return ParsedFiles(_count_files(listing, chain), _type_fields(records.where("record_pos > 0")))
+
+
+def read_csv_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    work_dir: str,
+    fields: Sequence[str] = FIELD_NAMES,
+    lines_per_block: int = LINES_PER_BLOCK,
+) -> LandedFiles:
+    """Parse the landed files at or below ``paths`` once, keeping the outcome in ``work_dir``.
+
+    A file is malformed if its header lacks or repeats one of the 21 names, its quoting is broken,
+    a record is not as wide as the header, or a key, quantity or amount is not a number. That holds
+    whichever ``fields`` are kept in the records.
+    """
+    parsed = parse_csv_files(spark, paths, work_dir, lines_per_block)
+    kept = parsed.records.select(*FILE, "record_pos", *fields, "faulty")
+    records = store(kept, f"{work_dir}/records")
+    files = store(_judge_files(parsed.files, records), f"{work_dir}/files")
     # No larger than the listing, which Spark has had to hold in one place anyway.
     malformed = F.broadcast(files.where("status = 'malformed'").select(*FILE))
     return LandedFiles(files, records.join(malformed, FILE, "left_anti").drop("faulty"))
@@ -122,27 +144,39 @@ def _typed_fields() -> list[Column]:
 def _type_fields(records: DataFrame) -> DataFrame:
     """The 21 typed fields of each record, and whether it is ``faulty`` and spoils its file."""
     texts = (f"get(in_order, {at}) AS {name}" for at, name in enumerate(FIELD_NAMES))
+    is_usual_order = F.expr(f"positions = sequence(0, {len(FIELDS) - 1})")
+    reordered = F.transform("positions", lambda at: F.get("fields", at))
     return (
         with_fields(records)
-        .withColumn("in_order", F.transform("positions", lambda at: F.get("fields", at)))
+        .withColumn("in_order", F.when(is_usual_order, F.col("fields")).otherwise(reordered))
         .selectExpr(*FILE, "record_pos", "size(fields) != width AS misshapen", *texts)
         .select(*FILE, "record_pos", *_typed_fields())
     )
 
 
-def _judge_files(listing: DataFrame, chain: DataFrame, records: DataFrame) -> DataFrame:
+def _count_files(listing: DataFrame, chain: DataFrame) -> DataFrame:
     """One row per listed file. One of no bytes has no block, and so no header either."""
-    findings = listing.withColumns(identify_file(F.col("uri")))
-    for more in (
-        chain.selectExpr("*", "positions IS NULL AS faulty"),
-        records.where("faulty").select(*FILE, "faulty"),
-    ):
-        findings = findings.unionByName(more, allowMissingColumns=True)
-    record_count = F.when(~F.bool_or("faulty"), F.sum("records_begun") - 1)
+    has_header = F.count("positions") > 0
+    return (
+        listing.withColumns(identify_file(F.col("uri")))
+        .unionByName(chain, allowMissingColumns=True)
+        .groupBy(*FILE)
+        .agg(
+            F.zeroifnull(F.sum("byte_count")).alias("byte_count"),
+            F.zeroifnull(F.sum("line_count") - 1).alias("raw_line_count"),
+            F.when(has_header, F.sum("records_begun") - 1).alias("record_count"),
+        )
+    )
+
+
+def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    spoilt = records.where("faulty").select(*FILE, "faulty").distinct()
+    record_count = F.when(F.isnull("faulty"), F.col("record_count"))
     status = F.when(record_count > 0, "ok").when(record_count == 0, "empty").otherwise("malformed")
-    return findings.groupBy(*FILE).agg(
-        F.zeroifnull(F.sum("byte_count")).alias("byte_count"),
-        F.zeroifnull(F.sum("line_count") - 1).alias("raw_line_count"),
+    return files.join(spoilt, FILE, "left").select(
+        *FILE,
+        "byte_count",
+        "raw_line_count",
         status.alias("status"),
         record_count.alias("record_count"),
     )

@@ -22,7 +22,7 @@ from ordermill.sources.scratch import store
 # About a megabyte of order lines.
 LINES_PER_BLOCK = 4_096
 # Rows of that size need small row groups, since Spark reads a row group's rows all at once.
-_BLOCK_FILE_OPTIONS = {"parquet.block.row.count.limit": "16", "parquet.enable.dictionary": "false"}
+_BLOCK_FILE_OPTIONS = {"parquet.block.row.count.limit": "16"}
 
 # A quote opens a field only at the field's start, and is plain text elsewhere. The repetitions are
 # possessive, so that matching needs neither backtracking nor stack on long fields.
@@ -30,7 +30,10 @@ _OPEN_FIELD = r'(?<![^,\n])"(?:[^"]+|"")*+'
 _FIELDS = rf'(?:[^"\n]+|{_OPEN_FIELD}"(?=,|\r?\n)|(?<=[^,\n])")*+'
 _WHOLE_RECORD = rf"^{_FIELDS}\n\z"
 _OPEN_RECORD = rf"^{_FIELDS}{_OPEN_FIELD}\z"
+# From where no whole record follows, the rest of the text is one piece.
 _NEXT_RECORD_OR_REST = rf"(?s)({_FIELDS}\n|.+)"
+# The same, except that a rest with broken quoting yields an empty piece rather than a copy.
+_NEXT_RECORD_OR_OPEN_REST = rf"(?s)({_FIELDS}(?:\n|{_OPEN_FIELD}\z))|.+"
 _NEXT_FIELD = r'("(?:[^"]+|"")*+"|[^,]*),'
 
 
@@ -50,7 +53,8 @@ def store_blocks(text: DataFrame, path: str, lines_per_block: int = LINES_PER_BL
             F.count("*").alias("line_count"),
             F.expr("sort_array(collect_list(struct(line_id, value))).value AS lines"),
         )
-        .withColumn("content", _split(F.concat(F.array_join("lines", "\n"), F.lit("\n"))))
+        .withColumn("text", F.concat(F.array_join("lines", "\n"), F.lit("\n")))
+        .withColumn("content", F.regexp_extract_all("text", F.lit(_NEXT_RECORD_OR_REST)))
         .withColumns({"outside": _pieces(F.lit(False)), "inside": _pieces(F.lit(True))})
         .select(
             *("uri", "size", "offset", "block", "line_count", "content"),
@@ -60,14 +64,10 @@ def store_blocks(text: DataFrame, path: str, lines_per_block: int = LINES_PER_BL
     return store(blocks, path, _BLOCK_FILE_OPTIONS)
 
 
-def _split(text: Column) -> Column:
-    """Cut text after each record. From where no whole record follows, the rest is one piece."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD_OR_REST))
-
-
 def _pieces(begins_quoted: Column) -> Column:
     """A block's pieces without empty lines. Its ``content`` is already cut for the usual case."""
-    cut_again = _split(F.concat(F.lit('"'), F.array_join("content", "")))
+    reopened = F.concat(F.lit('"'), F.array_join("content", ""))
+    cut_again = F.regexp_extract_all(reopened, F.lit(_NEXT_RECORD_OR_OPEN_REST))
     pieces = F.when(begins_quoted, cut_again).otherwise(F.col("content"))
     return F.array_remove(F.array_remove(pieces, "\n"), "\r\n")
 

@@ -50,7 +50,8 @@ def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
 
 def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows as Parquet to a path that must not exist yet, and read them back."""
-    rows.write.options(**(options or {})).parquet(path)
+    # For data that is read once or twice, dictionaries cost more to build than they save.
+    rows.write.option("parquet.enable.dictionary", False).options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))
 
 

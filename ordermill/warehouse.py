@@ -16,6 +16,8 @@ from ordermill.sources.table import StoredTable
 
 TABLE_NAME = "raw_orders"
 SCHEMA_NAME = "sales"
+# The session setting that says for which table and version the names stand at present.
+_SHOWN = "ordermill.warehouse.shown"
 
 
 def orders_table(spark: SparkSession, table_dir: str) -> StoredTable:
@@ -49,7 +51,6 @@ class Warehouse:
 
     def __init__(self, table: StoredTable) -> None:
         self.table = table
-        self._shown: int | None = None
         table.on_publish = self.refresh
         self.refresh()
 
@@ -60,18 +61,19 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Point all ten names at the current version of the table."""
-        version = self.table.current()
-        if version.number == self._shown:
+        spark, version = self.table.spark, self.table.current()
+        wanted = f"{self.table.path}@{version.number}"
+        if spark.conf.get(_SHOWN, None) == wanted:
             return
         # SQL could insert into a bare Parquet scan, behind the table's back, but not into this.
         orders = self.table.read(version).select(*ORDERS.names)
         named = {TABLE_NAME: orders, **{name: view(orders) for name, view in VIEWS.items()}}
-        has_schema = self.table.spark.conf.get("spark.sql.globalTempDatabase") == SCHEMA_NAME
+        has_schema = spark.conf.get("spark.sql.globalTempDatabase") == SCHEMA_NAME
         for name, rows in named.items():
             rows.createOrReplaceTempView(name)
             if has_schema:
                 rows.createOrReplaceGlobalTempView(name)
-        self._shown = version.number
+        spark.conf.set(_SHOWN, wanted)
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a Spark SQL statement on the current rows, with values for its ``:name`` markers."""

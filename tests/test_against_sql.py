@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 
 import pytest
 
 from ordermill.catalog import named_queries
 from ordermill.plans.duckdb_sql import RELOADED_ORDERS
-from tests.support import assert_same_rows, expected_rows
+from tests.support import assert_same_rows, expected_rows, physical_plan
 
 QUERIES = named_queries()
 # Tested by their error bounds or on held-out data instead; the reload's stamp is the time of day.
@@ -41,9 +42,10 @@ def statement_of(name: str) -> str:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
-def test_query_matches_its_statement(spark, data_dir, name):
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_rows(actual, expected_rows(statement_of(name), data_dir))
+def test_query_matches_its_statement_without_cross_join_or_udf(spark, data_dir, name):
+    rows = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
+    assert_same_rows(rows.toArrow(), expected_rows(statement_of(name), data_dir))
 
 
 def test_full_reload_matches_its_statement_and_has_one_stamp(spark, data_dir):

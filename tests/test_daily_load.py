@@ -63,7 +63,9 @@ def test_a_job_stopped_before_any_publication_can_run_again(
     "records, reason",
     [
         ([csv_line("x", order_date="soon")], "malformed_file"),
+        ([csv_line(5, quantity="x", sales=0, profit=0), csv_line(5)], "malformed_file"),
         ([], "no_records"),
+        ([csv_line(5, ship_date="soon", sales=0, profit=0)], "bad_date"),
         ([csv_line(5, order_date="soon"), csv_line(5, city="")], "bad_date"),
         ([csv_line(5), csv_line(6, discount="inf")], "unfit_row"),
     ],

@@ -75,6 +75,12 @@ def test_names_follow_the_writes_of_this_and_other_jobs(spark, table):
     assert values(warehouse.sql(statement, {"region": "East"}), "row_id") == [2]
 
 
+def test_two_warehouses_in_one_session_each_answer_from_their_own_table(spark, table, tmp_path):
+    table.upsert(order_rows(spark, order(1)))
+    filled, empty = Warehouse(table), Warehouse.set_up(spark, f"{tmp_path}/other")
+    assert [one.sql("SELECT * FROM raw_orders").count() for one in (filled, empty)] == [1, 0]
+
+
 def test_sql_cannot_write_to_the_table(spark, table):
     table.upsert(order_rows(spark, order(1)))
     with pytest.raises(AnalysisException):
