@@ -87,8 +87,8 @@ WITH sold AS (
     SELECT sub_category, quarter, was.sales AS before, sold.sales AS after,
            coalesce(after, 0) - coalesce(before, 0) AS change,
            CASE WHEN was.units > 0 AND sold.units > 0 THEN
-               ({sql.half_even("(sold.units - was.units) * (before::DOUBLE / was.units)", 4)})
-           END::DECIMAL(22, 4) AS volume
+               (sold.units - was.units) * ({sql.quotient("before", "was.units", 4)})
+           END AS volume
     FROM sold
     FULL JOIN (SELECT * REPLACE ((quarter + INTERVAL 1 YEAR)::DATE AS quarter) FROM sold) was
     USING (sub_category, product_id, quarter)
@@ -148,7 +148,8 @@ frequent AS (
     SELECT []::VARCHAR[] AS members, 0::BIGINT AS order_count
     UNION ALL
     SELECT list_append(members, item), sum(orders)::BIGINT
-    FROM (SELECT members, orders, unnest(contents) AS item FROM frequent JOIN baskets ON list_has_all(contents, members))
+    FROM (SELECT members, orders, unnest(contents) AS item
+          FROM frequent JOIN baskets ON list_has_all(contents, members))
     WHERE coalesce(item > members[-1], true)
     GROUP BY members, item HAVING sum(orders) >= 5 AND 200 * sum(orders) >= (FROM total)
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import measures as m
 from ordermill.functions.measures import exact_sum
-from ordermill.functions.rounding import EXACT_SUM, ratio, round_half_even
+from ordermill.functions.rounding import EXACT_SUM, ratio, rounded_ratio
 from ordermill.operators.pairs import frequent_pairs
 from ordermill.sources.scratch import materialize
 
@@ -107,16 +107,21 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     )
     continued = F.expr("(units_now > 0 AND units_then > 0) IS TRUE")
     change = F.zeroifnull("sales_now") - F.zeroifnull("sales_then")
-    volume = F.expr("units_now - units_then") * ratio(F.col("sales_then"), F.col("units_then"))
-    # In whole hundredths of a cent, so that the effects are exact sums like all other amounts.
-    volume = round_half_even(volume, 4).cast(EXACT_SUM)
+    old_price = rounded_ratio(F.col("sales_then"), F.col("units_then"), 4)
+    volume = F.expr("units_now - units_then") * old_price
+    effects = {
+        "volume_effect": F.when(continued, volume),
+        "price_effect": F.when(continued, change - volume),
+        "range_effect": F.when(~continued, change),
+    }
     return (
         beside_last_year.groupBy("sub_category", "quarter")
         .agg(
             F.sum("sales_then").cast(EXACT_SUM).alias("sales_year_before"),
-            exact_sum(volume, continued).alias("volume_effect"),
-            exact_sum(change - volume, continued).alias("price_effect"),
-            exact_sum(change, ~continued).alias("range_effect"),
+            *(
+                F.zeroifnull(F.sum(effect)).cast("decimal(38,4)").alias(name)
+                for name, effect in effects.items()
+            ),
             F.sum("sales_now").cast(EXACT_SUM).alias("total_sales"),
         )
         .dropna()

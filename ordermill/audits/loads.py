@@ -31,17 +31,21 @@ def constraint_violations(staged: DataFrame) -> DataFrame:
     )
 
 
+def _touched(orders: DataFrame, staged: DataFrame) -> DataFrame:
+    """The stored lines that a batch names. If these are few, the table is not shuffled for it."""
+    return orders.join(staged.select("row_id"), "row_id", "left_semi")
+
+
 def change_feed(orders: DataFrame, staged: DataFrame) -> DataFrame:
     """For each loadable row: whether it is an insert, an update or unchanged, and what differs."""
     compared = [name for name in FIELD_NAMES if name != "row_id"]
     line = F.struct(*compared)
     incoming = loadable_rows(staged).select("row_id", "batch_at", line.alias("new"))
-    # Narrowing the table to the staged keys first spares it a shuffle when these are few.
-    stored = orders.join(staged.select("row_id"), "row_id", "left_semi")
+    stored = _touched(orders, staged).select("row_id", line.alias("stored"))
     earlier = F.lag("new").over(Window.partitionBy("row_id").orderBy("batch_at"))
     differing = ", ".join(f"if(new.{name} <=> old.{name}, NULL, '{name}')" for name in compared)
     return (
-        incoming.join(stored.select("row_id", line.alias("stored")), "row_id", "left")
+        incoming.join(stored, "row_id", "left")
         .withColumn("old", F.coalesce(earlier, "stored"))
         .withColumn("changed_fields", F.expr(f"if(old IS NULL, '', concat_ws(',', {differing}))"))
         .select(
@@ -64,8 +68,9 @@ def line_history(orders: DataFrame, staged: DataFrame) -> DataFrame:
     incoming = loadable_rows(staged).select(*stored.columns, "batch_at")
     in_turn = Window.partitionBy("row_id").orderBy("batch_at")
     values = F.struct(*_VERSIONED_FIELDS)
-    return (
-        stored.unionByName(incoming, allowMissingColumns=True)
+    versions = (
+        _touched(stored, staged)
+        .unionByName(incoming, allowMissingColumns=True)
         .withColumn("repeats", values.eqNullSafe(F.lag(values).over(in_turn)))
         .where("NOT repeats")
         .select(
@@ -76,6 +81,10 @@ def line_history(orders: DataFrame, staged: DataFrame) -> DataFrame:
             F.lead("loaded_at").over(in_turn).alias("valid_to"),
         )
     )
+    untouched = stored.join(staged.select("row_id"), "row_id", "left_anti").selectExpr(
+        "row_id", "1 AS version", *_VERSIONED_FIELDS, "loaded_at AS valid_from"
+    )
+    return versions.unionByName(untouched, allowMissingColumns=True)
 
 
 def revenue_restatement(orders: DataFrame, staged: DataFrame) -> DataFrame:
@@ -84,7 +93,6 @@ def revenue_restatement(orders: DataFrame, staged: DataFrame) -> DataFrame:
     new = keep_last(staged.where(fits()), ["row_id"], ["batch_at"]).select(
         "row_id", order_month().alias("new_month"), F.col("sales").alias("new")
     )
-    touched = old.join(staged.select("row_id"), "row_id", "left_semi")
     arrives = (
         F.when(F.isnull("old_month"), _posting("new_month", "added", "new"))
         .when(F.expr("old_month = new_month"), _posting("new_month", "corrected", "new - old"))
@@ -92,7 +100,7 @@ def revenue_restatement(orders: DataFrame, staged: DataFrame) -> DataFrame:
     )
     leaves = F.when(F.expr("old_month != new_month"), _posting("old_month", "moved_out", "old"))
     postings = (
-        new.join(touched, "row_id", "left")
+        new.join(_touched(old, staged), "row_id", "left")
         .select(F.explode(F.array_compact(F.array(arrives, leaves))).alias("posting"))
         .union(old.select(_posting("old_month", "sales_before", "old")))
         .groupBy("posting.month", "posting.kind")
@@ -119,7 +127,7 @@ def late_arrivals(orders: DataFrame, staged: DataFrame) -> DataFrame:
     for label, most_days in _DELAY_BANDS:
         band = band.when(delay <= most_days, label)
     return (
-        firsts.join(orders, "row_id", "left_anti")
+        firsts.join(_touched(orders, staged), "row_id", "left_anti")
         .groupBy("batch_at", band.otherwise("366+").alias("delay_band"))
         .agg(
             F.count("*").alias("line_count"),

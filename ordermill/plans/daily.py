@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse
-from ordermill.plans.transform import clean_and_judge_drops, write_cleaned
+from ordermill.plans.transform import clean_and_check_drops, write_cleaned
 from ordermill.plans.validate import TableFigures, measure_loads
 from ordermill.session import SHORT_METHODS, session_settings
 from ordermill.sources.csv_files import parse_csv_files
@@ -135,7 +135,7 @@ def _extract(
 def _transform(records: DataFrame, runs: Sequence[DropRun], cleaned_dir: str) -> DataFrame:
     """Write the cleaned data set of each readable drop, and note the faults of its records."""
     readable = _before_first_fault(runs)
-    cleaned = clean_and_judge_drops(_of_drops(records, readable), ["file_name", "record_pos"])
+    cleaned = clean_and_check_drops(_of_drops(records, readable), ["file_name", "record_pos"])
     with session_settings(records.sparkSession, SHORT_METHODS):
         cleaned = write_cleaned(cleaned, cleaned_dir)
     findings = cleaned.groupBy("drop_date").agg(F.count("*"), F.collect_set("fault"))

@@ -105,8 +105,14 @@ class StoredDailySummary:
             f"{work_dir}/moving",
         )
         # An order counts on a day while any of its lines is there, also one that no batch touches.
-        # The staying lines are made distinct before the join, in case one order has very many.
-        staying = lines.where(f"states = {always}").select(*day_order).distinct()
+        # Staying lines are made distinct before they are joined, in case one order has very many.
+        # If the moving ones are few, Spark broadcasts them and applies them first.
+        staying = (
+            lines.where(f"states = {always}")
+            .select(*day_order)
+            .distinct()
+            .join(moving, day_order, "left_semi")
+        )
         orders = (
             moving.groupBy(*day_order)
             .agg(F.bit_or("states").alias("states"))

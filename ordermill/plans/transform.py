@@ -36,7 +36,6 @@ from ordermill.schema import (
     AMOUNT_FIELDS,
     CLEANED_RECORDS,
     DATE_FIELDS,
-    FIELD_NAMES,
     LANDED_TEXT_FIELDS,
     UNKNOWN_POSTAL_CODE,
 )
@@ -88,7 +87,7 @@ def clean_drops(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return repair(kept).selectExpr(*CLEANED_RECORDS.names)
 
 
-def clean_and_judge_drops(records: DataFrame, order: Sequence[str]) -> DataFrame:
+def clean_and_check_drops(records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Like :func:`clean_drops`, but the same pass also finds the faults that fail a drop's load.
 
     The column ``fault`` of the records is kept where it is set. Otherwise it becomes ``bad_date``,

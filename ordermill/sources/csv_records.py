@@ -73,6 +73,7 @@ def _pieces(begins_quoted: Column) -> Column:
 
 
 def _ending(pieces: Column) -> Column:
+    """How many pieces there are, and whether the last is still inside quotes or is no record."""
     last = F.coalesce(F.try_element_at(pieces, F.lit(-1)), F.lit("\n"))
     ends_quoted = last.rlike(_OPEN_RECORD)
     return F.struct(
@@ -108,15 +109,14 @@ def chain_blocks(blocks: DataFrame) -> DataFrame:
     )
     begun = F.expr("pieces - int(begins_quoted)")
     continues_part = F.lag("uri").over(in_file) == F.col("uri")
+    left_open = F.last("ends_quoted").over(whole_file)
     return traced.select(
         *FILE,
         *("part", "offset", "block", "line_count", "pieces", "begins_quoted", "ends_quoted"),
         F.when(continues_part, 0).otherwise(F.col("size")).alias("byte_count"),
         begun.alias("records_begun"),
         (F.sum(begun).over(in_file) - F.col("pieces")).alias("first_record"),
-        (F.bool_or("broken").over(whole_file) | F.last("ends_quoted").over(whole_file)).alias(
-            "broken"
-        ),
+        (F.bool_or("broken").over(whole_file) | left_open).alias("broken"),
     )
 
 
@@ -139,6 +139,7 @@ def cut_headers(blocks: DataFrame, chain: DataFrame) -> DataFrame:
 
 
 def _cut(blocks: DataFrame, chain: DataFrame) -> DataFrame:
+    """One row per piece; it is ``partial`` if its record begins or ends in another block."""
     continued = F.expr("begins_quoted AND pos = 0")
     return (
         chain.join(blocks.select("block", "content"), "block")

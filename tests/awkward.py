@@ -12,7 +12,8 @@ from typing import Any
 from ordermill.schema import FIELDS, HEADER_LINE
 from tests.support import Record, csv_line, file_lines, landed, night, order, staged, write_data
 
-_NAMES = ["Ann Lee", " Ann Lee", "ann  LEE\u00a0", "\u200bAnn Lee", "Ünal, Bo", "ÜNAL, BO", "\t", ""]
+_NAMES = ["Ann Lee", " Ann Lee", "ann  LEE\u00a0", "\u200bAnn Lee"]
+_NAMES += ["Ünal, Bo", "ÜNAL, BO", "\t", ""]
 _LABELS = {
     "ship_mode": ["Same Day", "same day", ""],
     "segment": ["Consumer", "Consumer ", "Corporate"],

@@ -83,6 +83,51 @@ def test_records_survive_any_cut_into_splits_and_blocks(
     assert values(landed.files, "file_name", *counts) == sizes
 
 
+def cities_by_brute_force(text: str) -> list[str | None] | None:
+    """The city of each record, read one character at a time; None if the file is malformed."""
+    records, fields, state = [], [""], "start"
+    for char, following in zip(text, text[1:] + " "):
+        if state == "quoted":
+            state = "closed" if char == '"' else state
+            fields[-1] += char.strip('"')
+        elif char + following == "\r\n":
+            continue
+        elif char == "\n":
+            records += [fields] if fields != [""] or state == "closed" else []
+            fields, state = [""], "start"
+        elif char == ",":
+            fields, state = [*fields, ""], "start"
+        elif char == '"' and state != "plain":
+            fields[-1] += char if state == "closed" else ""
+            state = "quoted"
+        elif state == "closed":
+            return None
+        else:
+            fields[-1] += char
+            state = "plain"
+    if state == "quoted" or any(len(record) != len(FIELD_NAMES) for record in records):
+        return None
+    return [record[FIELD_NAMES.index("city")] or None for record in records[1:]]
+
+
+def test_randomly_quoted_files_are_read_as_by_brute_force(landing, read):
+    random, expected = Random(2), {}
+    scraps = ["a", "📦", " ", '"', '""', '"a"', '"a,\n"', '"\n\n"', "\r"]
+    for number in range(300):
+        cities = ("".join(random.choices(scraps, k=random.randrange(3))) for _ in range(4))
+        lines = (csv_line(1, city=city) for city in cities)
+        path = upload(landing, 2, f"{number}.csv", HEADER_LINE, *lines)
+        expected[path.name] = cities_by_brute_force(path.read_bytes().decode())
+
+    landed = read(lines_per_block=2)
+
+    found = dict.fromkeys(values(landed.malformed(), "file_name"))
+    assert 50 < len(found) < 250
+    for name, _, city in values(landed.records, "file_name", "record_pos", "city"):
+        found.setdefault(name, []).append(city)
+    assert found == expected
+
+
 def test_delivered_parts_add_up_to_the_file_and_keep_its_name(spark, landing, read):
     names = ["", "_a", ".b", "../c", "d e+f%20[é]*.csv", "g._COPYING_", "h=1:2", "~41", "売" * 25]
     lines = [HEADER_LINE, csv_line(1, city='"Oak\n\nton"') + "\r", "", csv_line(2)]

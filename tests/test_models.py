@@ -110,7 +110,8 @@ def test_the_forecast_ignores_the_sales_of_its_days(assert_blind, last_day):
 def test_repeat_purchases_are_predicted_better_than_by_their_share(spark, large_data, lines):
     customers = queries.repeat_purchase_model(spark, large_data).toPandas().set_index("customer_id")
     past = lines.order_date <= lines.order_date.max() - dt.timedelta(90)
-    assert dict(customers.past_orders) == dict(lines[past].groupby("customer_id").order_id.nunique())
+    past_orders = lines[past].groupby("customer_id").order_id.nunique()
+    assert dict(customers.past_orders) == dict(past_orders)
     again = customers.ordered_again
     assert (again == customers.index.isin(lines.customer_id[~past])).all()
     guess = squared_error(again, again.mean())

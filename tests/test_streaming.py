@@ -89,7 +89,8 @@ def test_live_revenue_takes_back_replaced_lines_once(
     live = LiveMonthlyRevenue(order_rows(spark, order(1), order(2)), f"{tmp_path}/live")
     changes = arrive(staged_rows(spark, staged(1, 5, order_date="2024-04-01", sales=5)))
     live.start(changes).awaitTermination()
-    arrive(staged_rows(spark, staged(1, 4, sales=4), staged(2, 3, order_date="2024-04-02", sales=3)))
+    outdated, moved = staged(1, 4, sales=4), staged(2, 3, order_date="2024-04-02", sales=3)
+    arrive(staged_rows(spark, outdated, moved))
     kill_and_resume(lambda: live.start(changes), publication)
 
     totals = values(live.read(), "month", "line_count", "total_revenue")
