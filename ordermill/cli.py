@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.catalog import named_queries
 from ordermill.plans.daily import run_daily_load, run_log
 from ordermill.plans.migrate import import_orders
+from ordermill.plans.quarantine import load_files_with_quarantine
 from ordermill.plans.recovery import roll_back
 from ordermill.plans.release import MIN_ROWS, check_release
 from ordermill.plans.reload import reload_table
@@ -35,6 +36,10 @@ def _set_up(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Run the daily job on every drop up to the run date that is not loaded yet."""
+    if args.quarantine:
+        table = orders_table(spark, args.table_dir)
+        outcome = load_files_with_quarantine(table, args.landing_dir, args.run_date)
+        return outcome is None or outcome.failed_check is None
     runs = run_daily_load(spark, args.landing_dir, args.table_dir, args.run_date)
     return all(run.succeeded for run in runs)
 
@@ -120,6 +125,7 @@ def _parser() -> ArgumentParser:
     set_up.add_argument("--buckets", type=int, help="hash these into so many files by key")
     load = add("load", _load, "landing_dir", "table_dir")
     load.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
+    load.add_argument("--quarantine", action="store_true", help="set bad records aside and go on")
     add("runs", _runs, "table_dir", has_result=True)
     add("reload", _reload, "landing_dir", "table_dir")
     rollback = add("rollback", _roll_back, "table_dir")

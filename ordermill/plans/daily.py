@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse
+from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse, waiting_drops
 from ordermill.plans.transform import clean_and_check_drops, write_cleaned
-from ordermill.plans.validate import TableFigures, measure_loads
+from ordermill.plans.validate import FIGURES_SCHEMA, TableFigures, measure_loads
 from ordermill.session import SHORT_METHODS, session_settings
 from ordermill.sources.csv_files import parse_csv_files
-from ordermill.sources.landing import landed_drops
 from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import temporary_dir
 from ordermill.sources.table import StoredTable, Version
@@ -26,11 +25,9 @@ from ordermill.warehouse import orders_table
 
 logger = logging.getLogger(__name__)
 
-_RUN_LOG_SCHEMA = """
-    drop_date date, status string, reason string, file_count bigint, raw_rows bigint,
-    clean_rows bigint, inserted_rows bigint, updated_rows bigint, table_rows bigint,
-    failed_check string, null_order_dates bigint, total_revenue decimal(22,4),
-    earliest_order date, latest_order date, unique_orders bigint
+_RUN_LOG_SCHEMA = f"""
+    drop_date date, status string, reason string, failed_check string, file_count bigint,
+    raw_rows bigint, clean_rows bigint, inserted_rows bigint, updated_rows bigint, {FIGURES_SCHEMA}
 """
 # The run log's mark for the last version of the order table whose load it has recorded.
 _LOGGED_UNTIL = "logged_until"
@@ -79,13 +76,7 @@ def run_daily_load(
     log = run_log(spark, table_dir)
     runs = _finish_interrupted_runs(table, log)
 
-    done = loaded_until(table.current())
-    waiting = {
-        day: folder
-        for day, folder in landed_drops(spark, landing_dir).items()
-        if day <= run_date and (done is None or day > done.date())
-    }
-    if waiting:
+    if waiting := waiting_drops(table, landing_dir, run_date):
         new_runs = [DropRun(day) for day in waiting]
         with temporary_dir(spark, "extract") as work_dir:
             records = _extract(spark, list(waiting.values()), new_runs, work_dir)

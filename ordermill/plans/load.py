@@ -10,16 +10,22 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.functions.constraints import fits
-from ordermill.plans.validate import TableFigures, measure_loads
+from ordermill.plans.validate import FIGURES_SCHEMA, TableFigures, measure_loads
 from ordermill.schema import AMOUNT_FIELDS, UNKNOWN_POSTAL_CODE
+from ordermill.sources.landing import landed_drops
+from ordermill.sources.literals import literal_rows
 from ordermill.sources.table import Segment, StoredTable, Version
 
 logger = logging.getLogger(__name__)
 
 # The table's mark for the load stamp of the latest batch or drop that it has taken.
 LOADED_UNTIL = "loaded_until"
+_BATCH_LOG_SCHEMA = f"""
+    batch_at timestamp_ntz, status string, reason string, batch_rows bigint, {FIGURES_SCHEMA}
+"""
 
 
 class OnUnfit(Enum):
@@ -54,6 +60,34 @@ def loaded_until(version: Version) -> dt.datetime | None:
     return dt.datetime.fromisoformat(mark) if mark else None
 
 
+def waiting_drops(table: StoredTable, landing_dir: str, run_date: dt.date) -> dict[dt.date, str]:
+    """The folders of the drops up to ``run_date`` that are newer than the table's latest load."""
+    done = loaded_until(table.current())
+    return {
+        day: folder
+        for day, folder in landed_drops(table.spark, landing_dir).items()
+        if day <= run_date and (done is None or day > done.date())
+    }
+
+
+def batch_log(orders: StoredTable) -> StoredTable:
+    """The stored outcome of each batch, with the table's figures once it has been validated."""
+    schema = T.StructType.fromDDL(_BATCH_LOG_SCHEMA)
+    return StoredTable(orders.spark, f"{orders.path}/batch_log", schema, key=["batch_at"])
+
+
+def record_batches(orders: StoredTable, batches: Sequence[BatchLoad]) -> None:
+    """Enter how the batches fared in the :func:`batch_log`."""
+    entries = [
+        {**vars(batch), "batch_rows": batch.rows, **(vars(batch.figures) if batch.figures else {})}
+        for batch in batches
+    ]
+    if entries:
+        log = batch_log(orders)
+        log.upsert(literal_rows(log.spark, entries, log.schema).coalesce(1))
+        log.compact_if_due()
+
+
 def to_warehouse(cleaned: DataFrame, loaded_at: Column) -> DataFrame:
     """Give cleaned rows the table's types and a load stamp; an unknown postal code becomes null."""
     return cleaned.withColumns(
@@ -82,6 +116,7 @@ def load_batches(
     for batch in batches:
         if batch.status == "staged":
             publish_batch(table, batch)
+    record_batches(table, batches)
     table.compact_if_due()
     return batches
 
@@ -153,6 +188,7 @@ def validate_batches(table: StoredTable, batches: Sequence[BatchLoad]) -> None:
         if failed_check := figures.failed_check(batch.rows):
             batch.status, batch.reason = "failed", failed_check
             logger.warning("Batch %s failed validation: %s", batch.batch_at, failed_check)
+    record_batches(table, loaded)
 
 
 def rerun_batch(

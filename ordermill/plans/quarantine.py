@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse
+from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse, waiting_drops
 from ordermill.plans.transform import latest_fitting, unfit_records
 from ordermill.plans.validate import TableFigures, measure_loads
 from ordermill.schema import LANDED_RECORDS
+from ordermill.sources.csv_files import read_csv_files
+from ordermill.sources.scratch import temporary_dir
 from ordermill.sources.table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -65,3 +68,20 @@ def load_with_quarantine(table: StoredTable, records: DataFrame) -> LenientLoad
     quarantine.compact_if_due()
     table.compact_if_due()
     return LenientLoad(loaded_rows, figures, failed_check)
+
+
+def load_files_with_quarantine(
+    table: StoredTable, landing_dir: str, run_date: dt.date
+) -> LenientLoad | None:
+    """Run :func:`load_with_quarantine` on the drops of a landing folder up to ``run_date``.
+
+    A malformed file has no records that could be set aside, so it still stops the load.
+    """
+    waiting = waiting_drops(table, landing_dir, run_date)
+    if not waiting:
+        return None
+    with temporary_dir(table.spark, "extract") as work_dir:
+        landed = read_csv_files(table.spark, list(waiting.values()), work_dir)
+        if file := landed.malformed().first():
+            raise ValueError(f"Malformed file in drop {file.drop_date}: {file.file_name}")
+        return load_with_quarantine(table, landed.numbered_records())

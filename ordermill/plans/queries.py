@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions import measures as m
 from ordermill.plans.daily import run_daily_load, run_log
-from ordermill.plans.load import OnUnfit, load_batches, rerun_batch, validate_batches
+from ordermill.plans.load import OnUnfit, batch_log, load_batches, rerun_batch, validate_batches
 from ordermill.plans.quarantine import load_with_quarantine
 from ordermill.plans.recovery import restart_drill, roll_back
 from ordermill.plans.release import check_release
@@ -29,12 +29,6 @@ from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import new_scratch_dir
 from ordermill.warehouse import Warehouse, branch_orders_table, orders_table
 
-_VALIDATION_SCHEMA = """
-    batch_at timestamp_ntz, expected_rows bigint, table_rows bigint, null_order_dates bigint,
-    total_revenue decimal(22,4), earliest_order date, latest_order date, unique_orders bigint,
-    failed_check string, passed boolean
-"""
-
 
 def _extract(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> LandedFiles:
     work_dir = new_scratch_dir(spark, "extract")
@@ -72,18 +66,14 @@ def validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = branch_orders_table(spark, data_dir)
     batches = load_batches(table, STAGED_ORDERS.read(spark, data_dir), OnUnfit.KEEP)
     validate_batches(table, batches)
-    verdicts = (
-        {
-            "batch_at": batch.batch_at,
-            "expected_rows": batch.rows,
-            **asdict(batch.figures),
-            "failed_check": batch.reason,
-            "passed": batch.status == "loaded",
-        }
-        for batch in batches
-        if batch.figures
+    verdicts = batch_log(table).read()
+    return verdicts.selectExpr(
+        "batch_at",
+        "batch_rows AS expected_rows",
+        "* EXCEPT (batch_at, batch_rows, status, reason)",
+        "reason AS failed_check",
+        "status = 'loaded' AS passed",
     )
-    return literal_rows(spark, verdicts, _VALIDATION_SCHEMA)
 
 
 def daily_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions.rounding import rounded, rounded_ratio
 from ordermill.operators.keyed import MAX_STEPS
-from ordermill.plans.load import BatchLoad, OnUnfit, publish_batch, stage_batches
+from ordermill.plans.load import BatchLoad, OnUnfit, publish_batch, record_batches, stage_batches
 from ordermill.sources.scratch import store, temporary_dir
 from ordermill.sources.table import StoredTable
 
@@ -86,6 +86,7 @@ class StoredDailySummary:
                 for step, batch in enumerate(chunk, start=1):
                     publish_batch(self.orders, batch)
                     self._apply(changes.where(f"step = {step}").drop("step"), batch.version.number)
+        record_batches(self.orders, batches)
         self.orders.compact_if_due()
         return batches
 

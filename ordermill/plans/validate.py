@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from ordermill.operators.keyed import MAX_STEPS
 from ordermill.sources.table import StoredTable, Version
 
+FIGURES_SCHEMA = """
+    table_rows bigint, null_order_dates bigint, total_revenue decimal(22,4), earliest_order date,
+    latest_order date, unique_orders bigint
+"""
+
 
 @dataclass(frozen=True)
 class TableFigures:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,15 @@ class LandedFiles:
         """The drop and name of each file that could not be read."""
         return self.files.where("status = 'malformed'").select(*FILE)
 
+    def numbered_records(self) -> DataFrame:
+        """The records with a ``record_no`` that runs through each drop's files in name order."""
+        in_drop = Window.partitionBy("drop_date").orderBy("file_name")
+        before = F.sum("record_count").over(in_drop) - F.col("record_count")
+        # One row per file, like the listing that Spark holds.
+        starts = F.broadcast(self.files.select(*FILE, before.alias("before")))
+        numbered = self.records.join(starts, FILE)
+        return numbered.selectExpr("before + record_pos AS record_no", "drop_date", *FIELD_NAMES)
+
     def log_malformed(self) -> None:
         """Warn of each file that could not be read."""
         for drop_date, file_name in self.malformed().collect():

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordermill import schema
+from ordermill.sources.files import literal_path
 from ordermill.sources.landing import deliver_files
 from ordermill.sources.scratch import new_scratch_dir
 
@@ -25,7 +26,7 @@ class Dataset:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All its rows."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(literal_path(self.path(data_dir)))
 
 
 RAW_ORDERS = Dataset("raw_orders", schema.ORDERS)

@@ -127,4 +127,4 @@ def replay(
         stored = store(stored, path, {"maxRecordsPerFile": str(file_rows)})
     files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / batches))
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(files.literal_path(path))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from ordermill.plans import validate
-from ordermill.plans.load import OnUnfit, load_batches, rerun_batch, validate_batches
+from ordermill.plans.load import OnUnfit, batch_log, load_batches, rerun_batch, validate_batches
 from ordermill.plans.migrate import import_orders
 from ordermill.plans.quarantine import load_with_quarantine, quarantine_table
 from ordermill.plans.recovery import restart_drill, roll_back
@@ -51,11 +51,13 @@ def test_a_refused_batch_is_left_out_whole_and_blocks_later_ones(
     spark, table, batches, row, reason
 ):
     loads = load_batches(table, batches.union(staged_rows(spark, row)))
-    assert [(load.status, load.reason, load.rows) for load in loads] == [
-        ("loaded", None, 2),
-        ("failed", reason, 3),
-        ("blocked", None, 2),
+    outcomes = [(load.batch_at, load.status, load.reason, load.rows) for load in loads]
+    assert outcomes == [
+        (night(2), "loaded", None, 2),
+        (night(3), "failed", reason, 3),
+        (night(4), "blocked", None, 2),
     ]
+    assert values(batch_log(table).read(), "batch_at", "status", "reason", "batch_rows") == outcomes
     rows = values(table.read(), "row_id", "postal_code", "loaded_at")
     assert rows == [(1, None, night(2)), (2, "01234", night(2))]
 

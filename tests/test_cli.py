@@ -1,10 +1,11 @@
-"""The command line, used as an operator would over a few days."""
+"""The command line, used as an operator would. The files are made up, some corrupted on purpose."""
 
 from __future__ import annotations
 
 import pytest
 
 from ordermill.cli import main
+from ordermill.plans.quarantine import quarantine_table
 from ordermill.schema import HEADER_LINE
 from ordermill.sources.datasets import RAW_ORDERS
 from ordermill.sources.export import read_export
@@ -35,6 +36,20 @@ def test_from_setup_through_a_failed_load_to_rollback_and_export(spark, landing,
     assert values(read_export(spark, f"{tmp_path}/csv"), "row_id") == [1]
 
 
+def test_a_load_with_quarantine_gets_past_bad_records_but_not_bad_files(table, landing):
+    command = ["load", str(landing), table.path, "--quarantine"]
+    upload(landing, 2, "b.csv", HEADER_LINE, csv_line(1, quantity=2), csv_line(2, ship_date="soon"))
+    upload(landing, 2, "a.csv", "nonsense")
+    with pytest.raises(ValueError, match="a.csv"):
+        main(command)
+
+    upload(landing, 2, "a.csv", HEADER_LINE, csv_line(3), csv_line(1, quantity=9))
+    assert main(command) == main(command) == 0
+    assert values(table.read(), "row_id", "quantity") == [(1, 2), (3, 1)]
+    set_aside = values(quarantine_table(table).read(), "record_no", "reason")
+    assert set_aside == [(4, "ship_date:bad_date")]
+
+
 def test_a_named_query_writes_its_whole_result(spark, awkward_data, tmp_path):
     assert main(["query", awkward_data, "data_quality", "--output", f"{tmp_path}/out"]) == 0
     assert values(spark.read.parquet(f"{tmp_path}/out"), "total_rows") == [300]

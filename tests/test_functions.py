@@ -1,4 +1,4 @@
-"""Column functions on hand-picked values."""
+"""Column functions on made-up values, many of them corrupted on purpose."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Streams that get their rows out of order, are killed within a micro-batch, and resume."""
+"""Streams that get made-up rows out of order, are killed within a micro-batch, and resume."""
 
 from __future__ import annotations
 
