@@ -48,6 +48,27 @@ def test_query_matches_its_statement_without_cross_join_or_udf(spark, data_dir,
     assert_same_rows(rows.toArrow(), expected_rows(statement_of(name), data_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_sales_load",
+        "incremental_daily_summary",
+        "load_restart",
+        "load_rollback",
+        "stream_customer_value",
+        "stream_landing_upsert",
+        "stream_monthly_revenue",
+        "validate_load",
+    ],
+)
+def test_results_hold_when_tables_are_compacted_like_large_ones(
+    spark, awkward_data, monkeypatch, name
+):
+    monkeypatch.setattr("ordermill.sources.table.SMALL_UPSERTS_BYTES", 0)
+    actual = QUERIES[name](spark, awkward_data).toArrow()
+    assert_same_rows(actual, expected_rows(statement_of(name), awkward_data))
+
+
 def test_full_reload_matches_its_statement_and_has_one_stamp(spark, data_dir):
     actual = QUERIES["full_reload"](spark, data_dir).toArrow()
     assert_same_rows(actual.drop_columns("loaded_at"), expected_rows(RELOADED_ORDERS, data_dir))
