@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ordermill.session import shuffle_partitions
 from ordermill.sources import files
 
 _BUCKET_BYTES = 2**30
@@ -27,14 +28,25 @@ def bucket_count(spark: SparkSession, total_bytes: int) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
 
 
+def buckets_like_shuffles(spark: SparkSession) -> int:
+    """As many buckets as a shuffle has partitions, so that its output lines up with them."""
+    return min(shuffle_partitions(spark), _MAX_BUCKETS)
+
+
 def write_bucketed(
     rows: DataFrame, folder: str, key: Sequence[str], buckets: int, sort_by: Sequence[str]
 ) -> None:
     """Write one sorted file per bucket to a new folder."""
+    write_in_place(rows.repartition(buckets, *key), folder, key, buckets, sort_by)
+
+
+def write_in_place(
+    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, sort_by: Sequence[str]
+) -> None:
+    """Write buckets without a shuffle: each task writes a file for every bucket it has rows of."""
     location = files.qualified(rows.sparkSession, folder)
     (
-        rows.repartition(buckets, *key)
-        .write.option(_GLOB_OPTION, False)
+        rows.write.option(_GLOB_OPTION, False)
         .bucketBy(buckets, *key)
         .sortBy(*sort_by)
         .saveAsTable(_catalog_name(location), format="parquet", path=location)
@@ -42,15 +54,21 @@ def write_bucketed(
 
 
 def read_bucketed(
-    spark: SparkSession, folder: str, schema: T.StructType, key: Sequence[str], buckets: int
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    key: Sequence[str],
+    buckets: int,
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of a folder that this or another application has written in buckets."""
     location = files.qualified(spark, folder)
     quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    order = f"SORTED BY ({', '.join(sort_by)})" if sort_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_catalog_name(location)} ({schema.toDDL()}) "
         f"USING parquet OPTIONS ({_GLOB_OPTION} false) "
-        f"CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION '{quoted}'"
+        f"CLUSTERED BY ({', '.join(key)}) {order} INTO {buckets} BUCKETS LOCATION '{quoted}'"
     )
     return spark.table(_catalog_name(location))
 
