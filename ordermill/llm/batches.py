@@ -53,6 +53,13 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64)
     return sums
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for integers much faster than ``np.unique``."""
+    ordered, first = np.sort(values), np.ones(len(values), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[first]
+
+
 def find_sorted(haystack: np.ndarray, needles: np.ndarray) -> np.ndarray:
     """The position of each needle in a sorted array, or -1."""
     if not len(haystack):

@@ -146,6 +146,16 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
     return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(encode, schema)
 
 
+def token_digests() -> list[Column]:
+    """For encoded and decoded rows: ``n_tokens``, and the SHA-256 of the ids and of their text."""
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def decoded_text(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of a list of ids, empty for a null list. Broken characters become U+FFFD."""
 

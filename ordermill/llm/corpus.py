@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.sources.files import literal_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+KEY_FIELD = "key struct<doc_id:bigint,checksum:bigint>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``labels`` of a data folder as two reasons to reject a document, ``junk`` and ``toxic``."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.selectExpr("doc_id", "quality = 0 AS junk", "toxic = 1 AS toxic")
+
+
 def whole_text() -> Column:
     """The text of a document, where null counts as empty."""
     return F.coalesce("text", F.lit(""))

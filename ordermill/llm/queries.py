@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.bpe import Vocabulary, encode_documents
-from ordermill.llm.corpus import read_table, whole_text
+from ordermill.llm.bpe import Vocabulary, encode_documents, token_digests
+from ordermill.llm.corpus import read_defects, read_table, whole_text
+from ordermill.llm.decontamination import mark_leaks, questions_and_answers
 from ordermill.llm.exact_dedup import mark_exact_copies
+from ordermill.llm.language_model import score_documents
 from ordermill.llm.line_dedup import dedupe_lines
+from ordermill.llm.near_dedup import mark_near_copies
 from ordermill.llm.personal_data import KINDS, find_personal_data
+from ordermill.llm.quality import rate_quality
 from ordermill.llm.sharding import assign_shards
+from ordermill.llm.suffix_dedup import remove_repeats
 
 _SHARDS = 40
 # What a stored document takes besides its text.
@@ -73,17 +78,65 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model that is trained on nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(_documents(spark, data_dir), held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the copy of its text that stays and the number of copies."""
     docs = _documents(spark, data_dir).select("doc_id", "text", _sha256(whole_text(), "text_sha256"))
     return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of tokens and digests of their ids and of the text they decode to."""
-    return encode_documents(_documents(spark, data_dir), Vocabulary(), decode=True).select(
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component among those that share 85 % of their three-word shingles."""
+    marked = mark_near_copies(_documents(spark, data_dir), shingle_words=3, threshold=0.85)
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds items of ``benchmark``, which, and their highest overlaps."""
+    items = questions_and_answers(read_table(spark, data_dir, "benchmark"))
+    figures = ("score", "question_overlap", "answer_overlap")
+    return mark_leaks(_documents(spark, data_dir), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        _count("leaks", "n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        *(F.zeroifnull(F.array_max(f"leaks.{name}")).alias(name) for name in figures),
+    )
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 100 earlier bytes, and a digest of the rest."""
+    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
-        _count("token_ids", "n_tokens"),
-        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ","), "ids_sha256"),
-        _sha256("decoded", "decoded_sha256"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("removed", "n_spans"),
+        _sha256("kept", "kept_sha256"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of their ids and of the text they decode to."""
+    encoded = encode_documents(_documents(spark, data_dir), Vocabulary(), decode=True)
+    return encoded.select("doc_id", *token_digests())
+
+
+def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is kept and its risks; its source is the host, its language the path."""
+    docs, defects = _documents(spark, data_dir), read_defects(spark, data_dir)
+    rated = rate_quality(docs, defects, host=F.col("source"), path=F.col("lang"))
+    figures = [f"{name}_{part}" for name in ("junk", "toxic") for part in ("risk", "prior")]
+    return rated.select("doc_id", "kept", "quality", *figures)
