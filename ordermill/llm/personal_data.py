@@ -118,7 +118,7 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind, as in ``<email>``. Overlapping spans merge."""
+    """The text with each span replaced by its kind, as in ``<email>``, even if they overlap."""
 
     def rewrite(ordered: Column, reach: Column, characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -126,7 +126,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
         def text_after(i: Column, end: Column) -> Column:
             start = F.coalesce(F.get(reach, i), F.lit(0))
-            return F.when(start < end, between(start, end)).when(start == end, "")
+            return F.when(start < end, between(start, end)).otherwise("")
 
         def piece(span: Column, i: Column) -> Column:
             return F.concat(text_after(i - 1, span.start), F.lit("<"), span.kind, F.lit(">"))
