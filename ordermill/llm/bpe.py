@@ -9,23 +9,24 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from ordermill.llm.batches import binary_array, list_array, offsets_of, small_batches, text_bytes
 from ordermill.llm.corpus import whole_text
 
-# The pieces of byte-level BPE: English contractions, letters, digits, other signs, white space.
-_PIECE = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+# The pieces of byte-level BPE: English contractions, letters, numbers, other signs, white space.
+_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _NO_MERGE = 1 << 62
 _BATCH_BYTES = 1 << 20
 # A worker remembers the ids of so many pieces, of up to so many characters.
@@ -86,12 +87,13 @@ class Vocabulary:
         self._merged = [ids[left + right] for left, right in pairs]
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_token = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
         spelled = {i: bytes(map(byte_of.get, t)) for t, i in ids.items() if t not in self._added}
         spelled |= {i: token.encode() for token, i in self._added.items()}
         self._spellings = pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.binary())
+        self._piece = _piece_pattern()
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -113,7 +115,7 @@ class Vocabulary:
             if part in self._added:
                 yield array("i", [self._added[part]]).tobytes()
             else:
-                yield b"".join([cached(p) or self._encode_piece(p) for p in _PIECE.findall(part)])
+                yield b"".join([cached(p) or self._encode_piece(p) for p in self._piece.findall(part)])
 
     def _encode_piece(self, piece: str) -> bytes:
         tokens = [self._byte_ids[byte] for byte in piece.encode()]
@@ -171,3 +173,17 @@ def _byte_alphabet() -> list[str]:
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     substitutes = iter(range(0x100, 0x200))
     return [chr(byte if byte in printable else next(substitutes)) for byte in range(256)]
+
+
+@cache
+def _piece_pattern() -> re.Pattern:
+    """The pattern with the character classes of the tokenizers library; Unicode versions differ."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+
+    def all_but(others: str) -> str:
+        members = normalizers.Replace(Regex(f"{others}+"), "").normalize_str(characters)
+        points = np.array([ord(member) for member in members])
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    return re.compile(_PIECE.format(L=all_but(r"\P{L}"), N=all_but(r"\P{N}"), S=all_but(r"\S")))
