@@ -154,21 +154,26 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
 
     The estimate is causal as far as discounts within a month are not chosen by order size. It says
     how much more is bought per line, not whether a discount brings further orders.
+
+    Returns are netted into units and profit, and free lines lower the price that is realised. Only
+    lines without a discount, or with one of 100 % or more, tell nothing; every row of a product
+    gives their number as ``unusable_lines``.
     """
     cells = materialize(
-        orders.where("quantity > 0 AND sales > 0 AND discount >= 0 AND discount < 1")
-        .groupBy(*_PRODUCT, order_month().alias("month"), "discount")
+        orders.groupBy(*_PRODUCT, order_month().alias("month"), "discount")
         .agg(
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
-            F.sum("sales").cast("double").alias("sales"),
-            (F.sum("sales") - F.sum("profit")).cast("double").alias("cost"),
+            F.expr("sum(abs(bigint(quantity))) AS moved"),
+            F.expr("sum(sign(quantity) * sales) AS sales"),
+            F.expr("sum(sign(quantity) * (sales - profit)) AS cost"),
         )
-        .withColumn("level", F.col("discount").cast("double")),
+        .withColumn("level", F.when(F.col("discount") < 1, F.col("discount").cast("double"))),
         "cells",
     )
-    months = cells.groupBy(*_PRODUCT, "month").agg(
-        *(F.sum(name).alias(name) for name in ("lines", "units", "cost")),
+    usable = cells.where("level IS NOT NULL")
+    months = usable.groupBy(*_PRODUCT, "month").agg(
+        *(F.sum(name).alias(name) for name in ("lines", "units", "moved", "cost")),
         F.expr("sum(sales / (1 - level)) AS list_value"),
         F.expr("sum(lines * level) AS levels"),
         F.expr("sum(units * level) - sum(lines * level) * sum(units) / sum(lines) AS covariation"),
@@ -176,10 +181,11 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
     )
     products = months.groupBy(*_PRODUCT).agg(
         F.expr("sum(units) / sum(lines) AS mean_units"),
+        F.expr("sum(moved) / sum(lines) AS mean_moved"),
         F.expr("sum(levels) / sum(lines) AS mean_level"),
-        F.expr("sum(list_value) / sum(units) AS list_price"),
-        F.expr("sum(cost) / sum(units) AS unit_cost"),
-        F.expr("sum(covariation) * sum(lines) / sum(units) AS covariation"),
+        F.expr("sum(list_value) / greatest(sum(moved), 1) AS list_price"),
+        F.expr("sum(cost) / greatest(sum(moved), 1) AS unit_cost"),
+        F.expr("sum(covariation) * sum(lines) / greatest(sum(moved), 1) AS covariation"),
         F.expr("sum(variation) AS variation"),
     )
     shelves = products.groupBy("sub_category").agg(
@@ -191,25 +197,32 @@ def discount_uplift(orders: DataFrame) -> DataFrame:
 
     no_discount = cells.select(*_PRODUCT, F.lit(0).cast("decimal(4,2)"), F.lit(0))
     levels = (
-        cells.select(*_PRODUCT, "discount", "lines")
+        usable.select(*_PRODUCT, "discount", "lines")
         .union(no_discount)
         .groupBy(*_PRODUCT, "discount")
         .agg(F.sum("lines").alias("line_count"))
     )
+    unusable = cells.groupBy(*_PRODUCT).agg(
+        F.expr("sum(if(level IS NULL, lines, 0)) AS unusable_lines")
+    )
 
     def units_at(level: Column) -> Column:
-        change = F.col("response") * (level - F.col("mean_level"))
-        return F.col("mean_units") * F.greatest(1 + change, F.lit(0.0))
+        change = F.expr("mean_moved * response") * (level - F.col("mean_level"))
+        return F.greatest(F.col("mean_units") + change, F.expr("least(mean_units, 0)"))
 
     def profit_at(level: Column) -> Column:
-        return units_at(level) * (F.col("list_price") * (1 - level) - F.col("unit_cost"))
+        return units_at(level) * F.zeroifnull(
+            F.col("list_price") * (1 - level) - F.col("unit_cost")
+        )
 
     level, none = F.col("discount").cast("double"), F.lit(0.0)
     best_first = Window.partitionBy(*_PRODUCT).orderBy(F.desc("extra_profit"), "discount")
     return (
-        levels.join(responses, _PRODUCT)
+        levels.join(unusable, _PRODUCT)
+        .join(responses, _PRODUCT, "left")
         .select(
             *levels.columns,
+            "unusable_lines",
             F.round(units_at(level), 6).alias("expected_units"),
             F.round(units_at(level) - units_at(none), 6).alias("extra_units"),
             F.round(profit_at(level) - profit_at(none), 6).alias("extra_profit"),

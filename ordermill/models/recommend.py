@@ -1,8 +1,9 @@
 """Product recommendations from what customers of the same taste bought.
 
-Customers are clustered by which of the best-known products they buy. Each is then offered the
-products that are most popular in their cluster and new to them. No step pairs all customers with
-all products, or the products of a customer with each other: the work is linear in the purchases.
+Implicit ALS over all purchases places every customer in a space of tastes, where they are
+clustered. Each is then offered the products that are most popular in their cluster and new to them.
+No step pairs all customers with all products, or the products of a customer with each other: the
+work is linear in the purchases.
 """
 
 from __future__ import annotations
@@ -11,27 +12,29 @@ import datetime as dt
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.running import with_running_totals
 from ordermill.sources.scratch import materialize
 
-_PROFILE_PRODUCTS = 300
 _TASTE_DIMENSIONS = 16
 _TASTES = 24
 # A cluster's ranking leans on the overall one as if it had this many more average customers.
 _PRIOR_CUSTOMERS = 20
-_PROFILES_PER_TASK = 20_000
+_CUSTOMERS_PER_TASK = 20_000
 _SEED = 7
 
 
 def recommend_products(past: DataFrame, count: int = 5) -> DataFrame:
     """For each customer the ``count`` best products that they have not bought, or all if fewer."""
     purchases = materialize(past.select("customer_id", "product_id").distinct(), "purchases")
-    products = materialize(
-        purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "products"
-    )
+    if purchases.isEmpty():
+        return purchases.selectExpr("customer_id", "0 AS place", "product_id")
+    products = _numbered(purchases, "product_id", "buyers")
     customers = materialize(_assign_tastes(purchases, products), "tastes")
     rankings = materialize(_rank_products(purchases, products, customers), "rankings")
 
@@ -58,38 +61,33 @@ def backtest_recommendations(orders: DataFrame, split: dt.date, count: int = 5)
     )
 
 
+def _numbered(purchases: DataFrame, key: str, count_name: str) -> DataFrame:
+    """The values of a key with their purchases, and as ``<key>_no`` the integers that ALS needs."""
+    counts = materialize(
+        purchases.groupBy(key).agg(F.count("*").cast("int").alias(count_name)), key
+    )
+    ranked = with_running_totals(counts, [], [key], {"rows": F.lit(1)})
+    return materialize(ranked.selectExpr(key, count_name, f"int(rows_before) AS {key}_no"), key)
+
+
 def _assign_tastes(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Each customer's ``taste`` cluster, and how many products they have ``bought``."""
-    best_known = products.orderBy(F.desc("buyers"), "product_id").limit(_PROFILE_PRODUCTS)
-    vocabulary = [row.product_id for row in best_known.collect()]
-    in_profile = F.when(F.col("product_id").isin(vocabulary), F.col("product_id"))
-    profiles = materialize(
-        purchases.groupBy("customer_id").agg(
-            F.count("*").cast("int").alias("bought"), F.collect_list(in_profile).alias("profile")
-        ),
-        "profiles",
-    )
-    informative = profiles.where("size(profile) > 2")
-    example_count = informative.count()
-    if len(vocabulary) <= _TASTE_DIMENSIONS or example_count < _TASTES:
-        return profiles.select("customer_id", "bought", F.lit(0).alias("taste"))
-
-    indicators = CountVectorizerModel.from_vocabulary(vocabulary, "profile", "indicators")
-    unit = Normalizer(inputCol="indicators", outputCol="unit")
-    axes = PCA(k=_TASTE_DIMENSIONS, inputCol="unit", outputCol="position").fit(
-        unit.transform(indicators.transform(informative))
+    customers = _numbered(purchases, "customer_id", "bought")
+    tasks = math.ceil(customers.count() / _CUSTOMERS_PER_TASK)
+    ratings = (
+        purchases.join(products, "product_id")
+        .join(customers, "customer_id")
+        .selectExpr("customer_id_no AS user", "product_id_no AS item", "1 AS rating")
     )
-    points = profiles
-    for step in (indicators, unit, axes, Normalizer(inputCol="position", outputCol="features")):
-        points = step.transform(points)
+    als = ALS(rank=_TASTE_DIMENSIONS, implicitPrefs=True, maxIter=6, seed=_SEED).setNumBlocks(tasks)
+    factors = materialize(als.fit(ratings).userFactors, "factors")
+    positions = factors.select("id", array_to_vector("features").alias("position"))
+    points = Normalizer(inputCol="position", outputCol="features").transform(positions)
     # K-means draws its first centres by position, so a seed repeats a run only on a fixed layout.
-    examples = (
-        points.where("size(profile) > 2")
-        .repartition(math.ceil(example_count / _PROFILES_PER_TASK), "customer_id")
-        .sortWithinPartitions("customer_id")
-    )
+    examples = points.repartition(tasks, "id").sortWithinPartitions("id")
     tastes = KMeans(k=_TASTES, seed=_SEED, maxIter=8, predictionCol="taste").fit(examples)
-    return tastes.transform(points).select("customer_id", "bought", "taste")
+    placed = tastes.transform(points).join(customers, F.expr("id = customer_id_no"))
+    return placed.select("customer_id", "bought", "taste")
 
 
 def _rank_products(purchases: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -178,6 +178,35 @@ def test_customers_get_five_new_products_or_all_that_are_left(spark, awkward_dat
         assert theirs.product_id.is_unique and set(theirs.product_id) <= left
 
 
+def test_buyers_of_rare_products_get_offers_from_their_like(spark):
+    """Four hundred products sell more often than any of the six that a small circle buys."""
+    crowd = [(f"C-{c}", f"common-{(c * 7 + p) % 400}") for c in range(400) for p in range(40)]
+    circle = [(f"R-{c}", f"rare-{p}") for c in range(30) for p in range(6) if p != c % 6]
+    purchases = spark.createDataFrame(
+        pd.DataFrame(crowd + circle, columns=["customer_id", "product_id"])
+    )
+    offers = recommend.recommend_products(purchases).where("place = 1 AND customer_id LIKE 'R-%'")
+    assert dict(values(offers, "customer_id", "product_id")) == {
+        f"R-{c}": f"rare-{c % 6}" for c in range(30)
+    }
+
+
+def test_uplift_nets_returns_and_counts_the_lines_that_it_cannot_use(spark):
+    lines = order_rows(
+        spark,
+        order(1, quantity=4, sales=40, profit=32),
+        order(2, quantity=6, sales=30, profit=18, discount="0.5"),
+        order(3, quantity=-2, sales=-10, profit=-6, discount="0.5"),
+        order(4, discount=None),
+        order(5, discount=None, product_id="P-2"),
+    )
+    shown = ["product_id", "line_count", "unusable_lines", "expected_units", "extra_profit"]
+    full_price, half_price, unknown = values(pricing.discount_uplift(lines), *shown)
+    assert full_price == pytest.approx(("P-1", 1, 1, 4, 0), abs=0.001)
+    assert half_price == pytest.approx(("P-1", 2, 1, 2, -26), abs=0.001)
+    assert unknown == ("P-2", 0, 1, 0, 0)
+
+
 def test_uplift_is_not_fooled_by_discounts_in_the_busy_season(spark):
     """A discount of a fifth adds five units to one product and none to the other, in any month."""
     cases = [
