@@ -62,7 +62,7 @@ def activity(orders: DataFrame) -> DataFrame:
     customers = materialize(
         orders.groupBy("customer_id").agg(
             F.max("order_date").alias("last_order"),
-            m.orders(large_groups=False).alias("order_count"),
+            F.expr(m.ORDERS_OF_SMALL_GROUPS).alias("order_count"),
             exact_sum("sales").alias("total_sales"),
         ),
         "customers",

@@ -10,15 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.catalog import named_queries
+from ordermill.plans.arrivals import unloaded_files
 from ordermill.plans.daily import run_daily_load, run_log
+from ordermill.plans.erasure import erase_lapsed_customers
 from ordermill.plans.migrate import import_orders
 from ordermill.plans.quarantine import load_files_with_quarantine
 from ordermill.plans.recovery import roll_back
 from ordermill.plans.release import MIN_ROWS, check_release
 from ordermill.plans.reload import reload_table
+from ordermill.plans.star import build_star_schema
 from ordermill.reports.dashboard import dashboard_tiles
 from ordermill.session import build_session
 from ordermill.sources.export import export_csv
+from ordermill.sources.lookup import LOOKUP_COLUMNS, Lookups
 from ordermill.streaming.ingest import FileIngest
 from ordermill.warehouse import Warehouse, open_orders_table, orders_table
 
@@ -31,11 +35,13 @@ def _set_up(spark: SparkSession, args: Namespace) -> None:
     table = orders_table(spark, args.table_dir)
     if args.from_parquet:
         import_orders(table, spark.read.parquet(args.from_parquet), args.buckets)
+    if args.lookups:
+        Lookups(table).set_up()
     Warehouse(table).describe().show(truncate=False)
 
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
-    """Run the daily job on every drop up to the run date that is not loaded yet."""
+    """Run the daily job on every drop up to the run date that is new or has changed."""
     if args.quarantine:
         table = orders_table(spark, args.table_dir)
         outcome = load_files_with_quarantine(table, args.landing_dir, args.run_date)
@@ -45,9 +51,31 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _runs(spark: SparkSession, args: Namespace) -> None:
-    """Show the run log of the daily job, newest drop first."""
+    """Show the run log of the daily job, latest run first."""
     log = run_log(spark, open_orders_table(spark, args.table_dir).path)
-    _present(log.read().orderBy("drop_date", ascending=False), args)
+    _present(log.read().orderBy("run_no", "drop_date", ascending=False), args)
+
+
+def _unloaded(spark: SparkSession, args: Namespace) -> None:
+    """List the landed files that the latest load did not take, and why."""
+    _present(unloaded_files(open_orders_table(spark, args.table_dir)).read().orderBy("path"), args)
+
+
+def _look_up(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the current lines that have a value in one of the five lookup columns."""
+    value = dt.date.fromisoformat(args.value) if args.column == "order_date" else args.value
+    _present(Lookups(open_orders_table(spark, args.table_dir)).find(args.column, value), args)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase lapsed customers from all versions, and print the old folders left to purge."""
+    for folder in erase_lapsed_customers(open_orders_table(spark, args.table_dir), args.cutoff):
+        print(folder)
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Write the table to a new folder as facts with customer, product and place dimensions."""
+    build_star_schema(open_orders_table(spark, args.table_dir).read(), args.star_dir)
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
@@ -123,10 +151,18 @@ def _parser() -> ArgumentParser:
     set_up = add("setup", _set_up, "table_dir")
     set_up.add_argument("--from-parquet", help="existing order lines to fill an empty table with")
     set_up.add_argument("--buckets", type=int, help="hash these into so many files by key")
+    set_up.add_argument("--lookups", action="store_true", help="keep copies for fast lookups")
     load = add("load", _load, "landing_dir", "table_dir")
     load.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
     load.add_argument("--quarantine", action="store_true", help="set bad records aside and go on")
     add("runs", _runs, "table_dir", has_result=True)
+    add("unloaded", _unloaded, "table_dir", has_result=True)
+    look_up = add("lookup", _look_up, "table_dir", has_result=True)
+    look_up.add_argument("column", choices=LOOKUP_COLUMNS)
+    look_up.add_argument("value")
+    erase = add("erase", _erase, "table_dir")
+    erase.add_argument("--cutoff", type=dt.date.fromisoformat, required=True)
+    add("star", _star, "table_dir", "star_dir")
     add("reload", _reload, "landing_dir", "table_dir")
     rollback = add("rollback", _roll_back, "table_dir")
     rollback.add_argument("--to", type=dt.datetime.fromisoformat, required=True)

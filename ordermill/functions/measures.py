@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.rounding import EXACT_SUM, rounded, rounded_ratio
+from ordermill.functions.rounding import EXACT_SUM, rounded_ratio_sql
 
 # Labels of the discount bands, and the highest discount of the two middle ones.
 MISSING_BAND = "Missing"
@@ -17,22 +16,38 @@ LOW_BAND, LOW_BAND_LIMIT = "1-20%", Decimal("0.20")
 MIDDLE_BAND, MIDDLE_BAND_LIMIT = "21-40%", Decimal("0.40")
 HIGH_BAND = "41%+"
 
+# What the views are made of is SQL text, since a lasting view can hold nothing else.
+DISCOUNT_BAND = f"""CASE
+    WHEN discount IS NULL THEN '{MISSING_BAND}'
+    WHEN discount = 0 THEN '{NO_DISCOUNT_BAND}'
+    WHEN discount <= {LOW_BAND_LIMIT} THEN '{LOW_BAND}'
+    WHEN discount <= {MIDDLE_BAND_LIMIT} THEN '{MIDDLE_BAND}'
+    ELSE '{HIGH_BAND}' END"""
+ORDER_MONTH = "trunc(order_date, 'month')"
+SHIP_DAYS = "datediff(ship_date, order_date)"
+LINES = "count(*)"
+# Spark would shuffle partial sums of all other measures with every order. A filter, here one that
+# changes nothing, makes it shuffle the bare ids apart, which pays unless groups have few orders.
+ORDERS = "count(DISTINCT order_id) FILTER (WHERE order_id IS NOT NULL)"
+ORDERS_OF_SMALL_GROUPS = "count(DISTINCT order_id)"
+CUSTOMERS = "count(DISTINCT customer_id)"
+UNITS = "sum(quantity)"
+REVENUE = "CAST(sum(sales) AS decimal(22,2))"
+PROFIT = "CAST(sum(profit) AS decimal(22,2))"
+MARGIN_PCT = rounded_ratio_sql("sum(profit) * 100", "sum(sales)", 1)
+MEAN_SALE = rounded_ratio_sql("sum(sales)", "count(sales)", 2)
+MEAN_DISCOUNT = rounded_ratio_sql("sum(discount)", "count(discount)", 3)
+MEAN_SHIP_DAYS = rounded_ratio_sql(f"sum({SHIP_DAYS})", f"count({SHIP_DAYS})", 1)
+
 
 def discount_band() -> Column:
     """The band of a line. Limits compare as decimals; negative discounts fall in the low band."""
-    discount = F.col("discount")
-    return (
-        F.when(discount.isNull(), MISSING_BAND)
-        .when(discount == 0, NO_DISCOUNT_BAND)
-        .when(discount <= LOW_BAND_LIMIT, LOW_BAND)
-        .when(discount <= MIDDLE_BAND_LIMIT, MIDDLE_BAND)
-        .otherwise(HIGH_BAND)
-    )
+    return F.expr(DISCOUNT_BAND)
 
 
 def order_month() -> Column:
     """The first day of the month in which a line was ordered."""
-    return F.trunc("order_date", "month")
+    return F.expr(ORDER_MONTH)
 
 
 def month_number(day: Column | str) -> Column:
@@ -42,7 +57,7 @@ def month_number(day: Column | str) -> Column:
 
 def ship_days() -> Column:
     """Days from order to shipment; negative if the dates are the wrong way about."""
-    return F.datediff("ship_date", "order_date")
+    return F.expr(SHIP_DAYS)
 
 
 def exact_sum(amount: Column | str, where: Column | None = None) -> Column:
@@ -54,64 +69,34 @@ def exact_sum(amount: Column | str, where: Column | None = None) -> Column:
 
 def lines() -> Column:
     """The number of lines."""
-    return F.count("*")
-
+    return F.expr(LINES)
 
-def orders(large_groups: bool = True) -> Column:
-    """The exact number of distinct orders.
 
-    Spark would shuffle partial sums of all other measures with every order. A filter, here one that
-    changes nothing, makes it shuffle the bare ids apart, which pays unless groups have few orders.
-    """
-    apart = " FILTER (WHERE order_id IS NOT NULL)" if large_groups else ""
-    return F.expr(f"count(DISTINCT order_id){apart}")
+def orders() -> Column:
+    """The exact number of distinct orders."""
+    return F.expr(ORDERS)
 
 
 def customers() -> Column:
     """The exact number of distinct customer accounts."""
-    return F.count_distinct("customer_id")
+    return F.expr(CUSTOMERS)
 
 
 def units() -> Column:
     """Units sold, net of returns."""
-    return F.sum("quantity")
+    return F.expr(UNITS)
 
 
-@cache
 def revenue() -> Column:
     """Summed sales, in cents."""
-    return rounded(F.sum("sales"), 2)
+    return F.expr(REVENUE)
 
 
-@cache
 def profit() -> Column:
     """Summed profit, in cents."""
-    return rounded(F.sum("profit"), 2)
+    return F.expr(PROFIT)
 
 
-@cache
 def margin_pct() -> Column:
     """Summed profit as a percentage of summed sales, to one place; null if sales sum to 0."""
-    return rounded_ratio(F.sum("profit") * 100, F.sum("sales"), 1)
-
-
-@cache
-def mean_sale() -> Column:
-    """Mean sales per line, in cents."""
-    return _mean(F.col("sales"), 2)
-
-
-@cache
-def mean_discount() -> Column:
-    """Mean of the known discounts, to three places."""
-    return _mean(F.col("discount"), 3)
-
-
-@cache
-def mean_ship_days() -> Column:
-    """Mean days to ship per line, to one place."""
-    return _mean(ship_days(), 1)
-
-
-def _mean(value: Column, places: int) -> Column:
-    return rounded_ratio(F.sum(value), F.count(value), places)
+    return F.expr(MARGIN_PCT)

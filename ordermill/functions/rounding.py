@@ -33,6 +33,14 @@ def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     return rounded((scaled - scaled % divisor) / divisor / scale, places)
 
 
+def rounded_ratio_sql(dividend: str, divisor: str, places: int) -> str:
+    """:func:`rounded_ratio` as SQL text, for the definitions of views."""
+    scale = 10 ** (places + 1)
+    scaled = f"CAST(CAST({dividend} AS decimal(26,4)) * {scale} AS decimal(30,4))"
+    divisor = f"nullif(CAST({divisor} AS {EXACT_SUM.simpleString()}), 0)"
+    return f"CAST(({scaled} - {scaled} % {divisor}) / {divisor} / {scale} AS decimal(22,{places}))"
+
+
 def ratio(dividend: Column, divisor: Column) -> Column:
     """``dividend / divisor`` as an unrounded double; null if the divisor is 0."""
     return F.try_divide(dividend.cast(T.DoubleType()), divisor.cast(T.DoubleType()))

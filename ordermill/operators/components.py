@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.skew import with_group_minimum
-from ordermill.sources.scratch import materialize
+from ordermill.sources import files
+from ordermill.sources.scratch import new_scratch_dir, store
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -22,11 +23,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     ).where("node != root")
+    spark, previous = edges.sparkSession, None
     while True:
-        links = materialize(links.distinct(), "links")
+        folder = new_scratch_dir(spark, "links")
+        links = store(links.distinct(), f"{folder}/small")
+        if previous:
+            files.discard(spark, previous)
         if _are_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links), "links"))
+        links, previous = _small_star(store(_large_star(links), f"{folder}/large")), folder
 
 
 def _large_star(links: DataFrame) -> DataFrame:

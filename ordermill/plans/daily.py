@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import takewhile
 
@@ -13,26 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse, waiting_drops
+from ordermill.operators.keyed import keep_last
+from ordermill.plans import ledger
+from ordermill.plans.arrivals import WaitingDrop, report_unloaded, waiting_drops
+from ordermill.plans.load import to_warehouse
 from ordermill.plans.transform import clean_and_check_drops, write_cleaned
 from ordermill.plans.validate import FIGURES_SCHEMA, TableFigures, measure_loads
 from ordermill.session import SHORT_METHODS, session_settings
+from ordermill.sources import files
 from ordermill.sources.csv_files import parse_csv_files
 from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import temporary_dir
 from ordermill.sources.table import StoredTable, Version
-from ordermill.warehouse import orders_table
+from ordermill.warehouse import orders_table, refresh_name
 
 logger = logging.getLogger(__name__)
 
 _RUN_LOG_SCHEMA = f"""
-    drop_date date, status string, reason string, failed_check string, file_count bigint,
-    raw_rows bigint, clean_rows bigint, inserted_rows bigint, updated_rows bigint, {FIGURES_SCHEMA}
+    run_no bigint, drop_date date, status string, reason string, failed_check string,
+    file_count bigint, raw_rows bigint, zero_rows bigint, duplicate_rows bigint, clean_rows bigint,
+    removed_pct double, inserted_rows bigint, updated_rows bigint, {FIGURES_SCHEMA}
 """
 # The run log's mark for the last version of the order table whose load it has recorded.
 _LOGGED_UNTIL = "logged_until"
 # The faults that show in a drop's records. Of several, the first is given as the reason.
 _RECORD_FAULTS = ("malformed_file", "bad_date", "unfit_row")
+# The counts that a version notes about its drop, in case the job stops before logging them.
+_NOTED = ("file_count", "raw_rows", "zero_rows", "clean_rows")
 
 
 @dataclass
@@ -40,7 +46,7 @@ class DropRun:
     """The run of one drop: ``loaded``, ``failed`` for a reason, or ``blocked`` by an earlier one.
 
     ``figures`` describe the table after the run. ``failed_check`` is set if the drop was loaded but
-    the table then failed validation.
+    the table then failed validation. A rollback logs the drops that it undoes as ``rolled_back``.
     """
 
     drop_date: dt.date
@@ -48,11 +54,12 @@ class DropRun:
     reason: str | None = None
     file_count: int = 0
     raw_rows: int | None = None
+    zero_rows: int | None = None
     clean_rows: int | None = None
     inserted_rows: int | None = None
     updated_rows: int | None = None
     failed_check: str | None = None
-    figures: TableFigures = TableFigures()
+    figures: TableFigures | None = None
 
     @property
     def succeeded(self) -> bool:
@@ -63,37 +70,87 @@ class DropRun:
 def run_daily_load(
     spark: SparkSession, landing_dir: str, table_dir: str, run_date: dt.date
 ) -> list[DropRun]:
-    """Load every drop up to ``run_date`` that the table does not have yet, oldest first.
+    """Load every drop up to ``run_date`` that is new or has new or replaced files, oldest first.
 
-    Each drop becomes one version of the table. A drop fails if it has a malformed file, no record,
-    a bad date, or a kept row that does not fit. It then changes nothing and holds back later drops
-    until a rerun finds it mended. A failed validation is recorded but undoes and blocks nothing.
+    Each drop becomes one version of the table, and never overwrites the rows of a later one. A drop
+    fails if it has a malformed file, no record, a bad date, or a kept row that does not fit. It
+    then changes nothing and holds back later drops until a rerun finds it mended. A failed
+    validation is recorded but undoes and blocks nothing. Files that are not loaded are listed
+    beside the table.
 
     Where to go on is read from the table alone, so the job can be stopped at any point and run
     again. Drops that wait together share the passes over their files and over the table.
     """
     table = orders_table(spark, table_dir)
-    log = run_log(spark, table_dir)
-    runs = _finish_interrupted_runs(table, log)
+    with table.writing():
+        refresh_name(table)
+        interrupted = _finish_interrupted_runs(table)
+        waiting = waiting_drops(table, landing_dir, run_date)
+        runs = _run_drops(table, waiting) if waiting else []
+        held_back = {run.drop_date: run.status for run in runs if run.status != "loaded"}
+        report_unloaded(table, landing_dir, held_back)
+        table.compact_if_due()
+    return interrupted + runs
 
-    if waiting := waiting_drops(table, landing_dir, run_date):
-        new_runs = [DropRun(day) for day in waiting]
+
+def run_log(spark: SparkSession, table_dir: str) -> StoredTable:
+    """The stored outcome of each drop in each run."""
+    schema = T.StructType.fromDDL(_RUN_LOG_SCHEMA)
+    return StoredTable(spark, f"{table_dir}/run_log", schema)
+
+
+def latest_runs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The last entry of the :func:`run_log` for each drop."""
+    return keep_last(run_log(spark, table_dir).read(), ["drop_date"], ["run_no"])
+
+
+def record_runs(table: StoredTable, runs: Sequence[DropRun]) -> None:
+    """Enter how some drops fared in the :func:`run_log`, as one run."""
+    log, entries = run_log(table.spark, table.path), []
+    for run in runs:
+        logger.log(
+            logging.INFO if run.succeeded else logging.WARNING,
+            "Drop %s %s: %s",
+            run.drop_date,
+            run.status,
+            run.reason or run.failed_check or f"{run.clean_rows or 0} rows taken",
+        )
+        entry = {"run_no": log.current().number + 1, **asdict(run)}
+        if run.figures:
+            entry |= asdict(run.figures)
+        if run.raw_rows:
+            removed = run.raw_rows - run.clean_rows
+            entry["duplicate_rows"] = removed - run.zero_rows
+            entry["removed_pct"] = 100 * removed / run.raw_rows
+        entries.append(entry)
+    if entries:
+        rows = literal_rows(log.spark, entries, log.schema).coalesce(1)
+        log.upsert(rows, {_LOGGED_UNTIL: table.current().number})
+        log.compact_if_due()
+
+
+def _run_drops(table: StoredTable, waiting: Mapping[dt.date, WaitingDrop]) -> list[DropRun]:
+    spark, start, runs = table.spark, table.current(), [DropRun(day) for day in waiting]
+    cleaned_dir = files.new_folder_path(f"{table.path}/cleaned")
+    try:
         with temporary_dir(spark, "extract") as work_dir:
-            records = _extract(spark, list(waiting.values()), new_runs, work_dir)
-            cleaned = _transform(records, new_runs, f"{table.path}/cleaned/{uuid.uuid4().hex}")
-        start = table.current()
-        versions = _load(table, cleaned, new_runs)
-        _validate(table, start, versions, new_runs)
-        _record(log, table, new_runs)
-        runs += new_runs
-    table.compact_if_due()
+            records = _extract(spark, [drop.folder for drop in waiting.values()], runs, work_dir)
+            cleaned = _transform(records, runs, cleaned_dir)
+        versions = _load(table, cleaned, runs, waiting)
+    finally:
+        _keep_only_loaded(spark, cleaned_dir, runs)
+    _validate(table, start, versions, runs)
+    record_runs(table, runs)
     return runs
 
 
-def run_log(spark: SparkSession, table_dir: str) -> StoredTable:
-    """The stored outcome of the latest run of each drop."""
-    schema = T.StructType.fromDDL(_RUN_LOG_SCHEMA)
-    return StoredTable(spark, f"{table_dir}/run_log", schema, key=["drop_date"])
+def _keep_only_loaded(spark: SparkSession, cleaned_dir: str, runs: Sequence[DropRun]) -> None:
+    """Take back the cleaned records that did not reach the table, so that retries pile up none."""
+    for run in runs:
+        unwanted = "/zero=true" if run.status == "loaded" else ""
+        files.discard(spark, f"{cleaned_dir}/drop_date={run.drop_date}{unwanted}")
+    if runs[0].status != "loaded":
+        files.discard(spark, cleaned_dir)
 
 
 def _before_first_fault(runs: Sequence[DropRun]) -> list[DropRun]:
@@ -128,26 +185,35 @@ def _transform(records: DataFrame, runs: Sequence[DropRun], cleaned_dir: str) ->
     readable = _before_first_fault(runs)
     cleaned = clean_and_check_drops(_of_drops(records, readable), ["file_name", "record_pos"])
     with session_settings(records.sparkSession, SHORT_METHODS):
-        cleaned = write_cleaned(cleaned, cleaned_dir)
-    findings = cleaned.groupBy("drop_date").agg(F.count("*"), F.collect_set("fault"))
-    found = {day: figures for day, *figures in findings.collect()}
+        cleaned = write_cleaned(cleaned, cleaned_dir, "zero")
+    zero = F.col("zero")
+    counts = F.count_if(zero), F.count_if(~zero), F.collect_set("fault")
+    found = {day: figures for day, *figures in cleaned.groupBy("drop_date").agg(*counts).collect()}
     for run in readable:
-        run.clean_rows, faults = found.get(run.drop_date, (0, []))
+        run.zero_rows, run.clean_rows, faults = found.get(run.drop_date, (0, 0, []))
         run.reason = min(faults, key=_RECORD_FAULTS.index, default=None)
-    return cleaned
+    return cleaned.where(~zero)
 
 
-def _load(table: StoredTable, cleaned: DataFrame, runs: Sequence[DropRun]) -> list[Version]:
+def _load(
+    table: StoredTable,
+    cleaned: DataFrame,
+    runs: Sequence[DropRun],
+    waiting: Mapping[dt.date, WaitingDrop],
+) -> list[Version]:
     """Publish the drops before the first fault one by one, and settle the status of all runs."""
     sound = _before_first_fault(runs)
     versions = []
     if sound:
         drop_date = F.col("drop_date")
         rows = to_warehouse(_of_drops(cleaned, sound), loaded_at=drop_date)
+        rows = ledger.without_outdated(table, rows, list(waiting))
         segments = table.stage_each(rows, drop_date, [run.drop_date for run in sound])
-        for run, segment in zip(sound, segments):
-            note = {name: getattr(run, name) for name in ("file_count", "raw_rows", "clean_rows")}
-            versions.append(table.publish(segment, {LOADED_UNTIL: run.drop_date.isoformat()}, note))
+        for run, segment, drop in zip(sound, segments, waiting.values()):
+            note = {"drop": run.drop_date.isoformat(), **{n: getattr(run, n) for n in _NOTED}}
+            versions.append(
+                ledger.publish_load(table, segment, run.drop_date, drop.fingerprint, note)
+            )
             run.status = "loaded"
     for position, run in enumerate(runs[len(sound) :]):
         run.raw_rows = run.clean_rows = None
@@ -160,39 +226,28 @@ def _validate(
 ) -> None:
     """Check the table as each loaded drop left it; its growth tells inserts from updates."""
     states = measure_loads(table, start, versions)
-    for run, before, after in zip(runs, states, states[1:]):
+    for run, version, before, after in zip(runs, versions, states, states[1:]):
+        taken = run.clean_rows
+        if run.drop_date < ledger.loaded_until(version).date():
+            # Some of its rows may have given way to those of later drops.
+            taken = table.read_segments(version.segments[-1:]).count()
         run.figures = after
         run.inserted_rows = after.table_rows - before.table_rows
-        run.updated_rows = run.clean_rows - run.inserted_rows
+        run.updated_rows = taken - run.inserted_rows
         run.failed_check = after.failed_check(run.clean_rows)
     for run in runs[len(versions) :]:
         run.figures = states[-1]
 
 
-def _record(log: StoredTable, table: StoredTable, runs: Sequence[DropRun]) -> None:
-    for run in runs:
-        logger.log(
-            logging.INFO if run.succeeded else logging.WARNING,
-            "Drop %s %s: %s",
-            run.drop_date,
-            run.status,
-            run.reason or run.failed_check or f"table has {run.figures.table_rows} rows",
-        )
-    entries = ({**asdict(run), **asdict(run.figures)} for run in runs)
-    rows = literal_rows(log.spark, entries, log.schema).coalesce(1)
-    log.upsert(rows, {_LOGGED_UNTIL: table.current().number})
-    log.compact_if_due()
-
-
-def _finish_interrupted_runs(table: StoredTable, log: StoredTable) -> list[DropRun]:
+def _finish_interrupted_runs(table: StoredTable) -> list[DropRun]:
     """Validate and record the drops that a stopped job had loaded but not yet logged."""
-    runs = []
-    for number in range((log.mark(_LOGGED_UNTIL) or 0) + 1, table.current().number + 1):
+    logged_until, runs = run_log(table.spark, table.path).mark(_LOGGED_UNTIL) or 0, []
+    for number in range(logged_until + 1, table.current().number + 1):
         version = table.version(number)
-        if "clean_rows" in version.note:
-            run = DropRun(loaded_until(version).date(), "loaded", **version.note)
+        if "drop" in version.note:
+            counts = {name: version.note[name] for name in _NOTED}
+            run = DropRun(dt.date.fromisoformat(version.note["drop"]), "loaded", **counts)
             _validate(table, table.version(number - 1), [version], [run])
             runs.append(run)
-    if runs:
-        _record(log, table, runs)
+    record_runs(table, runs)
     return runs

@@ -5,6 +5,7 @@ from __future__ import annotations
 from ordermill.functions import duckdb_sql as sql
 from ordermill.functions.duckdb_sql import ALL_FIELDS, BAD_DATE, FITS, ZERO_RECORD
 from ordermill.reports import duckdb_sql as reports
+from ordermill.reports.views import VIEWS
 from ordermill.schema import FIELDS, LANDED_TEXT_FIELDS
 
 _CSV_FIELD = r'"(?:[^"]|"")*"|[^",\n][^,\n]*|'
@@ -115,7 +116,9 @@ EXTRACT_LANDING_FILES = f"WITH {PARSED_FILES} FROM files"
 
 READ_LANDING_CSV = f"WITH {PARSED_FILES} FROM records"
 
-DAILY_SALES_LOAD = f"WITH {_DAILY_RUNS} {_upserted(_stored('FROM loaded', 'drop_date'))}"
+LOADED_DROPS = f"WITH {_DAILY_RUNS} {_stored('FROM loaded', 'drop_date')}"
+
+DAILY_SALES_LOAD = _upserted(LOADED_DROPS)
 
 DAILY_LOAD_REPORT = f"""
 WITH {_DAILY_RUNS},
@@ -227,3 +230,28 @@ FROM raw_orders
         ("data_quality", 10, reports.DATA_QUALITY),
     )
 )
+
+_CATALOG_TOTALS = {
+    "raw_orders": "SELECT sales AS amount FROM raw_orders",
+    **{name: f"SELECT total_revenue AS amount FROM ({getattr(reports, name.upper())})" for name in VIEWS},
+    "data_quality": f"SELECT total_rows AS amount FROM ({reports.DATA_QUALITY})",
+}
+
+LASTING_SALES_CATALOG = f"""
+WITH filled AS (FROM raw_orders), loaded AS MATERIALIZED ({AFTER_FITTING_BATCHES}),
+rolled_back AS MATERIALIZED ({LOAD_ROLLBACK})""" + " UNION ALL ".join(
+    f"""SELECT '{phase}' AS phase, 'sales.{name}' AS object_name, count(*) AS row_count,
+               coalesce(sum(amount), 0)::DECIMAL(22, 4) AS total
+        FROM ({amounts.replace("raw_orders", phase)})"""
+    for phase in ("filled", "loaded", "rolled_back")
+    for name, amounts in _CATALOG_TOTALS.items()
+)
+
+CUSTOMER_DATA_ERASURE = f"""
+WITH states AS (
+    SELECT 'before_loads' AS table_state, * FROM raw_orders UNION ALL SELECT 'current', * {AFTER_FITTING_BATCHES})
+SELECT * EXCLUDE (active)
+         REPLACE (if(active, customer_name, 'ERASED') AS customer_name, if(active, postal_code, NULL) AS postal_code)
+FROM (SELECT *, bool_or(table_state = 'current' AND order_date >= '2024-07-01')
+                OVER (PARTITION BY customer_id) AS active FROM states)
+"""

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.constraints import fits
+from ordermill.plans import ledger
+from ordermill.plans.ledger import stamp
 from ordermill.plans.validate import FIGURES_SCHEMA, TableFigures, measure_loads
 from ordermill.schema import AMOUNT_FIELDS, UNKNOWN_POSTAL_CODE
-from ordermill.sources.landing import landed_drops
 from ordermill.sources.literals import literal_rows
 from ordermill.sources.table import Segment, StoredTable, Version
 
 logger = logging.getLogger(__name__)
 
-# The table's mark for the load stamp of the latest batch or drop that it has taken.
-LOADED_UNTIL = "loaded_until"
 _BATCH_LOG_SCHEMA = f"""
     batch_at timestamp_ntz, status string, reason string, batch_rows bigint, {FIGURES_SCHEMA}
 """
@@ -41,35 +40,15 @@ class BatchLoad:
     """How a batch fared: ``staged``, ``loaded``, ``failed``, or ``blocked`` by an earlier one."""
 
     batch_at: dt.datetime
-    rows: int
+    rows: int | None
     status: str = "blocked"
     reason: str | None = None
+    fingerprint: int = 0
     segment: Segment | None = None
     version: Version | None = None
     figures: TableFigures | None = None
 
 
-def stamp(moment: dt.datetime) -> Column:
-    """A literal timestamp without zone, unaffected by the time zone of session or machine."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def loaded_until(version: Version) -> dt.datetime | None:
-    """The stamp of the latest load in a version of the order table, if it has had any."""
-    mark = version.marks.get(LOADED_UNTIL)
-    return dt.datetime.fromisoformat(mark) if mark else None
-
-
-def waiting_drops(table: StoredTable, landing_dir: str, run_date: dt.date) -> dict[dt.date, str]:
-    """The folders of the drops up to ``run_date`` that are newer than the table's latest load."""
-    done = loaded_until(table.current())
-    return {
-        day: folder
-        for day, folder in landed_drops(table.spark, landing_dir).items()
-        if day <= run_date and (done is None or day > done.date())
-    }
-
-
 def batch_log(orders: StoredTable) -> StoredTable:
     """The stored outcome of each batch, with the table's figures once it has been validated."""
     schema = T.StructType.fromDDL(_BATCH_LOG_SCHEMA)
@@ -107,58 +86,64 @@ def loadable_rows(staged: DataFrame) -> DataFrame:
 def load_batches(
     table: StoredTable, staged: DataFrame, on_unfit: OnUnfit = OnUnfit.FAIL
 ) -> list[BatchLoad]:
-    """Upsert the batches that are newer than the table's latest load, oldest first.
+    """Upsert the batches that the table lacks or that have changed since, oldest first.
 
-    Each batch becomes one version of the table. A batch that holds a ``row_id`` twice fails, and by
-    default so does one with a row that does not fit. A failed batch holds back all later ones.
+    Each batch becomes one version of the table, and never overwrites the rows of a later one. A
+    batch that holds a ``row_id`` twice fails, and by default so does one with a row that does not
+    fit. A failed batch holds back all later ones. The table is compacted beforehand if that is due,
+    so that a validation or rollback of these batches builds on the result.
     """
-    batches = stage_batches(table, staged, on_unfit)
-    for batch in batches:
-        if batch.status == "staged":
+    with table.writing():
+        table.compact_if_due()
+        batches = screen_batches(table, staged, on_unfit)
+        for batch in stage_batches(table, staged, batches, on_unfit):
             publish_batch(table, batch)
-    record_batches(table, batches)
-    table.compact_if_due()
+        record_batches(table, batches)
     return batches
 
 
-def stage_batches(table: StoredTable, staged: DataFrame, on_unfit: OnUnfit) -> list[BatchLoad]:
-    """Check the waiting batches and write the acceptable ones, in one pass each, unpublished."""
-    if done := loaded_until(table.current()):
-        staged = staged.where(F.col("batch_at") > stamp(done))
-    batches = _screen(staged, on_unfit)
+def stage_batches(
+    table: StoredTable, staged: DataFrame, batches: Sequence[BatchLoad], on_unfit: OnUnfit
+) -> list[BatchLoad]:
+    """Write the batches that have passed screening in one pass, unpublished, and return them."""
     accepted = [batch for batch in batches if batch.status == "staged"]
     if accepted:
-        rows = staged.where(F.col("batch_at") <= stamp(accepted[-1].batch_at))
+        stamps = [stamp(batch.batch_at) for batch in accepted]
+        rows = staged.where(F.col("batch_at").isin(stamps))
         rows = rows.where(fits()) if on_unfit is OnUnfit.SKIP else rows
-        stamps = F.array(*(stamp(batch.batch_at) for batch in accepted))
+        rows = to_warehouse(rows, F.col("batch_at"))
         segments = table.stage_each(
-            to_warehouse(rows, F.col("batch_at")),
-            label=F.array_position(stamps, F.col("batch_at")),
+            ledger.without_outdated(table, rows, [batch.batch_at for batch in accepted]),
+            label=F.array_position(F.array(*stamps), F.col("batch_at")),
             labels=range(1, len(accepted) + 1),
         )
         for batch, segment in zip(accepted, segments):
             batch.segment = segment
-    return batches
+    return accepted
 
 
 def publish_batch(table: StoredTable, batch: BatchLoad) -> None:
     """Make a staged batch visible, together with the mark that it has been loaded."""
-    batch.version = table.publish(batch.segment, {LOADED_UNTIL: batch.batch_at.isoformat()})
+    batch.version = ledger.publish_load(table, batch.segment, batch.batch_at, batch.fingerprint)
     batch.status = "loaded"
     logger.info("Batch %s loaded: %d rows", batch.batch_at, batch.rows)
 
 
-def _screen(staged: DataFrame, on_unfit: OnUnfit) -> list[BatchLoad]:
-    """Sort the batches into those to stage, the first that fails and those behind it."""
-    audits = (
+def screen_batches(table: StoredTable, staged: DataFrame, on_unfit: OnUnfit) -> list[BatchLoad]:
+    """Sort the waiting batches into those to stage, the first that fails and those behind it."""
+    content = ledger.content_fingerprint(staged).alias("content")
+    audited = (
         staged.groupBy("batch_at", "row_id")
-        .agg(F.count("*").alias("rows"), F.count_if(fits()).alias("fitting"))
+        .agg(F.count("*").alias("rows"), F.count_if(fits()).alias("fitting"), content)
         .groupBy("batch_at")
-        .agg(F.sum("rows"), F.sum("fitting"), F.max("rows"))
+        .agg(F.sum("rows"), F.sum("fitting"), F.max("rows"), F.bit_xor("content"))
     )
+    audits = {batch_at: figures for batch_at, *figures in audited.collect()}
     batches, blocked = [], False
-    for batch_at, rows, fitting, most_copies in sorted(audits.collect()):
-        batch = BatchLoad(batch_at, fitting if on_unfit is OnUnfit.SKIP else rows)
+    for batch_at in ledger.waiting(table, {when: audit[-1] for when, audit in audits.items()}):
+        rows, fitting, most_copies, fingerprint = audits[batch_at]
+        size = fitting if on_unfit is OnUnfit.SKIP else rows
+        batch = BatchLoad(batch_at, size, fingerprint=fingerprint)
         batches.append(batch)
         if blocked:
             continue

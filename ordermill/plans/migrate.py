@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.audits.stored import constraint_report
 from ordermill.schema import ORDERS
+from ordermill.sources.buckets import buckets_for_scan
 from ordermill.sources.table import StoredTable, Version
 
 
@@ -20,6 +21,7 @@ def import_orders(table: StoredTable, orders: DataFrame, buckets: int | None = N
         raise ValueError(f"{table.path} is not empty.")
     defaults = {"sales": F.lit(0), "loaded_at": F.localtimestamp()}
     absent = {name: value for name, value in defaults.items() if name not in orders.columns}
+    buckets = buckets or buckets_for_scan(orders)
     segment = table.stage(orders.withColumns(absent).select(*ORDERS.names).to(ORDERS), buckets)
     broken = constraint_report(table.read_segments([segment])).where("violations > 0").collect()
     if broken:

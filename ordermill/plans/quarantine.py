@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.plans.load import LOADED_UNTIL, loaded_until, to_warehouse, waiting_drops
+from ordermill.plans import ledger
+from ordermill.plans.arrivals import report_unloaded, waiting_drops
+from ordermill.plans.load import to_warehouse
 from ordermill.plans.transform import latest_fitting, unfit_records
 from ordermill.plans.validate import TableFigures, measure_loads
 from ordermill.schema import LANDED_RECORDS
@@ -44,27 +47,36 @@ def quarantine_rows(records: DataFrame) -> DataFrame:
     return unfit_records(records).selectExpr("* EXCEPT (faults)", f"{reason} AS reason")
 
 
-def load_with_quarantine(table: StoredTable, records: DataFrame) -> LenientLoad | None:
-    """Upsert the latest fitting record of each key in the drops that the table does not have yet.
+def load_with_quarantine(
+    table: StoredTable, records: DataFrame, fingerprints: Mapping[dt.date, int] | None = None
+) -> LenientLoad | None:
+    """Upsert the last fitting record of each key in every drop that is new or has changed.
 
-    Records that do not fit go to the quarantine first. It is keyed by record, so a job that stops
-    between the two writes can simply run again. Returns None if there was no new drop.
+    Each drop becomes one version of the table. Records that do not fit go to the quarantine first.
+    It is keyed by record, so a job that stops between the writes can simply run again. Drops are
+    told apart by their ``fingerprints``, by default those of their records. Returns None if no drop
+    was waiting.
     """
-    if done := loaded_until(table.current()):
-        records = records.where(F.col("drop_date") > done.date())
-    (newest,) = records.agg(F.max("drop_date")).first()
-    if newest is None:
-        return None
-
-    quarantine = quarantine_table(table)
-    quarantine.upsert(quarantine_rows(records))
-    segment = table.stage(to_warehouse(latest_fitting(records, ["record_no"]), F.col("drop_date")))
-    version = table.publish(segment, {LOADED_UNTIL: newest.isoformat()})
-
-    loaded_rows = table.read_segments([segment]).count()
+    if fingerprints is None:
+        by_drop = records.groupBy("drop_date").agg(ledger.content_fingerprint(records))
+        fingerprints = dict(by_drop.collect())
+    with table.writing():
+        due, drop_date = ledger.waiting(table, fingerprints), F.col("drop_date")
+        if not due:
+            return None
+        records, quarantine = records.where(drop_date.isin(due)), quarantine_table(table)
+        quarantine.upsert(quarantine_rows(records))
+        rows = to_warehouse(
+            latest_fitting(records, ["record_no"], ["drop_date", "row_id"]), drop_date
+        )
+        segments = table.stage_each(ledger.without_outdated(table, rows, due), drop_date, due)
+        for day, segment in zip(due, segments):
+            version = ledger.publish_load(table, segment, day, fingerprints[day])
+
+    loaded_rows = table.read_segments(segments).count()
     (figures,) = measure_loads(table, version)
     if failed_check := figures.failed_check(loaded_rows):
-        logger.warning("The load up to %s failed validation: %s", newest, failed_check)
+        logger.warning("The load up to %s failed validation: %s", due[-1], failed_check)
     quarantine.compact_if_due()
     table.compact_if_due()
     return LenientLoad(loaded_rows, figures, failed_check)
@@ -78,10 +90,12 @@ def load_files_with_quarantine(
     A malformed file has no records that could be set aside, so it still stops the load.
     """
     waiting = waiting_drops(table, landing_dir, run_date)
+    report_unloaded(table, landing_dir, {})
     if not waiting:
         return None
     with temporary_dir(table.spark, "extract") as work_dir:
-        landed = read_csv_files(table.spark, list(waiting.values()), work_dir)
+        landed = read_csv_files(table.spark, [drop.folder for drop in waiting.values()], work_dir)
         if file := landed.malformed().first():
             raise ValueError(f"Malformed file in drop {file.drop_date}: {file.file_name}")
-        return load_with_quarantine(table, landed.numbered_records())
+        fingerprints = {day: drop.fingerprint for day, drop in waiting.items()}
+        return load_with_quarantine(table, landed.numbered_records(), fingerprints)

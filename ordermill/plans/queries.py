@@ -12,12 +12,14 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions import measures as m
-from ordermill.plans.daily import run_daily_load, run_log
+from ordermill.plans.daily import latest_runs, run_daily_load
+from ordermill.plans.erasure import erase_lapsed_customers
 from ordermill.plans.load import OnUnfit, batch_log, load_batches, rerun_batch, validate_batches
 from ordermill.plans.quarantine import load_with_quarantine
 from ordermill.plans.recovery import restart_drill, roll_back
 from ordermill.plans.release import check_release
 from ordermill.plans.reload import reload_table
+from ordermill.plans.star import build_star_schema
 from ordermill.plans.summary import StoredDailySummary
 from ordermill.plans.transform import transform_drops
 from ordermill.reports.views import summarize
@@ -27,7 +29,9 @@ from ordermill.sources.datasets import LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS,
 from ordermill.sources.export import export_csv, read_export
 from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import new_scratch_dir
-from ordermill.warehouse import Warehouse, branch_orders_table, orders_table
+from ordermill.warehouse import Warehouse, branch_orders_table, control_totals, orders_table
+
+_ROLLBACK_MOMENT = dt.datetime(2025, 7, 4, 12)
 
 
 def _extract(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> LandedFiles:
@@ -37,7 +41,7 @@ def _extract(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> Lande
 
 def extract_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract task: land every file and report its size, lines, records and readability."""
-    return _extract(spark, data_dir, fields=[]).files
+    return _extract(spark, data_dir, fields=[]).files.drop("bad_lines", "first_bad_line")
 
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,7 @@ def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = branch_orders_table(spark, data_dir)
     run_daily_load(spark, land_files(spark, data_dir), table.path, run_date=dt.date.max)
     counts = ["raw_rows", "clean_rows", "inserted_rows", "updated_rows", "table_rows"]
-    return run_log(spark, table.path).read().select("drop_date", "status", "reason", *counts)
+    return latest_runs(spark, table.path).select("drop_date", "status", "reason", *counts)
 
 
 def daily_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +124,7 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rollback(
-    spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2025, 7, 4, 12)
+    spark: SparkSession, data_dir: str, moment: dt.datetime = _ROLLBACK_MOMENT
 ) -> DataFrame:
     """The table after loading all batches and undoing those after ``moment``."""
     table = branch_orders_table(spark, data_dir)
@@ -165,6 +169,42 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.set_up(spark, table_dir).describe()
 
 
+def lasting_sales_catalog(
+    spark: SparkSession, data_dir: str, moment: dt.datetime = _ROLLBACK_MOMENT
+) -> DataFrame:
+    """What another session finds under the ``sales`` names after a fill, loads and rollback."""
+    reader, answers = spark.newSession(), []
+    table = Warehouse.set_up(spark, new_scratch_dir(spark, "warehouse")).table
+    phases = {
+        "filled": lambda: table.adopt(RAW_ORDERS.path(data_dir)),
+        "loaded": lambda: load_batches(table, STAGED_ORDERS.read(spark, data_dir), OnUnfit.SKIP),
+        "rolled_back": lambda: roll_back(table, moment),
+    }
+    for phase, change in phases.items():
+        change()
+        answers += ({"phase": phase, **row.asDict()} for row in control_totals(reader).collect())
+    schema = "phase string, object_name string, row_count bigint, total decimal(22,4)"
+    return literal_rows(spark, answers, schema)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts of a star schema with customer, product and place dimensions."""
+    orders = RAW_ORDERS.read(spark, data_dir)
+    return build_star_schema(orders, new_scratch_dir(spark, "star"))["facts"]
+
+
+def customer_data_erasure(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 7, 1)
+) -> DataFrame:
+    """The table before and after all batches, once lapsed customers are erased from its history."""
+    table = branch_orders_table(spark, data_dir)
+    start = table.current()
+    load_batches(table, STAGED_ORDERS.read(spark, data_dir), OnUnfit.SKIP)
+    erase_lapsed_customers(table, cutoff)
+    before = table.read(start).selectExpr("'before_loads' AS table_state", "*")
+    return before.union(table.read().selectExpr("'current'", "*"))
+
+
 def data_flow_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release check on a fresh warehouse: each check's figure and verdict."""
     release = check_release(spark, land_files(spark, data_dir), new_scratch_dir(spark, "warehouse"))

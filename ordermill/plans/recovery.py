@@ -3,41 +3,60 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.plans.load import OnUnfit, load_batches, loaded_until, stamp
-from ordermill.sources.table import Segment, StoredTable, Version
-
-_DRILL_MESSAGE = "load stopped by the restart drill"
+from ordermill.plans.daily import DropRun, record_runs
+from ordermill.plans.ledger import loaded_stamps, loaded_until, stamp
+from ordermill.plans.load import (
+    BatchLoad,
+    OnUnfit,
+    load_batches,
+    loadable_rows,
+    record_batches,
+    screen_batches,
+    stage_batches,
+)
+from ordermill.session import session_settings
+from ordermill.sources.table import StoredTable, Version
+from ordermill.streaming.runner import is_fed_by_stream
+from ordermill.warehouse import orders_table
+
+# Under this setting the Parquet writer raises when it reaches a date from before 1582.
+_REFUSE_ANCIENT_DATES = {"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"}
+_ANCIENT_DATE = dt.date(1500, 1, 1)
 _SHARE_WRITTEN = 0.6
 
 
 def roll_back(table: StoredTable, moment: dt.datetime) -> Version:
-    """Undo all loads stamped after ``moment``, at once and without touching any data file.
+    """Go back to the last state without a load stamped after ``moment``, touching no data file.
 
-    The undone loads count as not done again, so the next run will take them up unless they have
-    been mended or withdrawn by then.
+    The undone loads are logged as ``rolled_back`` and count as not done again, so the next run will
+    take them up unless they have been mended or withdrawn by then. A table that a stream writes to
+    is refused, since the stream would not send its rows again.
     """
-    version = table.current()
-    while (loaded_until(version) or moment) > moment:
-        version = table.version(version.number - 1)
-    return version if version == table.current() else table.restore(version)
-
-
-class _DyingTable(StoredTable):
-    """A table whose writing tasks fail after part of a load has reached its folder."""
-
-    def stage_each(self, rows: DataFrame, label: Column, labels: Sequence[Any]) -> list[Segment]:
-        (fatal_key,) = rows.agg(F.percentile_approx("row_id", _SHARE_WRITTEN)).first()
-        gets_through = F.col("row_id") < fatal_key
-        super().stage_each(rows.where(gets_through), label, labels)
-        failure = F.raise_error(_DRILL_MESSAGE).cast("bigint")
-        return super().stage_each(rows.where(~gets_through), failure, labels)
+    with table.writing():
+        version = latest = table.current()
+        if is_fed_by_stream(latest):
+            raise ValueError(f"{table.path} has rows from a stream, which cannot be rolled back.")
+        while (loaded_until(version) or moment) > moment:
+            version = table.version(version.number - 1)
+        if version == latest:
+            return latest
+        restored = table.restore(version)
+
+    drops, batches = [], []
+    for undone in sorted(loaded_stamps(latest) - loaded_stamps(version)):
+        if "T" in undone:
+            batches.append(BatchLoad(dt.datetime.fromisoformat(undone), None, "rolled_back"))
+        else:
+            drops.append(DropRun(dt.date.fromisoformat(undone), "rolled_back"))
+    record_runs(table, drops)
+    record_batches(table, batches)
+    return restored
 
 
 def restart_drill(table: StoredTable, staged: DataFrame) -> DataFrame:
@@ -46,22 +65,30 @@ def restart_drill(table: StoredTable, staged: DataFrame) -> DataFrame:
     Returns the size and totals of the table in the phases ``stopped`` and ``restarted``. The
     restarted job is told nothing: it gets all batches again, and the table shows where to go on.
     """
-    location = (table.spark, table.path, table.schema, table.key)
     (latest,) = staged.agg(F.max("batch_at")).first()
     if latest is not None:
         load_batches(table, staged.where(F.col("batch_at") < stamp(latest)), OnUnfit.SKIP)
-        try:
-            load_batches(_DyingTable(*location), staged, OnUnfit.SKIP)
-        except PySparkException as error:
-            if _DRILL_MESSAGE not in str(error):
-                raise
-    stopped = StoredTable(*location).read()
-
-    reopened = StoredTable(*location)
+        _stage_until_it_dies(table, staged.where(F.col("batch_at") == stamp(latest)))
+    stopped = orders_table(table.spark, table.path).read()
+
+    reopened = orders_table(table.spark, table.path)
     load_batches(reopened, staged, OnUnfit.SKIP)
     return _totals(stopped, "stopped").union(_totals(reopened.read(), "restarted"))
 
 
+def _stage_until_it_dies(table: StoredTable, batch: DataFrame) -> None:
+    """Run the ordinary write of a batch, in which one row kills the task that has its file open."""
+    (fatal_key,) = loadable_rows(batch).agg(F.percentile_approx("row_id", _SHARE_WRITTEN)).first()
+    ship_date = F.when(F.col("row_id") == fatal_key, _ANCIENT_DATE).otherwise(F.col("ship_date"))
+    screened = screen_batches(table, batch, OnUnfit.SKIP)
+    try:
+        with session_settings(table.spark, _REFUSE_ANCIENT_DATES):
+            stage_batches(table, batch.withColumn("ship_date", ship_date), screened, OnUnfit.SKIP)
+    except (PySparkException, Py4JJavaError) as error:
+        if "WRITE_ANCIENT_DATETIME" not in str(error):
+            raise
+
+
 def _totals(orders: DataFrame, phase: str) -> DataFrame:
     return orders.agg(
         F.lit(phase).alias("phase"),

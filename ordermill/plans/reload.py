@@ -9,10 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.plans.load import LOADED_UNTIL, to_warehouse
+from ordermill.plans.arrivals import report_unloaded
+from ordermill.plans.ledger import rebuilt_marks
+from ordermill.plans.load import to_warehouse
 from ordermill.plans.transform import latest_fitting, unfit_records
+from ordermill.sources import files
+from ordermill.sources.buckets import bucket_count
 from ordermill.sources.csv_files import read_csv_files
-from ordermill.sources.landing import landed_drops
+from ordermill.sources.landing import drop_fingerprints, landed_drops
 from ordermill.sources.scratch import store, temporary_dir
 from ordermill.sources.table import StoredTable
 
@@ -35,13 +39,15 @@ def reload_table(table: StoredTable, landing_dir: str) -> Reload:
     """
     spark = table.spark
     drops = landed_drops(spark, landing_dir)
-    with temporary_dir(spark, "reload") as work_dir:
+    marks = rebuilt_marks(drop_fingerprints(spark, drops))
+    with table.writing(), temporary_dir(spark, "reload") as work_dir:
         landed = read_csv_files(spark, list(drops.values()), work_dir)
         landed.log_malformed()
         skipped = store(landed.malformed(), f"{table.path}/skipped_files/{uuid.uuid4().hex}")
         left_out = unfit_records(landed.records).count()
         winners = latest_fitting(landed.records, ["file_name", "record_pos"])
-        marks = {LOADED_UNTIL: max(drops).isoformat()} if drops else {}
-        table.replace(to_warehouse(winners, F.localtimestamp()), marks)
+        buckets = bucket_count(spark, files.total_bytes(spark, landing_dir))
+        table.replace(to_warehouse(winners, F.localtimestamp()), marks, buckets)
+    report_unloaded(table, landing_dir, {})
     logger.info("Reload skipped %d files and left out %d records", skipped.count(), left_out)
     return Reload(skipped, left_out)

@@ -15,7 +15,14 @@ from pyspark.sql import types as T
 
 from ordermill.functions.rounding import rounded, rounded_ratio
 from ordermill.operators.keyed import MAX_STEPS
-from ordermill.plans.load import BatchLoad, OnUnfit, publish_batch, record_batches, stage_batches
+from ordermill.plans.load import (
+    BatchLoad,
+    OnUnfit,
+    publish_batch,
+    record_batches,
+    screen_batches,
+    stage_batches,
+)
 from ordermill.sources.scratch import store, temporary_dir
 from ordermill.sources.table import StoredTable
 
@@ -76,20 +83,23 @@ class StoredDailySummary:
 
     def load(self, staged: DataFrame, on_unfit: OnUnfit = OnUnfit.FAIL) -> list[BatchLoad]:
         """Upsert the waiting batches; after each, update the days that its rows enter or leave."""
-        self.rebuild_if_stale()
-        batches = stage_batches(self.orders, staged, on_unfit)
-        accepted = [batch for batch in batches if batch.status == "staged"]
-        for first in range(0, len(accepted), MAX_STEPS):
-            chunk = accepted[first : first + MAX_STEPS]
-            with temporary_dir(self.orders.spark, "summary") as work_dir:
-                changes = self._day_changes(chunk, work_dir)
-                for step, batch in enumerate(chunk, start=1):
-                    publish_batch(self.orders, batch)
-                    self._apply(changes.where(f"step = {step}").drop("step"), batch.version.number)
-        record_batches(self.orders, batches)
-        self.orders.compact_if_due()
+        with self.orders.writing():
+            self.orders.compact_if_due()
+            self.rebuild_if_stale()
+            batches = screen_batches(self.orders, staged, on_unfit)
+            accepted = stage_batches(self.orders, staged, batches, on_unfit)
+            for first in range(0, len(accepted), MAX_STEPS):
+                self._publish(accepted[first : first + MAX_STEPS])
+            record_batches(self.orders, batches)
         return batches
 
+    def _publish(self, batches: Sequence[BatchLoad]) -> None:
+        with temporary_dir(self.orders.spark, "summary") as work_dir:
+            changes = self._day_changes(batches, work_dir)
+            for step, batch in enumerate(batches, start=1):
+                publish_batch(self.orders, batch)
+                self._apply(changes.where(f"step = {step}").drop("step"), batch.version.number)
+
     def _apply(self, changes: DataFrame, orders_version: int) -> None:
         # With one row per day the summary is small enough to be published whole.
         days = self._add_up(self.days.read().unionByName(changes).coalesce(1), "order_date")

@@ -93,24 +93,27 @@ def clean_and_check_drops(records: DataFrame, order: Sequence[str]) -> DataFrame
     The column ``fault`` of the records is kept where it is set. Otherwise it becomes ``bad_date``,
     or ``unfit_row`` for a kept record that the table would refuse. Every kind of fault that a drop
     has shows in at least one of its rows, as a record with a fault never gives way to one without.
+    Zero records are all still there, marked as ``zero``, so that they can be counted.
     """
     marked = records.withColumns(
         {
             "fault": F.coalesce("fault", F.when(has_bad_date(), "bad_date")),
-            "counts": ~is_zero_record(),
+            "zero": is_zero_record(),
+            "zero_at": F.when(is_zero_record(), F.concat_ws("/", *order)),
         }
     )
-    kept = keep_last(marked, ["drop_date", "row_id", "fault"], ["counts", *order])
-    fault = F.coalesce("fault", F.when(~fits(), "unfit_row"))
-    cleaned = repair(kept.where("counts OR fault IS NOT NULL"))
-    return cleaned.select(*CLEANED_RECORDS.names, fault.alias("fault"))
+    kept = keep_last(marked, ["drop_date", "row_id", "fault", "zero_at"], order)
+    fault = F.coalesce("fault", F.when(~F.col("zero") & ~fits(), "unfit_row"))
+    return repair(kept).select(*CLEANED_RECORDS.names, fault.alias("fault"), "zero")
 
 
-def latest_fitting(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The last cleaned record of each ``row_id`` over all drops, among those that fit the table."""
+def latest_fitting(
+    records: DataFrame, order: Sequence[str], key: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """The last cleaned record of each key over all drops, among those that fit the table."""
     # Ranking unfit records last spares filtering them first, which would repair each record twice.
     judged = repair(records.where(~is_zero_record())).withColumn("fits", fits())
-    return keep_last(judged, ["row_id"], ["fits", "drop_date", *order]).where("fits").drop("fits")
+    return keep_last(judged, key, ["fits", "drop_date", *order]).where("fits").drop("fits")
 
 
 def unfit_records(records: DataFrame) -> DataFrame:
@@ -133,9 +136,9 @@ def _as_fault(broken: Column) -> Column:
     return F.struct(broken.field.alias("field"), reason.otherwise("missing").alias("reason"))
 
 
-def write_cleaned(cleaned: DataFrame, folder: str) -> DataFrame:
+def write_cleaned(cleaned: DataFrame, folder: str, *split_by: str) -> DataFrame:
     """Store cleaned records in a new folder, one subfolder per drop, and read them back."""
-    cleaned.write.partitionBy("drop_date").parquet(folder)
+    cleaned.write.partitionBy("drop_date", *split_by).parquet(folder)
     return read_cleaned(cleaned.sparkSession, folder, cleaned.schema)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from ordermill.functions.duckdb_sql import (
     BAND,
     CUSTOMERS,
+    FITS,
     MARGIN,
     MEAN_DISCOUNT,
     MEAN_SALE,
@@ -171,3 +172,18 @@ INDEXED_ORDER_LOOKUPS = "WITH probe AS (FROM raw_orders ORDER BY sales DESC, row
     """
     for column in ("order_date", "region", "category", "customer_id", "order_id")
 )
+
+LOOKUPS_FOLLOW_LOADS = f"""
+WITH changes AS (
+    FROM staged_orders WHERE {FITS} QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY batch_at DESC) = 1
+), final AS MATERIALIZED (FROM raw_orders ANTI JOIN changes USING (row_id) UNION ALL FROM changes)
+""" + "UNION ALL".join(
+    f"""
+    SELECT '{column}' AS lookup, row_id, order_id, order_date, customer_id, sales, loaded_at
+    FROM final WHERE {column} = coalesce(
+        (SELECT was.{column} FROM raw_orders was JOIN final USING (row_id)
+         WHERE was.{column} <> final.{column} ORDER BY row_id LIMIT 1),
+        (SELECT {column} FROM final ORDER BY row_id DESC LIMIT 1))
+    """
+    for column in ("order_date", "region", "category", "customer_id", "order_id")
+)

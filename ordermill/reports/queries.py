@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.plans.load import OnUnfit, load_batches
 from ordermill.reports import dashboard, views
 from ordermill.reports.browser import browse_orders
-from ordermill.sources.datasets import RAW_ORDERS
-from ordermill.sources.lookup import LOOKUP_COLUMNS, LookupCopy
+from ordermill.sources.datasets import RAW_ORDERS, STAGED_ORDERS
+from ordermill.sources.lookup import LOOKUP_COLUMNS, LookupCopy, Lookups
 from ordermill.sources.scratch import new_scratch_dir
 from ordermill.warehouse import Warehouse, branch_orders_table
 
@@ -167,3 +168,26 @@ def indexed_order_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         for column in LOOKUP_COLUMNS
     )
     return reduce(DataFrame.union, found)
+
+
+def lookups_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set lookups up, load all batches, and search each column for a value that a line has lost."""
+    table = branch_orders_table(spark, data_dir)
+    lookups, before = Lookups(table), table.read()
+    lookups.set_up()
+    load_batches(table, STAGED_ORDERS.read(spark, data_dir), OnUnfit.SKIP)
+
+    # The old value of the first line that was corrected in the column, or else the last line's.
+    searched = (
+        f"""coalesce(min_by(old.{name}, row_id) FILTER (WHERE old.{name} != new.{name}),
+                     max_by(new.{name}, row_id)) AS {name}"""
+        for name in LOOKUP_COLUMNS
+    )
+    compared = table.read().alias("new").join(before.alias("old"), "row_id", "left")
+    shown = ["row_id", "order_id", "order_date", "customer_id", "sales", "loaded_at"]
+    found = (
+        lookups.find(column, value).select(F.lit(column).alias("lookup"), *shown)
+        for column, value in compared.selectExpr(*searched).first().asDict().items()
+        if value is not None
+    )
+    return reduce(DataFrame.union, found, before.limit(0).select(F.lit("").alias("lookup"), *shown))

@@ -7,7 +7,7 @@ a view is aggregated, joined or sorted again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,148 +20,144 @@ def summarize(orders: DataFrame, by: Sequence[Column | str], **measures: Column)
     return orders.groupBy(*by).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
-def daily_summary(orders: DataFrame) -> DataFrame:
-    """Orders, lines, units, revenue, profit and mean discount per day."""
-    return summarize(
-        orders,
-        ["order_date"],
-        order_count=m.orders(),
-        line_item_count=m.lines(),
-        total_units=m.units(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-        avg_discount=m.mean_discount(),
-    ).orderBy("order_date")
-
-
-def monthly_summary(orders: DataFrame) -> DataFrame:
-    """Orders, customers, units, revenue, profit, mean discount and margin per month."""
-    return summarize(
-        orders,
-        [m.order_month().alias("month")],
-        order_count=m.orders(),
-        unique_customers=m.customers(),
-        total_units=m.units(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-        avg_discount=m.mean_discount(),
-        profit_margin_pct=m.margin_pct(),
-    ).orderBy("month")
-
-
-def category_performance(orders: DataFrame) -> DataFrame:
-    """Orders, units, revenue, profit, margin, mean sale and mean discount per sub-category."""
-    return summarize(
-        orders,
-        ["category", "sub_category"],
-        total_orders=m.orders(),
-        total_units_sold=m.units(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-        profit_margin_pct=m.margin_pct(),
-        avg_sale_amount=m.mean_sale(),
-        avg_discount=m.mean_discount(),
-    ).orderBy(F.desc("total_revenue"))
-
-
-def regional_performance(orders: DataFrame) -> DataFrame:
-    """Orders, customers, revenue, profit and margin per region, state and segment."""
-    return summarize(
-        orders,
-        ["region", "state", "segment"],
-        order_count=m.orders(),
-        unique_customers=m.customers(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-        profit_margin_pct=m.margin_pct(),
-    ).orderBy(F.desc("total_revenue"))
-
-
-def customer_segments(orders: DataFrame) -> DataFrame:
-    """Customers, orders, revenue, profit and means per segment.
-
-    ``avg_order_value`` keeps the name that dashboards know, but is a mean per line.
-    """
-    return summarize(
-        orders,
-        ["segment"],
-        customer_count=m.customers(),
-        order_count=m.orders(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-        avg_order_value=m.mean_sale(),
-        avg_discount=m.mean_discount(),
-    ).orderBy(F.desc("total_revenue"))
-
-
-def shipping_analysis(orders: DataFrame) -> DataFrame:
-    """Orders, mean days to ship, revenue and profit per ship mode."""
-    return summarize(
-        orders,
-        ["ship_mode"],
-        order_count=m.orders(),
-        avg_ship_days=m.mean_ship_days(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-    ).orderBy(F.desc("order_count"))
-
-
-def top_customers(orders: DataFrame) -> DataFrame:
-    """Lifetime value of every customer; one with two spellings or segments has two rows."""
-    return summarize(
-        orders,
-        ["customer_id", "customer_name", "segment"],
-        order_count=m.orders(large_groups=False),
-        total_items=m.units(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-        first_order=F.min("order_date"),
-        last_order=F.max("order_date"),
-    ).orderBy(F.desc("total_revenue"))
-
-
-def discount_impact(orders: DataFrame) -> DataFrame:
-    """Lines, revenue, profit and margin per discount band."""
-    return summarize(
-        orders,
-        [m.discount_band().alias("discount_band")],
-        row_count=m.lines(),
-        total_revenue=m.revenue(),
-        total_profit=m.profit(),
-        profit_margin_pct=m.margin_pct(),
-    ).orderBy("discount_band")
-
-
-def data_quality(orders: DataFrame) -> DataFrame:
-    """One row on the health of the table. Only plain spaces count as padding here."""
-    name = F.col("customer_name")
-    return summarize(
-        orders,
-        [],
-        total_rows=m.lines(),
-        missing_postal_codes=F.count_if(F.coalesce("postal_code", F.lit("")) == ""),
-        missing_discounts=F.count_if(F.isnull("discount")),
-        whitespace_names=F.count_if(name.startswith(" ") | name.endswith(" ")),
-        zero_sales=F.count_if(F.col("sales") == 0),
-        earliest_order=F.min("order_date"),
-        latest_order=F.max("order_date"),
-        unique_orders=m.orders(),
-        unique_customers=m.customers(),
-        unique_products=F.count_distinct("product_id"),
-    )
-
-
-VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    view.__name__: view
-    for view in (
-        daily_summary,
-        monthly_summary,
-        category_performance,
-        regional_performance,
-        customer_segments,
-        shipping_analysis,
-        top_customers,
-        discount_impact,
-        data_quality,
-    )
+class View:
+    """A view in terms of SQL expressions. Calling it with order lines gives its rows."""
+
+    def __init__(
+        self, by: Sequence[str], order: str | None = None, descending: bool = False, **measures: str
+    ) -> None:
+        self._by, self._order, self._descending = by, order, descending
+        self._measures = [f"{measure} AS {name}" for name, measure in measures.items()]
+
+    def __call__(self, orders: DataFrame) -> DataFrame:
+        rows = orders.groupBy(*map(F.expr, self._by)).agg(*map(F.expr, self._measures))
+        return rows.orderBy(self._order, ascending=not self._descending) if self._order else rows
+
+    def statement(self, table_name: str) -> str:
+        """The view as a query of the table with that name."""
+        clauses = [
+            f"SELECT {', '.join([*self._by, *self._measures])} FROM {table_name} GROUP BY ALL"
+        ]
+        if self._order:
+            clauses.append(f"ORDER BY {self._order} {'DESC' if self._descending else 'ASC'}")
+        return " ".join(clauses)
+
+
+daily_summary = View(
+    ["order_date"],
+    order="order_date",
+    order_count=m.ORDERS,
+    line_item_count=m.LINES,
+    total_units=m.UNITS,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+    avg_discount=m.MEAN_DISCOUNT,
+)
+
+monthly_summary = View(
+    [f"{m.ORDER_MONTH} AS month"],
+    order="month",
+    order_count=m.ORDERS,
+    unique_customers=m.CUSTOMERS,
+    total_units=m.UNITS,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+    avg_discount=m.MEAN_DISCOUNT,
+    profit_margin_pct=m.MARGIN_PCT,
+)
+
+category_performance = View(
+    ["category", "sub_category"],
+    order="total_revenue",
+    descending=True,
+    total_orders=m.ORDERS,
+    total_units_sold=m.UNITS,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+    profit_margin_pct=m.MARGIN_PCT,
+    avg_sale_amount=m.MEAN_SALE,
+    avg_discount=m.MEAN_DISCOUNT,
+)
+
+regional_performance = View(
+    ["region", "state", "segment"],
+    order="total_revenue",
+    descending=True,
+    order_count=m.ORDERS,
+    unique_customers=m.CUSTOMERS,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+    profit_margin_pct=m.MARGIN_PCT,
+)
+
+# avg_order_value keeps the name that dashboards know, but is a mean per line.
+customer_segments = View(
+    ["segment"],
+    order="total_revenue",
+    descending=True,
+    customer_count=m.CUSTOMERS,
+    order_count=m.ORDERS,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+    avg_order_value=m.MEAN_SALE,
+    avg_discount=m.MEAN_DISCOUNT,
+)
+
+shipping_analysis = View(
+    ["ship_mode"],
+    order="order_count",
+    descending=True,
+    order_count=m.ORDERS,
+    avg_ship_days=m.MEAN_SHIP_DAYS,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+)
+
+# A customer with two spellings or segments has two rows.
+top_customers = View(
+    ["customer_id", "customer_name", "segment"],
+    order="total_revenue",
+    descending=True,
+    order_count=m.ORDERS_OF_SMALL_GROUPS,
+    total_items=m.UNITS,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+    first_order="min(order_date)",
+    last_order="max(order_date)",
+)
+
+discount_impact = View(
+    [f"{m.DISCOUNT_BAND} AS discount_band"],
+    order="discount_band",
+    row_count=m.LINES,
+    total_revenue=m.REVENUE,
+    total_profit=m.PROFIT,
+    profit_margin_pct=m.MARGIN_PCT,
+)
+
+# Only plain spaces count as padding here.
+data_quality = View(
+    [],
+    total_rows=m.LINES,
+    missing_postal_codes="count_if(coalesce(postal_code, '') = '')",
+    missing_discounts="count_if(discount IS NULL)",
+    whitespace_names="count_if(startswith(customer_name, ' ') OR endswith(customer_name, ' '))",
+    zero_sales="count_if(sales = 0)",
+    earliest_order="min(order_date)",
+    latest_order="max(order_date)",
+    unique_orders=m.ORDERS,
+    unique_customers=m.CUSTOMERS,
+    unique_products="count(DISTINCT product_id)",
+)
+
+VIEWS = {
+    "daily_summary": daily_summary,
+    "monthly_summary": monthly_summary,
+    "category_performance": category_performance,
+    "regional_performance": regional_performance,
+    "customer_segments": customer_segments,
+    "shipping_analysis": shipping_analysis,
+    "top_customers": top_customers,
+    "discount_impact": discount_impact,
+    "data_quality": data_quality,
 }

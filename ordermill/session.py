@@ -17,8 +17,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets analysts write sales.monthly_summary as well as monthly_summary.
-    "spark.sql.globalTempDatabase": "sales",
     # Recording a Python call site for each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

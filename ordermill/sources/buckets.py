@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 
 from ordermill.session import shuffle_partitions
 from ordermill.sources import files
+from ordermill.sources.literals import sql_text
 
 _BUCKET_BYTES = 2**30
+_SCAN_TASK_BYTES = 2**27
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
 # Set to false, it keeps Spark from expanding wildcard characters in a table's location.
@@ -33,15 +35,30 @@ def buckets_like_shuffles(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), _MAX_BUCKETS)
 
 
+def buckets_for_scan(scan: DataFrame) -> int:
+    """A :func:`bucket_count` for stored rows, whose size is told by the tasks that read them."""
+    return bucket_count(scan.sparkSession, scan.rdd.getNumPartitions() * _SCAN_TASK_BYTES)
+
+
 def write_bucketed(
-    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, sort_by: Sequence[str]
+    rows: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    buckets: int,
+    sort_by: Sequence[str],
+    partition_by: str | None = None,
 ) -> None:
-    """Write one sorted file per bucket to a new folder."""
-    write_in_place(rows.repartition(buckets, *key), folder, key, buckets, sort_by)
+    """Write one sorted file per bucket to a new folder, or to each of its partitions."""
+    write_in_place(rows.repartition(buckets, *key), folder, key, buckets, sort_by, partition_by)
 
 
 def write_in_place(
-    rows: DataFrame, folder: str, key: Sequence[str], buckets: int, sort_by: Sequence[str]
+    rows: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    buckets: int,
+    sort_by: Sequence[str],
+    partition_by: str | None = None,
 ) -> None:
     """Write buckets without a shuffle: each task writes a file for every bucket it has rows of."""
     location = files.qualified(rows.sparkSession, folder)
@@ -49,7 +66,7 @@ def write_in_place(
         rows.write.option(_GLOB_OPTION, False)
         .bucketBy(buckets, *key)
         .sortBy(*sort_by)
-        .saveAsTable(_catalog_name(location), format="parquet", path=location)
+        .saveAsTable(_catalog_name(location), "parquet", partitionBy=partition_by, path=location)
     )
 
 
@@ -62,16 +79,27 @@ def read_bucketed(
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """The rows of a folder that this or another application has written in buckets."""
+    return spark.table(register_folder(spark, folder, schema, key, buckets, sort_by))
+
+
+def register_folder(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    key: Sequence[str],
+    buckets: int | None,
+    sort_by: Sequence[str] = (),
+) -> str:
+    """The name of the external table for a Parquet folder, which is created unless it exists."""
     location = files.qualified(spark, folder)
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     order = f"SORTED BY ({', '.join(sort_by)})" if sort_by else ""
+    layout = f"CLUSTERED BY ({', '.join(key)}) {order} INTO {buckets} BUCKETS" if buckets else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_catalog_name(location)} ({schema.toDDL()}) "
-        f"USING parquet OPTIONS ({_GLOB_OPTION} false) "
-        f"CLUSTERED BY ({', '.join(key)}) {order} INTO {buckets} BUCKETS LOCATION '{quoted}'"
+        f"USING parquet OPTIONS ({_GLOB_OPTION} false) {layout} LOCATION {sql_text(location)}"
     )
-    return spark.table(_catalog_name(location))
+    return _catalog_name(location)
 
 
 def _catalog_name(location: str) -> str:
-    return f"ordermill_segment_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
+    return f"default.ordermill_segment_{hashlib.sha256(location.encode()).hexdigest()[:32]}"

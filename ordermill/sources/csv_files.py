@@ -20,17 +20,18 @@ from ordermill.functions.text import is_missing, null_if_missing
 from ordermill.schema import FIELD_NAMES, FIELDS, HEADER_LINE
 from ordermill.sources import csv_records
 from ordermill.sources.csv_records import LINES_PER_BLOCK, with_fields
-from ordermill.sources.files import literal_path
+from ordermill.sources.files import listing, literal_path
 from ordermill.sources.landing import FILE, identify_file
-from ordermill.sources.literals import literal_rows
 from ordermill.sources.scratch import store
 
 logger = logging.getLogger(__name__)
 
 FILE_REPORT_SCHEMA = """
     drop_date date, file_name string, byte_count bigint, raw_line_count bigint, status string,
-    record_count bigint
+    record_count bigint, bad_lines bigint, first_bad_line bigint
 """
+# The log names so many files; the stored report has all.
+LOGGED_FILES = 100
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,10 @@ class ParsedFiles:
     """Landed files whose headers and quoting have been checked, but not yet their fields.
 
     ``files`` has one row per file: its ``byte_count``, ``raw_line_count`` (physical lines less the
-    header's) and ``record_count``, which is null if it failed these checks. ``records`` parses the
-    other files anew for every use. A record that is ``faulty`` makes its whole file malformed.
+    header's) and ``record_count``, which is null if it failed these checks. ``bad_lines`` counts
+    its lines that are not UTF-8, and ``first_bad_line`` is the number of the first. ``records``
+    parses the sound files anew for every use. A record that is ``faulty`` makes its whole file
+    malformed.
     """
 
     files: DataFrame
@@ -65,15 +68,22 @@ class LandedFiles:
         """The records with a ``record_no`` that runs through each drop's files in name order."""
         in_drop = Window.partitionBy("drop_date").orderBy("file_name")
         before = F.sum("record_count").over(in_drop) - F.col("record_count")
-        # One row per file, like the listing that Spark holds.
-        starts = F.broadcast(self.files.select(*FILE, before.alias("before")))
+        starts = self.files.select(*FILE, before.alias("before"))
         numbered = self.records.join(starts, FILE)
         return numbered.selectExpr("before + record_pos AS record_no", "drop_date", *FIELD_NAMES)
 
     def log_malformed(self) -> None:
-        """Warn of each file that could not be read."""
-        for drop_date, file_name in self.malformed().collect():
+        """Warn of the files that could not be read."""
+        named = self.malformed().orderBy(*FILE).take(LOGGED_FILES)
+        for drop_date, file_name in named:
             logger.warning("Malformed file in drop %s: %s", drop_date, file_name)
+        if len(named) == LOGGED_FILES:
+            logger.warning("%d files are malformed in all", self.malformed().count())
+
+    def encoding_report(self) -> DataFrame:
+        """Per file, whether it is ``not_utf8``, otherwise ``malformed``, or ``ok``, and where."""
+        status = "if(bad_lines > 0, 'not_utf8', if(status = 'empty', 'ok', status)) AS status"
+        return self.files.selectExpr(*FILE, status, "bad_lines", "first_bad_line", "record_count")
 
 
 def parse_csv_files(
@@ -93,8 +103,8 @@ def parse_csv_files(
 
     readable = chain.where("positions IS NOT NULL")
     records = csv_records.cut_records(blocks, readable, carry=["positions", "width"])
-    listing = literal_rows(spark, ({"uri": uri} for uri in text.inputFiles()), "uri string")
-    return ParsedFiles(_count_files(listing, chain), _type_fields(records.where("record_pos > 0")))
+    files = _count_files(listing(text), chain)
+    return ParsedFiles(files, _type_fields(records.where("record_pos > 0")))
 
 
 def read_csv_files(
@@ -106,16 +116,15 @@ def read_csv_files(
 ) -> LandedFiles:
     """Parse the landed files at or below ``paths`` once, keeping the outcome in ``work_dir``.
 
-    A file is malformed if its header lacks or repeats one of the 21 names, its quoting is broken,
-    a record is not as wide as the header, or a key, quantity or amount is not a number. That holds
-    whichever ``fields`` are kept in the records.
+    A file is malformed if it is outside any drop or not UTF-8, its header lacks or repeats one of
+    the 21 names, its quoting is broken, a record is not as wide as the header, or a key, quantity
+    or amount is not a number. That holds whichever ``fields`` are kept in the records.
     """
     parsed = parse_csv_files(spark, paths, work_dir, lines_per_block)
     kept = parsed.records.select(*FILE, "record_pos", *fields, "faulty")
     records = store(kept, f"{work_dir}/records")
     files = store(_judge_files(parsed.files, records), f"{work_dir}/files")
-    # No larger than the listing, which Spark has had to hold in one place anyway.
-    malformed = F.broadcast(files.where("status = 'malformed'").select(*FILE))
+    malformed = files.where("status = 'malformed'").select(*FILE)
     return LandedFiles(files, records.join(malformed, FILE, "left_anti").drop("faulty"))
 
 
@@ -163,17 +172,19 @@ def _type_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _count_files(listing: DataFrame, chain: DataFrame) -> DataFrame:
+def _count_files(listed: DataFrame, chain: DataFrame) -> DataFrame:
     """One row per listed file. One of no bytes has no block, and so no header either."""
     has_header = F.count("positions") > 0
     return (
-        listing.withColumns(identify_file(F.col("uri")))
+        listed.withColumns(identify_file(F.col("uri")))
         .unionByName(chain, allowMissingColumns=True)
         .groupBy(*FILE)
         .agg(
             F.zeroifnull(F.sum("byte_count")).alias("byte_count"),
             F.zeroifnull(F.sum("line_count") - 1).alias("raw_line_count"),
             F.when(has_header, F.sum("records_begun") - 1).alias("record_count"),
+            F.zeroifnull(F.sum("bad_lines")).alias("bad_lines"),
+            F.min("first_bad_line").alias("first_bad_line"),
         )
     )
 
@@ -188,4 +199,6 @@ def _judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
         "raw_line_count",
         status.alias("status"),
         record_count.alias("record_count"),
+        "bad_lines",
+        "first_bad_line",
     )

@@ -7,6 +7,9 @@ whether it is inside. That is why Spark's CSV source reads such a file in a sing
    notes how each block ends if it begins outside quotes, and how if it begins inside.
 2. :func:`chain_blocks` finds from these notes alone which case is true for each block.
 3. :func:`cut_records` cuts every block by itself, and joins the few records that span blocks.
+
+The text is shuffled once, in step 1. Blocks are stored in the buckets of that shuffle, so that
+later only the notes move to them.
 """
 
 from __future__ import annotations
@@ -16,13 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.session import session_settings
+from ordermill.sources.buckets import buckets_like_shuffles, read_bucketed, write_in_place
 from ordermill.sources.landing import FILE, identify_file
-from ordermill.sources.scratch import store
 
 # About a megabyte of order lines.
 LINES_PER_BLOCK = 4_096
 # Rows of that size need small row groups, since Spark reads a row group's rows all at once.
-_BLOCK_FILE_OPTIONS = {"parquet.block.row.count.limit": "16"}
+_BLOCK_FILE_OPTIONS = {"parquet.block.row.count.limit": "16", "parquet.enable.dictionary": "false"}
 
 # A quote opens a field only at the field's start, and is plain text elsewhere. The repetitions are
 # possessive, so that matching needs neither backtracking nor stack on long fields.
@@ -46,22 +50,28 @@ def store_blocks(text: DataFrame, path: str, lines_per_block: int = LINES_PER_BL
         "monotonically_increasing_id() AS line_id",
         "value",
     )
+    block = F.expr(f"struct(offset, line_id div {lines_per_block} AS bundle, size, uri) AS block")
     blocks = (
-        lines.groupBy(F.expr(f"line_id div {lines_per_block}"), "offset", "size", "uri")
+        lines.select(block, "line_id", "value", F.is_valid_utf8("value").alias("valid"))
+        .groupBy("block")
         .agg(
-            F.min("line_id").alias("block"),
             F.count("*").alias("line_count"),
+            F.expr("count_if(NOT valid) AS bad_lines"),
+            F.expr("min(line_id) FILTER (WHERE NOT valid) - min(line_id) AS lines_before_bad"),
             F.expr("sort_array(collect_list(struct(line_id, value))).value AS lines"),
         )
         .withColumn("text", F.concat(F.array_join("lines", "\n"), F.lit("\n")))
         .withColumn("content", F.regexp_extract_all("text", F.lit(_NEXT_RECORD_OR_REST)))
         .withColumns({"outside": _pieces(F.lit(False)), "inside": _pieces(F.lit(True))})
         .select(
-            *("uri", "size", "offset", "block", "line_count", "content"),
+            *("block", "line_count", "bad_lines", "lines_before_bad", "content"),
             *(_ending(F.col(case)).alias(case) for case in ("outside", "inside")),
         )
     )
-    return store(blocks, path, _BLOCK_FILE_OPTIONS)
+    spark, buckets = text.sparkSession, buckets_like_shuffles(text.sparkSession)
+    with session_settings(spark, _BLOCK_FILE_OPTIONS):
+        write_in_place(blocks, path, ["block"], buckets, ["block"])
+    return read_bucketed(spark, path, blocks.schema.toNullable(), ["block"], buckets)
 
 
 def _pieces(begins_quoted: Column) -> Column:
@@ -88,9 +98,9 @@ def chain_blocks(blocks: DataFrame) -> DataFrame:
 
     ``first_record`` is the position of the record in which the block begins; the header's is 0.
     All blocks of a file whose quotes do not close properly are ``broken``, so that a stray quote
-    never pulls the rest of a file into one record.
+    never pulls the rest of a file into one record. So are those of a file that is not UTF-8.
     """
-    in_file = Window.partitionBy(*FILE).orderBy("part", "offset", "block")
+    in_file = Window.partitionBy(*FILE).orderBy("part", "block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -100,7 +110,7 @@ def chain_blocks(blocks: DataFrame) -> DataFrame:
     settles = F.expr("outside.ends_quoted = inside.ends_quoted")
     settled = F.last(F.when(settles, F.expr("inside.ends_quoted != flipped")), ignorenulls=True)
     traced = (
-        blocks.withColumns(identify_file(F.col("uri")))
+        blocks.withColumns(identify_file(F.col("block.uri")))
         .withColumn("flipped", flips % 2 == 1)
         .withColumn("settled", settled.over(earlier))
         .withColumn("begins_quoted", F.expr("coalesce(settled, false) != flipped"))
@@ -108,15 +118,17 @@ def chain_blocks(blocks: DataFrame) -> DataFrame:
         .select("*", "actual.*")
     )
     begun = F.expr("pieces - int(begins_quoted)")
-    continues_part = F.lag("uri").over(in_file) == F.col("uri")
+    continues_part = F.lag("block.uri").over(in_file) == F.col("block.uri")
+    first_line = F.zeroifnull(F.sum("line_count").over(earlier)) + 1
     left_open = F.last("ends_quoted").over(whole_file)
     return traced.select(
         *FILE,
-        *("part", "offset", "block", "line_count", "pieces", "begins_quoted", "ends_quoted"),
-        F.when(continues_part, 0).otherwise(F.col("size")).alias("byte_count"),
+        *("part", "block", "line_count", "bad_lines", "pieces", "begins_quoted", "ends_quoted"),
+        (first_line + F.col("lines_before_bad")).alias("first_bad_line"),
+        F.when(continues_part, 0).otherwise(F.col("block.size")).alias("byte_count"),
         begun.alias("records_begun"),
         (F.sum(begun).over(in_file) - F.col("pieces")).alias("first_record"),
-        (F.bool_or("broken").over(whole_file) | left_open).alias("broken"),
+        (F.expr("bool_or(broken OR bad_lines > 0)").over(whole_file) | left_open).alias("broken"),
     )
 
 
@@ -133,8 +145,7 @@ def cut_records(blocks: DataFrame, chain: DataFrame, carry: Sequence[str] = ())
 
 def cut_headers(blocks: DataFrame, chain: DataFrame) -> DataFrame:
     """The ``text`` of the first record of each file whose quoting is sound."""
-    # One block per file, unless a header spans two: as large as the listing that Spark holds.
-    leading = F.broadcast(chain.where("first_record = 0 AND pieces > 0 AND NOT broken"))
+    leading = chain.where("first_record = 0 AND pieces > 0 AND NOT broken")
     return _glue(_cut(blocks, leading).where("record_pos = 0"), FILE)
 
 
@@ -155,7 +166,7 @@ def _cut(blocks: DataFrame, chain: DataFrame) -> DataFrame:
 
 
 def _glue(pieces: DataFrame, record: Sequence[str]) -> DataFrame:
-    in_order = F.expr("sort_array(collect_list(struct(part, offset, block, text))).text")
+    in_order = F.expr("sort_array(collect_list(struct(part, block, text))).text")
     return pieces.groupBy(*record).agg(F.array_join(in_order, "").alias("text"))
 
 

@@ -6,7 +6,11 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+# The folders that this process has named for itself. Nothing else is ever removed.
+_own_folders: set[str] = set()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -38,6 +42,47 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hadoop_path)
 
 
+def new_folder_path(parent: str, prefix: str = "") -> str:
+    """A unique path below ``parent``, which :func:`discard` may remove again."""
+    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process has made, or a part of one. False for any other path."""
+    steps = path.split("/")
+    if _own_folders.isdisjoint("/".join(steps[: n + 1]) for n in range(len(steps))):
+        return False
+    fs, hadoop_path = resolve(spark, path)
+    fs.cancelDeleteOnExit(hadoop_path)
+    fs.delete(hadoop_path, True)
+    _own_folders.discard(path)
+    return True
+
+
+def listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file of a scan, empty ones too, straight from Spark's own listing."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    # The scan's own rows spell a URI without host with a single slash.
+    return listed.selectExpr("replace(value, ':///', ':/') AS uri")
+
+
+def file_count(scan: DataFrame) -> int:
+    """The number of files of a scan, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Sorted paths, relative to a folder, that match a wildcard pattern."""
+    root = f"{qualified(spark, folder)}/"
+    found = _matches(spark, folder, pattern)
+    return sorted(status.getPath().toString().removeprefix(root) for status in found)
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the entries of a folder that match a wildcard pattern."""
     return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
@@ -70,7 +115,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never replaces another."""
+    """Create a small file that appears whole or not at all, and never replaces another.
+
+    Of two jobs that try at once, one gets a ``FileExistsError``. Local disks ensure that by a hard
+    link. Other file systems must have a rename that is atomic and refuses to overwrite, as HDFS
+    has.
+    """
     fs, target = resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = fs.create(draft, False)
@@ -78,5 +128,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if fs.exists(target) or not fs.rename(draft, target):
-        raise FileExistsError(path)
+    if fs.getUri().getScheme() != "file":
+        if not fs.rename(draft, target):
+            raise FileExistsError(path)
+        return
+    try:
+        link, content = (fs.pathToFile(end).toPath() for end in (target, draft))
+        getattr(spark._jvm, "java.nio.file.Files").createLink(link, content)
+    except Py4JJavaError as error:
+        if fs.exists(target):
+            raise FileExistsError(path) from error
+        raise
+    finally:
+        fs.delete(draft, False)

@@ -6,14 +6,18 @@ A landed file is either a plain file or a folder of numbered parts that add up t
     <landing>/drop_date=2025-07-02/file_name=sales.csv/part=0/<any name>
 
 Producers upload plain files. :func:`deliver_files` writes parts, so that many tasks can share the
-work on one huge file; a file of ordinary size has a single part.
+work on one huge file; a file of ordinary size has a single part. A name that is too long for one
+folder goes on in subfolders ``more1=…``, ``more2=…`` and so on.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Iterable
+from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.sources import files
@@ -21,9 +25,16 @@ from ordermill.sources import files
 # The columns that name a landed file.
 FILE = ["drop_date", "file_name"]
 LINES_PER_PART = 250_000
-
-_LANDED_PATH = r"^.*/drop_date=([^/]+)/(?:file_name=([^/]+)/part=(-?\d+)/[^/]+|(.+))$"
-_PART_SUFFIX = r"(/file_name=[^/]+)/part=-?\d+/[^/]+$"
+FILE_STATUS_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# File systems allow 255 bytes for the name of a folder.
+_NAME_STEP = 240
+_LANDED_PATH = (
+    r"^.*/drop_date=([^/]+)/(?:file_name=([^/]+(?:/more\d+=[^/]+)*)/part=(-?\d+)/[^/]+|(.+))$"
+)
+_PART_SUFFIX = r"(/(?:file_name|more\d+)=[^/]+)/part=-?\d+/[^/]+$"
+# The names that Spark's readers pass over, as unfinished uploads or notes.
+_HIDDEN = "{[_.]*,*._COPYING_}"
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -36,16 +47,24 @@ def deliver_files(lines: DataFrame, landing_dir: str, lines_per_part: int = LINE
     if earlier := list(landed_drops(lines.sparkSession, landing_dir)):
         if again := lines.where(F.col("drop_date").isin(earlier)).first():
             raise FileExistsError(f"The drop of {again.drop_date} is in {landing_dir} already.")
-    folders = [*FILE, "part"]
-    (
-        lines.withColumn("file_name", _escape_name(F.col("file_name")))
-        .withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    part_writer(lines, lines_per_part).mode("append").save(landing_dir)
+
+
+def part_writer(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrameWriter:
+    """A writer that lays lines out as the parts of landed files."""
+    name = _escape_name(F.col("file_name"))
+    (longest,) = lines.select("file_name").distinct().agg(F.max(F.length(name))).first()
+    steps = ["file_name", *(f"more{n}" for n in range(1, math.ceil((longest or 0) / _NAME_STEP)))]
+    cut = {step: F.substring(name, 1 + n * _NAME_STEP, _NAME_STEP) for n, step in enumerate(steps)}
+    folders = ["drop_date", *steps, "part"]
+    return (
+        lines.withColumns({**cut, "part": F.expr(f"line_no div {lines_per_part}")})
         .repartition(*folders)
         .sortWithinPartitions(*folders, "line_no")
         .select(*folders, "line")
-        .write.mode("append")
-        .partitionBy(*folders)
-        .text(landing_dir, lineSep="\n")
+        .write.partitionBy(*folders)
+        .format("text")
+        .option("lineSep", "\n")
     )
 
 
@@ -53,23 +72,65 @@ def landed_drops(spark: SparkSession, landing_dir: str) -> dict[dt.date, str]:
     """The folder of every drop, oldest first."""
     if not files.exists(spark, landing_dir):
         raise FileNotFoundError(f"There is no landing folder {landing_dir}.")
-    return {
-        dt.date.fromisoformat(name.removeprefix("drop_date=")): f"{landing_dir}/{name}"
-        for name in files.matching_names(spark, landing_dir, "drop_date=*")
-    }
+    drops = {}
+    for name in files.matching_names(spark, landing_dir, "drop_date=????-??-??"):
+        # A folder with an impossible date is no drop, and is reported as a stray.
+        with suppress(ValueError):
+            drops[dt.date.fromisoformat(name.removeprefix("drop_date="))] = f"{landing_dir}/{name}"
+    return drops
+
+
+def skipped_uploads(spark: SparkSession, landing_dir: str) -> dict[str, str]:
+    """What no load will read, by its path in the landing folder: ``stray`` or ``hidden``."""
+    drops = {folder.rpartition("/")[2] for folder in landed_drops(spark, landing_dir).values()}
+    skipped = dict.fromkeys(set(files.matching_names(spark, landing_dir, "*")) - drops, "stray")
+    level = "drop_date=*"
+    while files.count_matches(spark, landing_dir, f"{level}/*"):
+        hidden = files.matching_paths(spark, landing_dir, f"{level}/{_HIDDEN}")
+        skipped, level = skipped | dict.fromkeys(hidden, "hidden"), f"{level}/*"
+    return {path: why for path, why in skipped.items() if path.rpartition("/")[2] != "_SUCCESS"}
+
+
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Each landed file at or below ``paths``, with its ``byte_count`` and a ``fingerprint``.
+
+    That changes with the size or the modification time of any part. No content is read.
+    """
+    reader = spark.read.format("binaryFile").schema(FILE_STATUS_SCHEMA)
+    scan = reader.load(list(map(files.literal_path, paths)), recursiveFileLookup=True)
+    statuses = scan.selectExpr("_metadata.file_path AS uri", "length", "modificationTime")
+    return (
+        statuses.unionByName(files.listing(scan), allowMissingColumns=True)
+        .withColumns(identify_file(F.col("uri")))
+        .groupBy(*FILE)
+        .agg(
+            F.zeroifnull(F.sum("length")).alias("byte_count"),
+            F.expr("bit_xor(xxhash64(file_name, part, length, modificationTime)) AS fingerprint"),
+        )
+    )
+
+
+def drop_fingerprints(spark: SparkSession, drops: dict[dt.date, str]) -> dict[dt.date, int]:
+    """A number for each drop that changes when a file of it is added, replaced or taken away."""
+    by_drop = list_files(spark, drops.values()).groupBy("drop_date").agg(F.bit_xor("fingerprint"))
+    found = dict(by_drop.collect())
+    return {day: found.get(day, 0) for day in drops}
 
 
 def identify_file(uri: Column) -> dict[str, Column]:
-    """The ``drop_date``, ``file_name`` and ``part`` that the URI of a landed file stands for."""
-    drop, escaped_name, part, plain_name = (
+    """The ``drop_date``, ``file_name`` and ``part`` that the URI of a landed file stands for.
+
+    A file outside any drop has no date, and its whole path as its name.
+    """
+    drop, name_steps, part, plain_name = (
         F.regexp_extract(uri, _LANDED_PATH, group) for group in (1, 2, 3, 4)
     )
-    delivered_name = F.url_decode(F.translate(escaped_name, "~", "%"))
+    escaped_name = F.regexp_replace(name_steps, rf"/more\d+=|{_EMPTY_NAME}", "")
     return {
-        "drop_date": drop.cast("date"),
-        "file_name": F.when(escaped_name == "", _unescape(plain_name))
-        .when(escaped_name == _EMPTY_NAME, "")
-        .otherwise(delivered_name),
+        "drop_date": drop.try_cast("date"),
+        "file_name": F.when(drop.try_cast("date").isNull(), _unescape(uri))
+        .when(name_steps == "", _unescape(plain_name))
+        .otherwise(F.url_decode(F.translate(escaped_name, "~", "%"))),
         "part": F.when(part == "", 0).otherwise(part.cast("bigint")),
     }
 
@@ -80,12 +141,12 @@ def whole_file_path(uri: Column) -> Column:
 
 
 def _escape_name(name: Column) -> Column:
-    """A name that cannot leave its folder, nor pass for a wildcard or an unfinished copy.
+    """A name that cannot leave its folder, nor pass for a wildcard, an unfinished copy or none.
 
     It is URL-encoded with ``~`` for ``%``, which partition folders and URIs would escape again.
     """
     encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.translate(F.regexp_replace(encoded, "_$", "%5F"), "%", "~")
+    return F.translate(F.regexp_replace(encoded, "(?<=[A-Z])_", "%5F"), "%", "~")
 
 
 def _unescape(text: Column) -> Column:

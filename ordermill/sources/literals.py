@@ -17,3 +17,8 @@ def literal_rows(
     """A DataFrame of a few rows. Going through Arrow spares starting Python workers for them."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def sql_text(text: str) -> str:
+    """A string literal for the places in Spark SQL that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

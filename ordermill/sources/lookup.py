@@ -1,4 +1,4 @@
-"""A copy of the order table laid out so that lookups by five columns skip most of it.
+"""Copies of order lines laid out so that lookups by five columns skip most of them.
 
 Spark has no indexes, so the layout does their work:
 
@@ -10,6 +10,8 @@ Spark has no indexes, so the layout does their work:
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,8 @@ from pyspark.sql import types as T
 
 from ordermill.functions.measures import order_month
 from ordermill.schema import ORDERS
-from ordermill.sources.files import literal_path
+from ordermill.sources import files
+from ordermill.sources.table import Segment, StoredTable, Version
 
 LOOKUP_COLUMNS = ("order_date", "region", "category", "customer_id", "order_id")
 _ID_COLUMNS = ["customer_id", "order_id"]
@@ -29,7 +32,7 @@ class LookupCopy:
     """The lookup copy stored in the folder ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        path = literal_path(path)
+        path = files.literal_path(path)
         self._lines = spark.read.schema(_LINES_SCHEMA).parquet(f"{path}/lines")
         self._directory = spark.read.schema("field string, id string, month date").parquet(
             f"{path}/directory"
@@ -62,3 +65,56 @@ class LookupCopy:
             entries = self._directory.where((F.col("field") == column) & (F.col("id") == value))
             lines = lines.where(F.col("month").isin([entry.month for entry in entries.collect()]))
         return lines.where(F.col(column) == value).drop("month")
+
+
+class Lookups:
+    """Lookups in a stored order table, from one :class:`LookupCopy` for each of its segments.
+
+    Segments never change, so a load only adds the copy of its own. A lookup asks the copies of the
+    current version, and so follows every load, compaction and rollback in the same step.
+    """
+
+    def __init__(self, table: StoredTable) -> None:
+        self._table, self._spark, self._folder = table, table.spark, f"{table.path}/lookups"
+
+    def set_up(self) -> None:
+        """Copy what the table holds, and have all later writes to it copied as well."""
+        files.make_folder(self._spark, self._folder)
+        self.cover(self._table.current())
+
+    def cover(self, version: Version) -> None:
+        """Make the copies that a version lacks, if lookups have been set up."""
+        if not files.exists(self._spark, self._folder):
+            return
+        for segment in version.segments:
+            if not self.copy_of(segment):
+                folder = files.new_folder_path(self._folder)
+                LookupCopy.build(self._table.read_segments([segment]), folder)
+                files.publish_text(self._spark, self._pointer(segment), folder.rpartition("/")[2])
+
+    def find(self, column: str, value: Any) -> DataFrame:
+        """The current lines that have ``value`` in one of the ``LOOKUP_COLUMNS``."""
+        segments = self._table.current().segments
+        copies = [self.copy_of(segment) for segment in segments]
+        if column not in LOOKUP_COLUMNS or None in copies:
+            raise ValueError(f"{self._table.path} is not set up for lookups by {column}.")
+        if not segments:
+            return self._table.read_segments(segments)
+        hits = (
+            LookupCopy(self._spark, copy).find(column, value).withColumn("found_in", F.lit(step))
+            for step, copy in enumerate(copies)
+        )
+        found = reduce(DataFrame.union, hits)
+        if len(segments) > 1:
+            changed = self._table.stack(segments[1:]).selectExpr("row_id AS changed_id", "step")
+            found = found.join(changed, F.expr("changed_id = row_id AND step > found_in"), "anti")
+        return found.drop("found_in")
+
+    def copy_of(self, segment: Segment) -> str | None:
+        """The folder of a segment's finished copy, if it has one."""
+        if not files.exists(self._spark, self._pointer(segment)):
+            return None
+        return f"{self._folder}/{files.read_text(self._spark, self._pointer(segment))}"
+
+    def _pointer(self, segment: Segment) -> str:
+        return f"{self._folder}/{hashlib.sha256(segment.path.encode()).hexdigest()}.txt"

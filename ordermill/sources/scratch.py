@@ -7,7 +7,6 @@ of any of them.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,19 +22,22 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
+    context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="ordermill-")))
     return context.getCheckpointDir()
 
 
-def new_scratch_dir(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder that is removed when the application ends."""
-    folder = f"{_shared_folder(spark)}/ordermill-{label}-{uuid.uuid4().hex}"
+def _until_exit(spark: SparkSession, folder: str) -> str:
     fs, hadoop_path = files.resolve(spark, folder)
     fs.mkdirs(hadoop_path)
     fs.deleteOnExit(hadoop_path)
     return folder
 
 
+def new_scratch_dir(spark: SparkSession, label: str) -> str:
+    """Make a new, uniquely named folder that is removed when the application ends."""
+    return _until_exit(spark, files.new_folder_path(_shared_folder(spark), f"ordermill-{label}-"))
+
+
 @contextmanager
 def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a scratch folder for one block, so that long-running jobs do not pile them up."""
@@ -43,9 +45,7 @@ def temporary_dir(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        fs, hadoop_path = files.resolve(spark, folder)
-        fs.cancelDeleteOnExit(hadoop_path)
-        fs.delete(hadoop_path, True)
+        files.discard(spark, folder)
 
 
 def store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:

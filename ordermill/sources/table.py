@@ -7,17 +7,17 @@ touched files would rewrite the whole table for every batch. So a write only add
     <table>/data/<unique name>/*.parquet
     <table>/versions/0000000007.json
 
-Readers let later segments override earlier ones by key. Files are never changed or removed, so a
-write that dies leaves nothing visible, and any earlier version can be read or restored. A table
-has one writer at a time.
+Readers let later segments override earlier ones by key. Files are never changed, so a write that
+dies leaves nothing visible, and any earlier version can be read or restored. Of two writers that
+overlap, the second to publish is refused.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -27,13 +27,17 @@ from pyspark.sql import types as T
 
 from ordermill.operators.keyed import keep_last, upsert, upsert_states
 from ordermill.sources import files
-from ordermill.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from ordermill.sources.buckets import bucket_count, read_bucketed, register_folder, write_bucketed
 
 MAX_SEGMENTS = 16
 # Upserts up to this size are cheap to merge on every read, whatever the table.
 SMALL_UPSERTS_BYTES = 2**28
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job has changed the table since this one read it. This one can simply run again."""
+
+
 @dataclass(frozen=True)
 class Segment:
     """A folder of rows with distinct keys, hashed into ``buckets`` files by key if that is set."""
@@ -50,6 +54,7 @@ class Version:
     ``marks`` say how far each writer has come and are handed on from version to version. Being
     published together with the rows, they are what a restarted job resumes from. ``note`` describes
     this write alone. ``changed_in`` is the number of the last version that changed any row.
+    ``rewritten`` names, by their paths, the segments of earlier versions that others now stand for.
     """
 
     number: int
@@ -57,13 +62,15 @@ class Version:
     segments: tuple[Segment, ...]
     marks: Mapping[str, Any]
     note: Mapping[str, Any]
+    rewritten: Mapping[str, Segment] = field(default_factory=dict)
 
 
 class StoredTable:
     """The table in the folder ``path``, which is created empty unless it exists.
 
     Without a ``key`` nothing overrides anything, and an upsert is an append. Compaction orders each
-    file by ``sort_by``, so that filters on these columns skip most of it.
+    file by ``sort_by``, so that filters on these columns skip most of it. Upserts are written in
+    the buckets of the first segment, which has them from the start if the table is ``bucketed``.
     """
 
     def __init__(
@@ -73,13 +80,18 @@ class StoredTable:
         schema: T.StructType,
         key: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        bucketed: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self.sort_by = list(sort_by or key)
-        self.on_publish: Callable[[], None] = lambda: None
+        self._bucketed = bucketed
+        # Spark sees that a union of segments keeps their buckets only if the key is renamed in it.
+        self._aliases = {column: f"stored_{column}" for column in key}
+        self._same_key = " AND ".join(map(" = ".join, self._aliases.items()))
+        self._built_on: int | None = None
         self._versions: dict[int, Version] = {}
         self._latest_seen = files.count_matches(spark, f"{self.path}/versions", "*.json") - 1
         if self._latest_seen < 0:
@@ -101,6 +113,9 @@ class StoredTable:
         if number not in self._versions:
             entry = json.loads(files.read_text(self.spark, self._version_path(number)))
             entry["segments"] = tuple(Segment(**segment) for segment in entry["segments"])
+            entry["rewritten"] = {
+                old: Segment(**s) for old, s in entry.get("rewritten", {}).items()
+            }
             self._versions[number] = Version(**entry)
         return self._versions[number]
 
@@ -116,8 +131,9 @@ class StoredTable:
         """The rows of some segments, later ones overriding earlier ones.
 
         The first segment is the large one. It is only filtered by the keys of the others, which
-        takes no shuffle of it if they are few enough to broadcast or if it is bucketed.
+        takes no shuffle at all if it is bucketed, and none of it if they are few.
         """
+        segments = self._standing_for(segments)
         if not segments:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if len(segments) == 1:
@@ -125,11 +141,60 @@ class StoredTable:
         if not self.key:
             folders = (files.literal_path(self._location(segment.path)) for segment in segments)
             return self.spark.read.schema(self.schema).parquet(*folders)
-        changes = self._stack(segments[1:])
-        latest = changes if len(segments) == 2 else keep_last(changes, self.key, ["step"])
-        # A bucket's share of the changed keys fits a hash table, which spares sorting the bucket.
-        keys = changes.hint("shuffle_hash") if segments[0].buckets else changes
-        return upsert(self._scan(segments[0]), latest.drop("step"), self.key, keys_of=keys)
+        base, *upserts = segments
+        changes = self.stack(upserts).withColumnsRenamed(self._aliases)
+        changed = list(self._aliases.values())
+        latest = changes if len(upserts) == 1 else keep_last(changes, changed, ["step"])
+        keys = changes.hint("shuffle_hash") if _keys_fit_in_memory(base, upserts) else changes
+        target = self._scan(base).withColumnsRenamed(self._aliases)
+        return upsert(target, latest.drop("step"), changed, keys_of=keys).toDF(*self.schema.names)
+
+    def beside(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the current row with the key of each of ``rows``, as a struct that is null if none.
+
+        If the table is bucketed, only ``rows`` are shuffled.
+        """
+        keys = (F.col(column).alias(alias) for column, alias in self._aliases.items())
+        stored = self.read().select(*keys, F.struct("*").alias(name))
+        return rows.join(stored, F.expr(self._same_key), "left").drop(*self._aliases.values())
+
+    def select_statement(self) -> str:
+        """The same as :meth:`read` of a keyed table, as SQL that a lasting view can hold."""
+        columns = ", ".join(self.schema.names)
+        names = [
+            register_folder(self.spark, self.location(s), self.schema, self.key, s.buckets)
+            for s in self.current().segments
+        ]
+        if not names:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        if len(names) == 1:
+            return f"SELECT {columns} FROM {names[0]}"
+        aliases = {column: self._aliases.get(column, column) for column in self.schema.names}
+        renamed = ", ".join(map(" AS ".join, aliases.items()))
+        changes = " UNION ALL ".join(
+            f"SELECT {renamed}, {step} AS step FROM {name}" for step, name in enumerate(names[1:])
+        )
+        changed = ", ".join(self._aliases.values())
+        age = f"row_number() OVER (PARTITION BY {changed} ORDER BY step DESC)"
+        return f"""
+            SELECT {columns} FROM {names[0]}
+            ANTI JOIN (SELECT {changed} FROM ({changes})) ON {self._same_key}
+            UNION ALL SELECT {", ".join(aliases.values())}
+            FROM (SELECT *, {age} AS age FROM ({changes})) WHERE age = 1
+        """
+
+    def stack(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of several segments, with their position from 1 as ``step``."""
+        scans = (
+            self._scan(segment).selectExpr("*", f"{step} AS step")
+            for step, segment in enumerate(self._standing_for(segments), start=1)
+        )
+        return reduce(DataFrame.union, scans)
+
+    def location(self, segment: Segment) -> str:
+        """The folder of a segment."""
+        return self._location(segment.path)
 
     def read_states(self, start: Version, upserts: Sequence[Segment]) -> DataFrame:
         """All states that the table takes from ``start`` through some upserts, in one scan.
@@ -139,28 +204,36 @@ class StoredTable:
         """
         if not upserts:
             return self.read(start).withColumn("states", F.lit(1).cast("bigint"))
-        return upsert_states(self.read(start), self._stack(upserts), self.key, len(upserts))
+        return upsert_states(self.read(start), self.stack(upserts), self.key, len(upserts))
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Refuse the writes of a block if another job has published since the block began.
+
+        No lock is held, so a job that is killed leaves none behind.
+        """
+        self._built_on = self.current().number
+        try:
+            yield
+        finally:
+            self._built_on = None
 
     def stage(self, rows: DataFrame, buckets: int | None = None) -> Segment:
         """Write rows with distinct keys as a segment that no reader sees yet."""
-        folder = self._new_folder()
-        rows = rows.selectExpr(*self.schema.names)
-        if buckets:
-            write_bucketed(rows, self._location(folder), self.key, buckets, self.sort_by)
-        else:
-            rows.write.parquet(self._location(folder))
-        return self._segment(folder, buckets)
+        buckets = buckets or self._buckets()
+        return self._segment(self._write(rows.selectExpr(*self.schema.names), buckets), buckets)
 
     def stage_each(self, rows: DataFrame, label: Column, labels: Sequence[Any]) -> list[Segment]:
         """In one job, write a segment for each of ``labels``, the dates or numbers in ``label``."""
-        folder = self._new_folder()
-        labelled = rows.select(*self.schema.names, label.alias("label"))
-        labelled.write.partitionBy("label").parquet(self._location(folder))
+        buckets = self._buckets()
+        folder = self._write(
+            rows.select(*self.schema.names, label.alias("label")), buckets, "label"
+        )
         paths = [f"{folder}/label={value}" for value in labels]
         for path in paths:
             # A label without rows has no folder yet, and makes an empty segment.
             files.make_folder(self.spark, self._location(path))
-        return [self._segment(path) for path in paths]
+        return [self._segment(path, buckets) for path in paths]
 
     def publish(
         self,
@@ -177,10 +250,11 @@ class StoredTable:
         """Stage and publish rows with distinct keys."""
         return self.publish(self.stage(rows), marks)
 
-    def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Version:
+    def replace(
+        self, rows: DataFrame, marks: Mapping[str, Any] | None = None, buckets: int | None = None
+    ) -> Version:
         """Make ``rows`` the whole content of the table at once, forgetting all earlier marks."""
-        parent = self.current()
-        return self._advance(parent, (self.stage(rows, _buckets_of(parent)),), marks or {})
+        return self._advance(self.current(), (self.stage(rows, buckets),), marks or {})
 
     def adopt(self, parquet_path: str) -> Version:
         """Make existing Parquet data the content of the table, without copying or changing it."""
@@ -189,7 +263,21 @@ class StoredTable:
 
     def restore(self, version: Version) -> Version:
         """Publish the rows and marks of an earlier version again. No data is read or written."""
-        return self._advance(self.current(), version.segments, version.marks)
+        return self._advance(self.current(), self._standing_for(version.segments), version.marks)
+
+    def rewrite_history(self, change: Callable[[DataFrame], DataFrame]) -> list[Segment]:
+        """Apply a change that keeps all keys to every version, in one step for all readers.
+
+        Returns the old segments, which no version reads any longer.
+        """
+        parent = self.current()
+        listed = [s for number in range(parent.number + 1) for s in self.version(number).segments]
+        in_use = dict(zip(listed, self._standing_for(listed)))
+        new = {s: self.stage(change(self._scan(s)), s.buckets) for s in set(in_use.values())}
+        rewritten = {segment.path: new[used] for segment, used in in_use.items()}
+        segments = tuple(new[segment] for segment in parent.segments)
+        self._advance(replace(parent, rewritten=rewritten), segments, parent.marks)
+        return list(new)
 
     def compact(self, buckets: int | None = None) -> Version:
         """Rewrite the table as one segment bucketed by key, by default as suits its size."""
@@ -218,9 +306,8 @@ class StoredTable:
     def _merge_segments(self, parent: Version, keep: int, buckets: int | None) -> Version:
         merged = self.stage(self.read_segments(parent.segments[keep:]), buckets)
         segments = (*parent.segments[:keep], merged)
-        return self._write_version(
-            Version(parent.number + 1, parent.changed_in, segments, parent.marks, {})
-        )
+        merging = replace(parent, number=parent.number + 1, segments=segments, note={})
+        return self._write_version(merging)
 
     def _advance(
         self,
@@ -230,22 +317,41 @@ class StoredTable:
         note: Mapping[str, Any] | None = None,
     ) -> Version:
         number = parent.number + 1
-        return self._write_version(Version(number, number, segments, marks, note or {}))
+        version = Version(number, number, segments, marks, note or {}, parent.rewritten)
+        return self._write_version(version)
 
     def _write_version(self, version: Version) -> Version:
-        entry = json.dumps(asdict(version), indent=1)
-        files.publish_text(self.spark, self._version_path(version.number), entry)
+        refusal = ConcurrentWrite(f"Another job is writing to {self.path}.")
+        if self._built_on not in (None, version.number - 1):
+            raise refusal
+        entry = json.dumps(asdict(version))
+        try:
+            files.publish_text(self.spark, self._version_path(version.number), entry)
+        except FileExistsError as error:
+            raise refusal from error
+        if self._built_on is not None:
+            self._built_on = version.number
         self._versions[version.number] = version
-        self.on_publish()
         return version
 
-    def _stack(self, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of several segments, with their position from 1 as ``step``."""
-        scans = (
-            self._scan(segment).selectExpr("*", f"{step} AS step")
-            for step, segment in enumerate(segments, start=1)
-        )
-        return reduce(DataFrame.union, scans)
+    def _buckets(self) -> int | None:
+        """The number of buckets for the next segment."""
+        version = self.current()
+        if self._bucketed and not version.segments:
+            return bucket_count(self.spark, 0)
+        return _buckets_of(version)
+
+    def _write(self, rows: DataFrame, buckets: int | None, partition_by: str | None = None) -> str:
+        folder = files.new_folder_path(f"{self.path}/data")
+        if buckets:
+            write_bucketed(rows, folder, self.key, buckets, self.sort_by, partition_by)
+        else:
+            rows.write.parquet(folder, partitionBy=partition_by)
+        return folder.removeprefix(f"{self.path}/")
+
+    def _standing_for(self, segments: Sequence[Segment]) -> tuple[Segment, ...]:
+        rewritten = self.current().rewritten
+        return tuple(rewritten.get(segment.path, segment) for segment in segments)
 
     def _scan(self, segment: Segment) -> DataFrame:
         location = self._location(segment.path)
@@ -263,10 +369,12 @@ class StoredTable:
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    @staticmethod
-    def _new_folder() -> str:
-        return f"data/{uuid.uuid4().hex}"
-
 
 def _buckets_of(version: Version) -> int | None:
     return version.segments[0].buckets if version.segments else None
+
+
+def _keys_fit_in_memory(base: Segment, upserts: Sequence[Segment]) -> bool:
+    """True if a bucket's share of the changed keys fits a hash table, which spares sorting it."""
+    changed = sum(segment.byte_count for segment in upserts)
+    return bool(base.buckets) and changed <= base.buckets * SMALL_UPSERTS_BYTES

@@ -18,41 +18,11 @@ from ordermill.sources.table import StoredTable
 from ordermill.streaming.runner import start_stream
 
 DAYS_UNTIL_WEEK_CLOSES = 21
-# The columns that two of the aggregations need in their streams.
-_COMMON_INPUT = ("row_id", "order_date", "customer_name", "sales", "quantity")
-CUSTOMER_VALUE_INPUT = (*_COMMON_INPUT, "order_id", "customer_id", "segment", "profit")
-DROP_QUALITY_INPUT = (*_COMMON_INPUT, "drop_date", "ship_date", "postal_code", "discount")
-
-
-def customer_value(lines: DataFrame) -> DataFrame:
-    """Each customer's lifetime figures, under the name and segment of their latest line.
-
-    Streams cannot count distinct values, so the first sight of each order goes into the aggregation
-    as a row of its own. Orders are deduplicated per input partition first, which spreads the lines
-    of a huge order over many tasks.
-    """
-    order = ["customer_id", "order_id"]
-    new_orders = (
-        lines.select(*order, F.spark_partition_id().alias("salt"))
-        .dropDuplicates()
-        .dropDuplicates(order)
-        .select("customer_id", F.lit(True).alias("new_order"))
-    )
-    latest = F.max(F.struct("order_date", "row_id", "customer_name", "segment"))
-    return (
-        lines.unionByName(new_orders, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            latest.customer_name.alias("customer_name"),
-            latest.segment.alias("segment"),
-            F.count("new_order").alias("order_count"),
-            F.sum("quantity").alias("total_items"),
-            F.sum("sales").alias("total_sales"),
-            F.sum("profit").alias("total_profit"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        )
-    )
+# The columns that :func:`drop_quality` needs in its stream.
+DROP_QUALITY_INPUT = (
+    *("row_id", "order_date", "customer_name", "sales", "quantity"),
+    *("drop_date", "ship_date", "postal_code", "discount"),
+)
 
 
 def _week_start() -> Column:

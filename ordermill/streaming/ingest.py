@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.schema import FILE_RECORDS
 from ordermill.sources.csv_files import FILE_REPORT_SCHEMA, read_csv_files
 from ordermill.sources.files import literal_path
-from ordermill.sources.landing import FILE, identify_file, whole_file_path
+from ordermill.sources.landing import (
+    FILE,
+    FILE_STATUS_SCHEMA,
+    identify_file,
+    list_files,
+    whole_file_path,
+)
 from ordermill.sources.scratch import temporary_dir
 from ordermill.sources.table import StoredTable
 from ordermill.streaming.runner import MicroBatch, start_stream
@@ -32,30 +40,39 @@ class FileIngest:
 
         The file stream only announces arrivals; their content goes through the same splitting
         reader as in the daily job. Files must land whole, for instance by being renamed into place.
+        Those without a byte or outside any drop count as malformed.
         """
         arrivals = (
             self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .schema(FILE_STATUS_SCHEMA)
             .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
             # By default the source would overlook files that land with a time over a week old.
             .option("maxFileAge", "36500d")
             .load(literal_path(landing_dir))
             .selectExpr("_metadata.file_path AS uri")
         )
-        return start_stream(arrivals, self._take_in, f"{self.path}/checkpoint", every)
+        take_in = partial(self._take_in, landing_dir)
+        return start_stream(arrivals, take_in, f"{self.path}/checkpoint", every)
 
-    def _take_in(self, arrivals: DataFrame, batch: MicroBatch) -> None:
+    def _take_in(self, landing_dir: str, arrivals: DataFrame, batch: MicroBatch) -> None:
         # Each part of a file is announced by itself, so the file may have been taken already.
         uri = F.col("uri")
-        new = arrivals.withColumns(identify_file(uri)).join(self.files.read(), FILE, "left_anti")
+        new = self._unseen(arrivals.withColumns(identify_file(uri))).where("drop_date IS NOT NULL")
         paths = {path for (path,) in new.select(whole_file_path(uri)).collect()}
-        if not paths:
-            return
+        # An empty file starts a micro-batch but has no row in it, so only the listing shows it.
+        unreadable = list_files(self.spark, [landing_dir]).where(
+            "drop_date IS NULL OR byte_count = 0"
+        )
+        refused = self._unseen(unreadable).selectExpr(*FILE, "byte_count", "'malformed' AS status")
         with temporary_dir(self.spark, "ingest") as work_dir:
             landed = read_csv_files(self.spark, sorted(paths), work_dir)
             landed.log_malformed()
             batch.upsert(self.records, landed.records)
-            batch.upsert(self.files, landed.files)
+            batch.upsert(self.files, landed.files.unionByName(refused, allowMissingColumns=True))
+
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        seen = self.files.read().select(F.struct(*FILE).alias("seen"))
+        return files.join(seen, F.struct(*FILE) == F.col("seen"), "left_anti")
 
     def describe(self) -> DataFrame:
         """Per file with records in the table: their number, keys, units and absent postal codes."""

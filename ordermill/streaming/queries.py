@@ -15,6 +15,7 @@ from ordermill.sources.datasets import LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS,
 from ordermill.sources.scratch import new_scratch_dir
 from ordermill.sources.table import StoredTable
 from ordermill.streaming import figures
+from ordermill.streaming.customers import CUSTOMER_VALUE_INPUT, LiveCustomerValue
 from ordermill.streaming.ingest import FileIngest
 from ordermill.streaming.runner import keep_table_current, replay
 from ordermill.streaming.upserts import LiveMonthlyRevenue, start_landing_upsert
@@ -23,17 +24,17 @@ from ordermill.warehouse import branch_orders_table
 _MAX_FILES_PER_BATCH = 10_000
 
 
-def _caught_up(running: DataFrame, key: Sequence[str], large_state: bool = False) -> DataFrame:
+def _caught_up(running: DataFrame, key: Sequence[str]) -> DataFrame:
     spark = running.sparkSession
     table = StoredTable(spark, new_scratch_dir(spark, "figures"), running.schema, key)
-    keep_table_current(running, table, large_state=large_state).awaitTermination()
+    keep_table_current(running, table).awaitTermination()
     return table.read()
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the landed files a third at a time, and describe the records stored from each."""
     landing_dir = land_files(spark, data_dir)
-    third = math.ceil(files.count_matches(spark, landing_dir, "*/*/part=*") / 3)
+    third = math.ceil(files.count_matches(spark, landing_dir, "*/file_name=*") / 3)
     ingest = FileIngest(spark, new_scratch_dir(spark, "ingest"))
     ingest.start(landing_dir, min(max(third, 1), _MAX_FILES_PER_BATCH)).awaitTermination()
     return ingest.describe()
@@ -55,8 +56,9 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's lifetime value after the order lines have been streamed in."""
-    lines = replay(spark, RAW_ORDERS, data_dir, figures.CUSTOMER_VALUE_INPUT)
-    return _caught_up(figures.customer_value(lines), ["customer_id"], large_state=True)
+    live = LiveCustomerValue(spark, new_scratch_dir(spark, "value"))
+    live.start(replay(spark, RAW_ORDERS, data_dir, CUSTOMER_VALUE_INPUT)).awaitTermination()
+    return live.read()
 
 
 def stream_weekly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,10 @@ from ordermill.session import session_settings
 from ordermill.sources import files
 from ordermill.sources.datasets import Dataset
 from ordermill.sources.scratch import new_scratch_dir, store
-from ordermill.sources.table import StoredTable
+from ordermill.sources.table import StoredTable, Version
 
 _REPLAY_FILE_ROWS = 50_000
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state would cost a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STREAM_MARK = "stream:"
 
 
 @dataclass(frozen=True)
@@ -56,7 +49,12 @@ class MicroBatch:
 
     @property
     def _mark(self) -> str:
-        return f"stream:{self.stream_id}"
+        return _STREAM_MARK + self.stream_id
+
+
+def is_fed_by_stream(version: Version) -> bool:
+    """True if a stream has written to the table up to this version."""
+    return any(name.startswith(_STREAM_MARK) for name in version.marks)
 
 
 def start_stream(
@@ -86,12 +84,12 @@ def start_stream(
 
 
 def keep_table_current(
-    figures: DataFrame, table: StoredTable, every: str | None = None, large_state: bool = False
+    figures: DataFrame, table: StoredTable, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the groups of a streaming aggregation into a table as they change.
 
-    ``large_state`` keeps state in RocksDB instead of on the heap. Every micro-batch pays for every
-    state partition, so there is one per core (``spark.default.parallelism``) at the first start.
+    Every micro-batch pays for every state partition, so there is one per core
+    (``spark.default.parallelism``) at the first start.
     """
 
     def upsert(changed: DataFrame, batch: MicroBatch) -> None:
@@ -103,7 +101,7 @@ def keep_table_current(
 
     spark = figures.sparkSession
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, settings | (_LARGE_STATE if large_state else {})):
+    with session_settings(spark, settings):
         return start_stream(figures, upsert, f"{table.path}/checkpoint", every)
 
 
@@ -120,11 +118,11 @@ def replay(
     """
     path = dataset.path(data_dir)
     stored = dataset.read(spark, data_dir).select(*columns)
-    if len(stored.inputFiles()) < batches:
+    if files.file_count(stored) < batches:
         path = f"{new_scratch_dir(spark, 'replay')}/rows"
         batch_rows = max(1, math.ceil(stored.count() / batches))
         file_rows = math.ceil(batch_rows / math.ceil(batch_rows / _REPLAY_FILE_ROWS))
         stored = store(stored, path, {"maxRecordsPerFile": str(file_rows)})
-    files_per_batch = max(1, math.ceil(len(stored.inputFiles()) / batches))
+    files_per_batch = max(1, math.ceil(files.file_count(stored) / batches))
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(files.literal_path(path))

@@ -1,7 +1,8 @@
 """Streams in which lines correct earlier lines and may arrive in any order.
 
 Which version of a line is current is kept in stored tables, not in stream state: it starts from a
-warehouse of any size, and no watermark could ever retire it.
+warehouse of any size, and no watermark could ever retire it. These tables are narrow and bucketed
+by key, so a micro-batch reads them in place and shuffles only its own rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from ordermill.operators.keyed import keep_last
 from ordermill.plans.load import to_warehouse
 from ordermill.plans.quarantine import quarantine_rows, quarantine_table
 from ordermill.plans.transform import latest_fitting
+from ordermill.sources.buckets import buckets_for_scan
 from ordermill.sources.scratch import store, temporary_dir
 from ordermill.sources.table import StoredTable
 from ordermill.streaming.runner import MicroBatch, start_stream
@@ -42,19 +44,12 @@ def start_landing_upsert(
     """
     spark = table.spark
     quarantine = quarantine_table(table)
-    applied = StoredTable(
-        spark, f"{table.path}/applied_records", T.StructType.fromDDL(_APPLIED_SCHEMA), ["row_id"]
-    )
-    sequence = F.struct("drop_date", "record_no")
+    schema = T.StructType.fromDDL(_APPLIED_SCHEMA)
+    applied = StoredTable(spark, f"{table.path}/applied_records", schema, ["row_id"], bucketed=True)
 
     def upsert(arrived: DataFrame, batch: MicroBatch) -> None:
-        # Narrowed to the arrived keys first, so that a small micro-batch does not shuffle them all.
-        known = applied.read().join(arrived, "row_id", "left_semi")
-        newer = (
-            latest_fitting(arrived, ["record_no"])
-            .join(known.select("row_id", sequence.alias("applied")), "row_id", "left")
-            .where(F.isnull("applied") | (sequence > F.col("applied")))
-            .drop("applied")
+        newer = applied.beside(latest_fitting(arrived, ["record_no"]), "old").where(
+            "old IS NULL OR (drop_date, record_no) > (old.drop_date, old.record_no)"
         )
         with temporary_dir(spark, "upsert") as work_dir:
             newer = store(to_warehouse(newer, F.col("drop_date")), f"{work_dir}/rows")
@@ -69,7 +64,7 @@ class LiveMonthlyRevenue:
     """Monthly totals of a fixed set of ``orders`` and of the staged rows streamed in since.
 
     Each micro-batch adds its lines and takes back the ones that they replace, in whichever month
-    those were. The orders are never copied; only the streamed lines are stored in ``path``.
+    those were. The few columns of the orders that this takes are copied to ``path`` once.
     """
 
     def __init__(self, orders: DataFrame, path: str) -> None:
@@ -78,7 +73,7 @@ class LiveMonthlyRevenue:
         self.totals = StoredTable(
             self.spark, f"{path}/totals", T.StructType.fromDDL(_TOTALS_SCHEMA), ["month"]
         )
-        self.streamed = StoredTable(
+        self.lines = StoredTable(
             self.spark, f"{path}/lines", T.StructType.fromDDL(_LINE_SCHEMA), ["row_id"]
         )
         no_batch = F.lit(None).cast("timestamp_ntz")
@@ -86,8 +81,10 @@ class LiveMonthlyRevenue:
 
     def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of staged rows; those that do not fit are ignored."""
+        if not self.lines.current().segments:
+            self.lines.replace(self._initial, buckets=buckets_for_scan(self._initial))
         if not self.totals.current().segments:
-            self.totals.replace(_add_up(self._initial.withColumn("lines", F.lit(1))))
+            self.totals.replace(_add_up(self.lines.read().withColumn("lines", F.lit(1))))
         lines = self._as_lines(staged.where(fits()))
         return start_stream(lines, self._update, f"{self.path}/checkpoint", every)
 
@@ -106,16 +103,12 @@ class LiveMonthlyRevenue:
         )
 
     def _as_lines(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", order_month()).select(*self.streamed.schema.names)
+        return rows.withColumn("month", order_month()).select(*self.lines.schema.names)
 
     def _update(self, arrived: DataFrame, batch: MicroBatch) -> None:
         # Initial lines have no batch_at, and so are older than any streamed line.
-        known = self._initial.union(self.streamed.read()).join(arrived, "row_id", "left_semi")
-        old, new = (
-            keep_last(lines, ["row_id"], ["batch_at"]).selectExpr("row_id", f"struct(*) AS {name}")
-            for lines, name in ((known, "old"), (arrived, "new"))
-        )
-        swaps = new.join(old, "row_id", "left").where("(old.batch_at >= new.batch_at) IS NOT TRUE")
+        new = keep_last(arrived, ["row_id"], ["batch_at"]).selectExpr("row_id", "struct(*) AS new")
+        swaps = self.lines.beside(new, "old").where("(old.batch_at >= new.batch_at) IS NOT TRUE")
         with temporary_dir(self.spark, "revenue") as work_dir:
             swaps = store(swaps, f"{work_dir}/swaps")
             added = swaps.selectExpr("new.month", "1", "new.quantity", "new.sales", "new.profit")
@@ -123,7 +116,7 @@ class LiveMonthlyRevenue:
                 "old.month", "-1", "-bigint(old.quantity)", "-old.sales", "-old.profit"
             )
             batch.replace(self.totals, _add_up(self.totals.read().union(added).union(taken_back)))
-            batch.upsert(self.streamed, swaps.select("new.*"))
+            batch.upsert(self.lines, swaps.select("new.*"))
 
 
 def _add_up(lines: DataFrame) -> DataFrame:

@@ -10,19 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.reports.views import VIEWS
 from ordermill.schema import ORDERS
+from ordermill.sources import files
 from ordermill.sources.datasets import RAW_ORDERS
+from ordermill.sources.literals import sql_text
+from ordermill.sources.lookup import Lookups
 from ordermill.sources.scratch import new_scratch_dir
-from ordermill.sources.table import StoredTable
+from ordermill.sources.table import StoredTable, Version
 
 TABLE_NAME = "raw_orders"
 SCHEMA_NAME = "sales"
-# The session setting that says for which table and version the names stand at present.
-_SHOWN = "ordermill.warehouse.shown"
+_LASTING_NAME = f"{SCHEMA_NAME}.{TABLE_NAME}"
+# The property of that name which says for the table in which folder it stands.
+_FOLDER = "ordermill.folder"
+
+
+class _OrdersTable(StoredTable):
+    """Takes its lookups and its SQL name along with every version, whichever job writes it."""
+
+    def _write_version(self, version: Version) -> Version:
+        Lookups(self).cover(version)
+        super()._write_version(version)
+        refresh_name(self)
+        return version
 
 
 def orders_table(spark: SparkSession, table_dir: str) -> StoredTable:
     """The order table in ``table_dir``, keyed by ``row_id``; created empty unless it exists."""
-    return StoredTable(spark, table_dir, ORDERS, key=["row_id"], sort_by=["order_date"])
+    return _OrdersTable(spark, table_dir, ORDERS, ["row_id"], ["order_date"], bucketed=True)
+
+
+def refresh_name(table: StoredTable) -> None:
+    """Point ``sales.raw_orders`` at the table's current version in one step, if it is its name."""
+    if _has_the_name(table):
+        table.spark.sql(f"ALTER VIEW {_LASTING_NAME} AS {table.select_statement()}")
+
+
+def _has_the_name(table: StoredTable) -> bool:
+    spark = table.spark
+    if not spark.catalog.tableExists(_LASTING_NAME):
+        return False
+    named = spark.sql(f"SHOW TBLPROPERTIES {_LASTING_NAME} ('{_FOLDER}')").first()
+    return named.value == files.qualified(spark, table.path)
 
 
 def open_orders_table(spark: SparkSession, table_dir: str) -> StoredTable:
@@ -43,43 +71,46 @@ def branch_orders_table(spark: SparkSession, data_dir: str) -> StoredTable:
 
 
 class Warehouse:
-    """Makes an order table and its views queryable by name in the table's Spark session.
+    """Makes an order table and its views lasting objects of the catalog, in the schema ``sales``.
 
-    The names follow every write made through ``table`` at once, and :meth:`sql` also picks up the
-    writes of other jobs. Setting a warehouse up again changes no data.
+    Every session that shares the catalog can query them, and they follow all writes to the table.
+    The table's own session may also leave out the schema. A catalog has one such warehouse at a
+    time. Setting it up again changes no data.
     """
 
     def __init__(self, table: StoredTable) -> None:
         self.table = table
-        table.on_publish = self.refresh
-        self.refresh()
+        spark = table.spark
+        # The schema holds only views, so nothing is ever stored in its folder.
+        unused = sql_text(files.qualified(spark, f"{table.path}/schema"))
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {SCHEMA_NAME} LOCATION {unused}")
+        self._take_name()
+        for name, view in VIEWS.items():
+            if not spark.catalog.tableExists(f"{SCHEMA_NAME}.{name}"):
+                spark.sql(f"CREATE VIEW {SCHEMA_NAME}.{name} AS {view.statement(_LASTING_NAME)}")
+        for name in (TABLE_NAME, *VIEWS):
+            spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {SCHEMA_NAME}.{name}")
 
     @classmethod
     def set_up(cls, spark: SparkSession, table_dir: str) -> Warehouse:
         """Create the order table in ``table_dir`` unless it exists, and define the views."""
         return cls(orders_table(spark, table_dir))
 
-    def refresh(self) -> None:
-        """Point all ten names at the current version of the table."""
-        spark, version = self.table.spark, self.table.current()
-        wanted = f"{self.table.path}@{version.number}"
-        if spark.conf.get(_SHOWN, None) == wanted:
-            return
-        # SQL could insert into a bare Parquet scan, behind the table's back, but not into this.
-        orders = self.table.read(version).select(*ORDERS.names)
-        named = {TABLE_NAME: orders, **{name: view(orders) for name, view in VIEWS.items()}}
-        has_schema = spark.conf.get("spark.sql.globalTempDatabase") == SCHEMA_NAME
-        for name, rows in named.items():
-            rows.createOrReplaceTempView(name)
-            if has_schema:
-                rows.createOrReplaceGlobalTempView(name)
-        spark.conf.set(_SHOWN, wanted)
-
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a Spark SQL statement on the current rows, with values for its ``:name`` markers."""
-        self.refresh()
+        if not _has_the_name(self.table) or self._named != self.table.current():
+            self._take_name()
         return self.table.spark.sql(statement, dict(parameters or {}))
 
+    def _take_name(self) -> None:
+        spark, self._named = self.table.spark, self.table.current()
+        select, folder = self.table.select_statement(), files.qualified(spark, self.table.path)
+        verb = "ALTER" if spark.catalog.tableExists(_LASTING_NAME) else "CREATE"
+        spark.sql(f"{verb} VIEW {_LASTING_NAME} AS {select}")
+        spark.sql(
+            f"ALTER VIEW {_LASTING_NAME} SET TBLPROPERTIES ('{_FOLDER}' = {sql_text(folder)})"
+        )
+
     def describe(self) -> DataFrame:
         """The type, width and size of the table and of each view, as queried by name."""
         described = []
@@ -94,3 +125,17 @@ class Warehouse:
                 )
             )
         return reduce(DataFrame.union, described)
+
+
+def control_totals(reader: SparkSession) -> DataFrame:
+    """The rows and one total of the table and each view, as any session finds them by name."""
+    summed = {
+        TABLE_NAME: "sales", **dict.fromkeys(VIEWS, "total_revenue"), "data_quality": "total_rows"
+    }
+    selects = (
+        f"""SELECT '{SCHEMA_NAME}.{name}' AS object_name, count(*) AS row_count,
+                   CAST(coalesce(sum({column}), 0) AS decimal(22,4)) AS total
+            FROM {SCHEMA_NAME}.{name}"""
+        for name, column in summed.items()
+    )
+    return reader.sql(" UNION ALL ".join(selects))

@@ -12,7 +12,8 @@ from ordermill.plans.duckdb_sql import RELOADED_ORDERS
 from tests.support import assert_same_rows, expected_rows, physical_plan
 
 QUERIES = named_queries()
-# Tested by their error bounds or on held-out data instead; the reload's stamp is the time of day.
+# Tested by their error bounds or on held-out data instead; the reload's stamp is the time of day,
+# and the values of the star schema's keys are arbitrary.
 WITHOUT_STATEMENT = {
     "approx_amount_quantiles",
     "approx_distinct_rollup",
@@ -27,6 +28,7 @@ WITHOUT_STATEMENT = {
     "product_recommendations",
     "repeat_purchase_model",
     "revenue_forecast",
+    "star_schema_build",
 }
 
 
@@ -51,6 +53,7 @@ def test_query_matches_its_statement_without_cross_join_or_udf(spark, data_dir,
 @pytest.mark.parametrize(
     "name",
     [
+        "customer_data_erasure",
         "daily_sales_load",
         "incremental_daily_summary",
         "load_restart",

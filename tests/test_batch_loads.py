@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ordermill.plans import validate
+from ordermill.plans.erasure import erase_lapsed_customers
 from ordermill.plans.load import OnUnfit, batch_log, load_batches, rerun_batch, validate_batches
 from ordermill.plans.migrate import import_orders
 from ordermill.plans.quarantine import load_with_quarantine, quarantine_table
@@ -15,6 +18,7 @@ from ordermill.plans.recovery import restart_drill, roll_back
 from ordermill.plans.summary import StoredDailySummary
 from ordermill.reports.views import daily_summary
 from ordermill.schema import FIELD_NAMES
+from ordermill.sources.lookup import Lookups
 from ordermill.sources.table import StoredTable
 from tests.support import (
     Stopped,
@@ -90,20 +94,86 @@ def test_rollback_restores_overwritten_rows_and_lets_batches_load_again(table, b
     roll_back(table, night(3) - dt.timedelta(seconds=1))
     rows = values(table.read(), "row_id", "quantity", "loaded_at")
     assert rows == [(1, 1, night(2)), (2, 1, night(2))]
+    assert values(batch_log(table).read(), "status") == ["loaded", "rolled_back", "rolled_back"]
     assert [load.batch_at for load in load_batches(table, batches)] == [night(3), night(4)]
     roll_back(table, night(1))
     assert table.read().isEmpty()
 
 
-def test_the_restart_drill_leaves_written_files_that_never_show(table, batches):
+def test_an_earlier_or_changed_batch_is_loaded_but_overwrites_no_newer_row(spark, table, batches):
+    load_batches(table, batches)
+    late = staged_rows(spark, staged(1, 1, quantity=7), staged(8, 1, quantity=7), staged(9, 3))
+    loads = load_batches(table, batches.union(late))
+    assert [load.batch_at for load in loads] == [night(1), night(3)]
+    assert values(table.read(), "row_id", "quantity", "loaded_at") == [
+        (1, 1, night(4)),
+        (2, 9, night(3)),
+        (3, 1, night(4)),
+        (8, 7, night(1)),
+        (9, 1, night(3)),
+    ]
+
+
+def test_the_restart_drill_kills_a_real_write_inside_the_parquet_writer(
+    table, batches, monkeypatch
+):
+    deaths, stage_each = [], StoredTable.stage_each
+
+    def watched(*args, **kwargs):
+        try:
+            return stage_each(*args, **kwargs)
+        except Py4JJavaError as error:
+            deaths.append(str(error))
+            raise
+
+    monkeypatch.setattr(StoredTable, "stage_each", watched)
     phases = values(restart_drill(table, batches), "phase", "row_count", "last_loaded_at")
     assert phases == [("restarted", 3, night(4)), ("stopped", 3, night(3))]
-    published = {
-        Path(table.path, segment.path)
-        for number in range(table.current().number + 1)
-        for segment in table.version(number).segments
-    }
-    assert {file.parent for file in Path(table.path).rglob("*.parquet")} - published
+    assert len(deaths) == 1 and "ParquetWriteSupport.write" in deaths[0]
+    finished = [(folder / "_SUCCESS").exists() for folder in Path(table.path, "data").iterdir()]
+    assert sorted(finished) == [False, True, True]
+
+
+def test_rollback_after_a_quarantine_load_keeps_the_earlier_drops(spark, table):
+    records = landed_rows(spark, landed(1, 2, 1), landed(2, 3, 2), landed(3, 4, 1, quantity=4))
+    load_with_quarantine(table, records)
+    roll_back(table, dt.datetime(2025, 7, 3, 12))
+    assert values(table.read(), "row_id", "quantity") == [(1, 1), (2, 1)]
+
+
+def test_lookups_follow_loads_rollbacks_and_compaction(spark, table, batches):
+    lookups, first_of_march = Lookups(table), dt.date(2024, 3, 1)
+    table.upsert(order_rows(spark, order(1), order(5)))
+    with pytest.raises(ValueError, match="not set up"):
+        lookups.find("order_id", "O-1")
+    lookups.set_up()
+    load_batches(table, batches)
+    assert values(lookups.find("order_date", first_of_march), "row_id") == [5]
+    assert lookups.find("order_id", "O-2").isEmpty()
+    roll_back(table, night(3))
+    assert values(lookups.find("order_id", "O-2"), "row_id") == [3]
+    table.compact()
+    assert values(lookups.find("order_date", first_of_march), "row_id") == [1, 3, 5]
+
+
+def test_erasure_reaches_every_version_and_file(spark, table, tmp_path):
+    lapsed = {"customer_id": "C-9", "customer_name": "Bo Gone", "order_date": "2023-01-01"}
+    order_rows(spark, order(1), order(2, **lapsed)).write.parquet(f"{tmp_path}/given")
+    start = table.adopt(f"{tmp_path}/given")
+    Lookups(table).set_up()
+    load_batches(table, staged_rows(spark, staged(2, 2), staged(3, 2, **lapsed)))
+
+    to_purge = erase_lapsed_customers(table, dt.date(2024, 3, 1))
+
+    assert to_purge == [f"file:{tmp_path}/given"] and (tmp_path / "given").exists()
+    shown = ["row_id", "customer_name", "postal_code"]
+    assert values(table.read(start), *shown) == [(1, "Ann Lee", "01234"), (2, "ERASED", None)]
+    assert values(Lookups(table).find("customer_id", "C-9"), *shown) == [(3, "ERASED", None)]
+    stored = (pq.ParquetFile(file).read() for file in Path(table.path).rglob("*.parquet"))
+    assert not any("Bo Gone" in str(rows.to_pydict()) for rows in stored)
+    assert erase_lapsed_customers(table, dt.date(2024, 3, 1)) == []
+    roll_back(table, night(1))
+    assert values(table.read(), "customer_name") == ["Ann Lee", "ERASED"]
 
 
 def test_the_stored_summary_follows_lines_that_move_to_other_days(spark, table, batches):

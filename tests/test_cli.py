@@ -18,7 +18,8 @@ def test_from_setup_through_a_failed_load_to_rollback_and_export(spark, landing,
     upload(landing, 2, "sales.csv", HEADER_LINE, csv_line(2, sales=23.456))
     upload(landing, 3, "sales.csv", "nonsense")
 
-    assert main(["setup", table_dir, "--from-parquet", old_system, "--buckets", "2"]) == 0
+    options = ["--from-parquet", old_system, "--buckets", "2", "--lookups"]
+    assert main(["setup", table_dir, *options]) == 0
     assert main(["load", str(landing), table_dir, "--run-date", "2025-07-02"]) == 0
     assert main(["load", str(landing), table_dir, "--run-date", "2025-07-03"]) == 1
     assert main(["compact", table_dir]) == 0
@@ -26,6 +27,10 @@ def test_from_setup_through_a_failed_load_to_rollback_and_export(spark, landing,
         (["runs", table_dir], "malformed_file"),
         (["sql", table_dir, "SELECT total_revenue FROM sales.monthly_summary"], "123.46"),
         (["dashboard", table_dir], "123.46"),
+        (["unloaded", table_dir], "drop_date=2025-07-03/sales.csv"),
+        (["lookup", table_dir, "order_date", "2024-03-01"], "23.456"),
+        (["erase", table_dir, "--cutoff", "2024-01-01"], f"{table_dir}/cleaned"),
+        (["star", table_dir, f"{tmp_path}/star"], ""),
     ):
         capsys.readouterr()
         assert main(command) == 0

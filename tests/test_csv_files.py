@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import re
 from random import Random
 
 import pytest
@@ -10,11 +11,20 @@ import pytest
 from ordermill.functions.text import MISSING_TOKENS
 from ordermill.schema import FIELD_NAMES, HEADER_LINE, LANDED_LINES
 from ordermill.session import session_settings
-from ordermill.sources.csv_files import read_csv_files
+from ordermill.sources.csv_files import parse_csv_files, read_csv_files
 from ordermill.sources.export import export_csv, read_export
 from ordermill.sources.landing import deliver_files
 from ordermill.sources.literals import literal_rows
-from tests.support import csv_line, file_lines, july, order, order_rows, upload, values
+from tests.support import (
+    csv_line,
+    file_lines,
+    july,
+    order,
+    order_rows,
+    physical_plan,
+    upload,
+    values,
+)
 
 MALFORMED = {
     "no_bytes": [],
@@ -148,6 +158,40 @@ def test_delivered_parts_add_up_to_the_file_and_keep_its_name(spark, landing, re
     )
 
 
+def test_names_too_long_for_one_folder_are_delivered_too(spark, landing, read):
+    names = ["a.csv", "売" * 66 + ".c", "売" * 66 + ".d", "x" * 230 + "._COPYING_y"]
+    lines = [row for name in names for row in file_lines(2, name, HEADER_LINE, csv_line(1))]
+    deliver_files(literal_rows(spark, lines, LANDED_LINES), str(landing))
+    assert values(read().records, "file_name") == sorted(names)
+
+
+def test_bytes_that_are_not_utf8_are_located_and_a_stray_file_is_malformed(landing, read):
+    lines = [HEADER_LINE, csv_line(1), "", csv_line(2, city="Köln"), csv_line(3, city="Nîmes")]
+    path = upload(landing, 2, "latin.csv", *lines)
+    path.write_bytes(path.read_text().encode("latin-1"))
+    upload(landing, 2, "sound.csv", HEADER_LINE, csv_line(7, city="\N{REPLACEMENT CHARACTER}"))
+    (landing / "stray.csv").write_text(f"{HEADER_LINE}\n{csv_line(8)}\n")
+
+    landed = read(lines_per_block=2)
+
+    assert values(landed.records, "row_id") == [7]
+    report = landed.encoding_report()
+    assert values(report, "status", "drop_date", "bad_lines", "first_bad_line") == [
+        ("malformed", None, 0, None),
+        ("not_utf8", july(2), 2, 4),
+        ("ok", july(2), 0, None),
+    ]
+
+
+def test_stored_blocks_are_not_shuffled_again(spark, landing, tmp_path):
+    upload(landing, 2, "a.csv", HEADER_LINE, csv_line(1, city='"Oak\nton"'))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = parse_csv_files(spark, [str(landing)], f"{tmp_path}/work", 2).records
+        shuffled = re.findall(r"\) \w*Exchange\n(Input.*)", physical_plan(records))
+        assert shuffled and not any("content" in columns for columns in shuffled)
+        assert values(records, "city") == ["Oak\nton"]
+
+
 def test_compressed_files_are_read_and_unfinished_uploads_are_not(landing, read):
     unfinished = upload(landing, 2, "_sales.csv", HEADER_LINE, csv_line(1))
     unfinished.with_name("sales.csv.gz").write_bytes(gzip.compress(unfinished.read_bytes()))

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
-from ordermill.plans.daily import run_daily_load, run_log
+from ordermill.plans.arrivals import unloaded_files
+from ordermill.plans.daily import latest_runs, run_daily_load, run_log
+from ordermill.plans.recovery import roll_back
 from ordermill.plans.release import check_release
 from ordermill.plans.reload import reload_table
 from ordermill.schema import HEADER_LINE
 from ordermill.sources.table import StoredTable
+from ordermill.warehouse import Warehouse
 from tests.support import Stopped, csv_line, july, order, order_rows, stop_before, upload, values
 
 COUNTS = ["raw_rows", "clean_rows", "inserted_rows", "updated_rows", "table_rows"]
@@ -32,7 +36,7 @@ def assert_both_drops_are_loaded(table):
     second, third = dt.datetime(2025, 7, 2), dt.datetime(2025, 7, 3)
     rows = values(table.read(), "row_id", "quantity", "loaded_at")
     assert rows == [(1, 2, second), (2, 3, third), (3, 1, third)]
-    assert values(run_log(table.spark, table.path).read(), "drop_date", "status", *COUNTS) == [
+    assert values(latest_runs(table.spark, table.path), "drop_date", "status", *COUNTS) == [
         (july(2), "loaded", 3, 2, 2, 0, 2),
         (july(3), "loaded", 2, 2, 1, 1, 3),
     ]
@@ -80,10 +84,80 @@ def test_a_faulty_drop_changes_nothing_and_blocks_later_ones(run, landing, table
 
 def test_a_mended_drop_releases_those_behind_it(run, landing, table, two_drops):
     upload(landing, 2, "c.csv", "nonsense")
+    upload(landing, 2, "_draft.csv", HEADER_LINE, csv_line(7))
+    (landing / "README.txt").write_text("not a drop")
     assert not any(drop.succeeded for drop in run())
+    assert not list(Path(table.path).glob("cleaned/*"))
+    skipped = [("README.txt", "stray"), ("drop_date=2025-07-02/_draft.csv", "hidden")]
+    assert values(unloaded_files(table).read(), "path", "reason") == [
+        *skipped,
+        *((f"drop_date=2025-07-02/{name}.csv", "failed") for name in "abc"),
+        ("drop_date=2025-07-03/a.csv", "blocked"),
+    ]
     upload(landing, 2, "c.csv", HEADER_LINE)
     assert all(drop.succeeded for drop in run())
     assert_both_drops_are_loaded(table)
+    assert values(unloaded_files(table).read(), "path", "reason") == skipped
+
+
+def test_late_and_replaced_files_are_loaded_but_overwrite_no_newer_row(run, landing, table):
+    upload(landing, 3, "a.csv", HEADER_LINE, csv_line(1, quantity=3))
+    upload(landing, 4, "a.csv", HEADER_LINE, csv_line(2, quantity=4), csv_line(3, quantity=4))
+    upload(landing, 5, "a.csv", HEADER_LINE, csv_line(3, quantity=5))
+    run()
+    upload(landing, 2, "a.csv", HEADER_LINE, csv_line(1, quantity=2), csv_line(4, quantity=2))
+    upload(landing, 3, "b.csv", HEADER_LINE, csv_line(2, quantity=3), csv_line(5, quantity=3))
+    upload(landing, 4, "a.csv", HEADER_LINE, csv_line(2, quantity=9), csv_line(3, quantity=9))
+
+    outcomes = [(drop.drop_date.day, drop.inserted_rows, drop.updated_rows) for drop in run()]
+
+    assert outcomes == [(2, 1, 0), (3, 1, 1), (4, 0, 1)]
+    assert values(table.read(), "row_id", "quantity") == [(1, 3), (2, 9), (3, 5), (4, 2), (5, 3)]
+    assert run() == []
+
+
+def test_the_log_tells_zero_records_from_duplicates(spark, run, landing, table):
+    zero = csv_line(1, sales=0, profit=0)
+    upload(landing, 2, "a.csv", HEADER_LINE, csv_line(1), zero, zero, csv_line(2), csv_line(2))
+    run()
+    figures = ["raw_rows", "zero_rows", "duplicate_rows", "clean_rows", "removed_pct"]
+    assert values(run_log(spark, table.path).read(), *figures) == [(5, 2, 1, 2, 60)]
+    (cleaned,) = Path(table.path).glob("cleaned/*")
+    assert values(spark.read.parquet(str(cleaned)), "row_id") == [1, 2]
+
+
+def test_any_session_sees_loads_and_rollbacks_under_the_lasting_names(spark, run, table, two_drops):
+    reader = spark.newSession()
+
+    def answers():
+        months = reader.sql("SELECT * FROM sales.monthly_summary ORDER BY month DESC LIMIT 6")
+        return (
+            months.first().total_units,
+            reader.sql("SELECT * FROM sales.data_quality").first().total_rows,
+            reader.sql("SELECT total_revenue FROM sales.category_performance").first()[0],
+            spark.sql("SELECT total_rows FROM data_quality").first()[0],
+        )
+
+    Warehouse.set_up(spark, table.path)
+    run()
+    assert answers() == (6, 3, 300, 3)
+    roll_back(table, dt.datetime(2025, 7, 2, 12))
+    assert answers() == (3, 2, 200, 2)
+    logged = values(latest_runs(spark, table.path), "drop_date", "status")
+    assert logged == [(july(2), "loaded"), (july(3), "rolled_back")]
+
+
+def test_a_late_file_after_a_reload_overwrites_no_newer_row(run, landing, table, two_drops):
+    reload_table(table, str(landing))
+    upload(landing, 2, "c.csv", HEADER_LINE, csv_line(2, quantity=7), csv_line(4, quantity=7))
+    run()
+    assert values(table.read(), "row_id", "quantity") == [(1, 2), (2, 3), (3, 1), (4, 7)]
+
+
+def test_a_file_that_is_not_utf8_fails_its_drop(run, landing):
+    path = upload(landing, 2, "a.csv", HEADER_LINE, csv_line(1, customer_name="Renée"))
+    path.write_bytes(path.read_text().encode("latin-1"))
+    assert [(drop.status, drop.reason) for drop in run()] == [("failed", "malformed_file")]
 
 
 def test_a_failed_validation_is_recorded_but_undoes_and_blocks_nothing(run, landing, table):

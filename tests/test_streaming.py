@@ -9,20 +9,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.plans.quarantine import quarantine_table
-from ordermill.schema import HEADER_LINE
+from ordermill.plans.recovery import roll_back
+from ordermill.schema import HEADER_LINE, LANDED_LINES
+from ordermill.session import session_settings
 from ordermill.sources import files
 from ordermill.sources.datasets import RAW_ORDERS
+from ordermill.sources.landing import deliver_files
+from ordermill.sources.literals import literal_rows
+from ordermill.sources.scratch import store
 from ordermill.sources.table import StoredTable
-from ordermill.streaming import figures
+from ordermill.streaming import customers, figures, upserts
+from ordermill.streaming.customers import LiveCustomerValue
 from ordermill.streaming.ingest import FileIngest
 from ordermill.streaming.runner import keep_table_current, replay
 from ordermill.streaming.upserts import LiveMonthlyRevenue, start_landing_upsert
 from tests.support import (
     csv_line,
+    file_lines,
     landed,
     landed_rows,
     order,
     order_rows,
+    physical_plan,
     staged,
     staged_rows,
     stop_before,
@@ -68,6 +76,26 @@ def test_each_file_is_ingested_once(spark, landing, tmp_path, kill_and_resume, p
     assert values(ingest.files.read(), "status") == ["malformed", "ok", "ok"]
 
 
+def test_no_single_file_stops_the_ingest_or_goes_unreported(spark, landing, tmp_path):
+    ingest, long_name = FileIngest(spark, f"{tmp_path}/ingest"), "売" * 66 + ".c"
+    lines = literal_rows(spark, file_lines(2, long_name, HEADER_LINE, csv_line(1)), LANDED_LINES)
+    deliver_files(lines, str(landing))
+    latin = upload(landing, 3, "latin.csv", HEADER_LINE, csv_line(2, city="Köln"))
+    latin.write_bytes(latin.read_text().encode("latin-1"))
+    (landing / "README.txt").write_text("not a drop")
+    ingest.start(str(landing)).awaitTermination()
+    upload(landing, 3, "nothing.csv")
+    ingest.start(str(landing)).awaitTermination()
+
+    assert values(ingest.records.read(), "file_name", "row_id") == [(long_name, 1)]
+    assert values(ingest.files.read(), "status", "file_name") == [
+        ("malformed", f"file:{landing}/README.txt"),
+        ("malformed", "latin.csv"),
+        ("malformed", "nothing.csv"),
+        ("ok", long_name),
+    ]
+
+
 @pytest.mark.parametrize("publication", [2, 3])
 def test_an_older_record_never_overwrites_a_newer_one(
     spark, table, arrive, kill_and_resume, publication
@@ -80,6 +108,8 @@ def test_an_older_record_never_overwrites_a_newer_one(
 
     assert values(table.read(), "row_id", "quantity") == [(1, 5), (2, 7)]
     assert values(quarantine_table(table).read(), "record_no") == [8]
+    with pytest.raises(ValueError, match="from a stream"):
+        roll_back(table, dt.datetime(2025, 7, 1))
 
 
 @pytest.mark.parametrize("publication", [1, 2])
@@ -97,21 +127,62 @@ def test_live_revenue_takes_back_replaced_lines_once(
     assert totals == [(dt.date(2024, 4, 1), 2, Decimal(8))]
 
 
-def test_an_order_counts_once_although_its_lines_arrive_apart(spark, tmp_path, arrive, monkeypatch):
+@pytest.mark.parametrize("publication", [1, 2])
+def test_an_order_counts_once_although_its_lines_arrive_apart(
+    spark, tmp_path, arrive, kill_and_resume, publication
+):
     latest = order(5, order_date="2024-05-01", customer_name="Ann Ray")
-    running = figures.customer_value(arrive(order_rows(spark, latest, order(1))))
-    stored = StoredTable(spark, f"{tmp_path}/value", running.schema, ["customer_id"])
+    live = LiveCustomerValue(spark, f"{tmp_path}/value")
+    lines = arrive(order_rows(spark, latest, order(1)))
+    kill_and_resume(lambda: live.start(lines), publication)
+    arrive(order_rows(spark, order(9), order(2, order_id="O-2")))
+    live.start(lines).awaitTermination()
+
+    assert values(live.read(), "customer_name", "order_count", "total_sales") == [
+        ("Ann Ray", 2, Decimal(400))
+    ]
+
+
+def test_stream_state_advances_when_a_stored_micro_batch_is_run_again(
+    spark, tmp_path, arrive, monkeypatch
+):
+    running = figures.weekly_region_sales(arrive(order_rows(spark, order(1), order(2))))
+    stored = StoredTable(spark, f"{tmp_path}/weeks", running.schema, ["week_start", "region"])
 
     # Dies after the table has the micro-batch, but before Spark has noted it as done.
     stop_before(monkeypatch, StoredTable, "compact_if_due")
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        keep_table_current(running, stored, large_state=True).awaitTermination()
-    arrive(order_rows(spark, order(9), order(2, order_id="O-2")))
-    keep_table_current(running, stored, large_state=True).awaitTermination()
+        keep_table_current(running, stored).awaitTermination()
+    arrive(order_rows(spark, order(3)))
+    keep_table_current(running, stored).awaitTermination()
 
-    assert values(stored.read(), "customer_name", "order_count", "total_sales") == [
-        ("Ann Ray", 2, Decimal(400))
-    ]
+    assert values(stored.read(), "late_lines") == [3]
+
+
+def test_a_micro_batch_shuffles_its_own_rows_and_no_stored_ones(
+    spark, tmp_path, arrive, monkeypatch
+):
+    plans = {}
+
+    def recording(rows, path):
+        plans[path.rpartition("/")[2]] = physical_plan(rows)
+        return store(rows, path)
+
+    for module in (customers, upserts):
+        monkeypatch.setattr(module, "store", recording)
+    streams = (
+        LiveMonthlyRevenue(order_rows(spark, order(1)), f"{tmp_path}/revenue"),
+        LiveCustomerValue(spark, f"{tmp_path}/value"),
+    )
+    tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": tasks}
+    with session_settings(spark, settings):
+        for day in range(2, 6):
+            arrived = arrive(staged_rows(spark, staged(day, day, order_id=f"O-{day}")))
+            for live in streams:
+                live.start(arrived).awaitTermination()
+    shuffles = {name: plan.count(") Exchange") for name, plan in plans.items()}
+    assert shuffles == {"swaps": 1, "orders": 1}
 
 
 def test_lines_are_late_from_the_moment_their_week_closes(spark, table, arrive):

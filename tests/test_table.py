@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from ordermill.session import session_settings
 from ordermill.sources import files
 from ordermill.sources.scratch import materialize, temporary_dir
-from ordermill.sources.table import MAX_SEGMENTS, StoredTable
+from ordermill.sources.table import MAX_SEGMENTS, ConcurrentWrite, StoredTable
 from tests.support import physical_plan, values
 
 
@@ -85,6 +86,30 @@ def test_a_version_is_never_published_twice(spark, tmp_path):
     assert files.read_text(spark, f"{tmp_path}/1.json") == "first"
 
 
+def test_only_one_of_many_simultaneous_publications_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(10):
+            path = f"{tmp_path}/{number}.json"
+            tries = [pool.submit(files.publish_text, spark, path, str(n)) for n in range(8)]
+            winners = [str(n) for n, attempt in enumerate(tries) if not attempt.exception()]
+            assert winners == [files.read_text(spark, path)]
+
+
+def test_the_second_of_two_overlapping_writers_is_refused(reopen, rows):
+    slow, quick = reopen(), reopen()
+    with slow.writing():
+        segment = slow.stage(rows(0, 1, 1))
+        quick.upsert(rows(0, 1, 2))
+        with pytest.raises(ConcurrentWrite):
+            slow.publish(segment)
+    assert content(reopen().read()) == [(0, 2)]
+
+
+def test_a_folder_that_was_given_is_never_removed(spark, tmp_path):
+    assert not files.discard(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_small_upserts_are_merged_without_rewriting_the_large_segment(reopen, rows):
     table = reopen()
     (large,) = table.upsert(rows(0, 20_000, "xxhash64(id)")).segments
@@ -104,7 +129,7 @@ def test_large_upserts_get_a_table_bucketed_and_then_rewritten_rarely(reopen, ro
         table.upsert(rows(0, size, f"if(id = 0, {step}, xxhash64(id))"))
         table.compact_if_due()
         layouts.append([bool(segment.buckets) for segment in table.current().segments])
-    assert layouts == [[False], [False, False], [True], [True, False], [True]]
+    assert layouts == [[False], [False, False], [True], [True, True], [True]]
     assert (table.read().count(), content(table.read().where("id = 0"))) == (50_000, [(0, 4)])
 
 
@@ -115,9 +140,14 @@ def test_a_bucketed_table_is_read_without_shuffling_or_sorting_it(spark, tmp_pat
     table.upsert(rows(99, 101, 2))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         merged = table.read()
-        assert physical_plan(merged).count(") Exchange") == 1
+        assert physical_plan(merged).count(") Exchange") == 0
         assert ") Sort" not in physical_plan(merged)
         assert content(merged) == [(key, 1 if key < 99 else 2) for key in range(101)]
+        table.upsert(rows(100, 102, 3))
+        for merged in (table.read(), spark.sql(table.select_statement())):
+            assert ") Exchange" not in physical_plan(merged)
+            assert content(merged)[-3:] == [(99, 2), (100, 3), (101, 3)]
+        assert physical_plan(table.beside(rows(0, 5, 0), "old")).count(") Exchange") == 1
 
 
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark, rows):
