@@ -68,16 +68,33 @@ FROM (SELECT ship_mode, region, count(*) FILTER (span >= 0) AS line_count,
 """
 
 SHIPPING_BACKLOG = """
-SELECT days.ship_mode, day, count(*) FILTER (order_date = day) AS ordered_lines,
-       count(*) FILTER (ship_date = day) AS shipped_lines,
+SELECT days.ship_mode, day, count(*) FILTER (order_date = day AND ship_date >= day) AS ordered_lines,
+       count(*) FILTER (ship_date = day) AS shipped_lines, count(*) FILTER (ship_date < day) AS early_lines,
        count(*) FILTER (ship_date > day) AS open_lines,
        coalesce(sum(sales) FILTER (ship_date > day), 0) AS open_sales
-FROM (SELECT DISTINCT ship_mode, unnest([order_date, ship_date]) AS day
-      FROM raw_orders WHERE ship_date >= order_date) days
-JOIN raw_orders ON raw_orders.ship_mode = days.ship_mode AND day BETWEEN order_date AND ship_date
+FROM (SELECT ship_mode, unnest(generate_series(
+          min(order_date), max(greatest(order_date, ship_date)), INTERVAL 1 DAY))::DATE AS day
+      FROM raw_orders GROUP BY ship_mode) days
+LEFT JOIN raw_orders ON raw_orders.ship_mode = days.ship_mode
+                    AND day BETWEEN order_date AND greatest(order_date, ship_date)
 GROUP BY days.ship_mode, day
 """
 
+MATCH_RETURNS_TO_SALES = """
+WITH matched AS (
+    SELECT back.*, sale.row_id AS sale_row_id, sale.order_date AS sold_on, sale.quantity AS sold
+    FROM raw_orders back LEFT JOIN raw_orders sale
+      ON sale.customer_id = back.customer_id AND sale.product_id = back.product_id AND sale.quantity > 0
+     AND (sale.order_date, sale.row_id) < (back.order_date, back.row_id)
+    WHERE back.quantity < 0
+    QUALIFY row_number() OVER (PARTITION BY back.row_id ORDER BY sale.order_date DESC, sale.row_id DESC) = 1
+)
+SELECT row_id, customer_id, product_id, order_date, quantity, sales, sale_row_id,
+       (order_date - sold_on)::INT AS days_since_sale,
+       (sold + sum(quantity) OVER (PARTITION BY sale_row_id ORDER BY order_date, row_id))::BIGINT AS units_left
+FROM matched
+"""
+
 REVENUE_BRIDGE = f"""
 WITH sold AS (
     SELECT sub_category, product_id, date_trunc('quarter', order_date)::DATE AS quarter,
@@ -93,10 +110,12 @@ WITH sold AS (
     FULL JOIN (SELECT * REPLACE ((quarter + INTERVAL 1 YEAR)::DATE AS quarter) FROM sold) was
     USING (sub_category, product_id, quarter)
 )
-SELECT sub_category, quarter, sum(before) AS sales_year_before,
+SELECT sub_category, quarter, coalesce(sum(before), 0) AS sales_year_before,
        coalesce(sum(volume), 0) AS volume_effect, coalesce(sum(change - volume), 0) AS price_effect,
-       sum(change) - volume_effect - price_effect AS range_effect, sum(after) AS total_sales
-FROM compared GROUP BY sub_category, quarter HAVING count(before) > 0 AND count(after) > 0
+       sum(change) - volume_effect - price_effect AS range_effect, coalesce(sum(after), 0) AS total_sales
+FROM compared
+WHERE quarter BETWEEN (SELECT min(quarter) + INTERVAL 1 YEAR FROM sold) AND (SELECT max(quarter) FROM sold)
+GROUP BY sub_category, quarter
 """
 
 TOP_PRODUCTS = f"""

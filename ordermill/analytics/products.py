@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import measures as m
 from ordermill.functions.measures import exact_sum
-from ordermill.functions.rounding import EXACT_SUM, ratio, rounded_ratio
+from ordermill.functions.rounding import ratio, rounded_ratio
 from ordermill.operators.pairs import frequent_pairs
 from ordermill.sources.scratch import materialize
 
@@ -88,12 +88,14 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     For products with net units in both quarters, ``volume_effect`` values the change in units at
     last year's mean price and ``price_effect`` is the rest of their change, discounts included.
     ``range_effect`` is the change of all other products. The three add up to the whole difference.
-    A sub-category has a row only if it has lines in both quarters.
+    Every quarter of the table's span that has a year before it there is compared, and a
+    sub-category without lines in one of the two counts as 0 in it.
     """
     product = ["sub_category", "product_id"]
     quarters = orders.groupBy(*product, F.trunc("order_date", "quarter").alias("sold_in")).agg(
         m.units().alias("units"), F.sum("sales").alias("sales")
     )
+    first, last = (quarters.agg(end("sold_in")).scalar() for end in (F.min, F.max))
     beside_last_year = (
         quarters.withColumn("ago", F.explode(F.lit([0, 12])))
         .groupBy(*product, F.add_months("sold_in", F.col("ago")).alias("quarter"))
@@ -117,14 +119,14 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     return (
         beside_last_year.groupBy("sub_category", "quarter")
         .agg(
-            F.sum("sales_then").cast(EXACT_SUM).alias("sales_year_before"),
+            exact_sum("sales_then").alias("sales_year_before"),
             *(
                 F.zeroifnull(F.sum(effect)).cast("decimal(38,4)").alias(name)
                 for name, effect in effects.items()
             ),
-            F.sum("sales_now").cast(EXACT_SUM).alias("total_sales"),
+            exact_sum("sales_now").alias("total_sales"),
         )
-        .dropna()
+        .where(F.col("quarter").between(F.add_months(first, 12), last))
     )
 
 

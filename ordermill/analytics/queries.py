@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.analytics import customers, products, sketches, spread, trends
+from ordermill.analytics import customers, products, returns, sketches, spread, trends
 from ordermill.sources.datasets import RAW_ORDERS
 from ordermill.sources.scratch import materialize
 
@@ -49,6 +49,11 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.revenue_bridge(RAW_ORDERS.read(spark, data_dir))
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return with the sale that it most likely undoes, and what is left of that sale."""
+    return returns.match_returns(RAW_ORDERS.read(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each sub-category."""
     return products.best_sellers(RAW_ORDERS.read(spark, data_dir), count=5)

@@ -134,25 +134,30 @@ def revenue_anomalies(orders: DataFrame) -> DataFrame:
 
 
 def shipping_backlog(orders: DataFrame) -> DataFrame:
-    """Per ship mode and day with any movement, the lines that still wait to ship at its end.
+    """Per ship mode and day from its first to its last, the lines that wait to ship at its end.
 
     A line is booked in when ordered and out when shipped, so it is not copied to each day between.
-    Lines that ship before they are ordered cannot be placed, and are left out.
+    Lines that ship before they are ordered never wait; ``early_lines`` counts them by order date.
     """
-    spans = (
-        orders.where("ship_date >= order_date")
-        .groupBy("ship_mode", "order_date", "ship_date")
-        .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+    spans = orders.groupBy("ship_mode", "order_date", "ship_date").agg(
+        F.expr("count_if(ship_date >= order_date) AS lines"),
+        F.expr("count_if(ship_date < order_date) AS early"),
+        exact_sum("sales", F.expr("ship_date >= order_date")).alias("sales"),
     )
-    booked_in = "struct(order_date AS day, lines AS ordered, 0L AS shipped, sales)"
-    booked_out = "struct(ship_date AS day, 0L AS ordered, lines AS shipped, -sales AS sales)"
+    booked_in = "order_date AS day, lines AS ordered, 0L AS shipped, early, sales"
+    booked_out = """greatest(order_date, ship_date) AS day, 0L AS ordered, lines AS shipped,
+                    0L AS early, -sales AS sales"""
+    moves = spans.selectExpr(
+        "ship_mode", f"inline(array(struct({booked_in}), struct({booked_out})))"
+    )
+    calendar = moves.groupBy("ship_mode").agg(F.expr("sequence(min(day), max(day)) AS days"))
     days = (
-        spans.selectExpr("ship_mode", f"inline(array({booked_in}, {booked_out}))")
+        calendar.selectExpr("ship_mode", "explode(days) AS day")
+        .unionByName(moves, allowMissingColumns=True)
         .groupBy("ship_mode", "day")
         .agg(
-            F.sum("ordered").alias("ordered_lines"),
-            F.sum("shipped").alias("shipped_lines"),
-            F.sum("sales").alias("sales"),
+            *(F.zeroifnull(F.sum(n)).alias(f"{n}_lines") for n in ("ordered", "shipped", "early")),
+            exact_sum("sales").alias("sales"),
         )
     )
     so_far = Window.partitionBy("ship_mode").orderBy("day")

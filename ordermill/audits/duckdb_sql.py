@@ -121,12 +121,14 @@ FROM (FROM raw_orders QUALIFY row_number() OVER (PARTITION BY row_id) > 1)
 
 LANDING_LABEL_DRIFT = "UNION ALL".join(
     f"""
-    SELECT drop_date, '{field}' AS field, count(*) FILTER (known = 0) AS new_labels,
-           coalesce(sum(copies) FILTER (known = 0), 0)::BIGINT AS records_with_new_labels,
-           1 - sum(least(share, known / (SELECT greatest(count(*), 1) FROM raw_orders))) AS drift
-    FROM (SELECT *, copies / sum(copies) OVER (PARTITION BY drop_date) AS share,
+    SELECT drop_date, '{field}' AS field, count(label) FILTER (known = 0) AS new_labels,
+           coalesce(sum(copies) FILTER (known = 0 AND label IS NOT NULL), 0)::BIGINT AS records_with_new_labels,
+           coalesce(sum(copies) FILTER (label IS NULL), 0)::BIGINT AS records_without_label,
+           coalesce(1 - sum(least(share, known / (SELECT greatest(count(*), 1) FROM raw_orders)))
+                        FILTER (label IS NOT NULL), 0) AS drift
+    FROM (SELECT *, copies / sum(copies) OVER (PARTITION BY drop_date, label IS NULL) AS share,
                  (SELECT count(*) FROM raw_orders WHERE {field} = label) AS known
-          FROM (SELECT drop_date, {field} AS label, count(*) AS copies
+          FROM (SELECT drop_date, {sql.present(field)} AS label, count(*) AS copies
                 FROM landing_rows GROUP BY ALL))
     GROUP BY drop_date
     """

@@ -138,6 +138,7 @@ def label_drift(records: DataFrame, orders: DataFrame) -> DataFrame:
     ``drift`` is the share of the drop's records that would need another label for its mix to be
     that of the warehouse: 0 for the same mix, 1 for no label in common. A renamed region or two
     swapped columns pass every constraint, but show here before they split the views' groups.
+    Missing values are no labels: they are only counted, as ``records_without_label``.
     """
     usual = (
         orders.unpivot([], LABEL_FIELDS, "field", "label")
@@ -147,17 +148,21 @@ def label_drift(records: DataFrame, orders: DataFrame) -> DataFrame:
     )
     landed = (
         records.unpivot("drop_date", LABEL_FIELDS, "field", "label")
-        .groupBy("drop_date", "field", "label")
+        .groupBy("drop_date", "field", null_if_missing(F.col("label")).alias("label"))
         .agg(F.count("*").alias("copies"))
     )
-    drops = records.groupBy("drop_date").agg(F.count("*").alias("size"))
+    sizes = landed.groupBy("drop_date", "field").agg(
+        F.expr("sum(copies) FILTER (WHERE label IS NOT NULL) AS size")
+    )
+    is_new, surplus = "label IS NOT NULL AND usual IS NULL", "copies / size - coalesce(usual, 0)"
     return (
-        landed.join(drops, "drop_date")
+        landed.join(sizes, ["drop_date", "field"])
         .join(usual, ["field", "label"], "left")
         .groupBy("drop_date", "field")
         .agg(
-            F.expr("count_if(usual IS NULL) AS new_labels"),
-            F.expr("sum(if(usual IS NULL, copies, 0)) AS records_with_new_labels"),
-            F.expr("sum(greatest(copies / size - coalesce(usual, 0), 0)) AS drift"),
+            F.expr(f"count_if({is_new}) AS new_labels"),
+            F.expr(f"sum(if({is_new}, copies, 0)) AS records_with_new_labels"),
+            F.expr("sum(if(label IS NULL, copies, 0)) AS records_without_label"),
+            F.expr(f"sum(if(label IS NULL, 0, greatest({surplus}, 0))) AS drift"),
         )
     )

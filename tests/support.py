@@ -7,6 +7,7 @@ import io
 import itertools
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from decimal import Decimal
@@ -19,6 +20,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermill.schema import FIELD_NAMES, LANDED_RECORDS, ORDERS
 from ordermill.sources.datasets import LANDING_LINES, LANDING_ROWS, RAW_ORDERS, STAGED_ORDERS
@@ -47,6 +49,8 @@ _TEXTS = {
 
 def sample_dir(name: str) -> str:
     """The folder of one of the sample data sets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -175,8 +179,9 @@ def values(rows: DataFrame, *columns: str) -> list[Any]:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both have the same columns and rows, in any order. Only doubles may differ, and minutely."""
+    """Both have the same columns, kinds of types and rows. Only doubles may differ, minutely."""
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     ordered = (
         sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
@@ -186,6 +191,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_result(rows: DataFrame, columns: str, expected: list[tuple[Any, ...]]) -> None:
+    """The exact column types, and rows given with plain numbers and with ISO texts for dates."""
+
+    def plain(value: Any) -> Any:
+        if isinstance(value, Decimal):
+            return float(value)
+        return value.isoformat() if type(value) is dt.date else value
+
+    assert rows.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    actual = sorted((tuple(map(plain, row)) for row in rows.collect()), key=_sort_key)
+    assert len(actual) == len(expected), actual
+    for got, wanted in zip(actual, sorted(expected, key=_sort_key)):
+        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+
+
+def _kind(dtype: pa.DataType) -> str:
+    """Engines choose their own widths for integers and decimals, but must agree on the rest."""
+    return re.match("[a-z]+", str(dtype).removeprefix("large_"))[0]
+
+
 def _same_value(got: Any, wanted: Any) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
