@@ -37,6 +37,5 @@ def match_returns(orders: DataFrame) -> DataFrame:
     returns = with_running_totals(
         materialize(matched, "returns"), ["sale_row_id"], _SEQUENCE, taken_back
     )
-    return returns.selectExpr(
-        *shown, "sale_row_id", "days_since_sale", "sold + taken_back_before + quantity AS units_left"
-    )
+    units_left = "sold + taken_back_before + quantity AS units_left"
+    return returns.selectExpr(*shown, "sale_row_id", "days_since_sale", units_left)

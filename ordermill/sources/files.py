@@ -114,6 +114,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    fs, hadoop_path = resolve(spark, path)
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replaces another.
 
@@ -123,11 +133,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """
     fs, target = resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = fs.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), text.encode())
     if fs.getUri().getScheme() != "file":
         if not fs.rename(draft, target):
             raise FileExistsError(path)

@@ -58,7 +58,8 @@ def test_daily_revenue_anomalies(ask):
     mondays = (dt.date(2024, 1, 1) + dt.timedelta(weeks=week) for week in range(10))
     amounts = [10, 10, 10, 10, 90, 90, 5, 21, 4, 20]
     lines = [order(i, order_date=day, sales=amounts[i]) for i, day in enumerate(mondays)]
-    columns = f"region string, order_date date, total_sales {SUM}, usual_sales {SUM}, direction string"
+    columns = f"""region string, order_date date, total_sales {SUM}, usual_sales {SUM},
+        direction string"""
     expected = [("West", "2024-02-19", 21, 10, "high"), ("West", "2024-02-26", 4, 10, "low")]
     assert_result(ask(queries.daily_revenue_anomalies, lines), columns, expected)
 
@@ -109,8 +110,9 @@ def test_the_bridge_shows_ranges_that_end_and_start(ask):
 def test_match_returns_to_sales(ask):
     moves = [("01", -1), ("01", 9), ("02", 3), ("03", 0), ("05", -2), ("05", -2)]
     lines = [order(i, order_date=f"2024-03-{day}", quantity=n) for i, (day, n) in enumerate(moves)]
-    columns = """row_id bigint, customer_id string, product_id string, order_date date, quantity int,
-        sales decimal(12,4), sale_row_id bigint, days_since_sale int, units_left bigint"""
+    columns = """row_id bigint, customer_id string, product_id string, order_date date,
+        quantity int, sales decimal(12,4), sale_row_id bigint, days_since_sale int,
+        units_left bigint"""
     expected = [
         (0, "C-1", "P-1", "2024-03-01", -1, 100, None, None, None),
         (4, "C-1", "P-1", "2024-03-05", -2, 100, 2, 3, 1),

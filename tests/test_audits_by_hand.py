@@ -110,7 +110,8 @@ def test_missing_values_are_no_new_labels(spark, feed):
 
 
 def test_batch_constraint_audit(spark, loads):
-    columns = "batch_at timestamp_ntz, field string, rule string, violations long, first_row_id long"
+    columns = """batch_at timestamp_ntz, field string, rule string, violations bigint,
+        first_row_id bigint"""
     expected = [
         (night(3), "order_date", "not_null", 1, 4), (night(3), "region", "max_length", 1, 4)
     ]
@@ -130,8 +131,9 @@ def test_upsert_change_feed(spark, loads):
 
 
 def test_order_line_history(spark, loads):
-    columns = """row_id bigint, version int, quantity int, discount decimal(4,2), sales decimal(12,4),
-        profit decimal(12,4), valid_from timestamp_ntz, valid_to timestamp_ntz"""
+    columns = """row_id bigint, version int, quantity int, discount decimal(4,2),
+        sales decimal(12,4), profit decimal(12,4), valid_from timestamp_ntz,
+        valid_to timestamp_ntz"""
     expected = [
         (1, 1, 1, 0, 100, 10, night(1), night(2)),
         (1, 2, 1, 0, 70, 10, night(2), None),
