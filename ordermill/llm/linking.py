@@ -37,23 +37,25 @@ class Judge(Protocol):
 def linked_components(
     members: DataFrame, payload: DataFrame, judge: Callable[[pa.Table], Judge], tile_weight: int
 ) -> DataFrame:
-    """Map each ``node`` that is linked to a lower one to the ``root`` of its component.
+    """Map each linked ``node`` to the lowest one of its component, its ``root``.
 
     ``members`` has ``group``, ``node`` and a ``weight`` of 1 or more, which adds up to about
     ``tile_weight`` in a tile. ``payload`` has one row per ``node`` with what the judge needs.
     """
+    # Most groups have one member, so they are left out before anything else is worked out.
+    shared = members.groupBy("group").count().where("count > 1").select("group")
+    members = materialize(members.join(materialize(shared, "groups"), "group"), "members")
+    # Of the groups that have the same members, one will do.
     groups = (
         members.groupBy("group")
         .agg(
             F.min("node").alias("hub"),
-            F.count("*").alias("size"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
             _parts(tile_weight).alias("tiles"),
         )
-        .where("size > 1")
-        .dropDuplicates(["hub", "size", "roster"])
+        .dropDuplicates(["hub", "roster"])
     )
-    groups = materialize(groups.select("group", "hub", "tiles"), "groups")
+    groups = materialize(groups.drop("roster"), "groups")
     own_tiles = F.when(F.expr("node = hub"), _every("tiles")).otherwise(F.array(_one_of("tiles")))
     placed = members.join(groups, "group").withColumn("tile", F.explode(own_tiles))
     columns = placed.columns
@@ -129,7 +131,8 @@ def _roots(edges: DataFrame) -> DataFrame:
     """Contract bounded shares of the edges in memory first, which saves distributed passes."""
     edges = materialize(edges.distinct(), "edges")
     shares = edges.repartition(max(1, math.ceil(edges.count() / _EDGES_PER_TASK)))
-    return component_roots(shares.mapInArrow(_stars, "node long, root long"))
+    stars = component_roots(shares.mapInArrow(_stars, "node long, root long"))
+    return stars.union(stars.selectExpr("root AS node", "root").distinct())
 
 
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from ordermill.llm.batches import list_array, small_batches, sorted_set, text_by
 from ordermill.llm.corpus import KEY_FIELD, attach, document_key
 from ordermill.llm.linking import linked_components
 from ordermill.llm.words import Words
-from ordermill.operators.skew import join_groups, with_group_minimum
+from ordermill.operators.skew import join_groups
 from ordermill.sources.scratch import materialize
 
 _BATCH_BYTES = 4 << 20
@@ -52,36 +52,34 @@ def mark_near_copies(
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
     texts = docs.select(document_key(), "text")
     sketch = partial(_sketch, shingle_words, odd_sketch.band_rows(threshold))
-    numbered = texts.mapInArrow(sketch, _SKETCHED).withColumn("node", F.monotonically_increasing_id())
-    sketched = materialize(numbered, "sketches")
+    sketched = materialize(texts.mapInArrow(sketch, _SKETCHED), "sketches")
     worded = sketched.where("n_shingles > 0")
     sets = worded.groupBy("digest").agg(
-        F.min("node").alias("node"), F.min("key.doc_id").alias("first_id"), F.count("*").alias("size")
+        *(F.any_value(name).alias(name) for name in ("key", "n_shingles", "bands", "sketch")),
+        F.min("key.doc_id").alias("first_id"),
+        F.count("*").alias("size"),
     )
-    sets = materialize(sets, "sets")
+    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    representatives = worded.join(sets, "node", "left_semi")
     floor = odd_sketch.lowest_estimate(threshold)
     families = linked_components(
-        representatives.selectExpr("explode(bands) AS group", "node", "1 AS weight"),
-        worded.select("node", "sketch"),
+        sets.selectExpr("explode(bands) AS group", "node", "1 AS weight"),
+        sets.select("node", "sketch"),
         partial(_SketchJudge, floor),
         tile_rows,
     )
-    relatives = materialize(_with_texts(families, worded, texts), "families")
+    relatives = materialize(_with_texts(families, sets, texts), "families")
     components = linked_components(
-        relatives.select("group", "node", "weight"),
+        relatives.selectExpr("root AS group", "node", "weight"),
         relatives.select("node", "sketch", "n_shingles", "text"),
         partial(_SetJudge, floor, shingle_words, Fraction(str(threshold))),
         tile_rows,
     )
 
-    rooted = sets.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = with_group_minimum(rooted, ["root"], "first_id", "component_id")
-    named = materialize(named.select("digest", "size", "component_id"), "components")
+    named = materialize(_component_ids(components, sets), "components")
     alone = sketched.where("n_shingles = 0").withColumn("component_id", F.col("key.doc_id"))
     columns = ["key", "n_shingles", "component_id", "key.doc_id <=> component_id AS kept"]
-    verdicts = join_groups(worded, named, ["digest"], "size", "node").selectExpr(*columns)
+    verdicts = join_groups(worded, named, ["digest"], "size", "key").selectExpr(*columns)
     return attach(docs, verdicts.union(alone.selectExpr(*columns)).dropDuplicates(["key"]), once)
 
 
@@ -108,11 +106,19 @@ def _sets(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [sorted_set(part) for part in np.split(shingles, offsets[1:-1])]
 
 
-def _with_texts(families: DataFrame, sketched: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members of each family, its root included, with their sketches and texts."""
-    members = families.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
+def _component_ids(components: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each set, the smallest document id in its component."""
+    firsts = components.join(sets, "node").groupBy("root").agg(F.min("first_id").alias("lowest"))
+    linked = components.join(materialize(firsts, "firsts"), "root")
+    return sets.join(linked, "node", "left").selectExpr(
+        "digest", "size", "coalesce(lowest, first_id) AS component_id"
+    )
+
+
+def _with_texts(families: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members of each family with their sketches and texts."""
     return (
-        members.join(sketched.select("node", "key", "sketch", "n_shingles"), "node")
+        families.join(sets.select("node", "key", "sketch", "n_shingles"), "node")
         .join(texts, "key")
         .dropDuplicates(["key"])
         .withColumn("weight", F.ceil(F.octet_length("text") / _ROW_BYTES))
