@@ -53,6 +53,12 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64)
     return sums
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order by key, the distinct keys, and the offsets of their groups in that order."""
+    distinct, sizes = np.unique(keys, return_counts=True)
+    return np.argsort(keys, kind="stable"), distinct, offsets_of(sizes)
+
+
 def sorted_set(values: np.ndarray) -> np.ndarray:
     """The distinct values in order; for integers much faster than ``np.unique``."""
     ordered, first = np.sort(values), np.ones(len(values), bool)
@@ -85,3 +91,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """One list per run."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def list_values(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The reverse of :func:`list_array`."""
+    lists = lists.combine_chunks()
+    return lists.flatten(), offsets_of(lists.value_lengths().to_numpy())

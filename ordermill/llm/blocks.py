@@ -7,11 +7,13 @@ their number, and joins what it has learnt about each block back to it. Only tha
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.sources import buckets
 from ordermill.sources.scratch import new_scratch_dir
@@ -30,10 +32,25 @@ def store_blocks(blocks: DataFrame, label: str) -> DataFrame:
     return buckets.read_bucketed(spark, folder, blocks.schema, ["block"], count)
 
 
-def with_messages(blocks: DataFrame, messages: DataFrame, *gathered: Column) -> DataFrame:
-    """Add aggregates of the messages to each ``block``; they are null if it has none."""
+def with_messages(blocks: DataFrame, messages: DataFrame, *arrays: str) -> DataFrame:
+    """Add to each ``block`` the arrays of all its messages end to end, each in the same order."""
+    mail = messages.groupBy("block").agg(F.collect_list(F.struct(*arrays)).alias("mail"))
+    joined = mail.select("block", *(F.flatten(f"mail.{name}").alias(name) for name in arrays))
     # Compressed arrays look smaller than they are, so neither side may be broadcast.
-    return blocks.join(messages.groupBy("block").agg(*gathered).hint("merge"), "block", "left")
+    return blocks.join(joined.hint("merge"), "block", "left")
+
+
+def unpacked(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    """For each block its number, then the named packed batches and integer arrays."""
+
+    def content(value: pa.Scalar) -> pa.RecordBatch | np.ndarray:
+        if not pa.types.is_nested(value.type):
+            return unpack(value)
+        return np.array(value.values if value.is_valid else [], np.int64)
+
+    for batch in batches:
+        for block, *values in zip(*batch.select(["block", *names]).columns):
+            yield block.as_py(), *map(content, values)
 
 
 def pack(batch: pa.RecordBatch) -> bytes:

@@ -13,19 +13,33 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import list_array, ranges, run_sums, small_batches
-from ordermill.llm.blocks import block_numbers, pack, store_blocks, unpack, with_messages
+from ordermill.llm.batches import (
+    find_sorted,
+    grouped,
+    list_array,
+    list_values,
+    offsets_of,
+    ranges,
+    run_sums,
+    small_batches,
+)
+from ordermill.llm.blocks import block_numbers, pack, store_blocks, unpack, unpacked, with_messages
 from ordermill.llm.corpus import KEY_FIELD, attach, document_key
 from ordermill.llm.hmm import HiddenMarkovModel
-from ordermill.llm.words import Words
+from ordermill.llm.words import Words, text_hashes
+from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
+# A task adds up the counts of at most about so many words at a time, and several such buckets.
+_BUCKET_WORDS = 500_000
+_BUCKETS_PER_TASK = 4
 # The recursions work on about this many tokens at a time.
-_CHUNK_TOKENS = 1 << 18
+_CHUNK_TOKENS = 1 << 17
 # Training restarts the chain after this many tokens, so that long texts advance in parallel too.
 _TRAINING_WINDOW = 512
 # Symbol 0 is any unseen word. The symbols for endings follow, and then those for common words.
@@ -70,26 +84,26 @@ def encode_corpus(docs: DataFrame, held_out: Column, common_words: int) -> Encod
     A block sends each of its distinct words through the shuffle once, so no word is a hot key.
     """
     trains = F.coalesce(~held_out, F.lit(False)).alias("trains")
-    schema = "block long, docs binary, words array<struct<word:string,count:bigint>>"
+    schema = "block long, size long, docs binary, words binary"
     tokenized = docs.select(document_key(), trains, "text").mapInArrow(_tokenize, schema)
     blocks = store_blocks(tokenized, "tokens")
-    words = blocks.select("block", F.posexplode("words").alias("id", "entry"))
-    words = words.select("block", "id", "entry.*")
-    counts = words.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
-    vocabulary = _with_symbols(materialize(counts, "vocabulary"), common_words)
-
-    totals = vocabulary.groupBy("symbol").agg(F.sum("count"), F.count("*")).toArrow()
-    symbols, tokens, distinct = (column.to_numpy() for column in totals.columns)
-    symbol_counts = np.zeros(1 + _ENDINGS + common_words, np.int64)
-    symbol_counts[symbols] = tokens
-    smoothed_total = tokens.sum() + _ADDED_COUNT * (distinct.sum() + 1)
-
-    entries = F.collect_list(F.struct("id", "count", "symbol")).alias("entries")
-    known = words.drop("count").join(vocabulary, "word")
-    chunks = with_messages(blocks.select("block", "docs"), known, entries).mapInArrow(
-        partial(_to_symbols, symbol_counts, smoothed_total), "docs binary"
+    (words,) = blocks.agg(F.zeroifnull(F.sum("size"))).first()
+    buckets = max(_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession), words // _BUCKET_WORDS)
+
+    lists = "block long, ids array<int>, counts array<bigint>"
+    sent = blocks.select("block", "words").mapInArrow(
+        partial(_send_words, buckets), f"{lists}, words array<string>, bucket long"
+    )
+    entries = "entries array<struct<hash:bigint,ending:bigint,count:bigint>>"
+    totals = sent.groupBy("bucket").applyInArrow(_add_counts, f"{lists}, {entries}")
+    totals = materialize(totals, "vocabulary")
+
+    alphabet = _Alphabet(totals.select(F.inline("entries")), common_words)
+    chunks = with_messages(blocks, totals, "ids", "counts").mapInArrow(
+        partial(_to_symbols, alphabet), "docs binary"
     )
-    return EncodedCorpus(materialize(chunks, "symbols"), symbol_counts, _ADDED_COUNT / smoothed_total)
+    unknown = _ADDED_COUNT / alphabet.smoothed_total
+    return EncodedCorpus(materialize(chunks, "symbols"), alphabet.counts, unknown)
 
 
 def train(corpus: EncodedCorpus, states: int, passes: int, seed: int = 0) -> HiddenMarkovModel:
@@ -135,33 +149,73 @@ def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(ids[trains], minlength=len(spellings))
 
         docs = batch.select(["key", "trains"]).append_column("ids", list_array(ids, offsets))
-        entries = pa.StructArray.from_arrays([spellings, counts], ["word", "count"])
-        listed = list_array(entries, np.array([0, len(entries)]))
-        yield pa.record_batch({"block": [block], "docs": [pack(docs)], "words": listed})
-
-
-def _with_symbols(vocabulary: DataFrame, common_words: int) -> DataFrame:
-    hashed = vocabulary.withColumn("hash", F.xxhash64("word"))
-    common = hashed.orderBy(F.desc("count"), "hash").limit(common_words).select("hash").distinct()
-    numbered = common.withColumn("own", _ENDINGS + F.row_number().over(Window.orderBy("hash")))
-    ending = 1 + F.pmod(F.hash(F.right("word", F.lit(3))), F.lit(_ENDINGS))
-    return hashed.join(F.broadcast(numbered), "hash", "left").select(
-        "word", "count", F.coalesce("own", ending).alias("symbol")
-    )
-
-
-def _to_symbols(
-    symbol_counts: np.ndarray, smoothed_total: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for packed, entries in (row for b in batches for row in zip(b["docs"], b["entries"])):
-        docs = unpack(packed)
-        counts = np.zeros(docs["ids"].flatten().to_numpy().max() + 1, np.int64)
-        symbols = np.full(len(counts), _UNKNOWN, np.min_scalar_type(len(symbol_counts)))
-        if entries.is_valid:
-            known, *values = (field.to_numpy() for field in entries.values.flatten())
-            counts[known], symbols[known] = values
-        unigram = np.log10((counts + _ADDED_COUNT) / smoothed_total)
-        word_choice = np.log10(np.maximum(counts, 1) / np.maximum(symbol_counts[symbols], 1))
+        counted = pa.record_batch({"word": spellings, "count": counts})
+        row = {"block": block, "size": len(counted), "docs": pack(docs), "words": pack(counted)}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _send_words(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, words in unpacked(batches, "words"):
+        order, targets, offsets = grouped(text_hashes(words["word"]).view(np.int64) % buckets)
+        yield pa.record_batch(
+            {
+                "block": np.full(len(targets), block),
+                "ids": list_array(order.astype(np.int32), offsets),
+                "counts": list_array(words["count"].take(order), offsets),
+                "words": list_array(words["word"].take(order), offsets),
+                "bucket": targets,
+            }
+        )
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    """Answer each block with the totals of its words. The first to send one lists it as an entry."""
+    (words, offsets), (counts, _) = list_values(bucket["words"]), list_values(bucket["counts"])
+    numbers = words.dictionary_encode().indices.to_numpy()
+    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+    listed = (np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0) & (totals > 0)
+    fields = [*_hashes_and_endings(words.filter(listed)), totals[listed]]
+    entries = pa.StructArray.from_arrays(fields, ["hash", "ending", "count"])
+    answers = bucket.select(["block", "ids"]).append_column("counts", list_array(totals, offsets))
+    return answers.append_column("entries", list_array(entries, offsets_of(listed)[offsets]))
+
+
+def _hashes_and_endings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and the symbol for its last three bytes."""
+    endings = pc.binary_slice(pc.binary_reverse(words.cast(pa.binary())), 0, 3).dictionary_encode()
+    symbols = 1 + text_hashes(endings.dictionary).view(np.int64) % _ENDINGS
+    return text_hashes(words).view(np.int64), symbols[endings.indices]
+
+
+class _Alphabet:
+    """Which words are symbols of their own, and the training ``counts`` of all symbols."""
+
+    def __init__(self, vocabulary: DataFrame, common_words: int):
+        by_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
+        endings, tokens, distinct = (column.to_numpy() for column in by_ending.columns)
+        common = vocabulary.orderBy(F.desc("count"), "hash").limit(common_words).toArrow()
+        hashes, their_endings, counts = (column.to_numpy() for column in common.columns)
+
+        self.smoothed_total = tokens.sum() + _ADDED_COUNT * (distinct.sum() + 1)
+        self._common, own = np.unique(hashes, return_inverse=True)
+        self.counts = np.zeros(1 + _ENDINGS + len(self._common), np.int64)
+        self.counts[endings] = tokens
+        np.subtract.at(self.counts, their_endings, counts)
+        np.add.at(self.counts, 1 + _ENDINGS + own, counts)
+
+    def symbols(self, words: pa.Array, known: np.ndarray) -> np.ndarray:
+        hashes, endings = _hashes_and_endings(words)
+        own = find_sorted(self._common, hashes)
+        symbols = np.select([~known, own < 0], [_UNKNOWN, endings], 1 + _ENDINGS + own)
+        return symbols.astype(np.min_scalar_type(len(self.counts)))
+
+
+def _to_symbols(alphabet: _Alphabet, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, docs, words, answered, totals in unpacked(batches, "docs", "words", "ids", "counts"):
+        counts = totals[np.argsort(answered)]
+        symbols = alphabet.symbols(words["word"], counts > 0)
+        unigram = np.log10((counts + _ADDED_COUNT) / alphabet.smoothed_total)
+        word_choice = np.log10(np.maximum(counts, 1) / np.maximum(alphabet.counts[symbols], 1))
 
         for chunk in _of_like_length(docs):
             ids, offsets = chunk["ids"].flatten().to_numpy(), chunk["ids"].offsets.to_numpy()

@@ -26,13 +26,15 @@ from ordermill.llm import sorted_runs
 from ordermill.llm.batches import (
     binary_array,
     find_sorted,
+    grouped,
     list_array,
+    list_values,
     offsets_of,
     run_sums,
     small_batches,
     text_bytes,
 )
-from ordermill.llm.blocks import block_numbers, pack, store_blocks, unpack, with_messages
+from ordermill.llm.blocks import block_numbers, pack, store_blocks, unpacked, with_messages
 from ordermill.llm.sparse_suffixes import Sampling
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
@@ -86,12 +88,12 @@ def remove_repeats(
     verdicts = materialize(verdicts, "anchors")
 
     records = _total(verdicts, F.col("usual_count") + F.col("hot_count") * (sampling.reach + 2) / 2)
-    runs = with_messages(blocks, verdicts, *_gathered("repeated", "hot")).mapInArrow(
+    runs = with_messages(blocks, verdicts, "repeated", "hot").mapInArrow(
         partial(_sort_blocks, sampling, buckets_for(records)), _RUNS
     )
     spans = runs.groupBy("bucket").applyInArrow(lambda bucket: _merge(sampling, bucket), _SPANS)
     schema = T.StructType([rows.schema["row"], *added])
-    cut = with_messages(blocks, spans, *_gathered("starts", "ends")).mapInArrow(_cut, schema)
+    cut = with_messages(blocks, spans, "starts", "ends").mapInArrow(_cut, schema)
     return cut.select("row.*", *added.names)
 
 
@@ -99,29 +101,6 @@ def _total(rows: DataFrame, value: Column | str) -> float:
     return rows.agg(F.sum(value)).first()[0] or 0
 
 
-def _gathered(*names: str) -> list[Column]:
-    return [F.flatten(F.collect_list(name)).alias(name) for name in names]
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], *messages: str) -> Iterator[tuple]:
-    """The number and documents of each block, then each kind of message as an integer array."""
-    for batch in batches:
-        for block, docs, *lists in zip(*batch.select(["block", "docs", *messages]).columns):
-            arrays = (np.array(x.values if x.is_valid else [], np.int64) for x in lists)
-            yield block.as_py(), unpack(docs), *arrays
-
-
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order by key, the distinct keys, and the offsets of their groups in that order."""
-    distinct, sizes = np.unique(keys, return_counts=True)
-    return np.argsort(keys, kind="stable"), distinct, offsets_of(sizes)
-
-
-def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-
-
 def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, docs in zip(block_numbers(), small_batches(batches, block_bytes)):
         data, _ = text_bytes(docs["text"])
@@ -131,10 +110,10 @@ def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 def _count_anchors(
     sampling: Sampling, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block, docs in _blocks(batches):
+    for block, docs in unpacked(batches, "docs"):
         stretches = sampling.stretches(*text_bytes(docs["text"]))
         hashes, counts = np.unique(stretches["hash"], return_counts=True)
-        order, targets, offsets = _grouped(hashes % buckets)
+        order, targets, offsets = grouped(hashes % buckets)
         yield pa.record_batch(
             {
                 "block": np.full(len(targets), block),
@@ -147,8 +126,9 @@ def _count_anchors(
 
 def _judge_anchors(bucket: pa.Table, hot_count: int) -> pa.Table:
     """Tell each block which of its anchors repeat, and which so often that no task could hold them."""
-    (hashes, offsets), (counts, _) = _flat(bucket["hashes"]), _flat(bucket["counts"])
-    anchor = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    (hashes, offsets), (counts, _) = list_values(bucket["hashes"]), list_values(bucket["counts"])
+    anchor = hashes.dictionary_encode().indices.to_numpy()
+    hashes, counts = hashes.to_numpy(), counts.to_numpy()
     totals = np.bincount(anchor, counts)[anchor]
     usual, hot = (totals > 1) & (totals <= hot_count), totals > hot_count
     verdicts = {
@@ -169,7 +149,7 @@ def _sort_blocks(
     def slices(stretches: np.ndarray, size: int = at_once) -> Iterator[np.ndarray]:
         return (stretches[start : start + size] for start in range(0, len(stretches), size))
 
-    for block, docs, repeated, hot in _blocks(batches, "repeated", "hot"):
+    for block, docs, repeated, hot in unpacked(batches, "docs", "repeated", "hot"):
         sorter = _BlockSorter(sampling, block, docs)
         for part in slices(sorter.anchored_at(repeated)):
             stretches, records = sorter.distinct(part)
@@ -207,7 +187,7 @@ class _BlockSorter:
 
     def runs(self, stretches: np.ndarray, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
         """One front-coded run for each bucket."""
-        order, targets, offsets = _grouped(buckets)
+        order, targets, offsets = grouped(buckets)
         stretches, records = stretches[order], records[order]
         shared = sorted_runs.common_prefixes(records)
         shared[offsets[:-1]] = 0
@@ -266,7 +246,7 @@ def _merge(sampling: Sampling, bucket: pa.Table) -> pa.Table:
     before, after = _repeated(sampling, records, np.asarray(prefixes), ranks).T
 
     found = np.flatnonzero(after)
-    order, targets, offsets = _grouped(blocks[found])
+    order, targets, offsets = grouped(blocks[found])
     sides = ((side[found[order]]).astype(np.int32) for side in (anchors - before, anchors + after))
     spans = pa.table([targets, *(list_array(side, offsets) for side in sides)], handed_on.schema)
     return pa.concat_tables([handed_on, spans])
@@ -293,7 +273,7 @@ def _union(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[n
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, docs, starts, ends in _blocks(batches, "starts", "ends"):
+    for _, docs, starts, ends in unpacked(batches, "docs", "starts", "ends"):
         data, offsets = text_bytes(docs["text"])
         starts, ends = _union(starts, ends, offsets)
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])

@@ -16,6 +16,12 @@ from ordermill.llm.batches import offsets_of, ranges
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 @dataclass(frozen=True)
 class Words:
     """Text *i* has the words ``ids[offsets[i]:offsets[i + 1]]`` of the ``vocabulary``."""
@@ -41,8 +47,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word of the vocabulary, the same in every batch."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return text_hashes(self.vocabulary)
 
     def shingle_offsets(self, size: int) -> np.ndarray:
         """Where each text's shingles start. A text with fewer words is one shingle, if it has any."""
