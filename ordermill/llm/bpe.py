@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding with the vocabulary of a ``tokenizers`` JSON file.
 
-A text is split into pieces, roughly words. Within a piece, a segment tree holds the rank of each
-pair of adjacent tokens. Its root is the leftmost pair of lowest rank, and a merge changes three
-leaves, so a piece of n bytes takes O(n log n) steps.
+Texts are split into pieces, roughly words. The distinct pieces of a batch start as one token per
+byte, which :mod:`.pair_merging` merges with a segment tree.
 """
 
 from __future__ import annotations
@@ -11,62 +10,24 @@ import json
 import os
 import re
 import sys
-from array import array
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from ordermill.llm.batches import binary_array, list_array, offsets_of, small_batches, text_bytes
 from ordermill.llm.corpus import whole_text
+from ordermill.llm.pair_merging import Merges
 
 # The pieces of byte-level BPE: English contractions, letters, numbers, other signs, white space.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-_NO_MERGE = 1 << 62
-_BATCH_BYTES = 1 << 20
-# A worker remembers the ids of so many pieces, of up to so many characters.
-_CACHED_PIECES = 600_000
-_CACHED_LENGTH = 32
-
-
-def merge_pairs(
-    tokens: list[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]
-) -> list[int]:
-    """Merge the leftmost pair of lowest rank into ``merged[rank]`` until no pair has a rank."""
-    size = len(tokens)
-    if size < 2:
-        return tokens
-    # The extra token pairs with nothing, and stands both after the last and before the first.
-    tokens = [*tokens, -1]
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-
-    def leaf(position: int) -> int:
-        rank = ranks.get((tokens[position], tokens[following[position]]))
-        return _NO_MERGE if rank is None else rank * size + position
-
-    tree = [_NO_MERGE] * size + [leaf(position) for position in range(size)]
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] != _NO_MERGE:
-        rank, left = divmod(tree[1], size)
-        right = following[left]
-        tokens[left], tokens[right] = merged[rank], -1
-        following[left] = following[right]
-        preceding[following[right]] = left
-        for position in (right, left, preceding[left]) if left else (right, left):
-            node, lowest = size + position, leaf(position)
-            while node and tree[node] != lowest:
-                tree[node] = lowest
-                if tree[node ^ 1] < lowest:
-                    lowest = tree[node ^ 1]
-                node >>= 1
-    return [token for token in tokens if token >= 0]
+_BATCH_BYTES = 4 << 20
 
 
 class Vocabulary:
@@ -82,9 +43,8 @@ class Vocabulary:
 
         ids, alphabet = model["vocab"], _byte_alphabet()
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._byte_ids = [ids[letter] for letter in alphabet]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
-        self._merged = [ids[left + right] for left, right in pairs]
+        self._byte_ids = np.array([ids[letter] for letter in alphabet])
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -94,13 +54,19 @@ class Vocabulary:
         spelled |= {i: token.encode() for token, i in self._added.items()}
         self._spellings = pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.binary())
         self._piece = _piece_pattern()
-        self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Added tokens are recognised where a text spells them out."""
-        packed = pa.array([b"".join(self._encode(text)) for text in texts.to_pylist()], pa.binary())
-        data, offsets = text_bytes(packed)
-        return list_array(data.view(np.int32), offsets // 4)
+        pieces = [pa.array(self._pieces(text), pa.string()) for text in texts.to_pylist()]
+        coded = pa.chunked_array(pieces, pa.string()).combine_chunks().dictionary_encode()
+        data, offsets = text_bytes(coded.dictionary)
+        tokens, offsets = self._merges.apply(self._byte_ids[data], offsets)
+        added = pa.array([[i] for i in self._added.values()], pa.list_(pa.int32()))
+        as_added = added.take(pc.index_in(coded.dictionary, pa.array(self._added, pa.string())))
+        by_piece = pc.coalesce(as_added, list_array(tokens.astype(np.int32), offsets))
+        in_order = by_piece.take(coded.indices)
+        first_pieces = offsets_of(np.array([len(of_text) for of_text in pieces]))
+        return list_array(in_order.values, in_order.offsets.to_numpy()[first_pieces])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells. Null and unknown ids spell nothing."""
@@ -109,22 +75,11 @@ class Vocabulary:
         data, ends = text_bytes(self._spellings.take(known))
         return binary_array(data, ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
-    def _encode(self, text: str) -> Iterator[bytes]:
-        cached = self._cache.get
+    def _pieces(self, text: str) -> list[str]:
+        pieces = []
         for part in self._added_token.split(text):
-            if part in self._added:
-                yield array("i", [self._added[part]]).tobytes()
-            else:
-                yield b"".join([cached(p) or self._encode_piece(p) for p in self._piece.findall(part)])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        tokens = [self._byte_ids[byte] for byte in piece.encode()]
-        packed = array("i", merge_pairs(tokens, self._ranks, self._merged)).tobytes()
-        if len(piece) <= _CACHED_LENGTH:
-            if len(self._cache) >= _CACHED_PIECES:
-                self._cache.clear()
-            self._cache[piece] = packed
-        return packed
+            pieces += [part] if part in self._added else self._piece.findall(part)
+        return pieces
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermill.llm import queries
-from ordermill.llm.bpe import Vocabulary, decoded_text, encode_documents, merge_pairs
+from ordermill.llm.bpe import Vocabulary, decoded_text, encode_documents
+from ordermill.llm.pair_merging import Merges
 from tests.llm import support
 from tests.llm.support import by_id, corpus, records
 
@@ -41,7 +43,11 @@ def test_the_tree_merges_the_leftmost_pair_of_lowest_rank(tokens, order):
     while due := [(ranks[p], i) for i, p in enumerate(zip(expected, expected[1:])) if p in ranks]:
         rank, i = min(due)
         expected[i : i + 2] = [merged[rank]]
-    assert merge_pairs(tokens, ranks, merged) == expected
+    merges = Merges([(*pair, merged[rank]) for pair, rank in ranks.items()])
+    for copies in (1, 50):
+        offsets = np.arange(copies + 1) * len(tokens)
+        result, offsets = merges.apply(np.array(tokens * copies, np.int64), offsets)
+        assert [part.tolist() for part in np.split(result, offsets[1:-1])] == [expected] * copies
 
 
 def test_every_character_is_split_off_as_the_library_does(library, vocabulary):
