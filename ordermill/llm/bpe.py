@@ -17,13 +17,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from ordermill.llm.batches import binary_array, list_array, offsets_of, small_batches, text_bytes
 from ordermill.llm.corpus import whole_text
 from ordermill.llm.pair_merging import Merges
+from ordermill.llm.workers import supply_workers
 
 # The pieces of byte-level BPE: English contractions, letters, numbers, other signs, white space.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -89,6 +90,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
     has no ids. Rows are independent, so null ids and repeated rows pass through as they are. Other
     columns are left out. No rows give no rows.
     """
+    supply_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +117,7 @@ def token_digests() -> list[Column]:
 
 def decoded_text(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of a list of ids, empty for a null list. Broken characters become U+FFFD."""
+    supply_workers(SparkSession.active())
 
     @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:

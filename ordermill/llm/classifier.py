@@ -26,6 +26,7 @@ from ordermill.llm.batches import (
     text_bytes,
 )
 from ordermill.llm.words import Words
+from ordermill.llm.workers import supply_workers
 from ordermill.operators.keyed import keep_first
 from ordermill.sources.scratch import materialize
 
@@ -56,6 +57,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int) -> dic
     Null labels are not learnt from. Copies of a text count once, and a document that is labelled
     both ways has the defect. Without examples a model gives even odds.
     """
+    supply_workers(docs.sparkSession)
     defects = [name for name in labels.columns if name != "doc_id"]
     flags = F.array(*(F.bool_or(labels[name]) for name in defects)).alias("flags")
     labelled = labels.groupBy("doc_id").agg(flags).join(docs.select("doc_id"), "doc_id", "left_semi")

@@ -23,6 +23,7 @@ from ordermill.llm.batches import find_sorted, offsets_of, owners_of, slice_boun
 from ordermill.llm.corpus import attach, document_key, whole_text
 from ordermill.llm.wand import BlockMaxIndex, bm25_weights
 from ordermill.llm.words import Words
+from ordermill.llm.workers import supply_workers
 from ordermill.sources.scratch import materialize
 
 _TERM_WORDS = 3
@@ -88,6 +89,7 @@ def mark_leaks(
     """
     if min_run < _TERM_WORDS:
         raise ValueError(f"A run must have at least {_TERM_WORDS} words.")
+    supply_workers(docs.sparkSession)
     parts = [F.make_valid_utf8(F.ifnull(p, F.lit(""))).alias(p) for p in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     (size,) = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()

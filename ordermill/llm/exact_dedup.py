@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import list_array, text_bytes
 from ordermill.llm.corpus import attach, document_key, whole_text
 from ordermill.llm.expressions import let
+from ordermill.llm.workers import supply_workers
 from ordermill.operators.skew import join_groups
 from ordermill.sources.scratch import materialize
 
@@ -60,6 +61,7 @@ def fingerprints(texts: DataFrame, chunk_bytes: int, moduli: Sequence[int] = MOD
 
     That is the length and one residue per modulus. It does not depend on ``chunk_bytes``.
     """
+    supply_workers(texts.sparkSession)
     huge = F.length("content") > chunk_bytes
     spread = _chunks(texts.where(huge), "key", chunk_bytes).repartition("key", "chunk_no")
     chunks = _chunks(texts.where(~huge), "key", chunk_bytes).union(spread)

@@ -31,6 +31,7 @@ from ordermill.llm.blocks import block_numbers, pack, store_blocks, unpack, unpa
 from ordermill.llm.corpus import KEY_FIELD, attach, document_key
 from ordermill.llm.hmm import HiddenMarkovModel
 from ordermill.llm.words import Words, text_hashes
+from ordermill.llm.workers import supply_workers
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
@@ -83,6 +84,7 @@ def encode_corpus(docs: DataFrame, held_out: Column, common_words: int) -> Encod
 
     A block sends each of its distinct words through the shuffle once, so no word is a hot key.
     """
+    supply_workers(docs.sparkSession)
     trains = F.coalesce(~held_out, F.lit(False)).alias("trains")
     schema = "block long, size long, docs binary, words binary"
     tokenized = docs.select(document_key(), trains, "text").mapInArrow(_tokenize, schema)

@@ -22,6 +22,7 @@ from ordermill.llm.batches import list_array, small_batches, sorted_set, text_by
 from ordermill.llm.corpus import KEY_FIELD, attach, document_key
 from ordermill.llm.linking import linked_components
 from ordermill.llm.words import Words
+from ordermill.llm.workers import supply_workers
 from ordermill.operators.skew import join_groups
 from ordermill.sources.scratch import materialize
 
@@ -50,6 +51,7 @@ def mark_near_copies(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
+    supply_workers(docs.sparkSession)
     texts = docs.select(document_key(), "text")
     sketch = partial(_sketch, shingle_words, odd_sketch.band_rows(threshold))
     sketched = materialize(texts.mapInArrow(sketch, _SKETCHED), "sketches")

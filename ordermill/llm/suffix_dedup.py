@@ -36,6 +36,7 @@ from ordermill.llm.batches import (
 )
 from ordermill.llm.blocks import block_numbers, pack, store_blocks, unpacked, with_messages
 from ordermill.llm.sparse_suffixes import Sampling
+from ordermill.llm.workers import supply_workers
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
@@ -66,6 +67,7 @@ def remove_repeats(
     """
     if not 2 <= length <= _MAX_LENGTH:
         raise ValueError(f"A repeat must have 2 to {_MAX_LENGTH} bytes.")
+    supply_workers(docs.sparkSession)
     sampling, added = Sampling(length), T.StructType.fromDDL(_ADDED)
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("order")
     others = F.struct("*").dropFields("text", *added.names).alias("row")

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from ordermill.llm.exact_dedup import fingerprints, mark_exact_copies
 from tests.llm import support
 from tests.llm.support import corpus, records
