@@ -21,7 +21,9 @@ from ordermill.sources.scratch import materialize
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likely junk or toxic. A null text is judged as an empty one."""
-    rated = rate_quality(docs, read_defects(spark, sf_dir), host=F.col("source"), path=F.col("lang"))
+    rated = rate_quality(
+        docs, read_defects(spark, sf_dir), host=F.col("source"), path=F.col("lang")
+    )
     return rated.where("kept").select(*DOCUMENT_COLUMNS)
 
 

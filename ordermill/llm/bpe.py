@@ -39,7 +39,8 @@ class Vocabulary:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        is_plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+        if spec["normalizer"] or not is_plain:
             raise ValueError(f"{path} is no plain byte-level BPE tokenizer.")
 
         ids, alphabet = model["vocab"], _byte_alphabet()

@@ -32,15 +32,18 @@ from ordermill.sources.scratch import materialize
 
 _BATCH_BYTES = 4 << 20
 # The kinds of characters whose shares describe a text.
-_SIGNS = (string.ascii_uppercase, string.digits, " ", "\n", ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~")
+_SIGNS = (
+    string.ascii_uppercase, string.digits, " ", "\n", ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~"
+)
 # Shares are taken as if every text had so many more plain bytes and words, which calms short ones.
 _PLAIN_BYTES, _PLAIN_WORDS = 40, 8
 _SHAPE_FEATURES = len(_SIGNS) + 3
-# A marker's documents must have the defect in this share, and chance must be this unlikely (in nats).
+# This share of a marker's documents have the defect, which by chance is this unlikely (in nats).
 _MARKER_PRECISION, _MARKER_SURPRISE = 0.9, 9.0
 _MARKERS_PER_EXAMPLE = 2
 _RIDGE = 0.01
 _NEWTON_STEPS = 25
+_EXAMPLE = "doc_id long, flags array<boolean>, example long, shape array<double>, words array<long>"
 
 
 @dataclass(frozen=True)
@@ -58,18 +61,15 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int) -> dic
     both ways has the defect. Without examples a model gives even odds.
     """
     supply_workers(docs.sparkSession)
-    defects = [name for name in labels.columns if name != "doc_id"]
+    defects = [name for name, kind in labels.dtypes if kind == "boolean"]
     flags = F.array(*(F.bool_or(labels[name]) for name in defects)).alias("flags")
-    labelled = labels.groupBy("doc_id").agg(flags).join(docs.select("doc_id"), "doc_id", "left_semi")
+    labelled = labels.groupBy("doc_id").agg(flags).join(docs.select("doc_id"), "doc_id", "semi")
     sample = labelled.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     described = (
         texts.join(F.broadcast(sample), "doc_id")
         .select("doc_id", "flags", F.xxhash64("text").alias("example"), "text")
-        .mapInArrow(
-            _describe,
-            "doc_id long, flags array<boolean>, example long, shape array<double>, words array<long>",
-        )
+        .mapInArrow(_describe, _EXAMPLE)
     )
     examples = materialize(keep_first(described, ["example"], ["doc_id"]), "examples")
     return {
@@ -118,7 +118,7 @@ def _shape_and_words(texts: pa.Array) -> tuple[np.ndarray, Words]:
 
 
 def _features(shape: np.ndarray, markers: np.ndarray) -> np.ndarray:
-    """A lone marker may be innocent, the more so the longer the text, which is the last of shape."""
+    """A lone marker may be innocent, the more so in a long text. Length is the last of shape."""
     lone = markers == 1
     return np.column_stack([shape, lone, lone * shape[:, -1], markers > 1, np.ones(len(shape))])
 
@@ -180,7 +180,9 @@ def _logistic_weights(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(-np.logaddexp(0, -features @ weights))
-        curvature = (features.T * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
+        curvature = (
+            features.T * chances * (1 - chances)
+        ) @ features + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, features.T @ (outcomes - chances) - _RIDGE * weights)
         while loss(weights + step) > loss(weights):
             step /= 2

@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``labels`` of a data folder as two reasons to reject a document, ``junk`` and ``toxic``."""
+    """The ``labels`` of a data folder as the two defects ``junk`` and ``toxic``."""
     labels = read_table(spark, data_dir, "labels")
     return labels.selectExpr("doc_id", "quality = 0 AS junk", "toxic = 1 AS toxic")
 

@@ -82,10 +82,10 @@ def mark_leaks(
     question and its answer, or ``min_run`` of its words in a row. Documents are not shuffled unless
     the items exceed ``index_bytes``; then each part of that size gets an index and a pass.
 
-    A null or empty text has no leaks, and long texts are searched whole. An empty question or answer
-    counts as covered. An item without words never leaks, and one of one or two words only into a
-    document of just these. Repeated items count once; repeated documents get the same leaks. No
-    items give no leaks, and no documents no rows.
+    A null or empty text has no leaks, and long texts are searched whole. An empty question or
+    answer counts as covered. An item without words never leaks, and one of one or two words only
+    into a document of just these. Repeated items count once; repeated documents get the same leaks.
+    No items give no leaks, and no documents no rows.
     """
     if min_run < _TERM_WORDS:
         raise ValueError(f"A run must have at least {_TERM_WORDS} words.")
@@ -103,7 +103,9 @@ def mark_leaks(
         @F.arrow_udf(from_arrow_type(_LEAKS))
         def find_leaks(texts: pa.Array) -> pa.Array:
             slices = (texts[bounds] for bounds in slice_bounds(texts, _BATCH_BYTES))
-            return pa.array([found for part in slices for found in shared.value.leaks(part)], _LEAKS)
+            return pa.array(
+                [found for part in slices for found in shared.value.leaks(part)], _LEAKS
+            )
 
         return find_leaks(F.make_valid_utf8("text")).alias("leaks")
 
@@ -125,10 +127,14 @@ class _LeakFinder:
         self._all_words = np.diff(words.offsets)
         self._question_words = np.diff(Words.of(question).plain().offsets)
         self._offsets = words.shingle_offsets(_TERM_WORDS)
-        self._hashes, self._terms = np.unique(words.shingle_hashes(_TERM_WORDS), return_inverse=True)
+        self._hashes, self._terms = np.unique(
+            words.shingle_hashes(_TERM_WORDS), return_inverse=True
+        )
 
         occurrences = self._terms * len(items) + owners_of(self._offsets)
-        postings, posting_of, counts = np.unique(occurrences, False, True, True)
+        postings, posting_of, counts = np.unique(
+            occurrences, return_inverse=True, return_counts=True
+        )
         terms, holders = np.divmod(postings, len(items))
         weights = bm25_weights(terms, holders, counts)
         shares = np.split((weights / counts)[posting_of], self._offsets[1:-1])

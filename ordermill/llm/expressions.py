@@ -27,7 +27,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(
             partial,
-            lambda value, i: F.when(i >= reach, combine(partial[i - reach], value)).otherwise(value),
+            lambda own, i: F.when(i >= reach, combine(partial[i - reach], own)).otherwise(own),
         )
 
     def scan(array: Column) -> Column:

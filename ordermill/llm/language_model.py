@@ -68,8 +68,8 @@ def score_documents(
     """Train on the rows that are not ``held_out``, and add to all rows their log10 ``score``.
 
     Tokens are the words between ASCII white space, A to Z in lower case, and one end per text. Also
-    adds ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and ``base_score``, the log10
-    probability under a unigram model that adds 0.1 to every count.
+    adds ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and ``base_score``, the
+    log10 probability under a unigram model that adds 0.1 to every count.
 
     A null or empty text is just its end; long texts are scored whole. A null ``held_out`` holds the
     row out. Repeated rows each train and get the same score. Without training rows every token is
@@ -171,7 +171,7 @@ def _send_words(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _add_counts(bucket: pa.Table) -> pa.Table:
-    """Answer each block with the totals of its words. The first to send one lists it as an entry."""
+    """Answer each block with the totals of its words. The first to send a word lists it."""
     (words, offsets), (counts, _) = list_values(bucket["words"]), list_values(bucket["counts"])
     numbers = words.dictionary_encode().indices.to_numpy()
     totals = np.bincount(numbers, counts).astype(np.int64)[numbers]

@@ -40,7 +40,9 @@ class Merges:
             merge = self._merge_forest if len(alike) >= _FOREST_PIECES else self._merge_each
             at_once = max(_FOREST_LEAVES >> height, _FOREST_PIECES)
             for pieces in np.array_split(alike, max(len(alike) // at_once, 1)):
-                places = np.where(columns < lengths[pieces, None], offsets[pieces, None] + columns, -1)
+                places = np.where(
+                    columns < lengths[pieces, None], offsets[pieces, None] + columns, -1
+                )
                 tokens[places] = merge(tokens[places])
         left = tokens != _GAP
         return tokens[left], offsets_of(left)[offsets]

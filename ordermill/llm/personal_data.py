@@ -85,7 +85,7 @@ KINDS = tuple(rule.kind for rule in _SEED_RULES)
 
 
 def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float = 0.8) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end``, ``seed`` flag and ``confidence`` of each find.
+    """Add ``spans``: the ``kind``, ``start``, ``end``, ``seed`` flag and ``confidence`` of each.
 
     Spans count code points from 0, exclude their end, and are sorted by kind as in ``KINDS``, then
     by start. Seeds are the leftmost non-overlapping matches of each kind that pass its check.
@@ -122,7 +122,9 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def rewrite(ordered: Column, reach: Column, characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, end - 1), lambda i: characters[i]), "")
+            return F.array_join(
+                F.transform(F.sequence(start, end - 1), lambda i: characters[i]), ""
+            )
 
         def text_after(i: Column, end: Column) -> Column:
             start = F.coalesce(F.get(reach, i), F.lit(0))
@@ -198,7 +200,7 @@ def _pattern_graph(mentions: DataFrame) -> DataFrame:
 def _bootstrap(
     mentions: DataFrame, seeds: DataFrame, passes: int, min_confidence: float
 ) -> DataFrame:
-    """The ``kind`` and ``confidence`` of each ``value`` that is no seed but fills a trusted pattern."""
+    """The ``kind`` and ``confidence`` of each new ``value`` that fills a trusted pattern."""
     edges = materialize(_pattern_graph(mentions), "pattern-graph")
     known = materialize(_likeliest_kind(seeds), "seeds")
     discovered, count = known.limit(0), 0

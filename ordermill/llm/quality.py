@@ -38,14 +38,14 @@ def rate_quality(
 ) -> DataFrame:
     """Add ``quality``, the probability of having no defect, and ``kept``, unless one is likely.
 
-    ``labels`` has a ``doc_id`` and one boolean column per defect. For each, ``<defect>_evidence`` is
-    its probability by the text alone, ``<defect>_prior`` its rate among the site's other documents,
-    and ``<defect>_risk`` the two combined. The classifier is fitted on at most ``max_examples``
-    labelled rows; the rates cover all rows.
+    ``labels`` has a ``doc_id`` and one boolean column per defect. For each, ``<defect>_evidence``
+    is its probability by the text alone, ``<defect>_prior`` its rate among the site's other
+    documents, and ``<defect>_risk`` the two combined. The classifier is fitted on at most
+    ``max_examples`` labelled rows; the rates cover all rows.
 
     A null text is judged as an empty one, and long texts whole. A null host or path is one more
-    site. Repeated rows count once and share their verdict. A risk of exactly one half keeps the row,
-    so without labels all are kept. No rows give no rows.
+    site. Repeated rows count once and share their verdict. A risk of exactly one half keeps the
+    row, so without labels all are kept. No rows give no rows.
     """
     models = fit_classifier(docs, labels, max_examples)
     site = {"host": host, "path": path}

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the ``documents`` of a data folder, with digests for its texts."""
+"""Each corpus operator on the ``documents`` of a data folder, with digests for its texts."""
 
 from __future__ import annotations
 
@@ -94,7 +94,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the copy of its text that stays and the number of copies."""
-    docs = _documents(spark, data_dir).select("doc_id", "text", _sha256(whole_text(), "text_sha256"))
+    docs = _documents(spark, data_dir).select(
+        "doc_id", "text", _sha256(whole_text(), "text_sha256")
+    )
     return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -129,13 +131,13 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of tokens and digests of their ids and of the text they decode to."""
+    """Per document, its number of tokens, and digests of their ids and of their decoded text."""
     encoded = encode_documents(_documents(spark, data_dir), Vocabulary(), decode=True)
     return encoded.select("doc_id", *token_digests())
 
 
 def quality_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it is kept and its risks; its source is the host, its language the path."""
+    """Per document, its verdict and risks, with its source as host and its language as path."""
     docs, defects = _documents(spark, data_dir), read_defects(spark, data_dir)
     rated = rate_quality(docs, defects, host=F.col("source"), path=F.col("lang"))
     figures = [f"{name}_{part}" for name in ("junk", "toxic") for part in ("risk", "prior")]

@@ -17,7 +17,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from ordermill.llm.batches import ranges
 from ordermill.llm.sorted_runs import byte_order, common_prefixes
 
-STRETCH = np.dtype([("hash", np.int64), ("anchor", np.int32), ("start", np.int32), ("end", np.int32)])
+STRETCH = np.dtype(
+    [("hash", np.int64), ("anchor", np.int32), ("start", np.int32), ("end", np.int32)]
+)
 # No UTF-8 text has this byte.
 _PADDING = 0xFF
 # Windows are hashed so many at a time, which keeps the arrays in the processor's cache.

@@ -1,7 +1,7 @@
 """Removing repeated passages (Lee et al., 2022) by a distributed merge sort of suffixes.
 
 1. The corpus is stored in blocks, which never move again.
-2. Anchors are counted across blocks. A suffix whose anchor is unique cannot repeat, and is left out.
+2. Anchors are counted across blocks. A suffix with a unique anchor cannot repeat, and is left out.
 3. Each block sorts its other suffixes, and sends each bucket its part as a front-coded run.
 4. Each bucket merges its runs with a loser tree. That gives its part of the sparse suffix array
    with the common prefixes of neighbours, from which the repeated spans are read.
@@ -57,13 +57,13 @@ def remove_repeats(
     """Cut out every byte under a string of ``length`` bytes that also starts earlier.
 
     Earlier is a smaller id, or the same row and a smaller offset; matches never cross documents.
-    ``text`` is replaced by ``n_bytes``, its length in UTF-8, ``removed``, the maximal spans cut out,
-    and ``kept``, the other bytes. That is binary, since a span may end within a character. A task
-    merges about ``bucket_records`` suffixes at a time; sizes have no bearing on the result.
+    ``text`` is replaced by ``n_bytes``, its length in UTF-8, ``removed``, the maximal spans cut
+    out, and ``kept``, the other bytes. That is binary, since a span may end within a character. A
+    task merges about ``bucket_records`` suffixes at a time; sizes have no bearing on the result.
 
     A null text is empty, ill-formed UTF-8 is mended first, and long texts are treated whole. A null
-    id comes last. Of rows that share an id, repeated rows included, the one stored first is earlier.
-    No rows give no rows.
+    id comes last. Of rows that share an id, repeated rows included, the one stored first is
+    earlier. No rows give no rows.
     """
     if not 2 <= length <= _MAX_LENGTH:
         raise ValueError(f"A repeat must have 2 to {_MAX_LENGTH} bytes.")
@@ -127,7 +127,7 @@ def _count_anchors(
 
 
 def _judge_anchors(bucket: pa.Table, hot_count: int) -> pa.Table:
-    """Tell each block which of its anchors repeat, and which so often that no task could hold them."""
+    """Tell each block which of its anchors repeat, and which too often for one task."""
     (hashes, offsets), (counts, _) = list_values(bucket["hashes"]), list_values(bucket["counts"])
     anchor = hashes.dictionary_encode().indices.to_numpy()
     hashes, counts = hashes.to_numpy(), counts.to_numpy()
@@ -187,7 +187,9 @@ class _BlockSorter:
         self._copies.append(stretches[order[is_copy]])
         return stretches[order[~is_copy]], records[order[~is_copy]]
 
-    def runs(self, stretches: np.ndarray, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    def runs(
+        self, stretches: np.ndarray, records: np.ndarray, buckets: np.ndarray
+    ) -> pa.RecordBatch:
         """One front-coded run for each bucket."""
         order, targets, offsets = grouped(buckets)
         stretches, records = stretches[order], records[order]
@@ -257,7 +259,7 @@ def _merge(sampling: Sampling, bucket: pa.Table) -> pa.Table:
 def _repeated(
     sampling: Sampling, distinct: np.ndarray, prefixes: np.ndarray, ranks: np.ndarray
 ) -> np.ndarray:
-    """How far each merged suffix repeats earlier text; wholly unless it is its record's earliest."""
+    """How far each merged suffix repeats earlier text; wholly, unless it is the first copy."""
     is_new = prefixes < sampling.width
     record, earliest = np.cumsum(is_new) - 1, np.minimum.reduceat(ranks, np.flatnonzero(is_new))
     partly = sampling.repeated_extents(distinct, prefixes[is_new], earliest)

@@ -50,7 +50,7 @@ class Words:
         return text_hashes(self.vocabulary)
 
     def shingle_offsets(self, size: int) -> np.ndarray:
-        """Where each text's shingles start. A text with fewer words is one shingle, if it has any."""
+        """Where each text's shingles start. A shorter text is one shingle, if it has words."""
         lengths = np.diff(self.offsets)
         return offsets_of(np.maximum(lengths - size + 1, lengths > 0))
 

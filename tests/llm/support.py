@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 Document = tuple[int | None, str | None]
 
-ODD_TEXTS = [None, "", " ", "\n", "\t \r\n", "x", "É é İ 😀\x00", "\x1c\x85 "]
+ODD_TEXTS = [None, "", " ", "\n", "\t \r\n", "x", "É é\u00a0İ 😀\x00", "\x1c\x85\u2028"]
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = ("key", "Row", "hash", "rank", "line", "value", "kind", "node", "block", "count", "a.b")
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -68,7 +68,9 @@ def test_the_query_equals_the_library(spark, sample_data, library):
 
 def test_odd_rows(spark, library, vocabulary):
     rng = random.Random(9)
-    parts = ["<|endoftext|>", "<|end", "'s", "'LL", " ", " ", "\n", "\t", "\x1f", "12", "ab", "…", "😀"]
+    parts = [
+        "<|endoftext|>", "<|end", "'s", "'LL", " ", " ", "\n", "\t", "\x1f", "12", "ab", "…", "😀"
+    ]
     texts = [*support.ODD_TEXTS, "a" * 100_000, " " * 5000, support.prose(rng, 200_000)]
     texts += ["".join(rng.choices(parts, k=30)) for _ in range(200)]
     docs = [*enumerate(texts), (5, "x"), (None, "x")]
@@ -85,7 +87,9 @@ def test_any_ids_decode_as_the_library_does(spark, library, vocabulary):
     rng = random.Random(10)
     lists = [rng.choices([*range(300), 50_256, 60_000], k=12) for _ in range(200)] + [[], None]
     table = pa.table({"ids": pa.array(lists, pa.list_(pa.int32()))})
-    decoded = spark.createDataFrame(table).withColumn("text", decoded_text(F.col("ids"), vocabulary))
+    decoded = spark.createDataFrame(table).withColumn(
+        "text", decoded_text(F.col("ids"), vocabulary)
+    )
     assert all(row.text == library.decode(row.ids or [], False) for row in decoded.collect())
 
 

@@ -76,7 +76,9 @@ def test_what_counts_as_a_leak(spark, index_bytes):
         *[(" ".join(essay[200:213]), [2])] * 70,
         (f"{' '.join(essay)} {question} {answer}", [1, 2]),
     ]
-    docs = [(i, f"{prose(rng, 50 + i)} {text} {prose(rng, 99)}") for i, (text, _) in enumerate(cases)]
+    docs = [
+        (i, f"{prose(rng, 50 + i)} {text} {prose(rng, 99)}") for i, (text, _) in enumerate(cases)
+    ]
     rows = by_id(mark_leaks(corpus(spark, docs), items, index_bytes=index_bytes))
     assert [leaked(rows[i]) for i in range(len(cases))] == [found for _, found in cases]
     assert rows[len(cases) - 1]["leaks"][1]["question_overlap"] == 1

@@ -20,7 +20,9 @@ def assert_marked_by_equal_texts(rows, docs):
 
 def test_a_fingerprint_does_not_depend_on_the_chunks(spark):
     texts = ["", "\x00", "\x00\x00", "ab", "ba", support.prose(random.Random(1), 300)]
-    contents = corpus(spark, enumerate(texts)).selectExpr("doc_id AS key", "binary(text) AS content")
+    contents = corpus(spark, enumerate(texts)).selectExpr(
+        "doc_id AS key", "binary(text) AS content"
+    )
     whole, *others = (sorted(fingerprints(contents, size).collect()) for size in (1 << 16, 7, 1))
     assert others == [whole, whole]
     assert len({str(row.fingerprint) for row in whole}) == len(texts)

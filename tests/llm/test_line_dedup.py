@@ -19,7 +19,7 @@ def test_only_the_smallest_id_keeps_a_line(spark, batches):
         -4: (f"{FOOTER}\nnine char\n{FOOTER}\nÉlan of ten", None),
         2: ("own line one\n \tSHARED footer\r\nnine char\n", "own line one\nnine char\n"),
         3: (f"{FOOTER}\n{FOOTER}", ""),
-        5: (f"élan of ten\n {FOOTER}\n" + "😀" * 9, None),
+        5: (f"élan of ten\n\u00a0{FOOTER}\n" + "😀" * 9, None),
         8: ("😀" * 9 + "\nÉLAN OF TEN", "😀" * 9),
     }
     docs = corpus(spark, [(i, text) for i, (text, _) in texts.items()])

@@ -19,7 +19,9 @@ def all_pairs_components(docs, size, percent):
     sets = {}
     for i, text in docs:
         words = support.words_of(text)
-        sets[i] = {tuple(words[k : k + size]) for k in range(max(len(words) - size + 1, bool(words)))}
+        sets[i] = {
+            tuple(words[k : k + size]) for k in range(max(len(words) - size + 1, bool(words)))
+        }
     labels = {i: i for i in sets}
     for (i, one), (j, other) in itertools.combinations(sets.items(), 2):
         small, large = sorted((len(one), len(other)))

@@ -33,7 +33,10 @@ PLANTED = {
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     docs = corpus(spark, [*(CLEAN | JUNK | TOXIC | PLANTED).items(), (7, CLEAN[7])]).selectExpr(
-        "*", "if(doc_id % 2 = 0, 'xx', NULL) AS lang", "'web' AS source", "bigint(len(text)) AS n_chars"
+        "*",
+        "if(doc_id % 2 = 0, 'xx', NULL) AS lang",
+        "if(doc_id % 3 = 0, NULL, 'web') AS source",
+        "bigint(len(text)) AS n_chars",
     )
     labels = [
         {"doc_id": i, "quality": int(i not in JUNK), "toxic": int(i in TOXIC)}

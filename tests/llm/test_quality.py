@@ -30,7 +30,9 @@ def test_held_out_defects_are_rejected_and_clean_documents_kept(spark, large_dat
     rated = rate_quality(docs, defects.where("doc_id % 3 > 0"), F.col("source"), F.col("lang"))
     tested = rated.join(defects.where("doc_id % 3 = 0"), "doc_id")
     kinds = ("NOT junk AND NOT toxic", "junk", "toxic")
-    clean, junky, toxic = tested.selectExpr(*(f"avg(if({k}, int(kept), NULL))" for k in kinds)).first()
+    clean, junky, toxic = tested.selectExpr(
+        *(f"avg(if({k}, int(kept), NULL))" for k in kinds)
+    ).first()
     assert clean > 0.995
     assert junky < 0.03
     assert toxic < 0.08

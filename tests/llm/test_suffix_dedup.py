@@ -70,11 +70,15 @@ def test_patchworks_of_shared_pieces(spark, length, bucket_records):
 
     def piece():
         start = rng.randrange(len(source))
-        cuts = (source[start : start + rng.randint(1, 2 * length)], "xy"[: rng.randint(1, 2)] * length)
+        cuts = (
+            source[start : start + rng.randint(1, 2 * length)], "xy"[: rng.randint(1, 2)] * length
+        )
         return rng.choices(cuts, (9, 1))[0]
 
     docs = [(i, "".join(piece() for _ in range(rng.randint(1, 6)))) for i in range(-20, 100)]
-    cut = remove_repeats(corpus(spark, docs), length, block_bytes=5000, bucket_records=bucket_records)
+    cut = remove_repeats(
+        corpus(spark, docs), length, block_bytes=5000, bucket_records=bucket_records
+    )
     rows = by_id(cut)
     assert [outcome(rows[i]) for i, _ in docs] == by_all_windows(docs, length)
     assert physical_plan(cut).count("Bucketed: true") == 2
@@ -87,6 +91,8 @@ def test_odd_rows(spark):
     docs = support.with_clashing_columns(corpus(spark, ordered), "kept")
     rows = records(remove_repeats(docs))
     expected = zip((i for i, _ in ordered), by_all_windows(ordered, 100))
-    assert sorted(((row["doc_id"], outcome(row)) for row in rows), key=str) == sorted(expected, key=str)
+    assert sorted(
+        ((row["doc_id"], outcome(row)) for row in rows), key=str
+    ) == sorted(expected, key=str)
     support.assert_passed_through(rows)
     assert remove_repeats(corpus(spark, [])).collect() == []
