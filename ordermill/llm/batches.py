@@ -12,6 +12,11 @@ import pyarrow.compute as pc
 _ROW_BYTES = 256
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker lives on, and would keep its peak to the end."""
+    pa.default_memory_pool().release_unused()
+
+
 def slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut texts into runs of at most ``max_bytes``; a longer text is a run of its own."""
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + np.int64(_ROW_BYTES))
@@ -19,6 +24,7 @@ def slice_bounds(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
+        release_memory()
         start = stop
 
 

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.batches import release_memory
 from ordermill.sources import buckets
 from ordermill.sources.scratch import new_scratch_dir
 
@@ -51,11 +52,13 @@ def unpacked(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
     for batch in batches:
         for block, *values in zip(*batch.select(["block", *names]).columns):
             yield block.as_py(), *map(content, values)
+            release_memory()
 
 
 def pack(batch: pa.RecordBatch) -> bytes:
     """A batch as one compressed value."""
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
@@ -63,4 +66,5 @@ def pack(batch: pa.RecordBatch) -> bytes:
 
 def unpack(value: pa.Scalar) -> pa.RecordBatch:
     """The reverse of :func:`pack`."""
-    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(value.as_buffer(), options=options).read_next_batch()
