@@ -189,13 +189,23 @@ def _hashes_and_endings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text_hashes(words).view(np.int64), symbols[endings.indices]
 
 
+def _count_at(vocabulary: DataFrame, rank: int) -> int:
+    """The count that at most ``rank`` words exceed. A histogram spares ranking the words."""
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
+    for count, words in histogram.orderBy(F.desc("count")).take(rank + 1):
+        rank -= words
+        if rank < 0:
+            return count
+    return 0
+
+
 class _Alphabet:
     """Which words are symbols of their own, and the training ``counts`` of all symbols."""
 
     def __init__(self, vocabulary: DataFrame, common_words: int):
         by_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
         endings, tokens, distinct = (column.to_numpy() for column in by_ending.columns)
-        common = vocabulary.orderBy(F.desc("count"), "hash").limit(common_words).toArrow()
+        common = vocabulary.where(F.col("count") > _count_at(vocabulary, common_words)).toArrow()
         hashes, their_endings, counts = (column.to_numpy() for column in common.columns)
 
         self.smoothed_total = tokens.sum() + _ADDED_COUNT * (distinct.sum() + 1)
