@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.session import shuffle_partitions
+from ordermill.sources.scratch import materialize
 
 # A hot group is cut into shares so small that a task gets this many, which evens out their hashing.
 _SHARES_PER_TASK = 8
@@ -20,7 +21,7 @@ def join_groups(
     key: Sequence[str],
     size: str,
     spread_by: str,
-    min_share_rows: int = MIN_SHARE_ROWS,
+    min_share_rows: int | None = None,
 ) -> DataFrame:
     """Inner join of rows with one row per group, whose column ``size`` counts the group's rows.
 
@@ -30,7 +31,7 @@ def join_groups(
     key = list(key)
     total, largest = groups.agg(F.sum(size), F.max(size)).first()
     all_shares = _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    share_rows = max(min_share_rows, (total or 0) // all_shares)
+    share_rows = max(min_share_rows or MIN_SHARE_ROWS, (total or 0) // all_shares)
     if (largest or 0) <= share_rows:
         return rows.join(groups, key)
 
@@ -43,6 +44,18 @@ def join_groups(
     return salted_rows.join(salted_groups, [*key, "_salt"]).drop("_shares", "_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Like :func:`join_groups`, for a ``lookup`` of one row per key that does not know the sizes.
+
+    They are counted first, so ``rows`` is read twice and should be stored.
+    """
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_size"))
+    groups = materialize(lookup.join(sizes, list(key)), "lookup")
+    return join_groups(rows, groups, key, "_size", spread_by).drop("_size")
+
+
 def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the lowest ``value`` in each row's group as ``name``, without an action of its own.
 

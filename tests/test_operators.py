@@ -16,7 +16,7 @@ from ordermill.operators.cube import distinct_cube
 from ordermill.operators.keyed import keep_last, keep_last_with_copies, upsert, upsert_states
 from ordermill.operators.pairs import frequent_pairs
 from ordermill.operators.running import percentile, value_ranks, with_running_totals
-from ordermill.operators.skew import join_groups, with_group_minimum
+from ordermill.operators.skew import join_groups, join_lookup, with_group_minimum
 from ordermill.session import session_settings
 from tests.support import values
 
@@ -69,6 +69,17 @@ def test_join_groups_spreads_a_hot_group_and_loses_nothing(skewed):
     assert max(task_sizes.values()) < ROWS / 3
 
 
+def test_join_lookup_finds_the_hot_key_by_itself(skewed, monkeypatch):
+    monkeypatch.setattr("ordermill.operators.skew.MIN_SHARE_ROWS", 100)
+    lookup = skewed.sparkSession.range(-5, 200).selectExpr("id AS key", "-id AS found")
+    joined = join_lookup(skewed, lookup, ["key"], spread_by="id")
+    plain = skewed.join(lookup, "key")
+    assert joined.columns == plain.columns
+    assert values(joined, "id", "found") == values(plain, "id", "found")
+    task_sizes = Counter(values(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert max(task_sizes.values()) < ROWS / 3
+
+
 def test_group_minimum_equals_a_window(skewed):
     plain = skewed.withColumn("low", F.min("amount").over(Window.partitionBy("key")))
     salted = with_group_minimum(skewed, ["key"], "amount", "low")
