@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.components import component_roots
+from ordermill.operators.skew import join_groups, join_lookup
 from ordermill.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 2048
@@ -43,12 +44,13 @@ def linked_components(
     ``tile_weight`` in a tile. ``payload`` has one row per ``node`` with what the judge needs.
     """
     # Most groups have one member, so they are left out before anything else is worked out.
-    shared = members.groupBy("group").count().where("count > 1").select("group")
-    members = materialize(members.join(materialize(shared, "groups"), "group"), "members")
+    shared = materialize(members.groupBy("group").count().where("count > 1"), "groups")
+    members = materialize(_with_group(members, shared), "members")
     # Of the groups that have the same members, one will do.
     groups = (
         members.groupBy("group")
         .agg(
+            F.count("*").alias("count"),
             F.min("node").alias("hub"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
             _parts(tile_weight).alias("tiles"),
@@ -57,7 +59,7 @@ def linked_components(
     )
     groups = materialize(groups.drop("roster"), "groups")
     own_tiles = F.when(F.expr("node = hub"), _every("tiles")).otherwise(F.array(_one_of("tiles")))
-    placed = members.join(groups, "group").withColumn("tile", F.explode(own_tiles))
+    placed = _with_group(members, groups).withColumn("tile", F.explode(own_tiles))
     columns = placed.columns
 
     def link_tile(rows: pa.Table) -> pa.Table:
@@ -75,6 +77,10 @@ def linked_components(
     return _roots(edges.where("node != root"))
 
 
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return join_groups(members, groups, ["group"], "count", spread_by="node").drop("count")
+
+
 def _parts(tile_weight: int) -> Column:
     return F.least(F.ceil(F.sum("weight") / tile_weight), F.count("*"))
 
@@ -91,10 +97,10 @@ def _stray_edges(
     cut: DataFrame, payload: DataFrame, judge: Callable[[pa.Table], Judge], tile_weight: int
 ) -> DataFrame:
     """Send the strays of each group, in parties of bounded weight, to visit all of its tiles."""
-    strays = cut.where("root != hub")
-    parties = strays.groupBy("group").agg(_parts(tile_weight).alias("parties"))
-    visitors = strays.join(parties, "group").withColumn("party", _one_of("parties"))
-    hosts = cut.join(parties, "group").withColumn("party", F.explode(_every("parties")))
+    parties = cut.where("root != hub").groupBy("group").agg(_parts(tile_weight).alias("parties"))
+    unsettled = join_lookup(cut, parties, ["group"], spread_by="node")
+    visitors = unsettled.where("root != hub").withColumn("party", _one_of("parties"))
+    hosts = unsettled.withColumn("party", F.explode(_every("parties")))
     visits = (
         visitors.withColumn("visited", F.explode(_every("tiles")))
         .where("visited != tile")

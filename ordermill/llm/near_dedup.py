@@ -110,8 +110,12 @@ def _sets(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 def _component_ids(components: DataFrame, sets: DataFrame) -> DataFrame:
     """For each set, the smallest document id in its component."""
-    firsts = components.join(sets, "node").groupBy("root").agg(F.min("first_id").alias("lowest"))
-    linked = components.join(materialize(firsts, "firsts"), "root")
+    firsts = (
+        components.join(sets, "node")
+        .groupBy("root")
+        .agg(F.min("first_id").alias("lowest"), F.count("*").alias("nodes"))
+    )
+    linked = join_groups(components, materialize(firsts, "firsts"), ["root"], "nodes", "node")
     return sets.join(linked, "node", "left").selectExpr(
         "digest", "size", "coalesce(lowest, first_id) AS component_id"
     )

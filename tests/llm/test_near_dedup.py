@@ -43,7 +43,8 @@ def test_the_query_equals_all_pairs(spark, sample_data):
 
 
 @pytest.mark.parametrize("tile_rows", [25, 1000])
-def test_a_family_of_copies_of_copies(spark, tile_rows):
+def test_a_family_of_copies_of_copies(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr("ordermill.operators.skew.MIN_SHARE_ROWS", tile_rows)
     rng = random.Random(6)
     family = [support.prose(rng, 150).split()]
     for _ in range(150):
