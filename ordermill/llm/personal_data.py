@@ -12,11 +12,12 @@ import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import attach, document_key, whole_text
 from ordermill.llm.expressions import let, running
+from ordermill.operators.skew import join_groups, join_lookup
 from ordermill.sources.scratch import materialize
 
 _SPANS = "array<struct<kind:string,start:int,end:int,seed:boolean,confidence:double>>"
@@ -97,22 +98,24 @@ def find_personal_data(docs: DataFrame, passes: int = 3, min_confidence: float =
     """
     text = whole_text()
     rules = (*_SEED_RULES, _CANDIDATE_RULE)
-    found = F.when(text.rlike("[0-9@]"), F.concat(*(_mentions(text, rule) for rule in rules)))
+    listed = F.when(text.rlike("[0-9@]"), F.concat(*(_mentions(text, rule) for rule in rules)))
     keyed = docs.select(document_key(), "text")
-    mentions = materialize(keyed.select("key", F.inline(found)), "mentions")
+    mentions = materialize(keyed.select("key", F.inline(listed)), "mentions")
 
     seeds = mentions.where("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
     identifiers = _bootstrap(mentions, seeds, passes, min_confidence)
-    discovered = mentions.where("kind IS NULL").drop("kind").join(identifiers, "value")
+    found = seeds.withColumn("seed", F.lit(True))
+    if not identifiers.isEmpty():
+        candidates = mentions.where("kind IS NULL").drop("kind")
+        discovered = join_lookup(candidates, identifiers, ["value"], spread_by="key")
+        found = _without_overlaps(found.unionByName(discovered.withColumn("seed", F.lit(False))))
 
     span = F.struct("kind", "start", "end", "seed", "confidence")
     order = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order")
     spans = (
-        seeds.withColumn("seed", F.lit(True))
-        .unionByName(discovered.withColumn("seed", F.lit(False)))
-        .groupBy("key")
+        found.groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct(order, span.alias("span")))).alias("spans"))
-        .select("key", let(F.col("spans.span"), _without_overlaps).alias("spans"))
+        .select("key", F.col("spans.span").alias("spans"))
     )
     return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
@@ -201,7 +204,7 @@ def _bootstrap(
     mentions: DataFrame, seeds: DataFrame, passes: int, min_confidence: float
 ) -> DataFrame:
     """The ``kind`` and ``confidence`` of each new ``value`` that fills a trusted pattern."""
-    edges = materialize(_pattern_graph(mentions), "pattern-graph")
+    edges = _promising(materialize(_pattern_graph(mentions), "pattern-graph"), min_confidence)
     known = materialize(_likeliest_kind(seeds), "seeds")
     discovered, count = known.limit(0), 0
     for _ in range(passes):
@@ -209,7 +212,8 @@ def _bootstrap(
         trusted = materialize(scored.where(F.col("confidence") >= min_confidence), "patterns")
         if trusted.isEmpty():
             break
-        reached = _likeliest_kind(edges.join(trusted, "pattern")).join(known, "value", "left_anti")
+        votes = join_groups(edges.drop("fillers"), trusted, ["pattern"], "fillers", "value")
+        reached = _likeliest_kind(votes).join(known, "value", "left_anti")
         discovered = materialize(reached, "identifiers")
         before, count = count, discovered.count()
         if count == before:
@@ -217,6 +221,14 @@ def _bootstrap(
     return discovered
 
 
+def _promising(edges: DataFrame, min_confidence: float) -> DataFrame:
+    """The edges of the patterns whose ``fillers``, if all were seeds, would earn them trust."""
+    fillers = F.col("fillers")
+    patterns = edges.groupBy("pattern").agg(F.count("*").alias("fillers"))
+    enough = materialize(patterns.where(fillers / (fillers + _DOUBT) >= min_confidence), "patterns")
+    return materialize(join_groups(edges, enough, ["pattern"], "fillers", "value"), "pattern-graph")
+
+
 def _likeliest_kind(votes: DataFrame) -> DataFrame:
     best = F.max(F.struct("confidence", "kind")).alias("best")
     return votes.groupBy("value").agg(best).select("value", "best.kind", "best.confidence")
@@ -231,19 +243,19 @@ def _pattern_confidence(edges: DataFrame, identifiers: DataFrame) -> DataFrame:
         )
         for kind in KINDS
     ]
-    evidence = F.sum(F.coalesce("confidence", F.lit(_UNKNOWN_WEIGHT))) + _DOUBT
+    evidence = F.sum("confidence") + (F.col("fillers") - F.count("*")) * _UNKNOWN_WEIGHT + _DOUBT
     return (
-        edges.join(identifiers, "value", "left")
-        .groupBy("pattern")
+        join_lookup(edges, identifiers, ["value"], spread_by="pattern")
+        .groupBy("pattern", "fillers")
         .agg(F.greatest(*support).alias("best"), evidence.alias("evidence"))
-        .selectExpr("pattern", "best.kind", "best.support / evidence AS confidence")
+        .selectExpr("pattern", "fillers", "best.kind", "best.support / evidence AS confidence")
     )
 
 
-def _without_overlaps(spans: Column) -> Column:
-    """Drop the discovered spans that share a character with a seed."""
-
-    def hits_seed(span: Column) -> Column:
-        return F.exists(spans, lambda s: s.seed & (s.start < span.end) & (span.start < s.end))
-
-    return F.filter(spans, lambda span: span.seed | ~hits_seed(span))
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Drop the discovered spans that share a character with a seed of their document."""
+    so_far = Window.partitionBy("key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    seeds_reach = F.max(F.when(F.col("seed"), F.col("end"))).over(so_far.orderBy("start"))
+    next_seed = F.min(F.when(F.col("seed"), F.col("start"))).over(so_far.orderBy(F.desc("start")))
+    overlaps = (seeds_reach > F.col("start")) | (next_seed < F.col("end"))
+    return spans.withColumn("overlaps", overlaps).where("seed OR `overlaps` IS NOT TRUE")

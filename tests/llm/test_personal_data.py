@@ -93,6 +93,22 @@ def test_patterns_discover_identifiers_which_vouch_for_further_patterns(spark):
     assert len(thrice[0]["spans"]) == 1
 
 
+def test_hot_patterns_and_identifiers_are_spread_and_lose_no_span(spark, monkeypatch):
+    monkeypatch.setattr("ordermill.operators.skew.MIN_SHARE_ROWS", 5)
+    texts = [f"Please call me at +1 202 555 01{n:02}." for n in range(60)]
+    texts += ["Or call me at 555-0100."] * 40
+    # The local number is a span where it stands alone, but not as a part of the card number.
+    mixed = "555-0100, 4111 1111 1111 1111/555-0100, a@b.co; "
+    texts += [mixed * 10_000, "Or call me at 4111 1111 1111 1111/555-0100."]
+    rows = by_id(find_personal_data(corpus(spark, enumerate(texts))))
+
+    assert all(spans_of(rows[i]) == seeds_of(text) for i, text in enumerate(texts))
+    assert all(spans_of(rows[i], seed=False) == [("phone", 14, 22)] for i in range(60, 100))
+    starts = range(0, len(texts[100]), len(mixed))
+    assert spans_of(rows[100], seed=False) == [("phone", start, start + 8) for start in starts]
+    assert spans_of(rows[101], seed=False) == []
+
+
 def test_redaction_replaces_overlapping_spans_too(spark):
     texts = ["é a@b.co, 1.2.3.4", "1.2.3.4@b.co!", "clean", None]
     found = find_personal_data(corpus(spark, enumerate(texts)))
