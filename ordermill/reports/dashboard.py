@@ -16,6 +16,7 @@ from ordermill.reports.views import summarize
 
 _CUSTOMER = ["customer_id", "customer_name", "segment"]
 _LABELS = ["label1", "label2", "label3"]
+_LEADERS = 10
 
 
 def kpi_summary(orders: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def revenue_by_segment(orders: DataFrame) -> DataFrame:
     return segments.withColumn("revenue_share", share)
 
 
-def leading_customers(orders: DataFrame, count: int = 10) -> DataFrame:
+def leading_customers(orders: DataFrame, count: int = _LEADERS) -> DataFrame:
     """The customers with the highest revenue, numbered by ``place``."""
     best_first = [F.desc("total_revenue"), *_CUSTOMER]
     leaders = views.top_customers(orders).orderBy(*best_first).limit(count)
@@ -106,13 +107,6 @@ class _SumTile:
     view_detail: tuple[str, ...] = ()
 
 
-# The tile and measure under which each column of the headline figures is shown.
-_CARDS = {
-    "total_revenue": ("total_revenue", "revenue"),
-    "total_orders": ("total_orders", "orders"),
-    "unique_customers": ("unique_customers", "customers"),
-    "profit_margin_pct": ("profit_margin", "margin"),
-}
 _SUM_TILES = (
     _SumTile("monthly", ("month",), ("revenue", "profit")),
     _SumTile("category", ("category",), view_detail=("sub_category",)),
@@ -126,20 +120,11 @@ _SUM_TILES = (
 def dashboard_tiles(orders: DataFrame) -> DataFrame:
     """All eleven tiles as rows of ``tile, label1, label2, label3, measure, value``.
 
-    They come from one DataFrame, and so from one state of the table. All charts of sums share a
-    single scan; the cards, the order counts and the leaderboard each read their own few columns.
+    They come from one DataFrame, and so from one state of the table. It is scanned three times, for
+    its sums, its orders and its customers, and the tiles of each share that scan's one shuffle.
     """
-    cards = (_tile_row(tile, [], measure, column) for column, (tile, measure) in _CARDS.items())
-    parts = (
-        kpi_summary(orders).select(F.explode(F.array(*cards)).alias("row")),
-        orders_by_ship_mode(orders).select(
-            _tile_row("ship_mode", ["ship_mode"], "orders", "order_count")
-        ),
-        leading_customers(orders).select(
-            _tile_row("top_customers", _CUSTOMER, "revenue", "total_revenue")
-        ),
-    )
-    return reduce(DataFrame.union, parts).select("row.*").unionByName(_sum_tiles(orders))
+    parts = (*_sum_tiles(orders), *_order_tiles(orders), *_customer_tiles(orders))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _labels(columns: Sequence[str]) -> list[Column]:
@@ -147,16 +132,44 @@ def _labels(columns: Sequence[str]) -> list[Column]:
     return [value.alias(label) for value, label in zip(values, _LABELS)]
 
 
-def _tile_row(tile: str, labels: Sequence[str], measure: str, value: str) -> Column:
-    return F.struct(
+def _tile(tile: str, measure: str, value: Column, labels: Sequence[str] = ()) -> list[Column]:
+    return [
         F.lit(tile).alias("tile"),
         *_labels(labels),
         F.lit(measure).alias("measure"),
-        rounded(F.col(value), 2).alias("value"),
+        rounded(value, 2).alias("value"),
+    ]
+
+
+def _order_tiles(orders: DataFrame) -> list[DataFrame]:
+    """An order may ship in several modes, so orders are counted by the set of their modes."""
+    modes = summarize(orders, ["order_id"], modes=F.sort_array(F.collect_set("ship_mode")))
+    mixes = summarize(modes, ["modes"], n=F.count("order_id"))
+    by_mode = summarize(
+        mixes.withColumn("ship_mode", F.explode_outer("modes")), ["ship_mode"], n=F.sum("n")
+    )
+    return [
+        mixes.select(_tile("total_orders", "orders", F.zeroifnull(F.sum("n")))),
+        by_mode.select(_tile("ship_mode", "orders", F.col("n"), ["ship_mode"])),
+    ]
+
+
+def _customer_tiles(orders: DataFrame) -> list[DataFrame]:
+    customers = summarize(orders, _CUSTOMER, sales=F.sum("sales"))
+    leaders = customers.orderBy(rounded(F.col("sales"), 2).desc(), *_CUSTOMER).limit(_LEADERS)
+    # Counted without the revenue, customers would get a narrower scan and shuffle of their own.
+    totals = summarize(customers, [], revenue=m.revenue(), customers=m.customers())
+    cards = F.array(
+        F.struct(*_tile("total_revenue", "revenue", F.col("revenue"))),
+        F.struct(*_tile("unique_customers", "customers", F.col("customers"))),
     )
+    return [
+        totals.select(F.inline(cards)),
+        leaders.select(_tile("top_customers", "revenue", F.col("sales"), _CUSTOMER)),
+    ]
 
 
-def _sum_tiles(orders: DataFrame) -> DataFrame:
+def _sum_tiles(orders: DataFrame) -> list[DataFrame]:
     sums = {"sales": F.sum("sales"), "profit": F.sum("profit")}
     dimensions = ["category", "sub_category", "region", "state", "segment", "ship_mode"]
     cells = summarize(orders, [m.order_month().alias("month"), *dimensions], **sums).withColumn(
@@ -181,8 +194,9 @@ def _sum_tiles(orders: DataFrame) -> DataFrame:
         profit=m.profit(),
         margin=rounded(m.margin_pct(), 2),
     )
-    return (
+    charts = (
         figures.unpivot(group, ["revenue", "profit", "margin"], "measure", "value")
         .where("array_contains(measures, measure)")
         .drop("measures")
     )
+    return [cells.select(_tile("profit_margin", "margin", m.margin_pct())), charts]

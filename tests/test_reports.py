@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException
 
-from ordermill.reports import queries
+from ordermill.reports import dashboard, queries
 from ordermill.reports.browser import browse_orders
 from ordermill.reports.views import VIEWS, discount_impact
+from ordermill.session import session_settings
 from ordermill.sources.lookup import LookupCopy
 from ordermill.warehouse import Warehouse, orders_table
 from tests.support import order, order_rows, physical_plan, values
@@ -112,3 +113,9 @@ def test_a_lookup_opens_only_the_months_that_can_hold_its_lines(spark, tmp_path)
     for column, value in probes.items():
         assert values(copy.find(column, value), "row_id") == [1]
     assert copy.find("order_id", "O-9").isEmpty()
+
+
+def test_the_dashboard_scans_the_table_three_times(spark, sample_data):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tiles = dashboard.dashboard_tiles(spark.read.parquet(f"{sample_data}/raw_orders.parquet"))
+        assert physical_plan(tiles).count("ReadSchema") == 3
