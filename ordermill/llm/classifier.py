@@ -1,17 +1,20 @@
 """A document classifier for defects such as junk or abuse, learnt from a sample of labelled rows.
 
 Each defect has a logistic model of the shape of a text (its signs, capitals and repetition) and of
-the markers in it: words that nearly only documents with the defect have.
+the markers in it: words or stems that nearly only documents with the defect have. A stem also marks
+the inflected forms and compounds that no labelled document shows.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +28,14 @@ from ordermill.llm.batches import (
     sorted_set,
     text_bytes,
 )
-from ordermill.llm.words import Words
+from ordermill.llm.words import Words, prefix_hashes
 from ordermill.llm.workers import supply_workers
 from ordermill.operators.keyed import keep_first
 from ordermill.sources.scratch import materialize
 
 _BATCH_BYTES = 4 << 20
+# Examples come in smaller batches, as each of their words is spelt out into all its terms.
+_EXAMPLE_BATCH_BYTES = 1 << 19
 # The kinds of characters whose shares describe a text.
 _SIGNS = (
     string.ascii_uppercase, string.digits, " ", "\n", ".,;:?'\"()-", "!#$%&*+/<=>@[\\]^_`{|}~"
@@ -41,16 +46,36 @@ _SHAPE_FEATURES = len(_SIGNS) + 3
 # This share of a marker's documents have the defect, which by chance is this unlikely (in nats).
 _MARKER_PRECISION, _MARKER_SURPRISE = 0.9, 9.0
 _MARKERS_PER_EXAMPLE = 2
+# The terms of a word are itself and its beginnings of so many bytes.
+_SHORTEST_STEM, _LONGEST_STEM = 4, 12
 _RIDGE = 0.01
 _NEWTON_STEPS = 25
-_EXAMPLE = "doc_id long, flags array<boolean>, example long, shape array<double>, words array<long>"
+_EXAMPLE = (
+    "doc_id long, flags array<boolean>, example long, shape array<double>, words array<string>"
+)
+
+
+@dataclass(frozen=True)
+class Markers:
+    """The hashes of the markers that are ``whole`` words, and of a ``wider`` choice with stems."""
+
+    whole: np.ndarray
+    wider: np.ndarray
+
+    def count(self, words: Words, terms: np.ndarray) -> np.ndarray:
+        """The marked words of each text. One stem may be chance, so only several count."""
+        whole, wider = (
+            run_sums(_among(terms, markers).any(axis=1)[words.ids], words.offsets, np.int64)
+            for markers in (self.whole, self.wider)
+        )
+        return np.where(wider > 1, wider, whole)
 
 
 @dataclass(frozen=True)
 class DefectModel:
-    """The sorted hashes of the markers, and the weights of shape, markers and a constant."""
+    """The markers of a defect, and the weights of shape, markers and a constant."""
 
-    markers: np.ndarray
+    markers: Markers
     weights: np.ndarray
 
 
@@ -83,10 +108,11 @@ def defect_logits(text: Column, models: Mapping[str, DefectModel]) -> Column:
 
     def judge(texts: pa.Array) -> np.ndarray:
         shape, words = _shape_and_words(texts)
-        hashes, logits = words.hashes().view(np.int64), []
-        for model in models.values():
-            is_marker = (find_sorted(model.markers, hashes) >= 0)[words.ids]
-            logits.append(_features(shape, run_sums(is_marker, words.offsets)) @ model.weights)
+        terms = _terms(words)
+        logits = [
+            _features(shape, model.markers.count(words, terms)) @ model.weights
+            for model in models.values()
+        ]
         return np.column_stack(logits).ravel()
 
     @F.arrow_udf("array<double>")
@@ -117,6 +143,18 @@ def _shape_and_words(texts: pa.Array) -> tuple[np.ndarray, Words]:
     return np.column_stack([*shares, np.log1p(lengths) / 10]), distinct
 
 
+def _terms(words: Words) -> np.ndarray:
+    """A row for each word of the vocabulary: even hashes for its stems, an odd one for itself."""
+    prefixes = list(prefix_hashes(words.vocabulary, _LONGEST_STEM))
+    hashes = np.column_stack(prefixes[_SHORTEST_STEM - 1 :])
+    return (hashes << np.uint64(1) | (hashes == hashes[:, -1:])).view(np.int64)
+
+
+def _among(terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    found = pc.is_in(terms.ravel(), pa.array(wanted, pa.int64()))
+    return found.to_numpy(zero_copy_only=False).reshape(terms.shape)
+
+
 def _features(shape: np.ndarray, markers: np.ndarray) -> np.ndarray:
     """A lone marker may be innocent, the more so in a long text. Length is the last of shape."""
     lone = markers == 1
@@ -126,48 +164,90 @@ def _features(shape: np.ndarray, markers: np.ndarray) -> np.ndarray:
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BATCH_BYTES):
         shape, words = _shape_and_words(batch["text"])
+        spellings = words.vocabulary.cast(pa.string())
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "flags": batch["flags"],
                 "example": batch["example"],
                 "shape": list_array(shape.ravel(), np.arange(len(shape) + 1) * _SHAPE_FEATURES),
-                "words": list_array(words.hashes().view(np.int64)[words.ids], words.offsets),
+                "words": list_array(spellings.take(words.ids), words.offsets),
             }
         )
 
 
+def _example_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    for batch in batches:
+        texts = pc.binary_join(batch["words"], pa.scalar(" ", batch["words"].type.value_type))
+        for bounds in slice_bounds(texts, _EXAMPLE_BATCH_BYTES):
+            yield batch[bounds], Words.of(texts[bounds])
+
+
 def _fit(examples: DataFrame) -> DefectModel:
     examples = examples.where("bad IS NOT NULL")
-    rows = examples.select("example", "bad", "shape").toArrow().sort_by("example")
-    ids, bad = rows["example"].to_numpy(), rows["bad"].to_numpy()
+    markers = _markers(examples)
+
+    def count_marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _example_words(batches):
+            marked = pa.array(markers.count(words, _terms(words)))
+            yield batch.select(["example", "bad", "shape"]).append_column("marked", marked)
+
+    schema = "example long, bad boolean, shape array<double>, marked long"
+    rows = examples.mapInArrow(count_marked, schema).toArrow().sort_by("example")
     shape = rows["shape"].combine_chunks().flatten().to_numpy().reshape(-1, _SHAPE_FEATURES)
+    features = _features(shape, rows["marked"].to_numpy())
+    return DefectModel(markers, _logistic_weights(features, rows["bad"].to_numpy()))
+
+
+def _uses(examples: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """Each ``example`` with each ``term`` that it has, or only with the ``wanted`` ones."""
+
+    def list_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, words in _example_words(batches):
+            terms = _terms(words)
+            listed = np.ones(terms.shape, bool) if wanted is None else _among(terms, wanted)
+            places, stems = np.nonzero(listed[words.ids])
+            holders = batch["example"].take(owners_of(words.offsets)[places])
+            uses = pa.table({"example": holders, "term": terms[words.ids[places], stems]})
+            yield from uses.group_by(uses.column_names, False).aggregate([]).to_batches()
+
+    return examples.select("example", "words").mapInArrow(list_terms, "example long, term long")
+
+
+def _markers(examples: DataFrame) -> Markers:
+    """Only the terms that enough examples with the defect have are counted in the others."""
+    with_defect, without = examples.where("bad"), examples.where("NOT bad")
+    (base_rate,) = examples.agg((F.count_if("bad") + 1) / (F.count("*") + 2)).first()
+    enough = F.col("count") >= _MARKER_SURPRISE / -math.log(base_rate)
+    common = _uses(with_defect).groupBy("term").count().where(enough).toArrow().sort_by("term")
+    terms, guilty = (column.to_numpy() for column in common.columns)
 
-    uses = examples.select("example", "bad", F.explode("words").alias("word"))
-    precision, base_rate = F.count_if("bad") / F.count("*"), float(bad.sum() + 1) / (len(bad) + 2)
-    surprise = F.count_if("bad") * F.log(precision / base_rate)
-    telling = ((precision >= _MARKER_PRECISION) & (surprise >= _MARKER_SURPRISE)).alias("telling")
-    hits = uses.join(uses.groupBy("word").agg(telling).where("telling"), "word").toArrow()
-    holders, words = find_sorted(ids, hits["example"].to_numpy()), hits["word"].to_numpy()
+    shared, counts = _uses(without, terms).groupBy("term").count().toArrow().columns
+    innocent = np.bincount(find_sorted(terms, shared.to_numpy()), counts.to_numpy(), len(terms))
+    precision = guilty / (guilty + innocent)
+    surprise = guilty * np.log(precision / base_rate)
+    telling = terms[(precision >= _MARKER_PRECISION) & (surprise >= _MARKER_SURPRISE)]
 
-    markers = _covering_words(holders[bad[holders]], words[bad[holders]])
-    marked = np.bincount(holders[np.isin(words, markers)], minlength=len(ids))
-    return DefectModel(markers, _logistic_weights(_features(shape, marked), bad))
+    holders, hits = (column.to_numpy() for column in _uses(with_defect, telling).toArrow().columns)
+    holders = np.unique(holders, return_inverse=True)[1]
+    hits = find_sorted(terms, hits)
+    whole = _covering_terms(holders, hits, costs=np.where(terms % 2 == 1, 0, np.inf))
+    # Innocent holders count against a stem, so that it is no shorter than it need be.
+    return Markers(terms[whole], terms[_covering_terms(holders, hits, costs=innocent + 1)])
 
 
-def _covering_words(holders: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Few words of which every holder has several, chosen greedily.
+def _covering_terms(holders: np.ndarray, terms: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Few terms of which every holder has several, chosen greedily by holders won less ``costs``.
 
     This passes over most of the rare words that only look telling because near copies share them.
     """
     chosen, covered = [], np.zeros(holders.max(initial=0) + 1, np.int64)
-    while len(words):
-        candidates, counts = np.unique(words, return_counts=True)
-        chosen.append(candidates[counts.argmax()])
-        covered[holders[words == chosen[-1]]] += 1
-        wanted = (words != chosen[-1]) & (covered[holders] < _MARKERS_PER_EXAMPLE)
-        holders, words = holders[wanted], words[wanted]
-    return np.sort(np.array(chosen, np.int64))
+    while (gains := np.bincount(terms, minlength=len(costs)) - costs).max(initial=0) > 0:
+        chosen.append(gains.argmax())
+        covered[holders[terms == chosen[-1]]] += 1
+        wanted = (terms != chosen[-1]) & (covered[holders] < _MARKERS_PER_EXAMPLE)
+        holders, terms = holders[wanted], terms[wanted]
+    return np.array(chosen, np.int64)
 
 
 def _logistic_weights(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:

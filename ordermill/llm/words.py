@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ordermill.llm.batches import offsets_of, ranges
+from ordermill.llm.batches import offsets_of, ranges, text_bytes
 
 # An odd number with well-mixed bits: 2 ** 64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -22,6 +22,21 @@ def text_hashes(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
+def prefix_hashes(texts: pa.Array, longest: int) -> Iterator[np.ndarray]:
+    """A 64-bit hash of each string's first byte, then of its first two, and so on.
+
+    Once a string is too short, its :func:`text_hashes` takes the place. That also comes last.
+    """
+    (data, offsets), whole = text_bytes(texts), text_hashes(texts)
+    padded, hashes = np.append(data, np.uint8(0)), np.zeros(len(texts), np.uint64)
+    for step in range(longest):
+        places = offsets[:-1] + step
+        hashes = (hashes + padded.take(places, mode="clip")) * _MIXER
+        hashes ^= hashes >> np.uint64(32)
+        yield np.where(places < offsets[1:], hashes, whole)
+    yield whole
+
+
 @dataclass(frozen=True)
 class Words:
     """Text *i* has the words ``ids[offsets[i]:offsets[i + 1]]`` of the ``vocabulary``."""

@@ -69,6 +69,16 @@ def test_the_site_decides_a_doubtful_text_unless_it_is_barely_known(spark):
     assert rows[307]["kept"]
 
 
+def test_several_unseen_forms_of_a_stem_mark_a_text_but_one_does_not(spark):
+    rng = random.Random(14)
+    # The insult and its endings are made up for the test.
+    endings = [f"nitwit{i}a nitwit{i}b" if i % 5 == 0 else f"nit{i}a nit{i}b" for i in range(200)]
+    texts = [f"{prose(rng, 60)} {ending}" for ending in (*endings, "nitwit200a nit200b")]
+    labels = labels_of(spark, ((i, i % 5 == 0) for i in range(150)))
+    rows = by_id(rate_quality(corpus(spark, enumerate(texts)), labels, F.lit("a"), F.lit("b")))
+    assert [i for i in range(150, 201) if not rows[i]["kept"]] == list(range(150, 200, 5))
+
+
 def test_odd_rows(spark):
     rng = random.Random(12)
     taught = [(100 + i, junk(rng) if i % 4 == 0 else prose(rng, i)) for i in range(80)]
