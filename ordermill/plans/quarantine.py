@@ -66,10 +66,13 @@ def load_with_quarantine(
             return None
         records, quarantine = records.where(drop_date.isin(due)), quarantine_table(table)
         quarantine.upsert(quarantine_rows(records))
+        record_count = records.count()
+        table.bucket_if_due(record_count)
         rows = to_warehouse(
             latest_fitting(records, ["record_no"], ["drop_date", "row_id"]), drop_date
         )
-        segments = table.stage_each(ledger.without_outdated(table, rows, due), drop_date, due)
+        rows = ledger.without_outdated(table, rows, due)
+        segments = table.stage_each(rows, drop_date, due, record_count)
         for day, segment in zip(due, segments):
             version = ledger.publish_load(table, segment, day, fingerprints[day])
 

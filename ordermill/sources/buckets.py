@@ -12,12 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ordermill.session import shuffle_partitions
+from ordermill.session import scan_task_bytes, shuffle_partitions
 from ordermill.sources import files
 from ordermill.sources.literals import sql_text
 
 _BUCKET_BYTES = 2**30
 _SCAN_TASK_BYTES = 2**27
+# Rows take over ten times their Parquet size in memory, so a task that sorts more may spill.
+_SORT_BYTES = 2**25
+# Every upsert writes a file per bucket, so beyond this many, buckets had better grow.
+_MAX_SMALL_BUCKETS = 128
+# The most files that a write may leave for the sake of sparing a shuffle.
+_MAX_FILES = _MAX_SMALL_BUCKETS**2
 # The most that Spark allows by default.
 _MAX_BUCKETS = 100_000
 # Set to false, it keeps Spark from expanding wildcard characters in a table's location.
@@ -30,6 +36,21 @@ def bucket_count(spark: SparkSession, total_bytes: int) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
 
 
+def small_bucket_count(total_bytes: int) -> int:
+    """Enough buckets to sort each in memory until the table has doubled, if a few can do that."""
+    return min(math.ceil(2 * total_bytes / _SORT_BYTES), _MAX_SMALL_BUCKETS)
+
+
+def sortable_scans(spark: SparkSession, scans: int = 1) -> dict[str, str]:
+    """Settings that cut the file scans of one job into tasks that can sort their rows in memory."""
+    tasks = math.ceil(spark.sparkContext.defaultParallelism / scans)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(min(scan_task_bytes(spark), _SORT_BYTES)),
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def buckets_like_shuffles(spark: SparkSession) -> int:
     """As many buckets as a shuffle has partitions, so that its output lines up with them."""
     return min(shuffle_partitions(spark), _MAX_BUCKETS)
@@ -52,6 +73,23 @@ def write_bucketed(
     write_in_place(rows.repartition(buckets, *key), folder, key, buckets, sort_by, partition_by)
 
 
+def copy_bucketed(
+    stored: DataFrame,
+    folder: str,
+    key: Sequence[str],
+    buckets: int,
+    sort_by: Sequence[str],
+    partition_by: str | None = None,
+) -> None:
+    """Write stored rows in buckets without a shuffle, unless that would leave too many files.
+
+    A shuffle moves about five times the bytes that the same rows take as Parquet.
+    """
+    file_count = stored.rdd.getNumPartitions() * buckets
+    write = write_in_place if file_count <= _MAX_FILES else write_bucketed
+    write(stored, folder, key, buckets, sort_by, partition_by)
+
+
 def write_in_place(
     rows: DataFrame,
     folder: str,

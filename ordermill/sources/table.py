@@ -26,12 +26,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.operators.keyed import keep_last, upsert, upsert_states
+from ordermill.session import broadcast_bytes, session_settings
 from ordermill.sources import files
-from ordermill.sources.buckets import bucket_count, read_bucketed, register_folder, write_bucketed
+from ordermill.sources.buckets import (
+    bucket_count,
+    copy_bucketed,
+    read_bucketed,
+    register_folder,
+    small_bucket_count,
+    sortable_scans,
+    write_bucketed,
+    write_in_place,
+)
 
 MAX_SEGMENTS = 16
 # Upserts up to this size are cheap to merge on every read, whatever the table.
 SMALL_UPSERTS_BYTES = 2**28
+# The size in memory of a row that holds one numeric key.
+_KEY_BYTES = 16
 
 
 class ConcurrentWrite(RuntimeError):
@@ -223,17 +235,21 @@ class StoredTable:
         buckets = buckets or self._buckets()
         return self._segment(self._write(rows.selectExpr(*self.schema.names), buckets), buckets)
 
-    def stage_each(self, rows: DataFrame, label: Column, labels: Sequence[Any]) -> list[Segment]:
-        """In one job, write a segment for each of ``labels``, the dates or numbers in ``label``."""
-        buckets = self._buckets()
-        folder = self._write(
-            rows.select(*self.schema.names, label.alias("label")), buckets, "label"
-        )
-        paths = [f"{folder}/label={value}" for value in labels]
-        for path in paths:
-            # A label without rows has no folder yet, and makes an empty segment.
-            files.make_folder(self.spark, self._location(path))
-        return [self._segment(path, buckets) for path in paths]
+    def stage_each(
+        self, rows: DataFrame, label: Column, labels: Sequence[Any], row_count: int = 0
+    ) -> list[Segment]:
+        """In one pass, write a segment for each of ``labels``, the dates or numbers in ``label``.
+
+        If ``row_count`` says that the rows are many, they reach their buckets by way of plain
+        Parquet files, which are far smaller than a shuffle of them.
+        """
+        buckets, labelled = self._buckets(), rows.select(*self.schema.names, label.alias("label"))
+        if not buckets or self._are_few(row_count):
+            return self._write_each(labelled, "label", labels, buckets)
+        with session_settings(self.spark, sortable_scans(self.spark)):
+            plain = self._write_each(labelled, "label", labels, None)
+        with self._discarding(plain):
+            return self._in_buckets(plain, buckets)
 
     def publish(
         self,
@@ -282,9 +298,24 @@ class StoredTable:
     def compact(self, buckets: int | None = None) -> Version:
         """Rewrite the table as one segment bucketed by key, by default as suits its size."""
         parent = self.current()
-        size = sum(segment.byte_count for segment in parent.segments)
-        buckets = buckets or bucket_count(self.spark, size)
-        return self._merge_segments(parent, 0, buckets if self.key else None)
+        buckets = buckets or self._suitable_buckets(parent)
+        if not self.key or len(parent.segments) < 2:
+            return self._merge_segments(parent, 0, buckets if self.key else None)
+        # Segments that have the same buckets are merged bucket by bucket, without a shuffle.
+        aligned = self._in_buckets(parent.segments, buckets)
+        with self._discarding([segment for segment in aligned if segment not in parent.segments]):
+            folder = self._write(self.read_segments(aligned), buckets, write=write_in_place)
+        return self._rearrange(parent, [self._segment(folder, buckets)])
+
+    def bucket_if_due(self, row_count: int) -> None:
+        """Copy a table without buckets into them, if too many rows to broadcast are about to come.
+
+        Every later read would otherwise shuffle the whole table to find the rows that they replace.
+        """
+        parent = self.current()
+        if self.key and parent.segments and not (_buckets_of(parent) or self._are_few(row_count)):
+            buckets = self._suitable_buckets(parent)
+            self._rearrange(parent, self._in_buckets(parent.segments, buckets))
 
     def compact_if_due(self) -> None:
         """Keep reads cheap at a cost in proportion to what was upserted.
@@ -305,9 +336,32 @@ class StoredTable:
 
     def _merge_segments(self, parent: Version, keep: int, buckets: int | None) -> Version:
         merged = self.stage(self.read_segments(parent.segments[keep:]), buckets)
-        segments = (*parent.segments[:keep], merged)
-        merging = replace(parent, number=parent.number + 1, segments=segments, note={})
-        return self._write_version(merging)
+        return self._rearrange(parent, [*parent.segments[:keep], merged])
+
+    def _rearrange(self, parent: Version, segments: Sequence[Segment]) -> Version:
+        """Publish other segments that make up the same rows."""
+        version = replace(parent, number=parent.number + 1, segments=tuple(segments), note={})
+        return self._write_version(version)
+
+    def _in_buckets(self, segments: Sequence[Segment], buckets: int) -> list[Segment]:
+        """The segments, with unpublished copies in place of those that lack these buckets."""
+        others = [segment for segment in segments if segment.buckets != buckets]
+        if not others:
+            return list(segments)
+        steps = range(1, len(others) + 1)
+        with session_settings(self.spark, sortable_scans(self.spark, len(others))):
+            written = self._write_each(self.stack(others), "step", steps, buckets, copy_bucketed)
+        copies = dict(zip(others, written))
+        return [copies.get(segment, segment) for segment in segments]
+
+    @contextmanager
+    def _discarding(self, interim: Sequence[Segment]) -> Iterator[None]:
+        """After a block, remove the folder that :meth:`_write_each` made for these segments."""
+        try:
+            yield
+        finally:
+            for folder in {self.location(segment).rpartition("/")[0] for segment in interim}:
+                files.discard(self.spark, folder)
 
     def _advance(
         self,
@@ -341,14 +395,44 @@ class StoredTable:
             return bucket_count(self.spark, 0)
         return _buckets_of(version)
 
-    def _write(self, rows: DataFrame, buckets: int | None, partition_by: str | None = None) -> str:
+    def _suitable_buckets(self, version: Version) -> int:
+        """The number of buckets for a rewrite: the present one, unless that has become too few."""
+        size = sum(segment.byte_count for segment in version.segments)
+        return max(bucket_count(self.spark, size), _buckets_of(version) or small_bucket_count(size))
+
+    def _are_few(self, row_count: int) -> bool:
+        """True if the keys of so many rows can be broadcast."""
+        return row_count * _KEY_BYTES <= max(broadcast_bytes(self.spark), 0)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        buckets: int | None,
+        partition_by: str | None = None,
+        write: Callable[..., None] = write_bucketed,
+    ) -> str:
         folder = files.new_folder_path(f"{self.path}/data")
         if buckets:
-            write_bucketed(rows, folder, self.key, buckets, self.sort_by, partition_by)
+            write(rows, folder, self.key, buckets, self.sort_by, partition_by)
         else:
             rows.write.parquet(folder, partitionBy=partition_by)
         return folder.removeprefix(f"{self.path}/")
 
+    def _write_each(
+        self,
+        rows: DataFrame,
+        column: str,
+        labels: Sequence[Any],
+        buckets: int | None,
+        write: Callable[..., None] = write_bucketed,
+    ) -> list[Segment]:
+        folder = self._write(rows, buckets, column, write)
+        paths = [f"{folder}/{column}={value}" for value in labels]
+        for path in paths:
+            # A label without rows has no folder yet, and makes an empty segment.
+            files.make_folder(self.spark, self._location(path))
+        return [self._segment(path, buckets) for path in paths]
+
     def _standing_for(self, segments: Sequence[Segment]) -> tuple[Segment, ...]:
         rewritten = self.current().rewritten
         return tuple(rewritten.get(segment.path, segment) for segment in segments)

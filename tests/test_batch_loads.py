@@ -18,6 +18,7 @@ from ordermill.plans.recovery import restart_drill, roll_back
 from ordermill.plans.summary import StoredDailySummary
 from ordermill.reports.views import daily_summary
 from ordermill.schema import FIELD_NAMES
+from ordermill.session import session_settings
 from ordermill.sources.lookup import Lookups
 from ordermill.sources.table import StoredTable
 from tests.support import (
@@ -28,6 +29,7 @@ from tests.support import (
     night,
     order,
     order_rows,
+    physical_plan,
     staged,
     staged_rows,
     stop_before,
@@ -204,6 +206,29 @@ def test_quarantine_keeps_bad_records_as_landed_and_only_once(spark, table, monk
     ]
 
 
+def test_a_large_quarantine_load_leaves_a_table_that_is_read_without_a_shuffle(
+    spark, table, tmp_path
+):
+    order_rows(spark, order(1), order(2)).write.parquet(f"{tmp_path}/given")
+    table.adopt(f"{tmp_path}/given")
+    records = landed_rows(
+        spark,
+        landed(1, 2, 2, quantity=2),
+        landed(2, 2, 3, quantity=2),
+        landed(3, 3, 3, quantity=3),
+        landed(4, 4, 2, city="NA"),
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outcome = load_with_quarantine(table, records)
+        assert ") Exchange" not in physical_plan(table.read())
+        assert values(table.read(), "row_id", "quantity") == [(1, 1), (2, 2), (3, 3)]
+        assert (outcome.loaded_rows, outcome.figures.table_rows) == (2, 3)
+        assert values(quarantine_table(table).read(), "record_no") == [4]
+        assert load_with_quarantine(table, records) is None
+        roll_back(table, dt.datetime(2025, 7, 2, 12))
+        assert values(table.read(), "row_id", "quantity") == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_an_import_is_refused_whole_if_it_breaks_a_constraint(spark, table):
     with pytest.raises(ValueError, match=r"city not_null \(1\), row_id unique \(1\)"):
         import_orders(table, order_rows(spark, order(1), order(1), order(2, city=None)))

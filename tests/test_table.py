@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from ordermill.session import session_settings
 from ordermill.sources import files
@@ -31,6 +32,20 @@ def reopen(spark, tmp_path, rows):
     return lambda key=("id",): StoredTable(spark, f"{tmp_path}/a table [1]", schema, key)
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """The number of shuffles in each write of buckets, with broadcasts off as for large tables."""
+    counts, save = [], DataFrameWriter.saveAsTable
+
+    def counting(writer, *args, **options):
+        counts.append(physical_plan(writer._df).count(") Exchange"))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", counting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield counts
+
+
 def content(rows):
     return values(rows, "id", "value")
 
@@ -150,6 +165,50 @@ def test_a_bucketed_table_is_read_without_shuffling_or_sorting_it(spark, tmp_pat
         assert physical_plan(table.beside(rows(0, 5, 0), "old")).count(") Exchange") == 1
 
 
+def test_compaction_shuffles_nothing_and_leaves_no_interim_files(reopen, rows, shuffles):
+    table = reopen()
+    for start, stop, value in ((0, 4, 1), (2, 6, 2), (0, 0, 3), (3, 5, "NULL")):
+        table.upsert(rows(start, stop, value))
+    for buckets in (3, 3, 2):
+        table.upsert(rows(0, 1, buckets))
+        shuffles.clear()
+        assert [segment.buckets for segment in table.compact(buckets).segments] == [buckets]
+        assert content(table.read()) == [(0, buckets), (1, 1), (2, 2), (3, None), (4, None), (5, 2)]
+        assert set(shuffles) == {0}
+    assert len(list(Path(table.path, "data").iterdir())) == table.current().number
+
+
+def test_a_copy_that_would_leave_too_many_files_is_shuffled_once(
+    reopen, rows, shuffles, monkeypatch
+):
+    monkeypatch.setattr("ordermill.sources.buckets._MAX_FILES", 1)
+    table = reopen()
+    table.upsert(rows(0, 2, 1))
+    loaded = table.upsert(rows(1, 3, 2), {"step": 2})
+    table.bucket_if_due(row_count=1)
+    assert shuffles == [1]
+    assert content(table.read()) == [(0, 1), (1, 2), (2, 2)]
+    assert (table.current().changed_in, table.mark("step")) == (loaded.number, 2)
+
+
+def test_a_table_is_not_copied_for_the_sake_of_few_rows(reopen, rows):
+    table = reopen()
+    version = table.upsert(rows(0, 2, 1))
+    table.bucket_if_due(row_count=1_000)
+    assert table.current() == version
+
+
+def test_many_rows_reach_their_buckets_without_a_shuffle(reopen, rows, shuffles):
+    table, many = reopen(), rows(1, 4, "id % 2")
+    table.upsert(rows(0, 2, 9))
+    table.bucket_if_due(row_count=3)
+    staged = table.stage_each(many, many.value, [1, 2, 0], row_count=3)
+    assert [values(table.read_segments([segment]), "id") for segment in staged] == [[1, 3], [], [2]]
+    assert {segment.buckets for segment in staged} == {table.current().segments[0].buckets}
+    assert shuffles == [0, 0]
+    assert len(list(Path(table.path, "data").iterdir())) == 3
+
+
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(rows(0, 1, 1), "test").inputFiles())
