@@ -130,12 +130,14 @@ def record_runs(table: StoredTable, runs: Sequence[DropRun]) -> None:
 
 
 def _run_drops(table: StoredTable, waiting: Mapping[dt.date, WaitingDrop]) -> list[DropRun]:
-    spark, start, runs = table.spark, table.current(), [DropRun(day) for day in waiting]
+    spark, runs = table.spark, [DropRun(day) for day in waiting]
     cleaned_dir = files.new_folder_path(f"{table.path}/cleaned")
     try:
         with temporary_dir(spark, "extract") as work_dir:
             records = _extract(spark, [drop.folder for drop in waiting.values()], runs, work_dir)
             cleaned = _transform(records, runs, cleaned_dir)
+        table.bucket_if_due(_rows_to_load(runs))
+        start = table.current()
         versions = _load(table, cleaned, runs, waiting)
     finally:
         _keep_only_loaded(spark, cleaned_dir, runs)
@@ -157,6 +159,10 @@ def _before_first_fault(runs: Sequence[DropRun]) -> list[DropRun]:
     return list(takewhile(lambda run: run.reason is None, runs))
 
 
+def _rows_to_load(runs: Sequence[DropRun]) -> int:
+    return sum(run.clean_rows for run in _before_first_fault(runs))
+
+
 def _of_drops(rows: DataFrame, runs: Sequence[DropRun]) -> DataFrame:
     return rows.where(F.col("drop_date").isin([run.drop_date for run in runs]))
 
@@ -208,7 +214,8 @@ def _load(
         drop_date = F.col("drop_date")
         rows = to_warehouse(_of_drops(cleaned, sound), loaded_at=drop_date)
         rows = ledger.without_outdated(table, rows, list(waiting))
-        segments = table.stage_each(rows, drop_date, [run.drop_date for run in sound])
+        days = [run.drop_date for run in sound]
+        segments = table.stage_each(rows, drop_date, days, _rows_to_load(runs))
         for run, segment, drop in zip(sound, segments, waiting.values()):
             note = {"drop": run.drop_date.isoformat(), **{n: getattr(run, n) for n in _NOTED}}
             versions.append(

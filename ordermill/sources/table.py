@@ -170,6 +170,24 @@ class StoredTable:
         stored = self.read().select(*keys, F.struct("*").alias(name))
         return rows.join(stored, F.expr(self._same_key), "left").drop(*self._aliases.values())
 
+    def read_with_earlier(self, version: Version, name: str) -> DataFrame:
+        """The current rows, each with its row in an earlier version: a struct that is null if none.
+
+        Only the keys that have been written since can differ, so only their rows are paired up.
+        """
+        current, own_row = self.current(), F.struct(*self.schema.names).alias(name)
+        rows, written = self.read(current), self._written_between(version, current)
+        if not written:
+            return rows.select("*", own_row)
+        aliased = [F.col(column).alias(alias) for column, alias in self._aliases.items()]
+        keys, same_key = self.stack(written).select(*aliased), F.expr(self._same_key)
+        if current.segments and _keys_fit_in_memory(current.segments[0], written):
+            keys = keys.hint("shuffle_hash")
+        earlier = self.read(version).join(keys, same_key, "semi").select(*aliased, own_row)
+        paired = rows.join(keys, same_key, "semi").join(earlier, same_key, "left")
+        untouched = rows.join(keys, same_key, "anti").select("*", own_row)
+        return untouched.union(paired.drop(*self._aliases.values()))
+
     def select_statement(self) -> str:
         """The same as :meth:`read` of a keyed table, as SQL that a lasting view can hold."""
         columns = ", ".join(self.schema.names)
@@ -216,7 +234,10 @@ class StoredTable:
         """
         if not upserts:
             return self.read(start).withColumn("states", F.lit(1).cast("bigint"))
-        return upsert_states(self.read(start), self.stack(upserts), self.key, len(upserts))
+        target = self.read(start).withColumnsRenamed(self._aliases)
+        changes = self.stack(upserts).withColumnsRenamed(self._aliases)
+        traced = upsert_states(target, changes, list(self._aliases.values()), len(upserts))
+        return traced.toDF(*self.schema.names, "states")
 
     @contextmanager
     def writing(self) -> Iterator[None]:
@@ -433,6 +454,14 @@ class StoredTable:
             files.make_folder(self.spark, self._location(path))
         return [self._segment(path, buckets) for path in paths]
 
+    def _written_between(self, start: Version, end: Version) -> list[Segment]:
+        """The segments that changes of rows have brought in or taken out; compactions are none."""
+        written: set[Segment] = set()
+        for version in map(self.version, range(start.number + 1, end.number + 1)):
+            if version.changed_in == version.number:
+                written |= set(version.segments) ^ set(self.version(version.number - 1).segments)
+        return sorted(written, key=self.location)
+
     def _standing_for(self, segments: Sequence[Segment]) -> tuple[Segment, ...]:
         rewritten = self.current().rewritten
         return tuple(rewritten.get(segment.path, segment) for segment in segments)

@@ -13,9 +13,20 @@ from ordermill.plans.recovery import roll_back
 from ordermill.plans.release import check_release
 from ordermill.plans.reload import reload_table
 from ordermill.schema import HEADER_LINE
+from ordermill.session import session_settings
 from ordermill.sources.table import StoredTable
 from ordermill.warehouse import Warehouse
-from tests.support import Stopped, csv_line, july, order, order_rows, stop_before, upload, values
+from tests.support import (
+    Stopped,
+    csv_line,
+    july,
+    order,
+    order_rows,
+    physical_plan,
+    stop_before,
+    upload,
+    values,
+)
 
 COUNTS = ["raw_rows", "clean_rows", "inserted_rows", "updated_rows", "table_rows"]
 
@@ -116,6 +127,27 @@ def test_late_and_replaced_files_are_loaded_but_overwrite_no_newer_row(run, land
     assert run() == []
 
 
+def test_large_loads_are_validated_and_compared_without_shuffling_the_table(
+    spark, run, landing, table, tmp_path
+):
+    order_rows(spark, order(1), order(2), order(3)).write.parquet(f"{tmp_path}/given")
+    table.adopt(f"{tmp_path}/given")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        upload(landing, 3, "a.csv", HEADER_LINE, csv_line(2, quantity=3))
+        run()
+        earlier = table.current()
+        upload(landing, 2, "a.csv", HEADER_LINE, *(csv_line(key, quantity=2) for key in (2, 3, 4)))
+        (late,) = run()
+
+        assert (late.inserted_rows, late.updated_rows, late.figures.table_rows) == (1, 1, 4)
+        states = table.read_states(earlier, table.current().segments[-1:])
+        assert ") Exchange" not in physical_plan(states)
+        compared = table.read_with_earlier(earlier, "old")
+        assert ") Exchange" not in physical_plan(compared)
+        quantities = values(compared, "row_id", "old.quantity", "quantity")
+        assert quantities == [(1, 1, 1), (2, 3, 3), (3, 1, 2), (4, None, 2)]
+
+
 def test_the_log_tells_zero_records_from_duplicates(spark, run, landing, table):
     zero = csv_line(1, sales=0, profit=0)
     upload(landing, 2, "a.csv", HEADER_LINE, csv_line(1), zero, zero, csv_line(2), csv_line(2))

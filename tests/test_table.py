@@ -209,6 +209,23 @@ def test_many_rows_reach_their_buckets_without_a_shuffle(reopen, rows, shuffles)
     assert len(list(Path(table.path, "data").iterdir())) == 3
 
 
+def test_rows_meet_their_earlier_selves_across_compaction_and_restoring(reopen, rows):
+    table = reopen()
+
+    def since(version):
+        return values(table.read_with_earlier(version, "old"), "id", "value", "old")
+
+    empty, first = table.current(), table.upsert(rows(0, 2, 1))
+    assert since(empty) == [(0, 1, None), (1, 1, None)]
+    assert since(first) == [(0, 1, (0, 1)), (1, 1, (1, 1))]
+    table.upsert(rows(1, 3, "NULL"))
+    table.compact()
+    last = table.upsert(rows(2, 3, 3))
+    assert since(first) == [(0, 1, (0, 1)), (1, None, (1, 1)), (2, 3, None)]
+    table.restore(first)
+    assert since(last) == [(0, 1, (0, 1)), (1, 1, (1, None))]
+
+
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(rows(0, 1, 1), "test").inputFiles())
